@@ -16,10 +16,14 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def log_size(value: Column | str) -> Column:
-    """ln(1 + value), with null, negative and non-finite values counting as 0."""
-    number = (F.col(value) if isinstance(value, str) else value).cast("double")
-    return F.log1p(F.greatest(finite_or_null(number), F.lit(0.0)))
+def size_sql(value: str) -> str:
+    """SQL for `value` as a double, with null, negative and non-finite values counting as 0."""
+    return f"if(({value}) > 0 AND ({value}) < double('inf'), double({value}), 0D)"
+
+
+def log_size_sql(value: str) -> str:
+    """SQL for ln(1 + `size_sql(value)`). As text, it can be saved inside a model."""
+    return f"log1p({size_sql(value)})"
 
 
 def holds(condition: Column) -> Column:

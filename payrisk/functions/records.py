@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 ALERT_RULE = "VELOCITY"
 HIGH_RISK_LEVELS = ("HIGH", "CRITICAL")
+CROSS_BORDER_SQL = "recipient_country IS NOT NULL AND NOT recipient_country <=> country_code"
 
 
 def is_cross_border() -> Column:
     """The recipient's country is known and isn't where the payment was made. Never null."""
-    return F.expr("recipient_country IS NOT NULL AND NOT recipient_country <=> country_code")
+    return F.expr(CROSS_BORDER_SQL)
 
 
 def is_alert() -> Column:

@@ -127,6 +127,14 @@ def measure_skew(rows: DataFrame, axis: Axis, total: int | None = None) -> Skew:
     return Skew(axis, tuple(sorted({Cut(*row) for row in cuts.collect()})))
 
 
+def hot_values(rows: DataFrame, column: str) -> list:
+    """The values of `column` that hold more than a slice of `rows`: at most one per cut."""
+    skew = measure_skew(rows, Axis((column,), "0"))
+    if not skew.cuts:
+        return []
+    return [value for (value,) in rows.where(skew.is_hot()).select(column).distinct().collect()]
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, skew: Skew, how: str = "left") -> DataFrame:
     """Join `rows` with a table that has one row per key, spreading hot keys over their lanes."""
     keys = list(skew.axis.keys)

@@ -1,5 +1,7 @@
 """Declared record and table schemas, with the value domains and column sizes they keep."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -198,3 +200,68 @@ RAIL_PROFILE = struct(
     min_longitude=DOUBLE,
     max_longitude=DOUBLE,
 )
+
+
+@dataclass(frozen=True)
+class TableLayout:
+    """A stored table: its columns, unique key, NOT NULL columns, serial id and date partitions."""
+
+    schema: T.StructType
+    keys: tuple[str, ...]
+    required: tuple[str, ...]
+    serial: str
+    time_column: str
+    date_column: str
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The serial id, followed by the columns."""
+        return struct(**{self.serial: LONG}, **field_types(self.schema))
+
+
+ARCHIVE_TABLE = TableLayout(
+    ARCHIVED_PAYMENT,
+    keys=("transaction_id",),
+    required=ESSENTIAL_PAYMENT_FIELDS,
+    serial="archive_id",
+    time_column="event_time",
+    date_column="event_date",
+)
+
+AUDIT_TABLE = TableLayout(
+    AUDIT_ROW,
+    keys=("transaction_id",),
+    required=(
+        "transaction_id",
+        "user_id",
+        "amount",
+        "currency",
+        "payment_rail",
+        "country_code",
+        "fraud_score",
+        "risk_level",
+        "decision",
+        "transaction_time",
+    ),
+    serial="audit_id",
+    time_column="transaction_time",
+    date_column="txn_date",
+)
+
+TRIGGER_TABLE = TableLayout(
+    TRIGGER,
+    keys=("transaction_id", "rule_name"),
+    required=("transaction_id", "rule_name"),
+    serial="trigger_id",
+    time_column="triggered_at",
+    date_column="trigger_date",
+)
+
+SNAPSHOT_TABLE = TableLayout(
+    SNAPSHOT,
+    keys=("user_id", "snapshot_time"),
+    required=("user_id",),
+    serial="snapshot_id",
+    time_column="snapshot_time",
+    date_column="snapshot_date",
+)

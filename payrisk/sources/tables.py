@@ -9,9 +9,9 @@ TABLE_SCHEMAS = {
     "payments": schemas.ARCHIVED_PAYMENT,
     "payment_messages": schemas.MESSAGE,
     "score_records": struct(record_id=LONG, **field_types(schemas.SCORE)),
-    "scored_transactions": struct(audit_id=LONG, **field_types(schemas.AUDIT_ROW)),
-    "rule_triggers": struct(trigger_id=LONG, **field_types(schemas.TRIGGER)),
-    "user_features_snapshot": struct(snapshot_id=LONG, **field_types(schemas.SNAPSHOT)),
+    "scored_transactions": schemas.AUDIT_TABLE.stored_schema,
+    "rule_triggers": schemas.TRIGGER_TABLE.stored_schema,
+    "user_features_snapshot": schemas.SNAPSHOT_TABLE.stored_schema,
     "fraud_labels": schemas.FRAUD_LABEL,
     "user_accounts": schemas.USER_ACCOUNT,
     "rail_profiles": schemas.RAIL_PROFILE,
@@ -21,3 +21,15 @@ TABLE_SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables of a data folder."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """Read a table in place as a stream, in whatever order its files come."""
+    # A file stream takes a folder or a pattern. As a pattern, the path may name a single file too.
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
