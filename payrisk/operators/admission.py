@@ -60,7 +60,7 @@ def allowed_payments(
         yield allowed.append_column("oldest_counted", pa.array(oldest, pa.int64()))
 
 
-def open_cells(cells: pa.Table, *, limit: int, span: int) -> pa.Table:
+def open_cells(cells: pa.Table, limit: int, span: int) -> pa.Table:
     """Keep the cells of one burst that might hold an allowed payment.
 
     A cell tells its `first` and `last` time and its number of `rows`. The k-th allowed payment

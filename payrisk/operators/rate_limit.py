@@ -13,6 +13,7 @@ None of this changes the result, because a payment that is certain to be blocked
 from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,13 +110,14 @@ def _narrow_largest_bursts(rows: DataFrame, limit: int, length: timedelta) -> Da
 
 def _open_cells(placed: DataFrame, limit: int, length: timedelta) -> DataFrame:
     """The cells in which a payment might be allowed, judged from each cell's extent and size."""
-    at = F.unix_micros("event_time")
+
+    def judge(cells: pa.Table) -> pa.Table:
+        return admission.open_cells(cells, limit, span)
+
+    at, span = F.unix_micros("event_time"), micros(length)
     return (
         placed.groupBy(*_BURST, "cell")
         .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("rows"))
         .groupBy(*_BURST)
-        .applyInArrow(
-            partial(admission.open_cells, limit=limit, span=micros(length)),
-            "user_id string, cell bigint",
-        )
+        .applyInArrow(judge, "user_id string, cell bigint")
     )

@@ -36,12 +36,13 @@ class Reach(Enum):
 
 @dataclass(frozen=True, eq=False)
 class Running:
-    """The sum, min or max of `value` over the rows within reach."""
+    """The sum, min or max of `value` over the rows within reach, or over the marks of `Runs`."""
 
     combine: str
     value: Column
     reach: Reach = Reach.PASSED
     lag: int = 0
+    of_marks: bool = False
 
 
 @dataclass(frozen=True, eq=False)
@@ -196,6 +197,10 @@ def _copy_to_slices(line: DataFrame, skew: Skew, running: Mapping[str, Running])
     )
     on_cut = F.expr("_slice % 2 = 1")
     lands_here = {lag: F.expr(f"_slices[{index}] = _slice") for index, lag in enumerate(lags)}
+    values = {
+        name: F.when(lands_here[part.lag] & (F.col("_wanted") | part.of_marks), part.value)
+        for name, part in running.items()
+    }
     return (
         line.withColumn("_slices", slices)
         .withColumn("_slice", F.explode_outer(F.array_distinct("_slices")))
@@ -204,7 +209,7 @@ def _copy_to_slices(line: DataFrame, skew: Skew, running: Mapping[str, Running])
                 "_on_cut": on_cut,
                 "_lane": F.when(on_cut, F.col("_lane")).otherwise(0),
                 "_wanted": F.col("_wanted") & lands_here[0],
-                **{name: F.when(lands_here[p.lag], p.value) for name, p in running.items()},
+                **values,
             }
         )
     )

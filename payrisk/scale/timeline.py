@@ -88,8 +88,8 @@ class Timeline:
         """
         name = f"_runs_{len(self._parts.runs)}"
         self._parts.runs[name] = Runs(column, span.far - span.near)
-        opened = self._running_sum(f"{name}_opens", span.near)
-        return opened - self._running_sum(f"{name}_closes", span.far)
+        opened = self._running_sum(f"{name}_opens", span.near, of_marks=True)
+        return opened - self._running_sum(f"{name}_closes", span.far, of_marks=True)
 
     def earliest(self, value: Column | str) -> Column:
         """The first non-null value, by position and tie, up to the current position."""
@@ -125,16 +125,21 @@ class Timeline:
         return F.col(name)
 
     def _running(
-        self, combine: str, value: Column | str, reach: Reach = Reach.PASSED, lag: int = 0
+        self,
+        combine: str,
+        value: Column | str,
+        reach: Reach = Reach.PASSED,
+        lag: int = 0,
+        of_marks: bool = False,
     ) -> Column:
         name = f"_running_{len(self._parts.running)}"
         if isinstance(value, str):
             name = self._shared.setdefault((combine, value, reach, lag), name)
-        self._parts.running[name] = Running(combine, _column(value), reach, lag)
+        self._parts.running[name] = Running(combine, _column(value), reach, lag, of_marks)
         return F.col(name)
 
-    def _running_sum(self, value: Column | str, lag: int) -> Column:
-        return F.coalesce(self._running("sum", value, lag=lag), F.lit(0))
+    def _running_sum(self, value: Column | str, lag: int, of_marks: bool = False) -> Column:
+        return F.coalesce(self._running("sum", value, lag=lag, of_marks=of_marks), F.lit(0))
 
     def _extreme(self, combine: str, value: Column | str, span: Span) -> Column:
         """A sliding minimum or maximum, after van Herk (1992) and Gil and Werman (1993).

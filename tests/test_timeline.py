@@ -33,6 +33,7 @@ def random_events(seed, count=400):
 def measures(line):
     columns = {
         "so_far": line.sum("value", SO_FAR),
+        "rows_so_far": line.sum(F.lit(1), SO_FAR),
         "max_earlier": line.max("value", EARLIER),
         "earliest": line.earliest("value"),
         "previous": line.previous("value"),
@@ -61,6 +62,7 @@ def brute_force(event, events):
     everything = values(lambda e: True)
     expected = {
         "so_far": sum(so_far),
+        "rows_so_far": sum(e.at <= event.at for e in own),
         "max_earlier": max(values(lambda e: e.at < event.at), default=None),
         "earliest": so_far[0] if so_far else None,
         "previous": before[-1] if before else None,
