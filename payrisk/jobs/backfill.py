@@ -29,4 +29,4 @@ def backfill_scores(
     # A caller's rules may read any column, whereas the default ones read only the known few.
     scored = score_archive(payments, rules, ONLINE_FEATURES, keep=() if rules is None else None)
     records = to_score_records(scored, model_version, scored_at)
-    score_table(payments.sparkSession, output).upsert(records)
+    score_table(payments.sparkSession, output).upsert(records, unique=True)

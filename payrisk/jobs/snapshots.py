@@ -29,6 +29,7 @@ def rebuild_store(snapshots: DataFrame, store: MergedTable, loads: int = 3) -> N
     """Upsert all dated snapshots in several loads, newest first, so active users return soonest."""
     dated = snapshots.where(F.isnotnull("snapshot_time"))
     time = F.unix_micros("snapshot_time")
-    part = part_number(time, even_cuts(dated, time, loads))
+    cuts, _ = even_cuts(dated, time, loads)
+    part = part_number(time, cuts)
     for number in reversed(range(loads)):
         store.upsert(dated.where(part == number))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from payrisk.functions.clock import DAY, HOUR, SECOND, floor_div, micros
 from payrisk.functions.money import in_dollars, rounded_mean
 from payrisk.functions.records import is_cross_border
-from payrisk.scale.skew import Axis, measure_skew
+from payrisk.scale.skew import Axis, Skew, measure_skew
 from payrisk.scale.timeline import EARLIER, SO_FAR, Span, Timeline, trailing
 from payrisk.schemas import SCORE_FEATURES
 
@@ -186,6 +186,11 @@ def history_columns(measures: Measures, also: Iterable[str] = ()) -> list[str]:
     return list(dict.fromkeys([*IDENTITY, *inputs, *also]))
 
 
+def lookback_of(measures: Measures) -> timedelta:
+    """How far back any of `measures` needs every single payment."""
+    return max((measure.lookback for measure in measures.values()), default=timedelta(0))
+
+
 def payment_columns(payments: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """Select from payments, converting amounts first if `amount_usd` is named but absent."""
     needs_dollars = any(isinstance(name, str) and name == "amount_usd" for name in columns)
@@ -220,13 +225,16 @@ def with_history(
     return _measured(history, measures).drop(WEIGHT)
 
 
-def measure_against(rows: DataFrame, known: DataFrame, measures: Measures) -> DataFrame:
+def measure_against(
+    rows: DataFrame, known: DataFrame, measures: Measures, skew: Skew | None = None
+) -> DataFrame:
     """Add the measures to `rows`, which share their users' histories with the `known` payments.
 
-    Both inputs carry a `WEIGHT`. They are read more than once, so they should be cached or stored.
+    Both inputs carry a `WEIGHT`. Unless their `skew` is given they are sampled first, so they
+    should be cached or stored.
     """
     both = rows.withColumn("_asked", F.lit(True)).unionByName(known, allowMissingColumns=True)
-    history = Timeline(both, measure_skew(both, USER_TIME))
+    history = Timeline(both, skew or measure_skew(both, USER_TIME))
     kept = [name for name in rows.columns if name != WEIGHT and name not in measures]
     return _measured(history, measures).where("_asked").select(*kept, *measures)
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from payrisk.functions.clock import from_epoch_millis, period_start
 from payrisk.functions.wire import from_wire, parse_object, to_payload, wire_name, wire_schema
 from payrisk.scale.ranking import first_per_key
-from payrisk.schemas import ESSENTIAL_PAYMENT_FIELDS, PAYMENT, TEXT, TIME
+from payrisk.schemas import ESSENTIAL_PAYMENT_FIELDS, MESSAGE, PAYMENT, TEXT, TIME
 
 
 def parse_payments(messages: DataFrame) -> DataFrame:
@@ -72,8 +72,9 @@ def split_unusable(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _split(parsed: DataFrame, is_good: Column) -> tuple[DataFrame, DataFrame]:
-    reason = F.coalesce("reason", F.lit("incomplete"))
-    others = parsed.where(~is_good).drop(*PAYMENT.names).withColumn("reason", reason)
+    reason = F.coalesce("reason", F.lit("incomplete")).alias("reason")
+    envelope = [name for name in MESSAGE.names if name in parsed.columns]
+    others = parsed.where(~is_good).select(*envelope, reason)
     return parsed.where(is_good).drop("payload", "reason"), others
 
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.clock import DAY, instant, shifted
+from payrisk.functions.clock import DAY, instant, period_number, shifted
 from payrisk.functions.records import is_alert
 from payrisk.operators import features
 from payrisk.operators.accounts import with_fraud_label
@@ -15,7 +15,6 @@ from payrisk.operators.scoring import NO_PREVIOUS_PAYMENT
 from payrisk.scale.skew import measure_skew
 from payrisk.scale.timeline import EARLIER, Timeline
 from payrisk.schemas import MONEY, SHARE, SNAPSHOT_MEASURES
-from payrisk.session import cut_lineage
 
 SNAPSHOT_FEATURES = {
     **features.features(*SNAPSHOT_MEASURES.names),
@@ -30,18 +29,26 @@ def user_features_snapshot(payments: DataFrame, times: Sequence[datetime]) -> Da
     Each snapshot is one extra row on its user's timeline, so payments are not multiplied by the
     number of snapshots.
     """
-    lookback = max(measure.lookback for measure in SNAPSHOT_FEATURES.values())
+    lookback = features.lookback_of(SNAPSHOT_FEATURES)
     time = F.col("event_time")
-    relevant = payments.where((time > instant(min(times) - lookback)) & (time <= instant(max(times))))
+    relevant = payments.where(time.between(instant(min(times) - lookback), instant(max(times))))
     narrow = features.payment_columns(relevant, features.history_columns(SNAPSHOT_FEATURES))
     reached = F.filter(
         F.array(*map(instant, times)), lambda at: (at >= time) & (at < shifted(time, lookback))
     )
-    moments = relevant.select("user_id", F.explode(reached).alias("event_time")).distinct()
+    # A span that holds any payment of a period as long as itself holds its first or its last.
+    moments = (
+        relevant.groupBy("user_id", period_number(time, lookback))
+        .agg(F.array(F.min(time), F.max(time)).alias("ends"))
+        .select("user_id", F.explode("ends").alias("event_time"))
+        .select("user_id", F.explode(reached).alias("event_time"))
+        .distinct()
+    )
     return features.measure_against(
-        cut_lineage(moments).withColumns({"transaction_id": F.lit(""), WEIGHT: F.lit(0)}),
-        cut_lineage(narrow.distinct()).withColumn(WEIGHT, F.lit(1)),
+        moments.withColumns({"transaction_id": F.lit(""), WEIGHT: F.lit(0)}),
+        narrow.distinct().withColumn(WEIGHT, F.lit(1)),
         SNAPSHOT_FEATURES,
+        measure_skew(relevant, USER_TIME),
     ).select("user_id", time.alias("snapshot_time"), *SNAPSHOT_FEATURES)
 
 

@@ -19,6 +19,9 @@ from payrisk.schemas import SCORE_FEATURES, SHARE, TEXT_LIST
 
 RULES_VERSION = "rules-1"
 
+# The columns that scoring adds to a payment.
+OUTCOME = ("rules_triggered", "fraud_score", "risk_level", "decision")
+
 # The payment columns that the built-in rules read, besides ids and time.
 RULE_INPUTS = (
     "amount_usd",

@@ -1,7 +1,8 @@
 """Stored tables replayed through the streaming jobs. Each returns what its job wrote."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,37 +38,57 @@ from payrisk.sources.topics import TextTopic
 from payrisk.sources.unique import ParquetTable
 from payrisk.streaming import alerts, enrichment, matching, monitoring
 from payrisk.streaming.auditing import start_auditing
-from payrisk.streaming.history import Retention
-from payrisk.streaming.scoring import start_scoring
+from payrisk.streaming.history import HistorySettings
+from payrisk.streaming.scoring import ScoringSettings, start_scoring
 from payrisk.streaming.sinks import UNTIL_CAUGHT_UP, start_publishing, start_table
 
 RESTART_AT = utc("2025-03-23 12:30")
 
-# A replay in event-time order has no late payments, and each of its batches covers weeks.
-_REPLAY_RETENTION = Retention(lateness=SECOND, compact_every=2)
 
+class _Run:
+    """The folders of one replay."""
 
-def _replay_payments(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str,
-    columns: Sequence[str],
-    clock: str = "event_time",
-    **options,
-) -> Replay:
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.folder = work_folder(spark, purpose)
+        self.input = f"{self.folder}/input"
+        self.output = f"{self.folder}/output"
+        self.checkpoint = f"{self.folder}/checkpoint"
+
+
+def _history_settings(payments: DataFrame, replay: Replay, **options) -> HistorySettings:
+    """Settings that suit a replay, whose large batches are served best by few state keys."""
+    heavy_users = hot_values(payments, "user_id", replay.size)
+    return HistorySettings(state_keys=64 + replay.size // 2000, heavy_users=heavy_users, **options)
+
+
+def _replay_in_event_order(
+    spark: SparkSession, data_dir: str, run: _Run, columns: Sequence[str], **options
+) -> tuple[Replay, HistorySettings]:
     payments = payment_columns(read_table(spark, data_dir, "payments"), columns)
-    return Replay(payments, f"{folder}/input", F.unix_micros(clock), **options)
+    replay = Replay(payments, run.input, F.unix_micros("event_time"), **options)
+    return replay, _history_settings(payments, replay, lateness=timedelta(0))
+
+
+def _scoring_settings(topic: DataFrame, replay: Replay) -> ScoringSettings:
+    payers = topic.select(F.col("message_key").alias("user_id"))
+    return ScoringSettings(history=_history_settings(payers, replay))
 
 
 def score_and_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job over the raw topic, and list the scores and alerts that it published."""
-    folder = work_folder(spark, "scoring")
+    run = _Run(spark, "scoring")
     topic = read_table(spark, data_dir, "payment_messages")
-    replay = Replay(
-        topic, f"{folder}/input", F.unix_micros("received_at"), 2, closing_clock="received_at"
+    replay = Replay(topic, run.input, F.unix_micros("received_at"), 2, closing_clock="received_at")
+    output = TextTopic(run.output)
+    job = partial(
+        start_scoring,
+        output=output,
+        feature_store=feature_store(spark, f"{run.folder}/features"),
+        side_outputs=run.folder,
+        checkpoint=run.checkpoint,
+        settings=_scoring_settings(topic, replay),
     )
-    output, store = TextTopic(f"{folder}/output"), feature_store(spark, f"{folder}/features")
-    play([replay], start_scoring(replay.stream(), output, store, folder, f"{folder}/checkpoint"))
+    play(job, replay)
 
     # A record has no event time of its own, but its latency is counted from that.
     event_time = F.timestamp_millis(F.unix_millis("scored_at") - F.col("processing_latency_ms"))
@@ -86,13 +107,20 @@ def score_and_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_to_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the raw topic into empty audit tables, and list each stored row's trigger count."""
-    folder = work_folder(spark, "auditing")
+    run = _Run(spark, "auditing")
     topic = read_table(spark, data_dir, "payment_messages")
-    replay = Replay(topic, f"{folder}/input", F.col("message_id"), 2)
-    audit = ParquetTable(spark, f"{folder}/audit", AUDIT_TABLE)
-    triggers = ParquetTable(spark, f"{folder}/triggers", TRIGGER_TABLE)
-    query = start_auditing(replay.stream(), audit, triggers, folder, f"{folder}/checkpoint")
-    play([replay], [query])
+    replay = Replay(topic, run.input, F.col("message_id"), 2)
+    audit = ParquetTable(spark, f"{run.folder}/audit", AUDIT_TABLE)
+    triggers = ParquetTable(spark, f"{run.folder}/triggers", TRIGGER_TABLE)
+    job = partial(
+        start_auditing,
+        audit=audit,
+        triggers=triggers,
+        side_outputs=run.folder,
+        checkpoint=run.checkpoint,
+        settings=_scoring_settings(topic, replay),
+    )
+    play(job, replay)
     logged = triggers.read().groupBy("transaction_id").agg(F.count("*").alias("trigger_rows"))
     return (
         audit.read()
@@ -104,34 +132,38 @@ def topic_to_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich a payment stream with the six history features."""
-    folder = work_folder(spark, "features")
-    replay = _replay_payments(spark, data_dir, folder, history_columns(ONLINE_FEATURES))
-    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
-    query = enrichment.start_features(
-        replay.stream(), output, checkpoint, retention=_REPLAY_RETENTION
+    run = _Run(spark, "features")
+    replay, history = _replay_in_event_order(spark, data_dir, run, history_columns(ONLINE_FEATURES))
+    job = partial(
+        enrichment.start_features, output=run.output, checkpoint=run.checkpoint, history=history
     )
-    play([replay], [query])
+    play(job, replay)
     columns = struct(transaction_id=TEXT, user_id=TEXT, **field_types(SCORE_FEATURES))
-    return read_loads(spark, output, columns)
+    return read_loads(spark, run.output, columns)
 
 
 def stream_restart_recovery(
     spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
     """Stop the enrichment stream partway and resume it, with each user's history intact."""
-    folder = work_folder(spark, "restart")
+    run = _Run(spark, "restart")
     measures = features("payment_no", "time_since_last_txn_sec", "txn_count_1h", "device_age_days")
     stop = micros(restart_at - EPOCH)
-    replay = _replay_payments(
-        spark, data_dir, folder, history_columns(measures), batches=1, extra_cuts=[stop]
+    replay, history = _replay_in_event_order(
+        spark, data_dir, run, history_columns(measures), batches=1, extra_cuts=[stop]
     )
-    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
-    for before in (stop, None):
-        query = enrichment.start_features(replay.stream(), output, checkpoint, measures)
-        play([replay], [query], before)
+    job = partial(
+        enrichment.start_features,
+        output=run.output,
+        checkpoint=run.checkpoint,
+        measures=measures,
+        history=history,
+    )
+    play(job, replay, before=stop)
+    play(job, replay)
     return read_loads(
         spark,
-        output,
+        run.output,
         "transaction_id string, user_id string, payment_no bigint,"
         " time_since_last_txn_sec bigint, txn_count_1h int, device_age_days int",
     )
@@ -139,92 +171,100 @@ def stream_restart_recovery(
 
 def feature_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's latest features in a store while payments stream in."""
-    folder = work_folder(spark, "feature-store")
-    replay = _replay_payments(spark, data_dir, folder, history_columns(ONLINE_FEATURES))
-    store = feature_store(spark, f"{folder}/store")
-    query = enrichment.start_feature_store(
-        replay.stream(), store, f"{folder}/checkpoint", _REPLAY_RETENTION
+    run = _Run(spark, "feature-store")
+    replay, history = _replay_in_event_order(spark, data_dir, run, history_columns(ONLINE_FEATURES))
+    store = feature_store(spark, run.output)
+    job = partial(
+        enrichment.start_feature_store, store=store, checkpoint=run.checkpoint, history=history
     )
-    play([replay], [query])
+    play(job, replay)
     return store.read()
 
 
 def stream_history_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fire the anomaly, geography, probing and takeover rules on a payment stream."""
-    folder = work_folder(spark, "history-rules")
+    run = _Run(spark, "history-rules")
     inputs = ["amount_usd", "country_code", "is_first_device_txn"]
-    replay = _replay_payments(spark, data_dir, folder, [*IDENTITY, *inputs])
-    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
-    query = enrichment.start_rule_firings(
-        replay.stream(), rules.pattern_rules(), output, checkpoint, inputs, _REPLAY_RETENTION
+    replay, history = _replay_in_event_order(spark, data_dir, run, [*IDENTITY, *inputs])
+    job = partial(
+        enrichment.start_rule_firings,
+        rules=rules.pattern_rules(),
+        output=run.output,
+        checkpoint=run.checkpoint,
+        inputs=inputs,
+        history=history,
     )
-    play([replay], [query])
+    play(job, replay)
     columns = "transaction_id string, rule_name string, user_id string, event_time timestamp"
-    return read_loads(spark, output, columns)
+    return read_loads(spark, run.output, columns)
 
 
 def stream_late_payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each payment's recent neighbours as far as they were known when it arrived."""
-    folder = work_folder(spark, "arrival-counts")
-    replay = _replay_payments(spark, data_dir, folder, [*IDENTITY, "sent_at"], "sent_at")
-    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
-    play([replay], [enrichment.start_counts_on_arrival(replay.stream(), output, checkpoint)])
+    run = _Run(spark, "arrival-counts")
+    payments = read_table(spark, data_dir, "payments").select(*IDENTITY, "sent_at")
+    replay = Replay(payments, run.input, F.unix_micros("sent_at"))
+    job = partial(
+        enrichment.start_counts_on_arrival,
+        output=run.output,
+        checkpoint=run.checkpoint,
+        history=_history_settings(payments, replay, lateness=None),
+    )
+    play(job, replay)
     return read_loads(
         spark,
-        output,
+        run.output,
         "transaction_id string, user_id string,"
         " seen_count_1h int, seen_count_24h int, out_of_order boolean",
     )
 
 
+def _play_into_table(run: _Run, transform: Callable[..., DataFrame], *replays: Replay) -> DataFrame:
+    """Replay tables through a streaming transformation, and return all that it emitted."""
+    play(lambda *streams: start_table(transform(*streams), run.output, run.checkpoint), *replays)
+    schema = transform(*(replay.stream() for replay in replays)).schema
+    return read_loads(replays[0].spark, run.output, schema)
+
+
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on over-active user-hours as payments arrive, ignoring those that come too late."""
-    folder = work_folder(spark, "alerts")
-    replay = _replay_payments(
-        spark, data_dir, folder, [*IDENTITY, "sent_at"], "sent_at", closing_clock="sent_at"
-    )
-    raised = alerts.stream_velocity_alerts(replay.stream()).drop("last_event_time")
-    play([replay], [start_table(raised, f"{folder}/output", f"{folder}/checkpoint")])
-    return read_loads(spark, f"{folder}/output", raised.schema)
+    run = _Run(spark, "alerts")
+    payments = read_table(spark, data_dir, "payments").select(*IDENTITY, "sent_at")
+    replay = Replay(payments, run.input, F.unix_micros("sent_at"), closing_clock="sent_at")
+    return _play_into_table(run, alerts.stream_velocity_alerts, replay).drop("last_event_time")
 
 
 def stream_score_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the score stream with the payment stream, so that scores gain amount, rail and country."""
-    folder = work_folder(spark, "matching")
+    """Join the score and payment streams, so that scores gain amount, rail and country."""
+    run = _Run(spark, "matching")
     payments, records = read_tables(spark, data_dir, "payments", "score_records")
     paid = payments.select("transaction_id", *matching.PAYMENT_ATTRIBUTES)
     scores = records.where(~is_alert()).select(
         "record_id", "transaction_id", "fraud_score", "scored_at"
     )
-    replays = [
-        Replay(scores, f"{folder}/scores", F.unix_micros("scored_at"), 2),
-        Replay(paid, f"{folder}/payments", F.unix_micros("event_time"), 2),
-    ]
-    matched = matching.match_scores_with_payments(
-        *(replay.stream() for replay in replays),
-        disorder=SECOND,
-        hot_ids=hot_values(scores, "transaction_id"),
+    hot_ids = hot_values(scores, "transaction_id")
+    return _play_into_table(
+        run,
+        partial(matching.match_scores_with_payments, disorder=SECOND, hot_ids=hot_ids),
+        Replay(scores, f"{run.input}/scores", F.unix_micros("scored_at"), 2),
+        Replay(paid, f"{run.input}/payments", F.unix_micros("event_time"), 2),
     )
-    play(replays, [start_table(matched, f"{folder}/output", f"{folder}/checkpoint")])
-    return read_loads(spark, f"{folder}/output", matched.schema)
 
 
 def high_risk_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the HIGH and CRITICAL records of the score stream on to analysts."""
-    folder = work_folder(spark, "high-risk")
+    run = _Run(spark, "high-risk")
     feed = scoring.high_risk(stream_table(spark, data_dir, "score_records"), also=["record_id"])
-    output = f"{folder}/output"
-    start_table(feed, output, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
-    return read_loads(spark, output, feed.schema)
+    start_table(feed, run.output, run.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    return read_loads(spark, run.output, feed.schema)
 
 
 def publish_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the score stream as unkeyed JSON messages, and describe what the topic holds."""
-    folder = work_folder(spark, "score-topic")
-    topic = TextTopic(f"{folder}/output")
+    run = _Run(spark, "score-topic")
+    topic = TextTopic(run.output)
     records = stream_table(spark, data_dir, "score_records")
-    query = start_publishing(records, SCORE, topic, f"{folder}/checkpoint", UNTIL_CAUGHT_UP)
-    query.awaitTermination()
+    start_publishing(records, SCORE, topic, run.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     return from_messages(topic.read(spark), SCORE).selectExpr(
         "transaction_id",
         "unix_millis(scored_at) AS scored_at_ms",
@@ -239,18 +279,17 @@ def publish_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly risk figures per rail and country current as audit rows stream in."""
-    folder = work_folder(spark, "dashboard")
+    run = _Run(spark, "dashboard")
     audit = read_table(spark, data_dir, "scored_transactions")
-    replay = Replay(audit, f"{folder}/input", F.col("audit_id"))
-    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
-    play([replay], [monitoring.start_hourly_dashboard(replay.stream(), output, checkpoint)])
-    return monitoring.read_hourly_dashboard(spark, output)
+    job = partial(monitoring.start_hourly_dashboard, path=run.output, checkpoint=run.checkpoint)
+    play(job, Replay(audit, run.input, F.col("audit_id")))
+    return monitoring.read_hourly_dashboard(spark, run.output)
 
 
 def stream_ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep counts of accepted and rejected messages per hour and partition as they stream in."""
-    folder = work_folder(spark, "counters")
+    run = _Run(spark, "counters")
     topic = stream_table(spark, data_dir, "payment_messages")
-    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
-    monitoring.start_ingest_counters(topic, output, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
-    return monitoring.read_ingest_counters(spark, output)
+    query = monitoring.start_ingest_counters(topic, run.output, run.checkpoint, UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    return monitoring.read_ingest_counters(spark, run.output)

@@ -6,7 +6,7 @@ scanned on its own, and then gets the aggregate of the other slices from a small
 `payrisk.scale.timeline` builds sliding measures from these parts.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum, auto
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from payrisk.scale.coverage import coverage_by_block
 from payrisk.scale.joins import join_null_safe
-from payrisk.scale.skew import Skew, count_up_to
+from payrisk.scale.skew import Skew, constant, count_up_to
 
 POSITION = "_position"
 TIE = "_tie"
@@ -99,7 +99,9 @@ def _frame(group: WindowSpec, part: Running) -> WindowSpec:
 def _scan_whole_keys(rows: DataFrame, keys: tuple[str, ...], parts: Parts) -> DataFrame:
     if keys:
         # One explicit shuffle serves the windows over the key and those over groups inside it.
-        rows = rows.repartition(*keys)
+        rows = rows.repartition(*keys).withColumn("_owner", F.xxhash64(*keys))
+        # Ids tend to share a prefix. Led by their hash, they sort without being compared.
+        keys = ("_owner", *keys)
     position = F.col(POSITION)
     inner = {
         name: F.min(part.value).over(Window.partitionBy(*keys, part.column))
@@ -121,16 +123,16 @@ def _scan_whole_keys(rows: DataFrame, keys: tuple[str, ...], parts: Parts) -> Da
 
 def _scan_in_slices(rows: DataFrame, skew: Skew, parts: Parts) -> DataFrame:
     keys = skew.axis.keys
-    laned = rows.withColumns({"_lane": skew.lane(), "_wanted": F.lit(True)})
-    line = laned
+    salted = rows.withColumns({"_salt": skew.salt(), "_wanted": F.lit(True)})
+    line = salted
     for name, part in parts.minima.items():
         group = [*keys, part.column]
         minima = (
-            laned.groupBy(*group, "_lane")
+            salted.groupBy(*group, "_salt")
             .agg(F.min(part.value).alias(name))
             .withColumn(name, F.min(name).over(Window.partitionBy(*group)))
         )
-        line = join_null_safe(line, minima, [*group, "_lane"], "left")
+        line = join_null_safe(line, minima, [*group, "_salt"], "left")
     for name, runs in parts.runs.items():
         line = line.unionByName(_run_marks(rows, keys, name, runs), allowMissingColumns=True)
     return _run_over_slices(line, skew, parts.running) if parts.running else line
@@ -146,7 +148,7 @@ def _run_marks(rows: DataFrame, keys: tuple[str, ...], name: str, runs: Runs) ->
         blocks.where(F.expr(f"(first_own - last_before < {runs.gap}) IS NOT TRUE"))
         .select(*keys, marks.alias(POSITION, f"{name}_opens", f"{name}_closes"))
         .where(F.isnotnull(POSITION))
-        .withColumns({"_lane": F.lit(0), "_wanted": F.lit(False)})
+        .withColumn("_wanted", F.lit(False))
     )
 
 
@@ -157,7 +159,7 @@ def _run_over_slices(line: DataFrame, skew: Skew, running: Mapping[str, Running]
     A single position can hold any number of rows, so it is split further into lanes, and
     position-based aggregates come to it wholly from the totals.
     """
-    cell = [*skew.axis.keys, "_slice", "_lane"]
+    cell = ["_slice", "_lane", *skew.axis.keys]
     on_cut = F.col("_on_cut")
     copies = _copy_to_slices(line, skew, running)
     totals = copies.groupBy(*cell, "_on_cut").agg(
@@ -186,35 +188,55 @@ def _run_over_slices(line: DataFrame, skew: Skew, running: Mapping[str, Running]
 
 def _copy_to_slices(line: DataFrame, skew: Skew, running: Mapping[str, Running]) -> DataFrame:
     """Send a row to its own slice, and a copy to each other slice where one of its lags ends."""
-    lags = sorted({0, *(part.lag for part in running.values())})
-    # A burst of rows causes a burst of copies one lag later, so the cuts are repeated there.
-    points = sorted({(cut.owner, cut.position + lag) for cut in skew.cuts for lag in lags})
-    edges = [(owner, position + step) for owner, position in points for step in (0, 1)]
-    owner = skew.axis.owner().alias("owner")
-    slices = F.transform(
-        F.lit(lags),
-        lambda lag: count_up_to(edges, F.struct(owner, (F.col(POSITION) + lag).alias("position"))),
-    )
-    on_cut = F.expr("_slice % 2 = 1")
-    lands_here = {lag: F.expr(f"_slices[{index}] = _slice") for index, lag in enumerate(lags)}
     values = {
-        name: F.when(lands_here[part.lag] & (F.col("_wanted") | part.of_marks), part.value)
-        for name, part in running.items()
+        name: F.when(F.col("_wanted") | part.of_marks, part.value) for name, part in running.items()
     }
+    lags = sorted({0, *(part.lag for part in running.values())})
+    is_needed = {lag: F.col("_wanted") if lag == 0 else F.lit(False) for lag in lags}
+    for name, part in running.items():
+        is_needed[part.lag] |= F.isnotnull(name)
+    ends = F.array(*(F.when(is_needed[lag], F.col(POSITION) + lag) for lag in lags))
+    on_cut = F.expr("_slice % 2 = 1")
+    lands_here = {lag: F.expr(f"_slices[{index}] <=> _slice") for index, lag in enumerate(lags)}
+    is_wanted = F.col("_wanted") & lands_here[0]
     return (
-        line.withColumn("_slices", slices)
+        line.withColumns({**values, "_key_number": skew.key_number()})
+        .withColumn("_slices", _slices_of(ends, skew, lags))
+        .withColumn("_lane", F.when(F.expr("_wanted AND _slices[0] % 2 = 1"), _lane(skew)))
         .withColumn("_slice", F.explode_outer(F.array_distinct("_slices")))
+        .where(F.isnotnull("_slice"))
         .withColumns(
             {
                 "_on_cut": on_cut,
-                "_lane": F.when(on_cut, F.col("_lane")).otherwise(0),
-                "_wanted": F.col("_wanted") & lands_here[0],
-                **values,
+                "_lane": F.when(on_cut & is_wanted, F.col("_lane")).otherwise(0),
+                "_wanted": is_wanted,
+                **{name: F.when(lands_here[p.lag], F.col(name)) for name, p in running.items()},
             }
         )
     )
 
 
+def _slices_of(positions: Column, skew: Skew, lags: Sequence[int]) -> Column:
+    """The slice of the row's key that each non-null one of `positions` falls in."""
+    # A burst of rows causes a burst of copies one lag later, so the cuts are repeated there.
+    points = [
+        sorted({cut.position + lag for cut in cuts for lag in lags})
+        for cuts in skew.cuts_by_key.values()
+    ]
+    edges = [[point + step for point in own for step in (0, 1)] for own in points]
+    own_edges = F.get(constant(edges, "array<array<bigint>>"), "_key_number")
+    most = max(map(len, edges))
+    return F.transform(positions, lambda at: F.when(at.isNotNull(), count_up_to(own_edges, at, most)))
+
+
+def _lane(skew: Skew) -> Column:
+    """A number that rises with the row's position and tie, stepping at each cut of its key."""
+    cuts = [[cut._asdict() for cut in own] for own in skew.cuts_by_key.values()]
+    table = constant(cuts, "array<array<struct<position: bigint, tie: string>>>")
+    place = F.struct(F.col(POSITION).alias("position"), F.col(TIE).alias("tie"))
+    return count_up_to(F.get(table, "_key_number"), place, max(map(len, cuts)))
+
+
 def _carry(name: str, part: Running, whole_key: WindowSpec) -> Column:
     """What a cell's own scan leaves out, as a window over the totals of the key's cells."""
     total = _AGGREGATES[part.combine](name)

@@ -5,14 +5,17 @@ results; the sample only decides how evenly the work is spread.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrisk.scale.joins import join_null_safe
+from payrisk.session import SHUFFLE_PARTITIONS_SETTING
 
 MIN_SLICE_ROWS_SETTING = "spark.payrisk.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -47,7 +50,7 @@ class Axis:
 
 
 class Cut(NamedTuple):
-    """A point inside one key's rows at which a new lane begins."""
+    """A point inside one key's rows at which a new part begins."""
 
     owner: int
     position: int
@@ -56,51 +59,55 @@ class Cut(NamedTuple):
 
 @dataclass(frozen=True)
 class Skew:
-    """An axis with the sorted cuts that divide its hot keys into lanes of about equal size."""
+    """An axis with the sorted cuts that divide its hot keys into parts of about equal size."""
 
     axis: Axis
     cuts: tuple[Cut, ...] = ()
 
+    @cached_property
+    def cuts_by_key(self) -> dict[int, list[Cut]]:
+        """The cuts of each hot key, under the key's `owner`."""
+        return {owner: list(cuts) for owner, cuts in groupby(self.cuts, lambda cut: cut.owner)}
+
     def is_hot(self) -> Column:
         """Whether the row's key has a cut."""
-        return self.axis.owner().isin(sorted({cut.owner for cut in self.cuts}))
+        return self.axis.owner().isin(list(self.cuts_by_key))
 
-    def lane(self) -> Column:
-        """A number that rises with the row's place inside its key, stepping at each cut."""
-        return count_up_to(self.cuts, F.struct(*self.axis.place()))
+    def key_number(self) -> Column:
+        """The place of the row's key in `cuts_by_key`, from 0; null if the key isn't hot."""
+        owners = constant(list(self.cuts_by_key), "array<bigint>")
+        return F.when(self.is_hot(), F.array_position(owners, self.axis.owner()).cast("int") - 1)
 
-    def lanes_of_key(self) -> Column:
-        """Every lane that rows of this row's key can have; just one for a key that isn't hot."""
-        owner = self.axis.owner().alias("owner")
-        marks = [(cut.owner, 1) for cut in self.cuts]
-        first, last = (
-            count_up_to(marks, F.struct(owner, F.lit(side).cast("long").alias("position")))
-            for side in (0, 1)
-        )
-        return F.sequence(first, last)
+    def lanes(self) -> Column:
+        """The number of tasks that the row's key should be spread over."""
+        counts = constant([len(cuts) + 1 for cuts in self.cuts_by_key.values()], "array<int>")
+        return F.coalesce(F.get(counts, self.key_number()), F.lit(1))
 
+    def salt(self) -> Column:
+        """A repeatable choice among the key's `lanes`, counted from 0."""
+        return F.pmod(F.xxhash64(*self.axis.place()), self.lanes()).cast("int")
 
-def count_up_to(marks: Sequence[tuple], place: Column) -> Column:
-    """How many of the sorted `marks` lie at or before `place`, by binary search.
 
-    Marks and place hold the first two or all three fields of a `Cut`.
-    """
-    fields = ["owner:bigint", "position:bigint", "tie:string"][: len(marks[0])]
-    text = json.dumps([dict(zip(Cut._fields, mark)) for mark in marks])
-    table = F.from_json(F.lit(text), f"array<struct<{','.join(fields)}>>")
-    steps = [1 << bit for bit in reversed(range(len(marks).bit_length()))]
+def constant(value: list, kind: str) -> Column:
+    """A nested list as one literal of SQL type `kind`, built in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def count_up_to(marks: Column, value: Column, most: int) -> Column:
+    """How many of the sorted `marks` are at most `value`, by binary search over up to `most`."""
 
     def advance(found: Column, step: Column) -> Column:
         ahead = found + step
-        return F.when(F.try_element_at(table, ahead) <= place, ahead).otherwise(found)
+        return F.when(F.get(marks, ahead) <= value, ahead).otherwise(found)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    steps = [1 << bit for bit in reversed(range(most.bit_length()))]
+    return F.aggregate(constant(steps, "array<int>"), F.lit(-1), advance) + 1
 
 
 def slice_rows(spark: SparkSession, total: int) -> int:
     """The most rows of one key that a task should get when a table has `total` rows."""
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
     return max(least, min(total // (4 * tasks), MAX_SLICE_ROWS), total // MAX_CUTS)
 
 
@@ -127,22 +134,23 @@ def measure_skew(rows: DataFrame, axis: Axis, total: int | None = None) -> Skew:
     return Skew(axis, tuple(sorted({Cut(*row) for row in cuts.collect()})))
 
 
-def hot_values(rows: DataFrame, column: str) -> list:
-    """The values of `column` that hold more than a slice of `rows`: at most one per cut."""
-    skew = measure_skew(rows, Axis((column,), "0"))
+def hot_values(rows: DataFrame, column: str, total: int | None = None) -> list:
+    """The non-null values of `column` that hold more than a slice of `rows`: at most one per cut."""
+    rows = rows.where(F.isnotnull(column))
+    skew = measure_skew(rows, Axis((column,), "0"), total)
     if not skew.cuts:
         return []
     return [value for (value,) in rows.where(skew.is_hot()).select(column).distinct().collect()]
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, skew: Skew, how: str = "left") -> DataFrame:
-    """Join `rows` with a table that has one row per key, spreading hot keys over their lanes."""
+    """Join `rows` with a table that has one row per key, salting the hot keys only."""
     keys = list(skew.axis.keys)
     if not skew.cuts:
         return rows.join(lookup, keys, how)
-    spread = rows.withColumn("_lane", skew.lane())
-    repeated = lookup.withColumn("_lane", F.explode(skew.lanes_of_key()))
-    return spread.join(repeated, [*keys, "_lane"], how).drop("_lane")
+    spread = rows.withColumn("_salt", skew.salt())
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), skew.lanes() - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_key_aggregates(rows: DataFrame, skew: Skew, aggregates: Mapping[str, Column]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -73,6 +74,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within a `with` block, shuffle into no more partitions than `rows` rows can keep busy.
+
+    Spark can't merge the partitions of streaming state, and each one commits with every batch.
+    """
+    configured = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(int(configured), 4 + rows // 25_000))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,22 +1,23 @@
 """Replay a stored table through a streaming job, in order, to backfill it or try out a change."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payrisk.functions.clock import instant, utc
+from payrisk.session import shuffles_sized_for
 from payrisk.sources.folders import Folder
 
 END_OF_TIME = utc("9999-12-31")
 
 
-def even_cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
-    """The positions that cut `rows` into `parts` of about equal size."""
+def even_cuts(rows: DataFrame, position: Column, parts: int) -> tuple[list[int], int]:
+    """The positions that cut `rows` into `parts` of about equal size, and the number of rows."""
     shares = [number / parts for number in range(parts)]
-    starts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0]
-    return starts[1:] if starts else []
+    starts, size = rows.agg(F.percentile_approx(position, shares, 100), F.count("*")).first()
+    return starts[1:] if starts else [], size
 
 
 def part_number(position: Column, cuts: Sequence[int]) -> Column:
@@ -45,21 +46,22 @@ class Replay:
         extra_cuts: Sequence[int] = (),
         closing_clock: str | None = None,
     ):
-        self._spark, self._schema = rows.sparkSession, rows.schema
-        self._cuts = [*even_cuts(rows, position, batches), *extra_cuts]
+        self.spark, self._schema = rows.sparkSession, rows.schema
+        cuts, self.size = even_cuts(rows, position, batches)
+        self._cuts = [*cuts, *extra_cuts]
         numbered = rows.withColumn("batch", part_number(position, self._cuts))
         if closing_clock:
-            heartbeat = self._spark.range(1, numPartitions=1).select(
+            heartbeat = self.spark.range(1, numPartitions=1).select(
                 instant(END_OF_TIME).alias(closing_clock), F.lit(len(self._cuts)).alias("batch")
             )
             numbered = numbered.unionByName(heartbeat, allowMissingColumns=True)
         numbered.write.partitionBy("batch").parquet(f"{folder}/waiting")
-        self._waiting = Folder(self._spark, f"{folder}/waiting")
-        self._released = Folder(self._spark, f"{folder}/released")
+        self._waiting = Folder(self.spark, f"{folder}/waiting")
+        self._released = Folder(self.spark, f"{folder}/released")
 
     def stream(self) -> DataFrame:
         """The released rows as a stream."""
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._released.path)
 
     def release(self, before: int | None = None) -> bool:
@@ -73,13 +75,19 @@ class Replay:
 
 
 def play(
-    replays: Sequence[Replay], queries: Sequence[StreamingQuery], before: int | None = None
-) -> None:
-    """Release the replays batch by batch, let the queries finish each, and then stop them."""
-    try:
-        while any([replay.release(before) for replay in replays]):
+    start: Callable[..., StreamingQuery | list[StreamingQuery]],
+    *replays: Replay,
+    before: int | None = None,
+) -> list[StreamingQuery]:
+    """`start` a job on the replays' streams, let it finish batch after batch, and stop it."""
+    with shuffles_sized_for(replays[0].spark, sum(replay.size for replay in replays)):
+        started = start(*(replay.stream() for replay in replays))
+        queries = started if isinstance(started, list) else [started]
+        try:
+            while any([replay.release(before) for replay in replays]):
+                for query in queries:
+                    query.processAllAvailable()
+        finally:
             for query in queries:
-                query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
+                query.stop()
+    return queries

@@ -44,6 +44,8 @@ class CompactedLog:
         schema: T.StructType | None = None,
         compact_every: int = COMPACT_EVERY,
     ):
+        if compact_every < 2:
+            raise ValueError("Compaction takes at least two loads")
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
@@ -107,16 +109,18 @@ class MergedTable:
         self._log = log
         self._merge = merge
 
-    def upsert(self, rows: DataFrame, load: str | None = None) -> None:
-        """Merge `rows` in. Keys that they don't hold keep their rows."""
+    def upsert(self, rows: DataFrame, load: str | None = None, unique: bool = False) -> None:
+        """Merge `rows` in; other keys keep their rows. `unique` promises one row per key."""
         load = load or new_load_name()
         if load not in self._log:
             self._log.compact_if_due(self._merge)
-            self._log.append(self._merge(rows), load)
+            self._log.append(rows if unique else self._merge(rows), load)
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._merge(self._log.read())
+        rows = self._log.read()
+        loads = {file.rpartition("/")[0] for file in rows.inputFiles()}
+        return self._merge(rows) if len(loads) > 1 else rows
 
 
 def latest_table(

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payrisk.operators.messages import first_deliveries, parse_payments, split_unusable
 from payrisk.operators.quality import split_valid, validate_audit_rows
-from payrisk.operators.scoring import rule_triggers, score_transactions
+from payrisk.operators.scoring import rule_triggers
 from payrisk.schemas import AUDIT_ROW, INT
-from payrisk.session import cached, run_together
+from payrisk.session import cut_lineage, run_together
 from payrisk.sources.stores import append_load, read_loads
 from payrisk.sources.unique import UniqueTable
+from payrisk.streaming.history import Batch
 from payrisk.streaming.scoring import ScoringSettings
-from payrisk.streaming.sinks import start_batches
 
 
 def start_auditing(
@@ -33,7 +33,6 @@ def start_auditing(
     spark, refused_path = messages.sparkSession, f"{side_outputs}/refused"
     # On a stream this is the batch's own timestamp, which a retry gets again.
     parsed = parse_payments(messages).withColumn("scored_at", F.current_timestamp())
-    enricher = settings.enricher(parsed, checkpoint)
 
     def store(accepted: DataFrame) -> None:
         audit.append_new(accepted)
@@ -44,32 +43,29 @@ def start_auditing(
         stored = fired.join(audit.read().select(*outcome), outcome)
         triggers.append_new(rule_triggers(stored, settings.rules, F.col("scored_at")))
 
-    def handle(batch: DataFrame, load: str) -> None:
-        usable, unusable = split_unusable(batch)
+    def handle(batch: Batch) -> None:
+        usable, unusable = split_unusable(batch.delivered)
         refused_before = read_loads(spark, refused_path, "transaction_id string")
         firsts = first_deliveries(usable).join(refused_before, "transaction_id", "left_anti")
-        with (
-            cached(firsts),
-            enricher.every_row(firsts, load) as enriched,
-            cached(validate_audit_rows(_with_audit_columns(enriched, settings))) as checked,
-        ):
-            accepted, refused = split_valid(checked)
-            append_load(refused.select(*AUDIT_ROW.names, "violations"), refused_path, load)
-            run_together(
-                spark,
-                lambda: store(accepted),
-                lambda: append_load(unusable, f"{side_outputs}/unusable", load),
-            )
+        rows = _with_audit_columns(settings.score(firsts, batch), settings.model_version)
+        accepted, refused = split_valid(cut_lineage(validate_audit_rows(rows)))
+        reported = refused.select(*AUDIT_ROW.names, "violations")
+        run_together(
+            spark,
+            lambda: store(accepted),
+            lambda: append_load(reported, refused_path, batch.load),
+            lambda: append_load(unusable, f"{side_outputs}/unusable", batch.load),
+        )
 
-    return start_batches(parsed, handle, f"{checkpoint}/progress", settings.trigger)
+    return settings.remember(parsed, checkpoint).start(handle, settings.trigger)
 
 
-def _with_audit_columns(enriched: DataFrame, settings: ScoringSettings) -> DataFrame:
+def _with_audit_columns(scored: DataFrame, model_version: str) -> DataFrame:
     # A payment replayed weeks later has a latency beyond the column. It is stored without one.
     latency = (F.unix_millis("scored_at") - F.unix_millis("event_time")).try_cast(INT)
-    return score_transactions(enriched, settings.rules, settings.policy).withColumns(
+    return scored.withColumns(
         {
-            "model_version": F.lit(settings.model_version),
+            "model_version": F.lit(model_version),
             "processing_latency_ms": latency,
             "transaction_time": F.col("event_time"),
         }

@@ -1,21 +1,22 @@
-"""Give streaming payments their user's history: as features, rule firings or a feature store."""
+"""Give streaming payments their user's history: as features, rule firings or a feature store.
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from datetime import timedelta
+A payment is measured against everything up to and including its own batch. If batches come in
+event-time order, the results equal those over the whole table. Repeats are dropped, late payments
+are served like any other, and earlier output is never revised.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payrisk.functions.clock import shifted
 from payrisk.operators.features import (
     IDENTITY,
     ONLINE_FEATURES,
-    WEIGHT,
     Measures,
     history_columns,
-    measure_against,
+    lookback_of,
     payment_columns,
 )
 from payrisk.operators.lateness import SEEN_COUNTS, counts_on_arrival
@@ -23,57 +24,25 @@ from payrisk.operators.rules import Rule, history_of
 from payrisk.operators.scoring import RULE_INPUTS, rules_triggered
 from payrisk.sources.feature_store import FEATURE_ROW
 from payrisk.sources.stores import MergedTable, append_load
-from payrisk.streaming.history import Retention, UserHistory
-from payrisk.streaming.sinks import Trigger, start_batches
-
+from payrisk.streaming.history import Batch, HistorySettings, UserHistory
+from payrisk.streaming.sinks import Trigger
 
-class Enricher:
-    """Adds `measures` to the micro-batches of `payments`, keeping history below `checkpoint`.
 
-    A payment is measured against everything up to and including its own batch. If batches come in
-    event-time order, the results equal those over the whole table. Late payments are served like
-    any other, and earlier output is never revised.
-    """
-
-    def __init__(
-        self,
-        payments: DataFrame,
-        checkpoint: str,
-        measures: Measures = ONLINE_FEATURES,
-        keep: Sequence[str] = (),
-        retention: Retention = Retention(),
-    ):
-        self._payments = payments
-        self._checkpoint = checkpoint
-        self._measures = measures
-        lookback = max((measure.lookback for measure in measures.values()), default=timedelta(0))
-        self._history = UserHistory(
-            payments, f"{checkpoint}/history", history_columns(measures, keep), lookback, retention
-        )
-
-    @contextmanager
-    def new_payments(self, batch: DataFrame, load: str) -> Iterator[DataFrame]:
-        """The payments not seen before, once each, with their history columns and measures."""
-        with self._history.advance(batch, load) as (unseen, earlier):
-            yield measure_against(unseen, earlier, self._measures)
-
-    @contextmanager
-    def every_row(self, batch: DataFrame, load: str) -> Iterator[DataFrame]:
-        """All rows and columns of the batch, with measures in which repeats count once."""
-        rows = payment_columns(batch, history_columns(self._measures, batch.columns))
-        with self._history.advance(batch, load) as (unseen, earlier):
-            known = earlier.unionByName(unseen)
-            yield measure_against(rows.withColumn(WEIGHT, F.lit(0)), known, self._measures)
-
-    def start(self, write: Callable[[DataFrame, str], None], trigger: Trigger) -> StreamingQuery:
-        """Run the stream, calling `write(enriched, load)` with each batch's new payments."""
-
-        def handle(batch: DataFrame, load: str) -> None:
-            with self.new_payments(batch, load) as enriched:
-                write(enriched, load)
-
-        needed = self._history.columns_of(self._payments)
-        return start_batches(needed, handle, f"{self._checkpoint}/progress", trigger)
+def start_enriching(
+    payments: DataFrame,
+    measures: Measures,
+    write: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    keep: Sequence[str] = (),
+    history: HistorySettings = HistorySettings(),
+    trigger: Trigger = None,
+) -> StreamingQuery:
+    """Call `write(enriched, load)` with each batch's new payments, their measures and `keep`."""
+    columns = history_columns(measures, keep)
+    remembered = UserHistory(
+        payment_columns(payments, columns), columns, lookback_of(measures), checkpoint, history
+    )
+    return remembered.start(lambda batch: write(batch.new_payments(measures), batch.load), trigger)
 
 
 def start_features(
@@ -81,7 +50,7 @@ def start_features(
     output: str,
     checkpoint: str,
     measures: Measures = ONLINE_FEATURES,
-    retention: Retention = Retention(),
+    history: HistorySettings = HistorySettings(),
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Append each distinct payment with its `measures` to the Parquet table `output`."""
@@ -89,14 +58,14 @@ def start_features(
     def write(enriched: DataFrame, load: str) -> None:
         append_load(enriched.select(*IDENTITY, *measures), output, load)
 
-    return Enricher(payments, checkpoint, measures, retention=retention).start(write, trigger)
+    return start_enriching(payments, measures, write, checkpoint, (), history, trigger)
 
 
 def start_feature_store(
     payments: DataFrame,
     store: MergedTable,
     checkpoint: str,
-    retention: Retention = Retention(),
+    history: HistorySettings = HistorySettings(),
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Keep each user's latest six features in `store`."""
@@ -104,7 +73,7 @@ def start_feature_store(
     def write(enriched: DataFrame, load: str) -> None:
         store.upsert(enriched.select(*FEATURE_ROW.names), load)
 
-    return Enricher(payments, checkpoint, retention=retention).start(write, trigger)
+    return start_enriching(payments, ONLINE_FEATURES, write, checkpoint, (), history, trigger)
 
 
 def start_rule_firings(
@@ -113,36 +82,34 @@ def start_rule_firings(
     output: str,
     checkpoint: str,
     inputs: Sequence[str] = RULE_INPUTS,
-    retention: Retention = Retention(),
+    history: HistorySettings = HistorySettings(),
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Append one row per payment and fired rule to `output`. The rules may read `inputs`."""
 
     def write(enriched: DataFrame, load: str) -> None:
-        fired = F.explode_outer(rules_triggered(rules)).alias("rule_name")
-        append_load(enriched.select(*IDENTITY, fired).dropna(subset="rule_name"), output, load)
+        fired = F.explode(rules_triggered(rules)).alias("rule_name")
+        append_load(enriched.select(*IDENTITY, fired), output, load)
 
-    return Enricher(payments, checkpoint, history_of(rules), inputs, retention).start(write, trigger)
+    return start_enriching(payments, history_of(rules), write, checkpoint, inputs, history, trigger)
 
 
 def start_counts_on_arrival(
     payments: DataFrame,
     output: str,
     checkpoint: str,
-    retention: Retention = Retention(lateness=None),
+    history: HistorySettings = HistorySettings(lateness=None),
     trigger: Trigger = None,
 ) -> StreamingQuery:
-    """Append each payment with the trailing counts that were known when it was sent.
+    """Append each payment with the trailing counts that were known at its `sent_at`.
 
-    Unlike an `Enricher`, this gives the same results wherever the batches are cut.
+    A payment doesn't see those of its own batch that were sent later. So for a stream in arrival
+    order, the results are the same wherever the batches are cut.
     """
-    columns, lookback = [*IDENTITY, "sent_at"], max(SEEN_COUNTS.values())
-    history = UserHistory(payments, f"{checkpoint}/history", columns, lookback, retention)
 
-    def handle(batch: DataFrame, load: str) -> None:
-        oldest = F.lit(batch.agg(F.min(F.unix_micros("event_time"))).first()[0])
-        since = shifted(F.timestamp_micros(oldest), -lookback)
-        with history.advance(batch, load, since) as (unseen, earlier):
-            append_load(counts_on_arrival(unseen, earlier), output, load)
+    def write(batch: Batch) -> None:
+        append_load(counts_on_arrival(batch.unseen, batch.earlier), output, batch.load)
 
-    return start_batches(payments.select(*columns), handle, f"{checkpoint}/progress", trigger)
+    columns, lookback = [*IDENTITY, "sent_at"], max(SEEN_COUNTS.values())
+    remembered = UserHistory(payments.select(*columns), columns, lookback, checkpoint, history)
+    return remembered.start(write, trigger)

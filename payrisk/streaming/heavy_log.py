@@ -1,0 +1,78 @@
+"""The history of users who are too large for one state key, as a Parquet log."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from payrisk.functions.clock import shifted
+from payrisk.operators.features import WEIGHT
+from payrisk.sources.stores import CompactedLog
+
+
+class HeavyUserLog:
+    """Payments in full for the last `keep_for`, and folded before that. None keeps them all."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        keep_for: timedelta | None,
+        compact_every: int,
+    ):
+        self._log = CompactedLog(spark, path, schema, compact_every)
+        self._keep_for = keep_for
+
+    def take_over(self, history: DataFrame, load: str) -> None:
+        """Store the past payments of users who have just become heavy."""
+        self._log.append(history, f"{load}-handed-over")
+
+    def advance(self, payments: DataFrame, load: str) -> tuple[DataFrame, DataFrame]:
+        """Record a batch, and return its unseen payments and all earlier ones.
+
+        A retried batch gets the same again.
+        """
+        if load not in self._log:
+            self._log.compact_if_due(lambda stored: self._without_expired(stored, payments))
+        earlier = self._log.read(without=load)
+        key = ["user_id", "transaction_id"]
+        repeated = earlier.select(*key).join(payments.select(*key), key, "left_semi")
+        self._log.append(payments.dropDuplicates(key).join(repeated, key, "left_anti"), load)
+        return self._log.read_load(load), earlier
+
+    def _without_expired(self, stored: DataFrame, payments: DataFrame) -> DataFrame:
+        if self._keep_for is None:
+            return stored
+        # The slowest of three clocks, so that payments dated in the future expire nothing.
+        now = F.least(
+            payments.agg(F.min("event_time")).scalar(),
+            stored.agg(F.max("event_time")).scalar(),
+            F.current_timestamp(),
+        )
+        return fold_expired(stored, shifted(now, -self._keep_for))
+
+
+def fold_expired(history: DataFrame, horizon: Column) -> DataFrame:
+    """Of the payments before `horizon`, keep the first and last of each user, device and country.
+
+    They answer all that looks back without limit: the previous payment, a device's first use and
+    the first country. The first one's weight takes in the dropped ones, so numbering goes on.
+    """
+    is_expired = F.col("event_time") < horizon
+    others = [n for n in history.columns if n not in ("event_time", "transaction_id", WEIGHT)]
+    payment = F.struct("event_time", "transaction_id", *others)
+    ends = (
+        history.where(is_expired)
+        .groupBy(*fold_group(history.columns))
+        .agg(F.min(payment).alias("first"), F.max(payment).alias("last"), F.sum(WEIGHT).alias("n"))
+        .selectExpr(f"stack(2, first, n - 1, last, 1L) AS (payment, {WEIGHT})")
+        .where(F.col(WEIGHT) > 0)
+    )
+    return history.where(~is_expired).unionByName(ends.select("payment.*", WEIGHT))
+
+
+def fold_group(columns: list[str]) -> list[str]:
+    """Those of a history's columns by which its expired payments are folded."""
+    return [name for name in ("user_id", "device_id", "country_code") if name in columns]

@@ -1,118 +1,181 @@
 """Per-user payment history that a stream carries from one micro-batch to the next.
 
-Spark's state store would hold all of a user's history under one key, in one task, and a single
-payout account can make a third of all payments. So history is a Parquet log beside the stream's
-checkpoint, and each batch is measured against it by the operators that serve tables, which split
-such accounts. Streams and backfills thereby share one definition of every feature.
+Ordinary users live in Spark's state store, so a batch reads only the history of its own users.
+A payout account can make a third of all payments, which no state key and no task could hold. Such
+heavy users live in a Parquet log beside the checkpoint, and are split like any hot key.
+
+Either way a job receives history as rows, and measures them with the operators that serve tables.
+So streams and backfills share one definition of every feature and rule.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from payrisk.functions.clock import DAY, micros
+from payrisk.operators.features import (
+    IDENTITY,
+    USER_TIME,
+    WEIGHT,
+    Measures,
+    measure_against,
+    payment_columns,
+)
+from payrisk.scale.skew import Skew
+from payrisk.schemas import LONG, TEXT, TIME, field_types, struct
+from payrisk.sources.stores import COMPACT_EVERY
+from payrisk.streaming import keyed_state
+from payrisk.streaming.heavy_log import HeavyUserLog, fold_group
+from payrisk.streaming.keyed_state import EARLIER, HANDED_OVER, HEAVY_USER, ROLE, UNSEEN
+from payrisk.streaming.sinks import Trigger, start_batches
+
+_DELIVERED = "delivered"
 
-from payrisk.functions.clock import DAY, shifted
-from payrisk.operators.features import WEIGHT, payment_columns
-from payrisk.session import cached
-from payrisk.sources.stores import COMPACT_EVERY, CompactedLog
 
-# The users of a batch of up to this many rows are broadcast, as 8-byte hashes, to filter history.
-_MAX_BROADCAST_USERS = 2_000_000
+@dataclass(frozen=True)
+class HistorySettings:
+    """How a stream keeps history.
+
+    lateness: A payment up to this far behind the stream gets exact features, and is known if it
+        repeats. A later one is still served, from what history is left. None keeps everything.
+    state_keys: Users are hashed to this many state keys; a tenth of their number is a good choice.
+    max_state_rows: A user with more payments than this moves from the state store to the log.
+    heavy_users: Users who are in the log from the start, so that their payments don't even pass
+        through one task. `scale.skew.hot_values` finds them in an archive.
+    compact_every: The log is compacted after this many batches.
+
+    A checkpoint needs the same `state_keys` for life. Its `heavy_users` may gain only users who
+    are new or have already moved.
+    """
+
+    lateness: timedelta | None = 4 * DAY
+    state_keys: int = 1 << 20
+    max_state_rows: int = 20_000
+    heavy_users: Sequence[str] = ()
+    compact_every: int = COMPACT_EVERY
 
 
 @dataclass(frozen=True)
-class Retention:
-    """How long history is kept.
+class Batch:
+    """A micro-batch with its history.
 
-    A payment up to `lateness` behind the stream gets exact features and is known if it repeats.
-    A later one is still served, from what history is left. None keeps everything.
+    `delivered` holds the rows as they came. `unseen` holds the payments among them that the stream
+    hadn't met, once each, and `earlier` those that it had, both in the history's columns.
     """
 
-    lateness: timedelta | None = 4 * DAY
-    compact_every: int = COMPACT_EVERY
+    load: str
+    delivered: DataFrame
+    unseen: DataFrame
+    earlier: DataFrame
+    has_heavy_users: bool
+
+    def new_payments(self, measures: Measures) -> DataFrame:
+        """The unseen payments with their measures."""
+        return measure_against(self.unseen, self.earlier, measures, self._known_skew())
+
+    def measure(self, rows: DataFrame, measures: Measures) -> DataFrame:
+        """Add measures, in which repeats count once, to any of the delivered payments."""
+        known = self.earlier.unionByName(self.unseen)
+        return measure_against(rows.withColumn(WEIGHT, F.lit(0)), known, measures, self._known_skew())
+
+    def _known_skew(self) -> Skew | None:
+        return None if self.has_heavy_users else Skew(USER_TIME)
 
 
 class UserHistory:
-    """The `columns` of the payments that a stream has seen, in full for the last `lookback`."""
+    """Remembers `columns` of the stream's payments, in full for the last `lookback`.
+
+    Rows for which `is_payment` doesn't hold are delivered, but not remembered.
+    """
 
     def __init__(
         self,
-        payments: DataFrame,
-        path: str,
+        stream: DataFrame,
         columns: Sequence[str],
         lookback: timedelta,
-        retention: Retention,
+        checkpoint: str,
+        settings: HistorySettings,
+        is_payment: Column | None = None,
     ):
-        self._columns = columns
-        self._keep_for = None if retention.lateness is None else lookback + retention.lateness
-        schema = self._entries(payments).schema
-        self._log = CompactedLog(payments.sparkSession, path, schema, retention.compact_every)
-
-    @contextmanager
-    def advance(
-        self, batch: DataFrame, load: str, since: Column | None = None
-    ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Record a batch, and yield its unseen payments and the earlier ones of its users.
-
-        A retried batch yields the same again. `since` leaves out history before that time.
-        """
-        if load not in self._log:
-            self._log.compact_if_due(lambda stored: self._without_expired(stored, batch))
-        stored = self._log.read(without=load)
-        if since is not None:
-            stored = stored.where(F.col("event_time") >= since)
-        with cached(_of_users_in(stored, batch)) as earlier:
-            key = ["user_id", "transaction_id"]
-            unseen = self._entries(batch).dropDuplicates(key).join(earlier, key, "left_anti")
-            self._log.append(unseen, load)
-            yield self._log.read_load(load), earlier
-
-    def columns_of(self, payments: DataFrame) -> DataFrame:
-        """Just the columns that history keeps."""
-        return payment_columns(payments, self._columns)
-
-    def _entries(self, payments: DataFrame) -> DataFrame:
-        return self.columns_of(payments).withColumn(WEIGHT, F.lit(1).cast("long"))
-
-    def _without_expired(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        if self._keep_for is None:
-            return stored
-        # The slowest of three clocks, so that payments dated in the future expire nothing.
-        now = F.least(
-            batch.agg(F.min("event_time")).scalar(),
-            stored.agg(F.max("event_time")).scalar(),
-            F.current_timestamp(),
+        self._stream = payment_columns(stream, list(dict.fromkeys([*stream.columns, *columns])))
+        self._checkpoint = checkpoint
+        self._settings = settings
+        self._is_payment = F.lit(True) if is_payment is None else is_payment
+        self._is_listed = F.col("user_id").isin(list(settings.heavy_users))
+        self._keep_for = None if settings.lateness is None else lookback + settings.lateness
+        inputs = [name for name in columns if name not in IDENTITY]
+        self._columns = ["event_time", "transaction_id", "user_id", WEIGHT, *inputs]
+        self._schema = self._entries(self._stream).schema
+        self._log = HeavyUserLog(
+            stream.sparkSession,
+            f"{checkpoint}/heavy_users",
+            self._schema,
+            self._keep_for,
+            settings.compact_every,
         )
-        return fold_expired(stored, shifted(now, -self._keep_for))
-
-
-def _of_users_in(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The history of the batch's users. A very large batch is measured against all of it."""
-    if batch.count() > _MAX_BROADCAST_USERS:
-        return stored
-    user = F.xxhash64("user_id")
-    active = F.broadcast(batch.select(user.alias("active_user")))
-    return stored.join(active, user == F.col("active_user"), "left_semi")
 
+    def start(self, handle: Callable[[Batch], None], trigger: Trigger = None) -> StreamingQuery:
+        """Run the stream, calling `handle` with each micro-batch."""
+        delivered = self._stream.withColumn(ROLE, F.lit(_DELIVERED))
+        return start_batches(
+            delivered.unionByName(self._from_state_store(), allowMissingColumns=True),
+            lambda rows, load: handle(self._as_batch(rows, load)),
+            f"{self._checkpoint}/progress",
+            trigger,
+        )
 
-def fold_expired(history: DataFrame, horizon: Column) -> DataFrame:
-    """Of the payments before `horizon`, keep the first and last of each user, device and country.
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        weighted = rows.where(self._is_payment).withColumn(WEIGHT, F.lit(1).cast(LONG))
+        return weighted.select(*self._columns)
+
+    def _from_state_store(self) -> DataFrame:
+        """Pass payments through keyed state, as whole numbers and text, which survive it exactly."""
+        plain, restored = [], []
+        for name, kind in field_types(self._schema).items():
+            if kind == TIME:
+                plain.append(F.unix_micros(name).alias(name))
+                restored.append(F.timestamp_micros(name).alias(name))
+            else:
+                plain.append(F.col(name).cast(LONG if name == WEIGHT else TEXT))
+                restored.append(F.col(name).cast(kind))
+        memory = keyed_state.PaymentMemory(
+            self._columns,
+            self._settings.max_state_rows,
+            None if self._keep_for is None else micros(self._keep_for),
+            fold_group(self._columns),
+        )
+        entries = self._entries(self._stream).where(~self._is_listed).select(*plain)
+        emitted = struct(**field_types(entries.schema), **{ROLE: TEXT})
+        state_key = F.pmod(F.xxhash64("user_id"), F.lit(self._settings.state_keys))
+        # Without a timeout Spark drops no row for being late.
+        return (
+            entries.withColumn("state_key", state_key)
+            .groupBy("state_key")
+            .applyInPandasWithState(
+                memory.update, emitted, keyed_state.STATE_SCHEMA, "append", "NoTimeout"
+            )
+            .select(*restored, ROLE)
+        )
 
-    They answer all that looks back without limit: the previous payment, a device's first use and
-    the first country. The first one's weight takes in the dropped ones, so numbering goes on.
-    """
-    is_expired = F.col("event_time") < horizon
-    group = [name for name in ("user_id", "device_id", "country_code") if name in history.columns]
-    others = [n for n in history.columns if n not in ("event_time", "transaction_id", WEIGHT)]
-    payment = F.struct("event_time", "transaction_id", *others)
-    ends = (
-        history.where(is_expired)
-        .groupBy(*group)
-        .agg(F.min(payment).alias("first"), F.max(payment).alias("last"), F.sum(WEIGHT).alias("all"))
-        .selectExpr(f"stack(2, first, all - 1, last, 1L) AS (payment, {WEIGHT})")
-        .where(F.col(WEIGHT) > 0)
-    )
-    return history.where(~is_expired).unionByName(ends.select("payment.*", WEIGHT))
+    def _as_batch(self, rows: DataFrame, load: str) -> Batch:
+        def having(role: str) -> DataFrame:
+            return rows.where(F.col(ROLE) == role).select(*self._columns)
+
+        delivered = rows.where(F.col(ROLE) == _DELIVERED).select(*self._stream.columns)
+        unseen, earlier = having(UNSEEN), having(EARLIER)
+        heavy, handed_over = rows.agg(
+            F.count_if((F.col(ROLE) == HEAVY_USER) | self._is_listed),
+            F.count_if(F.col(ROLE) == HANDED_OVER),
+        ).first()
+        if handed_over:
+            self._log.take_over(having(HANDED_OVER), load)
+        if heavy:
+            entries = self._entries(delivered)
+            moved = entries.join(having(HEAVY_USER), "user_id", "left_semi")
+            logged, before = self._log.advance(entries.where(self._is_listed).unionByName(moved), load)
+            unseen, earlier = unseen.unionByName(logged), earlier.unionByName(before)
+        return Batch(load, delivered, unseen, earlier, bool(heavy))

@@ -1,0 +1,105 @@
+"""The function that keeps ordinary users' recent payments in Spark's state store.
+
+It only stores payments and hands them back. All features are computed by Spark, downstream.
+"""
+
+import json
+import sys
+import time
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+# This function travels with its tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = "payments_by_user string"
+
+# The column that tells the role of each row that comes out, and its values.
+ROLE = "_role"
+UNSEEN = "unseen"
+EARLIER = "earlier"
+HANDED_OVER = "handed_over"
+HEAVY_USER = "heavy_user"
+
+# A payment is a list that starts with these fields, so that payments sort by time and id.
+TIME, ID, USER, WEIGHT = range(4)
+
+
+@dataclass(frozen=True)
+class PaymentMemory:
+    """Holds the payments of the few users who share a state key.
+
+    For each user in a batch it emits their `UNSEEN` payments and their `EARLIER` ones. A user who
+    outgrows `max_rows` has their payments `HANDED_OVER`, and from then on gets just one
+    `HEAVY_USER` row per batch. So no user's state exceeds `max_rows` payments.
+
+    Payments older than `keep_micros` are folded by the columns `fold_by`, just as in the log of
+    heavy users.
+    """
+
+    columns: Sequence[str]
+    max_rows: int
+    keep_micros: int | None
+    fold_by: Sequence[str]
+
+    def update(
+        self, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        """Take in one key's part of a micro-batch: payments, each followed by the key."""
+        held = json.loads(state.get[0]) if state.exists else {}
+        arrived = self._distinct_by_user(frames)
+        self._expire(held, arrived)
+        emitted = []
+        for user, payments in arrived.items():
+            earlier = held.get(user, [])
+            known = {payment[ID] for payment in earlier or ()}
+            unseen = [payment for payment in payments if payment[ID] not in known]
+            if earlier is not None and len(earlier) + len(unseen) <= self.max_rows:
+                held[user] = sorted(earlier + unseen)
+                roles = {EARLIER: earlier, UNSEEN: unseen}
+            else:
+                held[user] = None
+                roles = {HANDED_OVER: earlier or [], HEAVY_USER: payments[:1]}
+            emitted += [[*payment, role] for role, rows in roles.items() for payment in rows]
+        state.update((json.dumps(held, separators=(",", ":")),))
+        yield pd.DataFrame(emitted, columns=[*self.columns, ROLE])
+
+    def _distinct_by_user(self, frames: Iterable[pd.DataFrame]) -> dict[str, list]:
+        """Each user's distinct payments, or for a heavy user just enough to tell that they are."""
+        by_id = defaultdict(dict)
+        for frame in frames:
+            for *payment, _ in frame.to_numpy(dtype=object).tolist():
+                own = by_id[payment[USER]]
+                if len(own) <= self.max_rows:
+                    own.setdefault(payment[ID], payment)
+        return {user: list(own.values()) for user, own in by_id.items()}
+
+    def _expire(self, held: dict[str, list | None], arrived: dict[str, list]) -> None:
+        histories = {user: payments for user, payments in held.items() if payments}
+        if self.keep_micros is None or not histories:
+            return
+        # The slowest of three clocks, so that payments dated in the future expire nothing.
+        now = min(
+            min(payment[TIME] for payments in arrived.values() for payment in payments),
+            max(payments[-1][TIME] for payments in histories.values()),
+            time.time_ns() // 1000,
+        )
+        for user, payments in histories.items():
+            held[user] = self._folded(payments, now - self.keep_micros)
+
+    def _folded(self, payments: list, horizon: int) -> list:
+        places = [self.columns.index(name) for name in self.fold_by]
+        expired = defaultdict(list)
+        for payment in payments:
+            if payment[TIME] < horizon:
+                expired[tuple(payment[place] for place in places)].append(payment)
+        kept = [payment for payment in payments if payment[TIME] >= horizon]
+        for first, *others in expired.values():
+            first[WEIGHT] += sum(payment[WEIGHT] for payment in others[:-1])
+            kept += [first, *others[-1:]]
+        return sorted(kept)

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payrisk.functions.clock import MINUTE
-from payrisk.operators.features import IDENTITY, ONLINE_FEATURES
+from payrisk.operators.features import (
+    IDENTITY,
+    ONLINE_FEATURES,
+    Measures,
+    history_columns,
+    lookback_of,
+)
 from payrisk.operators.messages import (
     is_usable,
     parse_payments,
@@ -20,6 +26,7 @@ from payrisk.operators.messages import (
 from payrisk.operators.rules import Rule, base_rules, history_of
 from payrisk.operators.scoring import (
     DEFAULT_POLICY,
+    OUTCOME,
     RULES_VERSION,
     RiskPolicy,
     high_risk,
@@ -34,9 +41,8 @@ from payrisk.sources.feature_store import FEATURE_ROW
 from payrisk.sources.stores import MergedTable, append_load
 from payrisk.sources.topics import Topic
 from payrisk.streaming.alerts import stream_velocity_alerts
-from payrisk.streaming.enrichment import Enricher
-from payrisk.streaming.history import Retention
-from payrisk.streaming.sinks import Trigger, start_batches, start_publishing
+from payrisk.streaming.history import Batch, HistorySettings, UserHistory
+from payrisk.streaming.sinks import Trigger, start_publishing
 
 
 @dataclass(frozen=True)
@@ -48,13 +54,22 @@ class ScoringSettings:
     model_version: str = RULES_VERSION
     velocity_limit: int = VELOCITY_LIMIT
     source_lag: timedelta = MINUTE
-    retention: Retention = Retention()
+    history: HistorySettings = HistorySettings()
     trigger: Trigger = None
 
-    def enricher(self, payments: DataFrame, checkpoint: str) -> Enricher:
-        """An enricher for the six features and whatever history the rules read."""
-        measures = {**ONLINE_FEATURES, **history_of(self.rules)}
-        return Enricher(payments, checkpoint, measures, retention=self.retention)
+    @property
+    def measures(self) -> Measures:
+        """The six features, and whatever history the rules read."""
+        return {**ONLINE_FEATURES, **history_of(self.rules)}
+
+    def remember(self, parsed: DataFrame, checkpoint: str) -> UserHistory:
+        """The history of the usable ones among parsed messages, as the measures need it."""
+        columns, lookback = history_columns(self.measures), lookback_of(self.measures)
+        return UserHistory(parsed, columns, lookback, checkpoint, self.history, is_usable())
+
+    def score(self, payments: DataFrame, batch: Batch) -> DataFrame:
+        """Enrich and score payments of a batch."""
+        return score_transactions(batch.measure(payments, self.measures), self.rules, self.policy)
 
 
 def start_scoring(
@@ -87,26 +102,23 @@ def _start_scores(
     checkpoint: str,
     settings: ScoringSettings,
 ) -> StreamingQuery:
-    enricher = settings.enricher(parsed, checkpoint)
-
-    def handle(batch: DataFrame, load: str) -> None:
-        payments, unusable = split_unusable(batch)
-        with (
-            enricher.every_row(payments, load) as enriched,
-            cached(score_transactions(enriched, settings.rules, settings.policy)) as scored,
-        ):
+    def handle(batch: Batch) -> None:
+        load = batch.load
+        without_heartbeats = batch.delivered.where(F.isnotnull("message_id"))
+        payments, unusable = split_unusable(without_heartbeats)
+        scored = settings.score(payments, batch).select(*FEATURE_ROW.names, *OUTCOME)
+        with cached(scored):
             records = to_score_records(scored, settings.model_version)
             output.publish(to_messages(records, SCORE), load)
             run_together(
-                batch.sparkSession,
+                parsed.sparkSession,
                 lambda: feature_store.upsert(scored.select(*FEATURE_ROW.names), load),
                 lambda: append_load(high_risk(scored), f"{side_outputs}/high_risk", load),
                 lambda: append_load(transaction_trace(payments), f"{side_outputs}/trace", load),
                 lambda: append_load(unusable, f"{side_outputs}/unusable", load),
             )
 
-    without_heartbeats = parsed.where(F.isnotnull("message_id"))
-    return start_batches(without_heartbeats, handle, f"{checkpoint}/progress", settings.trigger)
+    return settings.remember(parsed, checkpoint).start(handle, settings.trigger)
 
 
 def _start_alerts(

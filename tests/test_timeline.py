@@ -120,7 +120,7 @@ def test_a_hot_key_is_spread_even_when_it_sits_on_one_instant(spark):
     skew = measure_skew(rows, AXIS)
     hot = rows.where(skew.is_hot())
     assert [row.key for row in hot.select("key").distinct().collect()] == ["hot"]
-    assert hot.groupBy(skew.lane()).count().agg(F.max("count")).first()[0] < 40_000
+    assert hot.groupBy(skew.salt()).count().agg(F.max("count")).first()[0] < 40_000
 
 
 def test_lookups_and_key_aggregates_keep_every_row(spark, either_path):
