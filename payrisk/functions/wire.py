@@ -69,11 +69,9 @@ def parse_object(text: Column | str, schema: T.StructType) -> Column:
     parsed as the first item of a list whose second item is a seal, the text's own hash. The seal
     comes back in that place only if nothing trailed the object.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(
-        F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast(TEXT), F.lit("}]}")
-    )
-    envelope = struct(items=T.ArrayType(struct(**field_types(schema), _seal=LONG)), damage=TEXT)
+    seal = F.xxhash64(text).cast(TEXT)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    envelope = struct(items=T.ArrayType(struct(**field_types(schema), _seal=TEXT)), damage=TEXT)
 
     def unwrap(parsed: Column) -> Column:
         fields = F.get(parsed["items"], 0)

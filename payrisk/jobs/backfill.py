@@ -24,9 +24,12 @@ def backfill_scores(
     model_version: str = RULES_VERSION,
     scored_at: datetime | None = None,
     rules: Sequence[Rule] | None = None,
+    inputs: Sequence[str] = (),
 ) -> None:
-    """Write a full score record for every distinct payment to the `score_table` at `output`."""
-    # A caller's rules may read any column, whereas the default ones read only the known few.
-    scored = score_archive(payments, rules, ONLINE_FEATURES, keep=() if rules is None else None)
+    """Write a full score record for every distinct payment to the `score_table` at `output`.
+
+    `inputs` names any payment columns that custom rules read and the built-in ones don't.
+    """
+    scored = score_archive(payments, rules, ONLINE_FEATURES, keep=inputs)
     records = to_score_records(scored, model_version, scored_at)
     score_table(payments.sparkSession, output).upsert(records, unique=True)

@@ -51,7 +51,7 @@ def user_segments(payments: DataFrame, segments: int = 6, seed: int = 0) -> Data
     )
     stages = [
         VectorAssembler(inputCols=list(HABITS), outputCol="features"),
-        KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment"),
+        KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row", predictionCol="segment"),
     ]
     assigned = Pipeline(stages=stages).fit(standardised).transform(standardised)
     return assigned.select("user_id", "payment_count", "segment")

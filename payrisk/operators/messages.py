@@ -39,15 +39,15 @@ def _has_impossible_time() -> Column:
 def _has_structure_as_text() -> Column:
     """A text field holds an object or a list, which Spark would hand over as JSON text.
 
-    The payload is looked at again only in the rare case that a value starts like one.
+    Only a payload that may have something nested is parsed again to find out.
     """
-    tests = [
-        f"left(fields.{field.name}, 1) IN ('{{', '[')"
-        f" AND schema_of_variant(variant_get(try_parse_json(payload), '$.{field.name}')) != 'STRING'"
-        for field in PAYMENT
-        if field.dataType == TEXT
-    ]
-    return F.expr(" OR ".join(tests))
+    names = [field.name for field in PAYMENT if field.dataType == TEXT]
+    may_nest = F.expr("locate('{', payload, 2) > 0 OR contains(payload, '[')")
+    nested = F.map_filter(
+        F.try_variant_get(F.try_parse_json("payload"), "$", "map<string, variant>"),
+        lambda name, value: name.isin(names) & F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"),
+    )
+    return F.when(may_nest, F.size(nested) > 0)
 
 
 def is_accepted() -> Column:

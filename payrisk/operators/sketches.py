@@ -2,55 +2,58 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.clock import utc_date
 from payrisk.operators.features import distinct_payments
+from payrisk.schemas import MONEY
 
 KEY_KINDS = ("user_id", "merchant_id", "device_id")
 
+_LARGEST_KLL_SKETCH = 65_535
+
 
 def _approx_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
-    column: str,
-    size: str,
+    value: Column,
     fractions: Mapping[str, float],
     rank_error: float,
 ) -> DataFrame:
-    # Merging partial sketches can add error, so each is built well inside the allowance.
-    sketch = F.percentile_approx(column, list(fractions.values()), math.ceil(10 / rank_error))
-    estimates = [F.col("estimates")[place].alias(name) for place, name in enumerate(fractions)]
-    grouped = rows.groupBy(*keys).agg(F.count("*").alias(size), sketch.alias("estimates"))
-    return grouped.select(*keys, size, *estimates)
+    """Per group, its `size` and quantiles of an integer `value`, each a value that occurs.
+
+    These are KLL sketches, which keep 64-bit integers as they are; `percentile_approx` would pass
+    them through doubles. A sketch of size k errs by under 3 / k in 99 cases out of 100, so the
+    size chosen here leaves a fivefold margin.
+    """
+    size = min(math.ceil(15 / rank_error), _LARGEST_KLL_SKETCH)
+    sketch = F.kll_sketch_agg_bigint(value.cast("long"), size)
+    estimates = [
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(fraction)).alias(name)
+        for name, fraction in fractions.items()
+    ]
+    grouped = rows.groupBy(*keys).agg(F.count("*").alias("size"), sketch.alias("sketch"))
+    return grouped.select(*keys, "size", *estimates)
 
 
 def approx_latency_percentiles(audit: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Median and p99 latency per day and rail, each within `rank_error` of its true rank."""
-    measured = audit.where(F.isnotnull("processing_latency_ms"))
-    return _approx_quantiles(
-        measured.withColumn("txn_date", utc_date("transaction_time")),
-        ["txn_date", "payment_rail"],
-        "processing_latency_ms",
-        "measured",
-        {"p50_ms": 0.5, "p99_ms": 0.99},
-        rank_error,
-    )
+    group, latency = ["txn_date", "payment_rail"], F.col("processing_latency_ms")
+    measured = audit.where(latency.isNotNull()).withColumn("txn_date", utc_date("transaction_time"))
+    found = _approx_quantiles(measured, group, latency, {"p50": 0.5, "p99": 0.99}, rank_error)
+    return found.selectExpr(*group, "size AS measured", "int(p50) AS p50_ms", "int(p99) AS p99_ms")
 
 
 def approx_amount_cutoffs(payments: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """The p90 and p99 dollar amounts per rail and payment type, to set high-value thresholds."""
-    group = ["payment_rail", "transaction_type"]
-    return _approx_quantiles(
-        distinct_payments(payments, *group, "amount_usd"),
-        group,
-        "amount_usd",
-        "payment_count",
-        {"p90_usd": 0.9, "p99_usd": 0.99},
-        rank_error,
-    )
+    group, fractions = ["payment_rail", "transaction_type"], {"p90_usd": 0.9, "p99_usd": 0.99}
+    amounts = distinct_payments(payments, *group, "amount_usd")
+    found = _approx_quantiles(amounts, group, F.col("amount_usd") * 100, fractions, rank_error)
+    dollars = {name: (F.col(name) * Decimal("0.01")).cast(MONEY) for name in fractions}
+    return found.withColumns(dollars).withColumnRenamed("size", "payment_count")
 
 
 def approx_rolling_reach(payments: DataFrame, days: int = 30, precision: int = 14) -> DataFrame:

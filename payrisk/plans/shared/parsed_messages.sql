@@ -1,6 +1,11 @@
 -- Each message with its typed fields, and the reason if it is rejected.
 WITH checked AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc FROM payment_messages
+    -- Outside strings, DuckDB tolerates NaN, infinities and trailing commas, but JSON doesn't.
+    SELECT *,
+        CASE WHEN json_valid(payload) AND NOT regexp_matches(
+            regexp_replace(payload, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[}\]]'
+        ) THEN payload::JSON END AS doc
+    FROM payment_messages
 ), typed AS (
     SELECT *,
         doc ->> 'transaction_id' AS transaction_id,

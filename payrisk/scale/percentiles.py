@@ -45,7 +45,6 @@ def _interpolated(column: str, fraction: float) -> Column:
     if not 0 <= fraction <= 1:
         raise ValueError(f"A percentile must lie between 0 and 1, not {fraction}")
     rank = (F.col("_all") - 1) * F.lit(exact(fraction))
-    below, above = (
-        F.min(F.when(F.col("_up_to") > whole(rank), F.col(column))) for whole in (F.floor, F.ceil)
-    )
+    value = F.col(column).cast("long")
+    below, above = (F.min(F.when(F.col("_up_to") > to(rank), value)) for to in (F.floor, F.ceil))
     return (below + (above - below) * F.max(rank % 1)).cast("double")

@@ -12,6 +12,10 @@ from payrisk.sources.folders import Folder
 
 END_OF_TIME = utc("9999-12-31")
 
+# Even a table that is one unsplittable file is handed to the stream in several.
+_FILES_PER_BATCH = 4
+_MIN_FILE_ROWS = 3000
+
 
 def even_cuts(rows: DataFrame, position: Column, parts: int) -> tuple[list[int], int]:
     """The positions that cut `rows` into `parts` of about equal size, and the number of rows."""
@@ -55,7 +59,9 @@ class Replay:
                 instant(END_OF_TIME).alias(closing_clock), F.lit(len(self._cuts)).alias("batch")
             )
             numbered = numbered.unionByName(heartbeat, allowMissingColumns=True)
-        numbered.write.partitionBy("batch").parquet(f"{folder}/waiting")
+        per_file = max(_MIN_FILE_ROWS, self.size // (batches * _FILES_PER_BATCH))
+        writer = numbered.write.partitionBy("batch").option("maxRecordsPerFile", per_file)
+        writer.parquet(f"{folder}/waiting")
         self._waiting = Folder(self.spark, f"{folder}/waiting")
         self._released = Folder(self.spark, f"{folder}/released")
 

@@ -50,11 +50,3 @@ def assert_same_rows(found, expected):
         is_same = got.keys() == wanted.keys() and all(_is_same(got[n], wanted[n]) for n in got)
         assert is_same, f"of {len(found)} and {len(expected)} rows:\n{got}\n{wanted}"
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
-
-
-def assert_matches_sql(frame, data_dir, statement):
-    """A DataFrame has the columns and rows of a SQL statement over the same tables."""
-    with duck(data_dir) as connection:
-        expected = connection.sql(statement).to_arrow_table()
-    assert frame.columns == expected.column_names
-    assert_same_rows(rows_of(frame), expected.to_pylist())

@@ -6,6 +6,7 @@ import pytest
 
 from payrisk.scale.skew import MIN_SLICE_ROWS_SETTING
 from payrisk.session import build_session, work_folder
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,13 @@ def either_path(request):
     """Run a test once with whole keys and once with keys cut into slices."""
     if request.param == "sliced":
         request.getfixturevalue("small_slices")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
