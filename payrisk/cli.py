@@ -58,7 +58,8 @@ _OPTIONS = {
 }
 
 _STREAM_OPTIONS = (
-    "input topic-option side-outputs checkpoint every until-caught-up heavy-users rules model-version"
+    "input topic-option side-outputs checkpoint every until-caught-up"
+    " heavy-users rules model-version"
 )
 
 

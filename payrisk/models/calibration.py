@@ -17,8 +17,9 @@ def calibrate_scores(audit: DataFrame, labels: DataFrame) -> DataFrame:
 
     def pool_adjacent_violators(scores: pa.Table) -> pa.Table:
         scores = scores.sort_by("fraud_score")
+        counts = (scores[name].to_pylist() for name in ("fraud_count", "payment_count"))
         pools = []
-        for fraud, rows in zip(*scores.select(["fraud_count", "payment_count"]).to_pydict().values()):
+        for fraud, rows in zip(*counts):
             width = 1
             while pools and pools[-1][0] * rows > fraud * pools[-1][1]:
                 fraud, rows, width = (a + b for a, b in zip(pools.pop(), (fraud, rows, width)))

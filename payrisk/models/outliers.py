@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.functions.arrays import constant
 from payrisk.models.behaviour import TRAITS, with_behaviour
 from payrisk.session import cut_lineage
 
@@ -42,12 +43,14 @@ class OutlierModel:
     def score(self, behaviour: DataFrame) -> DataFrame:
         """Add the `outlier_score`, and as `main_reason` the trait that contributes most."""
         parts = {
-            trait: F.get(F.expr(f"array({', '.join(f'{value}D' for value in values)})"), _bin(trait))
-            for trait, values in self.surprises.items()
+            trait: F.get(constant(surprises, "array<double>"), _bin(trait))
+            for trait, surprises in self.surprises.items()
         }
-        ranked = [F.struct(part.alias("part"), F.lit(t).alias("trait")) for t, part in parts.items()]
+        largest = F.greatest(
+            *(F.struct(part.alias("part"), F.lit(t).alias("trait")) for t, part in parts.items())
+        )
         return behaviour.withColumns(
-            {"outlier_score": sum(parts.values()), "main_reason": F.greatest(*ranked)["trait"]}
+            {"outlier_score": sum(parts.values()), "main_reason": largest["trait"]}
         )
 
 

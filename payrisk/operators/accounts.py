@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.numbers import holds
-from payrisk.operators.features import USER_TIME, distinct_payments
-from payrisk.scale.skew import join_lookup, measure_skew
+from payrisk.operators.features import distinct_payments
+from payrisk.scale.skew import Skew, join_lookup
 
 
-def with_home_country(payments: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add `home_country` from a table with one row per user; null for unknown users."""
-    homes = accounts.select("user_id", "home_country")
-    return join_lookup(payments, homes, measure_skew(payments, USER_TIME))
+def with_home_country(payments: DataFrame, accounts: DataFrame, skew: Skew) -> DataFrame:
+    """Add `home_country` to distinct payments, from a table with at most one row per user."""
+    return join_lookup(payments, accounts.select("user_id", "home_country"), skew)
 
 
 def home_countries(payments: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -26,14 +25,22 @@ def home_countries(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def reported_ids(labels: DataFrame) -> DataFrame:
+    """The id of each payment that was reported as fraud, once."""
+    return labels.select("transaction_id").distinct()
+
+
 def with_fraud_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `is_fraud`: whether the row's payment was reported, however often."""
-    reported = labels.select("transaction_id").distinct().withColumn("is_fraud", F.lit(True))
+    reported = reported_ids(labels).withColumn("is_fraud", F.lit(True))
     return rows.join(reported, "transaction_id", "left").fillna(False, ["is_fraud"])
 
 
 def with_rail_profile(payments: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the struct `profile` with what is expected on the payment's rail, or null."""
+    """Add the struct `profile` with what is expected on the payment's rail, or null.
+
+    There is one profile per rail, so Spark's own size check finds the table fit to broadcast.
+    """
     expected = F.struct(*(name for name in profiles.columns if name != "payment_rail"))
     per_rail = profiles.select("payment_rail", expected.alias("profile"))
     return payments.join(per_rail, "payment_rail", "left")

@@ -15,7 +15,7 @@ from payrisk.functions.clock import SECOND, micros
 from payrisk.functions.money import Number, exact, units_per_usd
 from payrisk.operators.accounts import with_home_country
 from payrisk.operators.evaluation import backtest
-from payrisk.operators.features import features, with_history
+from payrisk.operators.features import features, user_skew, with_history
 from payrisk.operators.rules import Rule, all_rules
 from payrisk.operators.scoring import score_archive
 from payrisk.schemas import ARCHIVED_PAYMENT, FRAUD_LABEL, MONEY
@@ -113,21 +113,20 @@ def attack_payments(
     Each distinct payment anchors an incident with chance `rate`. The incident starts at the
     anchor's time, and its payments copy whatever their scenario doesn't change.
     """
-    draw = _Draws(seed)
-    enriched = with_history(with_home_country(payments, accounts), features("txn_amount_avg_7d"))
-    pick = draw.fraction("scenario")
-    bounds = list(accumulate(SCENARIO_SHARES.values()))[:-1]
-    chosen = F.size(F.filter(F.lit(bounds), lambda bound: bound <= pick))
-    steps = _scenario_steps(draw)
-    rows = (
-        enriched.withColumn("anchor_transaction_id", F.col("transaction_id"))
+    draw, skew = _Draws(seed), user_skew(payments)
+    anchors = (
+        with_history(payments, features("txn_amount_avg_7d"), skew=skew)
+        .withColumn("anchor_transaction_id", F.col("transaction_id"))
         .where(draw.fraction("anchor") < rate)
-        .select(
-            "*",
-            F.get(F.lit(list(SCENARIO_SHARES)), chosen).alias("scenario"),
-            draw.bits("incident").alias("incident_id"),
-            F.posexplode(F.get(F.array(*map(steps.get, SCENARIO_SHARES)), chosen)).alias("n", "step"),
-        )
+    )
+    bounds = list(accumulate(SCENARIO_SHARES.values()))[:-1]
+    chosen = F.size(F.filter(F.lit(bounds), lambda bound: bound <= draw.fraction("scenario")))
+    steps = F.array(*map(_scenario_steps(draw).get, SCENARIO_SHARES))
+    rows = with_home_country(anchors, accounts, skew).select(
+        "*",
+        F.get(F.lit(list(SCENARIO_SHARES)), chosen).alias("scenario"),
+        draw.bits("incident").alias("incident_id"),
+        F.posexplode(F.get(steps, chosen)).alias("n", "step"),
     )
     return rows.withColumns(_as_payment(draw)).select(
         *ARCHIVED_PAYMENT.names, "scenario", "incident_id", "anchor_transaction_id"
@@ -176,9 +175,9 @@ def planted_attack_backtest(
     """
     planted = plant_scenarios(payments, accounts, rate, seed)
     labels = planted.where(F.isnotnull("scenario")).select(*FRAUD_LABEL.names)
-    archive = with_home_country(planted.select(*payments.columns), accounts)
+    archive = planted.select(*payments.columns)
     if rules is None:
-        scored = score_archive(archive, all_rules("home_country"), keep=["home_country"])
+        scored = score_archive(archive, all_rules("home_country"), keep=(), accounts=accounts)
     else:
-        scored = score_archive(archive, rules)
+        scored = score_archive(archive, rules, accounts=accounts)
     return backtest(scored, labels)

@@ -1,11 +1,12 @@
 """List the payments that show one fraud pattern, each with the evidence an analyst needs."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.clock import DAY, MINUTE, micros, period_number, seconds_between
+from payrisk.functions.clock import DAY, MINUTE, TICK, micros, period_number, seconds_between
 from payrisk.functions.geo import great_circle_km, has_position
 from payrisk.functions.money import Number, exact, in_dollars
 from payrisk.operators import rules
@@ -15,11 +16,12 @@ from payrisk.operators.features import (
     USER_TIME,
     device_history,
     distinct_payments,
+    user_skew,
     with_history,
 )
 from payrisk.scale.coverage import coverage_by_block
 from payrisk.scale.ranking import first_per_key
-from payrisk.scale.skew import Axis, join_lookup, measure_skew
+from payrisk.scale.skew import join_lookup, measure_skew
 from payrisk.scale.timeline import EARLIER, Timeline
 
 
@@ -33,7 +35,7 @@ def _fired(payments: DataFrame, rule: rules.Rule) -> DataFrame:
 def amount_anomalies(
     payments: DataFrame, factor: Number = 3, length: timedelta = 7 * DAY
 ) -> DataFrame:
-    """Payments above `factor` times their user's earlier mean, with that history's size and mean."""
+    """Payments above `factor` times their user's earlier mean, with that mean and its basis."""
     return _fired(payments, rules.amount_anomaly(factor, length)).selectExpr(
         *IDENTITY,
         "amount_usd",
@@ -61,7 +63,7 @@ def country_jumps(payments: DataFrame, length: timedelta = 30 * MINUTE) -> DataF
     Payments are first reduced to one sighting per user, country and block of time. Few blocks
     see two countries, and only those are joined back.
     """
-    reach = length + timedelta(microseconds=1)
+    reach = length + TICK
     now = F.unix_micros("event_time")
     mixed = (
         coverage_by_block(payments, ["user_id"], "country_code", now, micros(reach))
@@ -69,17 +71,19 @@ def country_jumps(payments: DataFrame, length: timedelta = 30 * MINUTE) -> DataF
         .agg(F.collect_list(F.struct("country_code", "first_own", "last_before")).alias("seen"))
         .where(F.size("seen") > 1)
     )
-    placed = payments.withColumn("block", period_number("event_time", reach))
-    skew = measure_skew(placed, Axis(("user_id", "block"), USER_TIME.position, USER_TIME.tie))
+    block = period_number("event_time", reach).alias("block")
+    by_block = replace(USER_TIME, keys=("user_id", "block"))
+    skew = measure_skew(payments.select(*IDENTITY, block), by_block)
+    placed = distinct_payments(payments, "user_id", "event_time", "country_code", block)
     in_frame = F.filter(
         "seen", lambda one: (one["first_own"] <= now) | (now - one["last_before"] < micros(reach))
     )
-    flagged = (
+    return (
         join_lookup(placed, mixed, skew, "inner")
         .withColumn("countries", F.sort_array(in_frame["country_code"]))
         .where(F.size("countries") > 1)
+        .select(*IDENTITY, "country_code", "countries")
     )
-    return distinct_payments(flagged, "user_id", "event_time", "country_code", "countries")
 
 
 def impossible_travel(
@@ -88,7 +92,7 @@ def impossible_travel(
     """Payments too far from the user's previous located payment for any flight to connect them."""
     located = payments.where(has_position())
     stops = distinct_payments(located, "user_id", "event_time", "latitude", "longitude")
-    line = Timeline(stops, measure_skew(located, USER_TIME))
+    line = Timeline(stops, user_skew(located))
     before = line.previous(F.struct("transaction_id", "event_time", "latitude", "longitude"))
     distance = great_circle_km(
         (before["latitude"], before["longitude"]), (F.col("latitude"), F.col("longitude"))
@@ -107,7 +111,8 @@ def impossible_travel(
 def device_first_use(payments: DataFrame) -> DataFrame:
     """Per payment with a device: its age and first use by history, against the sender's flag."""
     on_device = payments.where(F.isnotnull("device_id"))
-    return with_history(on_device, {"device": device_history()}, ["is_first_device_txn"]).selectExpr(
+    enriched = with_history(on_device, {"device": device_history()}, ["is_first_device_txn"])
+    return enriched.selectExpr(
         "transaction_id",
         "user_id",
         "device_id",
@@ -122,7 +127,7 @@ def costly_first_uses(payments: DataFrame, min_usd: Number = 200) -> DataFrame:
     """Payments above `min_usd` that history shows to be a user's first on their device."""
     on_device = in_dollars(payments).where(F.isnotnull("device_id"))
     firsts = first_per_key(on_device, ["user_id", "device_id"], ["event_time", "transaction_id"])
-    line = Timeline(firsts, measure_skew(on_device, USER_TIME))
+    line = Timeline(firsts, user_skew(on_device))
     return line.select(
         "transaction_id",
         "user_id",
@@ -137,7 +142,12 @@ def costly_first_uses(payments: DataFrame, min_usd: Number = 200) -> DataFrame:
 def account_takeovers(payments: DataFrame, accounts: DataFrame, min_usd: Number = 500) -> DataFrame:
     """Large payments from a new device outside the user's home country."""
     rule = rules.account_takeover(min_usd, home_column="home_country")
-    on_new_device = in_dollars(payments).where("is_first_device_txn")
-    placed = with_home_country(on_new_device, home_countries(payments, accounts))
-    reported = ["user_id", "event_time", "country_code", "home_country", "amount_usd"]
-    return distinct_payments(placed.where(rule.condition), *reported)
+    on_new_device = payments.where("is_first_device_txn")
+    inputs = ["user_id", "event_time", "country_code", "amount_usd", "is_first_device_txn"]
+    placed = with_home_country(
+        distinct_payments(on_new_device, *inputs),
+        home_countries(payments, accounts),
+        user_skew(on_new_device),
+    )
+    evidence = ["country_code", "home_country", "amount_usd"]
+    return placed.where(rule.condition).select(*IDENTITY, *evidence)

@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from payrisk.functions.clock import seconds_between, utc_date
 from payrisk.functions.money import Number, exact
 from payrisk.functions.records import fired_rules, is_alert, is_declined
-from payrisk.operators.accounts import with_fraud_label
+from payrisk.operators.accounts import reported_ids, with_fraud_label
 from payrisk.operators.features import distinct_payments
+from payrisk.scale.skew import Axis, join_lookup, measure_skew
 from payrisk.session import cut_lineage
 
 
+def _reports_with(labels: DataFrame, per_payment: DataFrame) -> DataFrame:
+    """Each distinct report with its payment's row, if any. A payment may be in many incidents."""
+    skew = measure_skew(labels, Axis(("transaction_id",), "incident_id"))
+    return join_lookup(labels.distinct(), per_payment, skew)
+
+
 def detection_rate(records: DataFrame, labels: DataFrame, target: Number = "0.8") -> DataFrame:
     """Per scenario, the share of scored incidents in which any rule fired, and how soon it did."""
     per_payment = records.groupBy("transaction_id").agg(
@@ -22,8 +29,7 @@ def detection_rate(records: DataFrame, labels: DataFrame, target: Number = "0.8"
         F.min(F.when(F.size("rules_triggered") > 0, F.col("scored_at"))).alias("detected"),
     )
     incidents = (
-        labels.distinct()
-        .join(per_payment, "transaction_id", "left")
+        _reports_with(labels, per_payment)
         .groupBy("scenario", "incident_id")
         .agg(F.min("scored").alias("scored"), F.min("detected").alias("detected"))
     )
@@ -46,14 +52,13 @@ def backtest(scored: DataFrame, labels: DataFrame) -> DataFrame:
     flags = cut_lineage(scored.selectExpr("transaction_id", "size(rules_triggered) > 0 AS flagged"))
     tally = [F.count("*").alias("cases"), F.count_if("flagged").alias("flagged_cases")]
     attacks = (
-        labels.distinct()
-        .join(flags, "transaction_id", "left")
+        _reports_with(labels, flags)
         .groupBy("scenario", "incident_id")
         .agg(F.bool_or("flagged").alias("flagged"))
         .groupBy("scenario")
         .agg(*tally)
     )
-    legitimate = flags.join(labels, "transaction_id", "left_anti").agg(*tally)
+    legitimate = flags.join(reported_ids(labels), "transaction_id", "left_anti").agg(*tally)
     both = attacks.unionByName(legitimate, allowMissingColumns=True)
     return both.withColumn("flag_rate", F.try_divide("flagged_cases", "cases"))
 

@@ -6,7 +6,7 @@ never change a row.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -152,7 +152,7 @@ def device_history() -> Measure:
 
 def part_of(measure: Measure, field: str) -> Measure:
     """One field of a measure that yields a struct."""
-    return Measure(lambda history: measure.compute(history)[field], measure.inputs, measure.lookback)
+    return replace(measure, compute=lambda history: measure.compute(history)[field])
 
 
 FEATURES: Measures = {
@@ -206,22 +206,27 @@ def distinct_payments(deliveries: DataFrame, *columns: Column | str) -> DataFram
     return payment_columns(deliveries, ["transaction_id", *columns]).distinct()
 
 
+def user_skew(payments: DataFrame) -> Skew:
+    """Find the users who are too large for one task. This reads just the `IDENTITY` columns."""
+    return measure_skew(payments, USER_TIME)
+
+
 def with_history(
-    payments: DataFrame, measures: Measures, keep: Sequence[str] | None = None
+    payments: DataFrame,
+    measures: Measures,
+    keep: Sequence[str] | None = None,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """One row per distinct payment, with a column for each measure.
 
     The result holds `IDENTITY`, the measures' inputs and the columns in `keep`, which defaults
-    to all of them.
+    to all of them. Passing a `user_skew` saves sampling the payments again.
     """
-    narrow = payment_columns(
-        payments, history_columns(measures, payments.columns if keep is None else keep)
-    )
+    columns = history_columns(measures, payments.columns if keep is None else keep)
+    distinct = payment_columns(payments, columns).distinct()
     if not measures:
-        return narrow.distinct()
-    history = Timeline(
-        narrow.distinct().withColumn(WEIGHT, F.lit(1)), measure_skew(narrow, USER_TIME)
-    )
+        return distinct
+    history = Timeline(distinct.withColumn(WEIGHT, F.lit(1)), skew or user_skew(payments))
     return _measured(history, measures).drop(WEIGHT)
 
 
@@ -234,7 +239,7 @@ def measure_against(
     should be cached or stored.
     """
     both = rows.withColumn("_asked", F.lit(True)).unionByName(known, allowMissingColumns=True)
-    history = Timeline(both, skew or measure_skew(both, USER_TIME))
+    history = Timeline(both, skew or user_skew(both))
     kept = [name for name in rows.columns if name != WEIGHT and name not in measures]
     return _measured(history, measures).where("_asked").select(*kept, *measures)
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.clock import DAY, period_number
-from payrisk.operators.accounts import with_fraud_label
-from payrisk.operators.features import IDENTITY, USER_TIME, distinct_payments
+from payrisk.operators.accounts import reported_ids, with_fraud_label
+from payrisk.operators.features import IDENTITY, distinct_payments, user_skew
 from payrisk.scale.components import connected_components
 from payrisk.scale.skew import Axis, Skew, join_lookup, measure_skew, with_key_aggregates
 from payrisk.scale.timeline import Timeline, trailing
@@ -50,7 +50,9 @@ def _transfers(payments: DataFrame) -> DataFrame:
     return payments.where("recipient_id != user_id")
 
 
-def stolen_funds_trace(payments: DataFrame, labels: DataFrame, within: timedelta = DAY) -> DataFrame:
+def stolen_funds_trace(
+    payments: DataFrame, labels: DataFrame, within: timedelta = DAY
+) -> DataFrame:
     """Follow reported transfers onward through accounts that pay out `within` a day of being paid.
 
     Each reached transfer gets its fewest `hops` from a reported one, and the least reported
@@ -59,7 +61,7 @@ def stolen_funds_trace(payments: DataFrame, labels: DataFrame, within: timedelta
     transfers = distinct_payments(_transfers(payments), "user_id", "recipient_id", "event_time")
     transfers = cut_lineage(with_fraud_label(transfers, labels))
     both_ends = transfers.withColumn("user_id", F.explode(F.array("user_id", "recipient_id")))
-    skew = measure_skew(both_ends, USER_TIME)
+    skew = user_skew(both_ends)
     unreported = transfers.where("NOT is_fraud").drop("is_fraud")
     frontier = transfers.where("is_fraud").selectExpr(
         *IDENTITY, "recipient_id", "transaction_id AS source_transaction_id"
@@ -87,7 +89,10 @@ def _followers(
     of both and not their product.
     """
     incoming = frontier.selectExpr(
-        "transaction_id", "recipient_id AS user_id", "event_time", "source_transaction_id AS offered"
+        "transaction_id",
+        "recipient_id AS user_id",
+        "event_time",
+        "source_transaction_id AS offered",
     )
     period = period_number("event_time", within)
     cell, next_cell = F.xxhash64("user_id", period), F.xxhash64("user_id", period + 1)
@@ -115,7 +120,9 @@ def recipient_risk(
     by_payer = measure_skew(transfers, Axis(("account_id",), "xxhash64(recipient_id)"))
     pairs = transfers.select("account_id", "recipient_id").distinct()
     links = cut_lineage(with_key_aggregates(pairs, by_payer, {"outgoing": F.count("*")}))
-    reported = transfers.join(labels, "transaction_id", "left_semi")
+    reported = distinct_payments(transfers, "recipient_id").join(
+        reported_ids(labels), "transaction_id"
+    )
     seeds = cut_lineage(reported.select(F.col("recipient_id").alias("account_id")).distinct())
     restart = seeds.withColumn("risk", F.lit(1 - damping))
 

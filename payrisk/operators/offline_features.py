@@ -10,9 +10,9 @@ from payrisk.functions.clock import DAY, instant, period_number, shifted
 from payrisk.functions.records import is_alert
 from payrisk.operators import features
 from payrisk.operators.accounts import with_fraud_label
-from payrisk.operators.features import IDENTITY, USER_TIME, WEIGHT, distinct_payments
+from payrisk.operators.features import IDENTITY, WEIGHT, distinct_payments, user_skew
 from payrisk.operators.scoring import NO_PREVIOUS_PAYMENT
-from payrisk.scale.skew import measure_skew
+from payrisk.scale.skew import Axis, join_lookup, measure_skew
 from payrisk.scale.timeline import EARLIER, Timeline
 from payrisk.schemas import MONEY, SHARE, SNAPSHOT_MEASURES
 
@@ -48,7 +48,7 @@ def user_features_snapshot(payments: DataFrame, times: Sequence[datetime]) -> Da
         moments.withColumns({"transaction_id": F.lit(""), WEIGHT: F.lit(0)}),
         narrow.distinct().withColumn(WEIGHT, F.lit(1)),
         SNAPSHOT_FEATURES,
-        measure_skew(relevant, USER_TIME),
+        user_skew(relevant),
     ).select("user_id", time.alias("snapshot_time"), *SNAPSHOT_FEATURES)
 
 
@@ -65,7 +65,7 @@ def training_set(payments: DataFrame, snapshots: DataFrame, labels: DataFrame) -
         F.struct("snapshot_time", "snapshot_id", *SNAPSHOT_MEASURES.names).alias("snapshot"),
     )
     labelled = with_fraud_label(distinct_payments(payments, "user_id", "event_time"), labels)
-    skew = measure_skew(payments.select(*IDENTITY).union(taken.select(*IDENTITY)), USER_TIME)
+    skew = user_skew(payments.select(*IDENTITY).union(taken.select(*IDENTITY)))
     line = Timeline(labelled.unionByName(taken, allowMissingColumns=True), skew)
     known = [f"known.{name}" for name in ("snapshot_time", *SNAPSHOT_MEASURES.names)]
     return (
@@ -87,9 +87,10 @@ def served_feature_skew(
         F.abs(F.col(f"features.{name}").cast("long") - F.coalesce(name, F.lit(blanks.get(name, 0))))
         for name in names
     ]
+    scores = records.where(~is_alert())
+    rescored = measure_skew(scores, Axis(("transaction_id",), "record_id"))
     return (
-        records.where(~is_alert())
-        .join(offline.select("transaction_id", *names), "transaction_id")
+        join_lookup(scores, offline.select("transaction_id", *names), rescored, "inner")
         .select("model_version", *(error.alias(name) for name, error in zip(names, errors)))
         .unpivot("model_version", list(names), "feature", "error")
         .where(F.isnotnull("error"))

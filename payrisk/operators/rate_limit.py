@@ -8,8 +8,10 @@ has to be carried forward in order. Spark keeps that sequential step small. It o
 * of a very large burst, the moments at which a payment might still pass.
 
 None of this changes the result, because a payment that is certain to be blocked affects no other.
+What is left for one task depends on how long a burst lasts, not on how many payments it holds.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -19,15 +21,16 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.clock import HOUR, micros, period_number, shifted
 from payrisk.operators import admission
-from payrisk.operators.features import IDENTITY, USER_TIME, distinct_payments
+from payrisk.operators.features import IDENTITY, USER_TIME
 from payrisk.operators.velocity import VELOCITY_LIMIT
 from payrisk.scale.ranking import top_per_key
 from payrisk.scale.sessions import session_blocks
-from payrisk.scale.skew import measure_skew, slice_rows
+from payrisk.scale.skew import join_lookup, measure_skew, slice_rows
 from payrisk.scale.timeline import SO_FAR, Timeline
 from payrisk.session import cut_lineage
 
 _BURST = ["user_id", "session"]
+_BY_CELL = replace(USER_TIME, keys=("user_id", "cell"))
 
 # Large bursts are summarised in cells: at first this many per span, then finer with every pass.
 _FIRST_CELLS_PER_SPAN = 4096
@@ -42,13 +45,26 @@ def blocked_payments(
     Each user's distinct payments are taken in order of time, then id.
     """
     contested = cut_lineage(_in_large_bursts(payments, limit, length))
-    candidates = top_per_key(
-        _narrow_largest_bursts(contested, limit, length),
-        ["user_id", "event_time"],
-        ["transaction_id"],
-        limit,
+    size = contested.count()
+    leading = top_per_key(contested, ["user_id", "event_time"], ["transaction_id"], limit)
+    skew = measure_skew(contested, USER_TIME, size)
+    most = slice_rows(payments.sparkSession, size)
+    candidates = _narrow_bursts_beyond(most, leading, limit, length) if skew.cuts else leading
+    allowed = _allowed(candidates, limit, length)
+    line = Timeline(contested.unionByName(allowed, allowMissingColumns=True), skew)
+    # The allowed payments of an instant come first in it, so all after the last one are blocked.
+    return (
+        line.with_columns(at=line.position, last=line.max("allowed", SO_FAR))
+        .where("allowed IS NULL AND (at, transaction_id) > (last.at, last.transaction_id)")
+        .select(
+            *IDENTITY, shifted(F.timestamp_micros("last.oldest_counted"), length).alias("retry_at")
+        )
     )
-    allowed = (
+
+
+def _allowed(candidates: DataFrame, limit: int, length: timedelta) -> DataFrame:
+    """The allowed payments, from one pass over each burst that holds only `limit` times."""
+    return (
         candidates.repartition(*_BURST)
         .sortWithinPartitions("user_id", "event_time", "transaction_id")
         .select("transaction_id", "user_id", F.unix_micros("event_time").alias("at"))
@@ -63,47 +79,38 @@ def blocked_payments(
             F.struct("at", "transaction_id", "oldest_counted").alias("allowed"),
         )
     )
-    line = Timeline(
-        contested.unionByName(allowed, allowMissingColumns=True), measure_skew(contested, USER_TIME)
-    )
-    # The allowed payments of an instant come first in it, so all after the last one are blocked.
-    return (
-        line.with_columns(at=line.position, last=line.max("allowed", SO_FAR))
-        .where("allowed IS NULL AND (at, transaction_id) > (last.at, last.transaction_id)")
-        .select(
-            *IDENTITY, shifted(F.timestamp_micros("last.oldest_counted"), length).alias("retry_at")
-        )
-    )
 
 
 def _in_large_bursts(payments: DataFrame, limit: int, length: timedelta) -> DataFrame:
-    """The payments of bursts with more than `limit` deliveries. A pause of `length` ends a burst."""
+    """The payments of bursts with over `limit` deliveries. A pause of `length` ends a burst."""
     blocks = session_blocks(payments, ["user_id"], "event_time", length, F.count("*").alias("rows"))
     large = (
         blocks.withColumn("burst_rows", F.sum("rows").over(Window.partitionBy(*_BURST)))
         .where(F.col("burst_rows") > limit)
-        .select(*_BURST, "block")
+        .select(*_BURST, F.col("block").alias("cell"))
     )
-    placed = payments.withColumn("block", period_number("event_time", length))
-    return distinct_payments(placed.join(large, ["user_id", "block"]), *_BURST, "event_time")
+    placed = payments.select(*IDENTITY, period_number("event_time", length).alias("cell"))
+    return join_lookup(placed.distinct(), large, measure_skew(placed, _BY_CELL), "inner")
 
 
-def _narrow_largest_bursts(rows: DataFrame, limit: int, length: timedelta) -> DataFrame:
-    """Drop certainly blocked payments from bursts too large for one task, in ever finer passes."""
-    most = slice_rows(rows.sparkSession, rows.count())
+def _narrow_bursts_beyond(most: int, rows: DataFrame, limit: int, length: timedelta) -> DataFrame:
+    """Drop certainly blocked payments from bursts of over `most` rows, in ever finer passes."""
     width = length / _FIRST_CELLS_PER_SPAN
     while micros(width) >= 1:
-        sizes = rows.groupBy(*_BURST).count()
-        oversized = sizes.where(F.col("count") > most).select(*_BURST)
-        if oversized.isEmpty():
-            break
-        # Every oversized burst fills a slice, and a table has a bounded number of slices.
-        oversized = F.broadcast(oversized)
-        placed = rows.join(oversized, _BURST, "left_semi").withColumn(
-            "cell", period_number("event_time", width)
+        rows = cut_lineage(rows.withColumn("cell", period_number("event_time", width)))
+        sizes = rows.groupBy(*_BURST).agg(
+            F.count("*").alias("rows"), F.count_distinct("cell").alias("cells")
         )
-        kept = placed.join(_open_cells(placed, limit, length), ["user_id", "cell"], "left_semi")
-        rows = cut_lineage(rows.join(oversized, _BURST, "left_anti").unionByName(kept.drop("cell")))
+        # Finer cells tell nothing new about a burst whose cells hold about one payment each.
+        crowded = cut_lineage(sizes.where(f"rows > {most} AND rows > 2 * cells"))
+        if crowded.isEmpty():
+            break
+        # Each of these bursts fills a slice, and a table has a bounded number of slices.
+        crowded = F.broadcast(crowded.select(*_BURST))
+        placed = rows.join(crowded, _BURST, "left_semi")
+        cells = _open_cells(placed, limit, length)
+        kept = join_lookup(placed, cells, measure_skew(placed, _BY_CELL), "inner")
+        rows = rows.join(crowded, _BURST, "left_anti").unionByName(kept)
         width /= _REFINEMENT
     return rows
 

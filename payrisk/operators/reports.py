@@ -147,7 +147,8 @@ def newest_audit_entries(audit: DataFrame, triggers: DataFrame, count: int = 20)
         "'rule_name' AS list_kind",
         "rule_name AS list_value",
     )
-    lists = most_recent(audited.unionByName(fired), ["list_kind", "list_value"], "entry_time", count)
+    entries = audited.unionByName(fired)
+    lists = most_recent(entries, ["list_kind", "list_value"], "entry_time", count)
     return lists.select("list_kind", "list_value", "recency_rank", "transaction_id", "entry_time")
 
 

@@ -19,7 +19,7 @@ def rule_effectiveness(
     as_of: datetime | None = None,
     length: timedelta = 30 * DAY,
 ) -> DataFrame:
-    """The rule view: firings of the last 30 days, the declines that followed, and the mean score."""
+    """The rule view: firings of the last 30 days, the declines after them, and the mean score."""
     recent = within_last(
         triggers, TRIGGER_TABLE.time_column, length, as_of, TRIGGER_TABLE.date_column
     )
@@ -40,7 +40,8 @@ def trigger_details_summary(triggers: DataFrame) -> DataFrame:
     A trigger is measured if both are top-level JSON numbers and the threshold is positive.
     """
     details = parse_object("trigger_details", struct(observed=DOUBLE, threshold=DOUBLE))
-    ratio = F.expr("if(is_object AND fields.threshold > 0, fields.observed / fields.threshold, NULL)")
+    observed, threshold = F.col("fields.observed"), F.col("fields.threshold")
+    ratio = F.when(F.col("is_object") & (threshold > 0), observed / threshold)
     return (
         triggers.select("rule_name", "rule_version", F.inline(F.array(details)))
         .groupBy("rule_name", "rule_version")
@@ -54,7 +55,7 @@ def trigger_details_summary(triggers: DataFrame) -> DataFrame:
 
 
 def rule_overlap(audit: DataFrame) -> DataFrame:
-    """For each two rules that fire together: how often, and the Jaccard similarity of their firings.
+    """For each two rules that fire together: how often, and their Jaccard similarity.
 
     Payments are first counted per set of rules, so pairs are formed once per set, not per payment.
     A rule paired with itself carries that rule's own count.

@@ -13,7 +13,8 @@ from payrisk.functions.clock import instant
 from payrisk.functions.money import Number, exact, in_dollars
 from payrisk.functions.records import ALERT_RULE, is_high_risk
 from payrisk.functions.wire import KEEP_NULLS
-from payrisk.operators.features import Measures, with_history
+from payrisk.operators.accounts import with_home_country
+from payrisk.operators.features import Measures, user_skew, with_history
 from payrisk.operators.rules import Rule, base_rules, history_of
 from payrisk.schemas import SCORE_FEATURES, SHARE, TEXT_LIST
 
@@ -110,14 +111,20 @@ def score_archive(
     features: Measures | None = None,
     policy: RiskPolicy = DEFAULT_POLICY,
     keep: Sequence[str] | None = None,
+    accounts: DataFrame | None = None,
 ) -> DataFrame:
     """Score each distinct payment of a table, with the rules' history and any extra `features`.
 
     `keep` names the columns to carry along besides `RULE_INPUTS`, and defaults to all of them.
+    Given `accounts`, rules may also read the user's `home_country`.
     """
     rules = base_rules() if rules is None else rules
     carried = [*RULE_INPUTS, *(payments.columns if keep is None else keep)]
-    enriched = with_history(payments, {**history_of(rules), **(features or {})}, carried)
+    measures = {**history_of(rules), **(features or {})}
+    skew = None if accounts is None else user_skew(payments)
+    enriched = with_history(payments, measures, carried, skew)
+    if accounts is not None:
+        enriched = with_home_country(enriched, accounts, skew)
     return score_transactions(enriched, rules, policy)
 
 

@@ -1,4 +1,4 @@
-"""Estimates from fixed-size, mergeable sketches: one pass, and no shuffle of the rows themselves."""
+"""Estimates from fixed-size, mergeable sketches, for data too large to sort or count exactly."""
 
 import math
 from collections.abc import Mapping, Sequence

@@ -15,7 +15,6 @@ from payrisk.operators.rules import Rule
 from payrisk.operators.scoring import score_archive
 from payrisk.scale.joins import join_null_safe
 from payrisk.scale.percentiles import exact_percentiles
-from payrisk.schemas import MONEY_TOTAL
 from payrisk.session import cut_lineage
 
 
@@ -59,15 +58,14 @@ def peak_throughput(deliveries: DataFrame) -> DataFrame:
 
 def _amount_profile(payments: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:
     """Per group: `payment_count`, `total_usd`, the exact `median_usd` and further sums."""
-    return exact_percentiles(
+    profile = exact_percentiles(
         payments.withColumn("cents", (F.col("amount_usd") * 100).cast("long")),
         keys,
         "cents",
         {"median_cents": 0.5},
-        {"payment_count": F.count("*"), "total_usd": F.sum("amount_usd"), **sums},
-    ).withColumns(
-        {"median_usd": F.col("median_cents") / 100, "total_usd": F.col("total_usd").cast(MONEY_TOTAL)}
+        {"payment_count": F.count("*"), "total_usd": money_sum("amount_usd"), **sums},
     )
+    return profile.withColumn("median_usd", F.col("median_cents") / 100)
 
 
 def cross_border_corridors(payments: DataFrame, labels: DataFrame) -> DataFrame:

@@ -53,6 +53,7 @@ def sql_statement(query: Query) -> str | None:
     statement = file.read_text(encoding="utf-8")
     for name in reversed(_SHARED):
         if re.search(rf"\b{name}\b", statement):
-            shared = (resources.files(__package__) / f"shared/{name}.sql").read_text(encoding="utf-8")
-            statement = f"WITH {name} AS (\n{shared})\nSELECT * FROM (\n{statement})\n"
+            shared = resources.files(__package__) / f"shared/{name}.sql"
+            definition = shared.read_text(encoding="utf-8")
+            statement = f"WITH {name} AS (\n{definition})\nSELECT * FROM (\n{statement})\n"
     return statement

@@ -55,7 +55,7 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn fraud from the audit trail's features, and apply the saved model to the score stream."""
+    """Learn fraud from the audited features, and apply the saved model to the score stream."""
     audit, labels = read_tables(spark, data_dir, "scored_transactions", "fraud_labels")
     folder, version = work_folder(spark, "model-stream"), f"features-{TRAINING_END:%Y%m%d}"
     past = with_fraud_label(audit.where(F.col("transaction_time") < instant(TRAINING_END)), labels)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from payrisk.functions.clock import utc_hour_of_day
 from payrisk.jobs import backfill
 from payrisk.operators import rules, scoring, traffic, velocity
-from payrisk.operators.accounts import with_home_country
 from payrisk.operators.audit import flatten_features
 from payrisk.operators.features import ONLINE_FEATURES
 from payrisk.session import cut_lineage, work_folder
@@ -31,9 +30,9 @@ def score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_rules_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each payment with all eight rules, taking home countries from the accounts."""
-    payments = with_home_country(*read_tables(spark, data_dir, "payments", "user_accounts"))
-    scored = scoring.score_archive(payments, rules.all_rules("home_country"), keep=["home_country"])
-    return scored.select(*_OUTCOME)
+    payments, accounts = read_tables(spark, data_dir, "payments", "user_accounts")
+    rule_set = rules.all_rules(home_column="home_country")
+    return scoring.score_archive(payments, rule_set, keep=(), accounts=accounts).select(*_OUTCOME)
 
 
 def custom_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +72,8 @@ def scores_and_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give what the output topic would hold for the archive: all scores and velocity alerts."""
     payments = read_table(spark, data_dir, "payments")
     scored = scoring.score_archive(payments, features=ONLINE_FEATURES, keep=())
-    records = scoring.scores_and_alerts(
-        scoring.to_score_records(scored), scoring.to_alert_records(velocity.velocity_alerts(payments))
-    )
+    alerts = scoring.to_alert_records(velocity.velocity_alerts(payments))
+    records = scoring.scores_and_alerts(scoring.to_score_records(scored), alerts)
     return flatten_features(records).drop("processing_latency_ms", "model_version", "scored_at")
 
 

@@ -242,7 +242,7 @@ def stream_score_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = records.where(~is_alert()).select(
         "record_id", "transaction_id", "fraud_score", "scored_at"
     )
-    hot_ids = hot_values(scores, "transaction_id")
+    hot_ids = hot_values(scores.unionByName(paid, allowMissingColumns=True), "transaction_id")
     return _play_into_table(
         run,
         partial(matching.match_scores_with_payments, disorder=SECOND, hot_ids=hot_ids),

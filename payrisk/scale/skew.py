@@ -4,7 +4,6 @@
 results; the sample only decides how evenly the work is spread.
 """
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payrisk.functions.arrays import constant
 from payrisk.scale.joins import join_null_safe
 from payrisk.session import SHUFFLE_PARTITIONS_SETTING
 
@@ -88,22 +88,6 @@ class Skew:
         return F.pmod(F.xxhash64(*self.axis.place()), self.lanes()).cast("int")
 
 
-def constant(value: list, kind: str) -> Column:
-    """A nested list as one literal of SQL type `kind`, built in one call however long it is."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
-def count_up_to(marks: Column, value: Column, most: int) -> Column:
-    """How many of the sorted `marks` are at most `value`, by binary search over up to `most`."""
-
-    def advance(found: Column, step: Column) -> Column:
-        ahead = found + step
-        return F.when(F.get(marks, ahead) <= value, ahead).otherwise(found)
-
-    steps = [1 << bit for bit in reversed(range(most.bit_length()))]
-    return F.aggregate(constant(steps, "array<int>"), F.lit(-1), advance) + 1
-
-
 def slice_rows(spark: SparkSession, total: int) -> int:
     """The most rows of one key that a task should get when a table has `total` rows."""
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
@@ -135,7 +119,7 @@ def measure_skew(rows: DataFrame, axis: Axis, total: int | None = None) -> Skew:
 
 
 def hot_values(rows: DataFrame, column: str, total: int | None = None) -> list:
-    """The non-null values of `column` that hold more than a slice of `rows`: at most one per cut."""
+    """The non-null values of `column` that fill a slice of `rows`; at most one per cut."""
     rows = rows.where(F.isnotnull(column))
     skew = measure_skew(rows, Axis((column,), "0"), total)
     if not skew.cuts:
@@ -144,7 +128,10 @@ def hot_values(rows: DataFrame, column: str, total: int | None = None) -> list:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, skew: Skew, how: str = "left") -> DataFrame:
-    """Join `rows` with a table that has one row per key, salting the hot keys only."""
+    """Join `rows` with a table that has one row per key, salting the hot keys only.
+
+    Rows at one place on the axis get the same salt, so exact copies should be merged first.
+    """
     keys = list(skew.axis.keys)
     if not skew.cuts:
         return rows.join(lookup, keys, how)

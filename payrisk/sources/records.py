@@ -91,7 +91,7 @@ def write_records(records: DataFrame, path: str, kind: RecordKind, file_format:
 
 
 def read_records(spark: SparkSession, path: str, kind: RecordKind, file_format: str) -> DataFrame:
-    """Read record files. The schema is never inferred, so empty and all-null columns keep theirs."""
+    """Read record files. Nothing is inferred, so even all-null columns keep their types."""
     _check_format(file_format)
     if file_format == "json":
         reader = spark.read.schema(wire_schema(kind.schema)).option("mode", "FAILFAST")

@@ -29,17 +29,19 @@ class HeavyUserLog:
         """Store the past payments of users who have just become heavy."""
         self._log.append(history, f"{load}-handed-over")
 
-    def advance(self, payments: DataFrame, load: str) -> tuple[DataFrame, DataFrame]:
-        """Record a batch, and return its unseen payments and all earlier ones.
+    def advance(self, payments: DataFrame, users: list[str], load: str) -> tuple[DataFrame, ...]:
+        """Record the batch's payments by `users`, and return their unseen and their earlier ones.
 
         A retried batch gets the same again.
         """
+        is_theirs = F.col("user_id").isin(users)
         if load not in self._log:
             self._log.compact_if_due(lambda stored: self._without_expired(stored, payments))
-        earlier = self._log.read(without=load)
+        earlier = self._log.read(without=load).where(is_theirs)
         key = ["user_id", "transaction_id"]
-        repeated = earlier.select(*key).join(payments.select(*key), key, "left_semi")
-        self._log.append(payments.dropDuplicates(key).join(repeated, key, "left_anti"), load)
+        offered = payments.where(is_theirs).dropDuplicates(key)
+        repeated = earlier.select(*key).join(offered.select(*key), key, "left_semi")
+        self._log.append(offered.join(repeated, key, "left_anti"), load)
         return self._log.read_load(load), earlier
 
     def _without_expired(self, stored: DataFrame, payments: DataFrame) -> DataFrame:

@@ -79,8 +79,8 @@ class Batch:
 
     def measure(self, rows: DataFrame, measures: Measures) -> DataFrame:
         """Add measures, in which repeats count once, to any of the delivered payments."""
-        known = self.earlier.unionByName(self.unseen)
-        return measure_against(rows.withColumn(WEIGHT, F.lit(0)), known, measures, self._known_skew())
+        asking, known = rows.withColumn(WEIGHT, F.lit(0)), self.earlier.unionByName(self.unseen)
+        return measure_against(asking, known, measures, self._known_skew())
 
     def _known_skew(self) -> Skew | None:
         return None if self.has_heavy_users else Skew(USER_TIME)
@@ -133,7 +133,7 @@ class UserHistory:
         return weighted.select(*self._columns)
 
     def _from_state_store(self) -> DataFrame:
-        """Pass payments through keyed state, as whole numbers and text, which survive it exactly."""
+        """Pass payments through keyed state, as integers and text, which survive it exactly."""
         plain, restored = [], []
         for name, kind in field_types(self._schema).items():
             if kind == TIME:
@@ -167,15 +167,16 @@ class UserHistory:
 
         delivered = rows.where(F.col(ROLE) == _DELIVERED).select(*self._stream.columns)
         unseen, earlier = having(UNSEEN), having(EARLIER)
-        heavy, handed_over = rows.agg(
-            F.count_if((F.col(ROLE) == HEAVY_USER) | self._is_listed),
-            F.count_if(F.col(ROLE) == HANDED_OVER),
-        ).first()
+        # There are few heavy users: each is listed by name, or has filled a state key.
+        is_heavy = self._is_listed | F.col(ROLE).isin(HEAVY_USER, HANDED_OVER)
+        users, handed_over = (
+            rows.where(is_heavy)
+            .agg(F.collect_set("user_id"), F.count_if(F.col(ROLE) == HANDED_OVER))
+            .first()
+        )
         if handed_over:
             self._log.take_over(having(HANDED_OVER), load)
-        if heavy:
-            entries = self._entries(delivered)
-            moved = entries.join(having(HEAVY_USER), "user_id", "left_semi")
-            logged, before = self._log.advance(entries.where(self._is_listed).unionByName(moved), load)
+        if users:
+            logged, before = self._log.advance(self._entries(delivered), users, load)
             unseen, earlier = unseen.unionByName(logged), earlier.unionByName(before)
-        return Batch(load, delivered, unseen, earlier, bool(heavy))
+        return Batch(load, delivered, unseen, earlier, bool(users))

@@ -26,15 +26,19 @@ def match_scores_with_payments(
     `event_time`. Each stream may be out of order by up to `disorder`, and waiting rows are
     released once neither can bring their partner. Repeated payments count once.
 
-    The scores of `hot_ids`, such as a probe payment that is rescored all day, are spread over
-    `lanes` keys. Both must stay the same for the life of a checkpoint.
+    The rows of `hot_ids`, such as a test payment that is resent or rescored all day, are spread
+    over `lanes` keys. Both settings must stay the same for the life of a checkpoint.
     """
     delay = interval_text(disorder)
     own_lanes = F.when(F.col("transaction_id").isin(list(hot_ids)), lanes).otherwise(1)
+    identity = ["transaction_id", "event_time"]
+    paid = payments.select("transaction_id", *PAYMENT_ATTRIBUTES).withWatermark("event_time", delay)
+    if hot_ids:
+        # Copies differ in nothing but where they were read, so that has to spread them.
+        spread = paid.withColumn("paid_lane", F.pmod(F.spark_partition_id(), own_lanes))
+        paid = spread.dropDuplicates([*identity, "paid_lane"])
     paid = (
-        payments.select("transaction_id", *PAYMENT_ATTRIBUTES)
-        .withWatermark("event_time", delay)
-        .dropDuplicates(["transaction_id", "event_time"])
+        paid.dropDuplicates(identity)
         .withColumn("paid_lane", F.explode(F.sequence(F.lit(0), own_lanes - 1)))
         .withColumnRenamed("transaction_id", "paid_id")
     )

@@ -88,10 +88,14 @@ def start_scoring(
     """
     settings = settings or ScoringSettings()
     parsed = parse_payments(messages)
-    return [
-        _start_scores(parsed, output, feature_store, side_outputs, f"{checkpoint}/scores", settings),
-        _start_alerts(parsed, output, f"{checkpoint}/alerts", settings),
-    ]
+    scores = _start_scores(
+        parsed, output, feature_store, side_outputs, f"{checkpoint}/scores", settings
+    )
+    try:
+        return [scores, _start_alerts(parsed, output, f"{checkpoint}/alerts", settings)]
+    except Exception:
+        scores.stop()
+        raise
 
 
 def _start_scores(

@@ -208,8 +208,11 @@ def _snapshot(draw, number):
 
 
 def _label(draw, transaction_id):
-    scenario = draw.choice(["velocity_burst", "small_large"])
-    return {"transaction_id": transaction_id, "incident_id": draw.randrange(15), "scenario": scenario}
+    return {
+        "transaction_id": transaction_id,
+        "incident_id": draw.randrange(15),
+        "scenario": draw.choice(["velocity_burst", "small_large"]),
+    }
 
 
 def _profile():

@@ -72,10 +72,13 @@ def test_incidents_have_their_shape_and_share(spark, data_root, odd_dir, tables,
 
 def test_only_the_seed_decides(spark, odd_dir):
     payments, accounts = read_tables(spark, odd_dir, "payments", "user_accounts")
-    first = rows_of(attack_payments(payments, accounts, 0.2, seed=1))
-    assert_same_rows(rows_of(attack_payments(payments.repartition(7), accounts, 0.2, seed=1)), first)
-    other = rows_of(attack_payments(payments, accounts, 0.2, seed=2))
-    assert {r["anchor_transaction_id"] for r in other} != {r["anchor_transaction_id"] for r in first}
+    first, again, other = (
+        rows_of(attack_payments(archive, accounts, 0.2, seed))
+        for archive, seed in ((payments, 1), (payments.repartition(7), 1), (payments, 2))
+    )
+    assert_same_rows(again, first)
+    anchors = [{row["anchor_transaction_id"] for row in rows} for rows in (first, other)]
+    assert anchors[0] != anchors[1]
 
 
 def test_the_rules_detect_over_four_in_five_of_every_scenario(spark, data_root):

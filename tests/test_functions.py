@@ -59,7 +59,7 @@ def test_a_mean_is_rounded_only_once(spark):
         [(Decimal(total), count) for total, count in cases], "total decimal(28,2), n bigint"
     )
     means = totals.select(rounded_mean(F.col("total"), F.col("n"), MONEY)).collect()
-    assert [row[0] for row in means] == [Decimal("0.01"), Decimal("-0.01"), 0, Decimal("3.33"), None]
+    assert [str(row[0]) for row in means] == ["0.01", "-0.01", "0.00", "3.33", "None"]
 
 
 def test_hours_and_dates_are_utc_even_before_1970(spark):

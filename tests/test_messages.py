@@ -61,7 +61,7 @@ def test_each_payload_gets_its_reason(spark):
 
 
 def test_fields_take_their_types(spark):
-    text = '{"amount": 1.005, "timestamp": -1, "user_id": " \\u00e9\\n", "is_first_device_txn": null}'
+    text = '{"amount":1.005,"timestamp":-1,"user_id":" \\u00e9\\n","is_first_device_txn":null}'
     (row,) = rows_of(parse_payments(messages_frame(spark, [text])))
     assert (row["amount"], row["user_id"], row["event_time"]) == (Decimal("1.01"), " é\n", None)
     assert (row["txn_time"], row["is_first_device_txn"]) == (EPOCH - MILLISECOND, False)

@@ -75,7 +75,7 @@ def test_the_stream_model_scores_odd_features_consistently(spark, odd_dir):
 
 @pytest.mark.parametrize(("labels", "share"), [([], 0), ([False, False], 0), ([True], 1)])
 def test_one_class_predicts_its_share(spark, folder, labels, share):
-    examples = spark.createDataFrame([(1.0, label) for label in labels], "x double, is_fraud boolean")
+    examples = spark.createDataFrame([(1, label) for label in labels], "x int, is_fraud boolean")
     classifier.save_model(classifier.fit_classifier(examples, ["x"]), folder, "flat")
     model = classifier.load_model(folder, "flat")
     scored = classifier.score_with_model(spark.range(1).toDF("x"), model, "flat")
@@ -110,14 +110,15 @@ def test_a_rule_that_always_or_never_fires_gets_no_weight(spark):
     payments = frame(spark, [payment(name, recipient_country="SG") for name in "abcd"])
     labels = frame(spark, [{"transaction_id": "a"}], FRAUD_LABEL)
     learned = classifier.learn_rule_weights(payments, labels, base_rules())
-    assert [row.odds_ratio for row in learned.collect()] == pytest.approx([1 / 3, 1, 1, 1], rel=1e-3)
+    assert list(learned.toPandas().odds_ratio) == pytest.approx([1 / 3, 1, 1, 1], rel=1e-3)
 
 
 def test_calibration_equals_the_min_max_formula(spark, tables):
     calibrated = queries.calibrate_scores(spark, tables).toPandas().sort_values("fraud_score")
-    assert calibrated.payment_count.sum() == read_table(spark, tables, "scored_transactions").count()
+    audited = read_table(spark, tables, "scored_transactions")
+    assert calibrated.payment_count.sum() == audited.count()
     for _, version in calibrated.groupby("model_version", dropna=False):
-        fraud, rows = (np.r_[0, version[name].cumsum()] for name in ("fraud_count", "payment_count"))
+        fraud, rows = (np.r_[0, version[n].cumsum()] for n in ("fraud_count", "payment_count"))
         with np.errstate(divide="ignore", invalid="ignore"):
             rates = (fraud[1:] - fraud[:-1, None]) / (rows[1:] - rows[:-1, None])
         expected = [rates[: at + 1, at:].min(axis=1).max() for at in range(len(version))]

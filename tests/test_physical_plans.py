@@ -45,7 +45,8 @@ def test_counts_read_three_columns(spark, odd_dir, plan):
 
 
 def test_the_weighted_rules_need_no_shuffle(spark, odd_dir, plan):
-    assert "Exchange" not in plan(scoring.score_transactions(read_table(spark, odd_dir, "payments")))
+    scored = scoring.score_transactions(read_table(spark, odd_dir, "payments"))
+    assert "Exchange" not in plan(scored)
 
 
 def test_a_payload_is_parsed_once(spark, odd_dir, plan):

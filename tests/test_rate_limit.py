@@ -21,7 +21,8 @@ from tests.rows import by_id, frame, payment
 def brute_force(rows, limit=10, span=HOUR):
     """The time at which each blocked payment could be retried."""
     allowed, blocked = defaultdict(list), {}
-    for time, name, user in sorted({(r["event_time"], r["transaction_id"], r["user_id"]) for r in rows}):
+    distinct = {(row["event_time"], row["transaction_id"], row["user_id"]) for row in rows}
+    for time, name, user in sorted(distinct):
         counted = [earlier for earlier in allowed[user] if earlier > time - span]
         if len(counted) < limit:
             allowed[user].append(time)
@@ -55,7 +56,11 @@ def open_cells(times, width, limit, span):
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.integers(0, 300), min_size=1, max_size=250), st.integers(1, 20), st.integers(1, 4))
+@given(
+    times=st.lists(st.integers(0, 300), min_size=1, max_size=250),
+    width=st.integers(1, 20),
+    limit=st.integers(1, 4),
+)
 def test_narrowing_never_drops_an_allowed_payment(times, width, limit):
     rows = [{"event_time": t, "transaction_id": n, "user_id": "u"} for n, t in enumerate(times)]
     blocked = brute_force(rows, limit, 40)

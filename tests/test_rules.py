@@ -214,4 +214,5 @@ def test_alerts_count_within_clock_windows_only(spark):
 def test_recent_rows_have_a_strict_lower_bound_and_no_upper_one(spark):
     rows = [payment("edge"), payment("inside", MILLISECOND), payment("ahead", 9 * DAY)]
     recent = within_last(frame(spark, rows), "event_time", 7 * DAY, START + 7 * DAY)
-    assert by_id(most_recent(recent, [], "event_time", 5), "recency_rank") == {"ahead": 1, "inside": 2}
+    ranks = by_id(most_recent(recent, [], "event_time", 5), "recency_rank")
+    assert ranks == {"ahead": 1, "inside": 2}

@@ -74,7 +74,8 @@ def test_merging_touches_only_the_dates_of_new_payments(spark, tmp_path):
         ingest.merge_into_archive(messages, archive, f"{tmp_path}/unusable", "monday")
     assert by_id(archive.read(), "amount") == {"old": 20, "new": 8}
     assert untouched == files_in(tmp_path / "archive/event_date=2025-03-01") != {}
-    assert by_id(spark.read.parquet(f"{tmp_path}/unusable"), "reason", "payload") == {"{}": "incomplete"}
+    set_aside = spark.read.parquet(f"{tmp_path}/unusable")
+    assert by_id(set_aside, "reason", "payload") == {"{}": "incomplete"}
 
 
 def test_audit_and_trigger_loads_can_be_repeated(spark, odd_dir, folder):
@@ -130,7 +131,8 @@ def test_a_refresh_writes_only_the_touched_groups(spark, odd_dir, tmp_path):
         audit.refresh_hourly_summary(trail.read(), trail.read().where("audit_id = 0"), summary)
     assert first_files.items() <= files_in(tmp_path / "summary").items()
     assert summary.read().where("refreshed").count() == 1
-    assert_same_rows(rows_of(summary.read().drop("refreshed")), rows_of(hourly_summary(trail.read())))
+    rebuilt = hourly_summary(trail.read())
+    assert_same_rows(rows_of(summary.read().drop("refreshed")), rows_of(rebuilt))
 
 
 def test_the_dashboard_view_looks_back_from_now(spark):

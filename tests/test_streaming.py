@@ -175,7 +175,9 @@ def test_alerts_wait_for_their_hour_and_then_release_it(spark, folder):
 def test_matching_waits_for_either_side_and_then_lets_go(spark, folder):
     score_columns = SCORE[:1].add(SCORE["scored_at"])
     scores, payments = Feed(spark, f"{folder}/s", score_columns), Feed(spark, f"{folder}/p")
-    matched = match_scores_with_payments(scores.stream, payments.stream, disorder=HOUR, hot_ids=["b"])
+    matched = match_scores_with_payments(
+        scores.stream, payments.stream, disorder=HOUR, hot_ids=["b"]
+    )
     query = start_table(matched, f"{folder}/output", f"{folder}/checkpoint")
 
     def score(transaction_id, after):
@@ -226,8 +228,8 @@ def test_the_main_job_feeds_all_outputs_once_despite_a_failure(spark, folder, mo
     served = records.where("fraud_score != 0.4").select("transaction_id", "features.*").distinct()
     assert_same_rows(rows_of(served), expected)
     assert_same_rows(rows_of(store.read().drop("user_id", "event_time")), expected[-1:])
-    sizes = [spark.read.parquet(f"{folder}/{n}").count() for n in ("trace", "high_risk", "unusable")]
-    assert sizes == [4, 2, 1]
+    for side_output, size in {"trace": 4, "high_risk": 2, "unusable": 1}.items():
+        assert spark.read.parquet(f"{folder}/{side_output}").count() == size
 
 
 def test_auditing_stores_each_payment_once_despite_a_failure(spark, folder, monkeypatch):
@@ -276,7 +278,8 @@ def test_counts_on_arrival_match_brute_force_in_any_order(spark):
     ]
 
     def brute_force(own):
-        seen = [r for r in rows if r["user_id"] == own["user_id"] and r["sent_at"] <= own["sent_at"]]
+        sent = [row for row in rows if row["sent_at"] <= own["sent_at"]]
+        seen = [row for row in sent if row["user_id"] == own["user_id"]]
         ages = [own["event_time"] - row["event_time"] for row in seen]
         counts = [sum(timedelta(0) <= age < span for age in ages) for span in (HOUR, DAY)]
         return (own["transaction_id"], own["user_id"], *counts, min(ages) < timedelta(0))
