@@ -1,6 +1,7 @@
-"""Lookup tables that travel inside a plan."""
+"""Lookup tables that travel inside a plan, and other uses of array expressions."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ def constant(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once per row however often `use` reads it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def count_up_to(marks: Column, value: Column, most: int) -> Column:
     """How many of the sorted `marks` are at most `value`, by binary search over up to `most`."""
 

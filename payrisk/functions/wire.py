@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payrisk.functions.arrays import computed_once
 from payrisk.functions.clock import from_epoch_millis
 from payrisk.functions.numbers import finite_or_null, holds
 from payrisk.schemas import DOUBLE, LONG, TEXT, TIME, WIRE_NAMES, field_types, struct
@@ -79,5 +80,4 @@ def parse_object(text: Column | str, schema: T.StructType) -> Column:
         fits = is_object & parsed["damage"].isNull()
         return F.struct(is_object.alias("is_object"), fits.alias("fits"), fields.alias("fields"))
 
-    # A lambda over a one-item array names the parsed value, so that it is parsed only once.
-    return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), unwrap), 0)
+    return computed_once(F.from_json(wrapped, envelope, _STRICT), unwrap)

@@ -13,7 +13,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payrisk.functions.arrays import constant, count_up_to
+from payrisk.functions.arrays import computed_once, constant, count_up_to
 from payrisk.scale.coverage import coverage_by_block
 from payrisk.scale.joins import join_null_safe
 from payrisk.scale.skew import Skew
@@ -225,11 +225,14 @@ def _slices_of(positions: Column, skew: Skew, lags: Sequence[int]) -> Column:
         for cuts in skew.cuts_by_key.values()
     ]
     edges = [[point + step for point in own for step in (0, 1)] for own in points]
-    own_edges = F.get(constant(edges, "array<array<bigint>>"), "_key_number")
     most = max(map(len, edges))
-    return F.transform(
-        positions, lambda at: F.when(at.isNotNull(), count_up_to(own_edges, at, most))
-    )
+
+    def search(own_edges: Column) -> Column:
+        return F.transform(
+            positions, lambda at: F.when(at.isNotNull(), count_up_to(own_edges, at, most))
+        )
+
+    return computed_once(F.get(constant(edges, "array<array<bigint>>"), "_key_number"), search)
 
 
 def _lane(skew: Skew) -> Column:

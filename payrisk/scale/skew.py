@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.arrays import constant
+from payrisk.functions.arrays import computed_once, constant, count_up_to
 from payrisk.scale.joins import join_null_safe
 from payrisk.session import SHUFFLE_PARTITIONS_SETTING
 
@@ -76,7 +76,9 @@ class Skew:
     def key_number(self) -> Column:
         """The place of the row's key in `cuts_by_key`, from 0; null if the key isn't hot."""
         owners = constant(list(self.cuts_by_key), "array<bigint>")
-        return F.when(self.is_hot(), F.array_position(owners, self.axis.owner()).cast("int") - 1)
+        hot_keys = len(self.cuts_by_key)
+        number = computed_once(self.axis.owner(), lambda own: count_up_to(owners, own, hot_keys))
+        return F.when(self.is_hot(), number - 1)
 
     def lanes(self) -> Column:
         """The number of tasks that the row's key should be spread over."""
