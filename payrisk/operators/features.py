@@ -18,13 +18,13 @@ from payrisk.functions.money import in_dollars, rounded_mean
 from payrisk.functions.records import is_cross_border
 from payrisk.scale.skew import Axis, Skew, measure_skew
 from payrisk.scale.timeline import EARLIER, SO_FAR, Span, Timeline, trailing
-from payrisk.schemas import SCORE_FEATURES
+from payrisk.schemas import MONEY, SCORE_FEATURES
 
 IDENTITY = ("transaction_id", "user_id", "event_time")
 USER_TIME = Axis(("user_id",), "unix_micros(event_time)", "transaction_id")
 
 # How many payments a row stands for: 0 for a row that only asks about history, and more than 1
-# for a row into which a stream has folded expired payments.
+# for a row into which a stream has folded others.
 WEIGHT = "_payments"
 
 
@@ -32,26 +32,46 @@ WEIGHT = "_payments"
 class Measure:
     """A value derived from a user's history.
 
-    `inputs` are the columns it reads besides `IDENTITY`. `lookback` is how far back it needs
-    every single payment, which tells a stream how much history to keep.
+    `inputs` are the columns it reads besides `IDENTITY`, and `lookback` is how far back it reads
+    them, which tells a stream how much history to keep. A measure that `adds_up` only sums
+    `WEIGHT` or `amount_usd` over that span, so a stream may hand it totals instead of payments.
     """
 
     compute: Callable[[Timeline], Column]
     inputs: tuple[str, ...] = ()
     lookback: timedelta = timedelta(0)
+    adds_up: bool = False
 
 
 Measures = Mapping[str, Measure]
 
 
-def _sum_of(history: Timeline, value: Column, span: Span) -> Column:
-    return history.sum(F.when(F.col(WEIGHT) > 0, value), span)
+@dataclass(frozen=True)
+class Lookback:
+    """How far back measures need single `payments`, and the spans they need `totals` over."""
+
+    payments: timedelta
+    totals: tuple[timedelta, ...] = ()
+
+    @classmethod
+    def of(cls, measures: Measures) -> "Lookback":
+        """What all of `measures` need together."""
+        detailed = [measure.lookback for measure in measures.values() if not measure.adds_up]
+        summed = [measure.lookback for measure in measures.values() if measure.adds_up]
+        return cls(max(detailed, default=timedelta(0)), tuple(summed))
+
+    @property
+    def longest(self) -> timedelta:
+        """How far back anything is needed."""
+        return max([self.payments, *self.totals])
 
 
-def _mean_of(
-    history: Timeline, value: Column, span: Span, rounded_to: T.DecimalType | None
-) -> Column:
-    total, count = _sum_of(history, value, span), history.sum(WEIGHT, span)
+def _dollars() -> Column:
+    return F.when(F.col(WEIGHT) > 0, F.col("amount_usd"))
+
+
+def _mean(history: Timeline, value: Column, span: Span, rounded_to: T.DecimalType | None) -> Column:
+    total, count = history.sum(value, span), history.sum(WEIGHT, span)
     if rounded_to:
         return rounded_mean(total, count, rounded_to)
     return F.try_divide(total.cast("double"), count)
@@ -59,42 +79,48 @@ def _mean_of(
 
 def txn_count(length: timedelta) -> Measure:
     """The number of payments."""
-    return Measure(lambda history: history.sum(WEIGHT, trailing(length)).cast("int"), (), length)
+
+    def compute(history: Timeline) -> Column:
+        return history.sum(WEIGHT, trailing(length)).cast("int")
+
+    return Measure(compute, (), length, adds_up=True)
 
 
 def txn_amount_avg(length: timedelta, rounded_to: T.DecimalType | None = None) -> Measure:
     """The mean amount in dollars: a double, or a decimal if `rounded_to` names one."""
-    return Measure(
-        lambda history: _mean_of(history, F.col("amount_usd"), trailing(length), rounded_to),
-        ("amount_usd",),
-        length,
-    )
+
+    def compute(history: Timeline) -> Column:
+        return _mean(history, _dollars(), trailing(length), rounded_to)
+
+    return Measure(compute, ("amount_usd",), length, adds_up=True)
 
 
 def txn_amount_max(length: timedelta) -> Measure:
     """The largest amount in dollars."""
-    return Measure(
-        lambda history: history.max("amount_usd", trailing(length)), ("amount_usd",), length
-    )
+
+    def compute(history: Timeline) -> Column:
+        return history.max("amount_usd", trailing(length)).cast(MONEY)
+
+    return Measure(compute, ("amount_usd",), length)
 
 
 def cross_border_ratio(length: timedelta, rounded_to: T.DecimalType | None = None) -> Measure:
     """The share of payments that cross a border."""
-    return Measure(
-        lambda history: _mean_of(
-            history, is_cross_border().cast("int"), trailing(length), rounded_to
-        ),
-        ("country_code", "recipient_country"),
-        length,
-    )
+
+    def compute(history: Timeline) -> Column:
+        crossing = F.when(is_cross_border(), F.col(WEIGHT))
+        return _mean(history, crossing, trailing(length), rounded_to)
+
+    return Measure(compute, ("country_code", "recipient_country"), length, adds_up=True)
 
 
 def unique_values(column: str, length: timedelta, with_start: bool = False) -> Measure:
     """The exact number of non-null values of `column`; `with_start` includes t - length."""
-    span = trailing(length, with_start=with_start)
-    return Measure(
-        lambda history: history.count_distinct(column, span).cast("int"), (column,), length
-    )
+
+    def compute(history: Timeline) -> Column:
+        return history.count_distinct(column, trailing(length, with_start=with_start)).cast("int")
+
+    return Measure(compute, (column,), length)
 
 
 def earlier_spending(length: timedelta) -> Measure:
@@ -102,10 +128,10 @@ def earlier_spending(length: timedelta) -> Measure:
     span = trailing(length, with_end=False)
 
     def compute(history: Timeline) -> Column:
-        total = _sum_of(history, F.col("amount_usd"), span)
+        total = history.sum(_dollars(), span)
         return F.struct(history.sum(WEIGHT, span).alias("count"), total.alias("total"))
 
-    return Measure(compute, ("amount_usd",), length)
+    return Measure(compute, ("amount_usd",), length, adds_up=True)
 
 
 def time_since_last_txn() -> Measure:
@@ -186,11 +212,6 @@ def history_columns(measures: Measures, also: Iterable[str] = ()) -> list[str]:
     return list(dict.fromkeys([*IDENTITY, *inputs, *also]))
 
 
-def lookback_of(measures: Measures) -> timedelta:
-    """How far back any of `measures` needs every single payment."""
-    return max((measure.lookback for measure in measures.values()), default=timedelta(0))
-
-
 def payment_columns(payments: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """Select from payments, converting amounts first if `amount_usd` is named but absent."""
     needs_dollars = any(isinstance(name, str) and name == "amount_usd" for name in columns)
@@ -240,7 +261,7 @@ def measure_against(
     """
     both = rows.withColumn("_asked", F.lit(True)).unionByName(known, allowMissingColumns=True)
     history = Timeline(both, skew or user_skew(both))
-    kept = [name for name in rows.columns if name != WEIGHT and name not in measures]
+    kept = [F.col(f.name).cast(f.dataType) for f in rows.drop(WEIGHT, *measures).schema]
     return _measured(history, measures).where("_asked").select(*kept, *measures)
 
 

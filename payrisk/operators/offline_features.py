@@ -29,7 +29,7 @@ def user_features_snapshot(payments: DataFrame, times: Sequence[datetime]) -> Da
     Each snapshot is one extra row on its user's timeline, so payments are not multiplied by the
     number of snapshots.
     """
-    lookback = features.lookback_of(SNAPSHOT_FEATURES)
+    lookback = features.Lookback.of(SNAPSHOT_FEATURES).longest
     time = F.col("event_time")
     relevant = payments.where(time.between(instant(min(times) - lookback), instant(max(times))))
     narrow = features.payment_columns(relevant, features.history_columns(SNAPSHOT_FEATURES))

@@ -13,3 +13,15 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def without_stored(offered: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a cached load whose keys are not in a much larger `stored` table.
+
+    An anti-join would shuffle all stored keys. So the load is counted, which tells Spark its size,
+    and joined the other way first. If it is under the broadcast threshold, `stored` is only
+    scanned.
+    """
+    offered.count()
+    taken = stored.select(*keys).join(offered.select(*keys), keys, "left_semi")
+    return offered.join(taken, keys, "left_anti")

@@ -1,0 +1,88 @@
+"""Shrink a history to the rows that features can tell apart."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from payrisk.functions.clock import HOUR, period_number
+from payrisk.operators.features import WEIGHT, Lookback
+
+# A batch's hours and devices are broadcast, as 8-byte hashes, if there are at most this many.
+_MAX_BROADCAST_MARKS = 4_000_000
+
+
+def origin_columns(columns: list[str]) -> list[str]:
+    """Those of a history's columns whose first use matters however long ago it was."""
+    return [name for name in ("user_id", "device_id", "country_code") if name in columns]
+
+
+def fold_expired(history: DataFrame, horizon: Column) -> DataFrame:
+    """Of the payments before `horizon`, keep the first and last of each user, device and country.
+
+    They answer all that looks back without limit: the previous payment, a device's first use and
+    the first country. The first one's weight takes in the dropped ones, so numbering goes on.
+    """
+    is_expired = F.col("event_time") < horizon
+    ends = _ends(history.where(is_expired), origin_columns(history.columns), [WEIGHT])
+    return history.where(~is_expired).unionByName(ends)
+
+
+def condensed_for(batch: DataFrame, history: DataFrame, lookback: Lookback) -> DataFrame:
+    """Far fewer rows that give the payments of `batch` the same measures as all of `history`.
+
+    Single payments are kept for the hours that the batch looks into, or in which one of its spans
+    begins. Any other hour lies wholly inside or outside each span, so its totals are enough.
+    """
+    marks = _hours_and_devices(batch, lookback)
+    if marks.count() > _MAX_BROADCAST_MARKS:
+        return history
+
+    def marked(rows: DataFrame, value: Column | str, name: str) -> DataFrame:
+        matches = F.xxhash64("user_id", value) == F.col(name)
+        return rows.join(F.broadcast(marks.toDF(name)), matches, "left")
+
+    hour = period_number("event_time", HOUR)
+    placed = marked(history, hour, "_hour")
+    whole_hours = placed.where(F.isnull("_hour"))
+    if "device_id" in history.columns:
+        # Devices that the batch doesn't use needn't be told apart.
+        in_batch = F.when(F.isnotnull("_device"), F.col("device_id"))
+        whole_hours = marked(whole_hours, "device_id", "_device").withColumn("device_id", in_batch)
+    routes = [name for name in ("recipient_country",) if name in history.columns]
+    group = [hour, *origin_columns(history.columns), *routes]
+    totals = [name for name in (WEIGHT, "amount_usd") if name in history.columns]
+    in_detail = placed.where(F.isnotnull("_hour")).select(*history.columns)
+    return in_detail.unionByName(_ends(whole_hours.select(*history.columns), group, totals))
+
+
+def _hours_and_devices(batch: DataFrame, lookback: Lookback) -> DataFrame:
+    """Hashes of each user with the hours they need in detail, and with the devices they use."""
+    hours_back = {
+        *range(math.ceil(lookback.payments / HOUR) + 1),
+        *(whole(length / HOUR) for length in lookback.totals for whole in (math.floor, math.ceil)),
+    }
+    marks = (
+        batch.select("user_id", period_number("event_time", HOUR).alias("hour"))
+        .distinct()
+        .withColumn("back", F.explode(F.lit(sorted(hours_back))))
+        .select(F.xxhash64("user_id", F.col("hour") - F.col("back")))
+    )
+    if "device_id" in batch.columns:
+        marks = marks.union(batch.select(F.xxhash64("user_id", "device_id")))
+    return marks.distinct()
+
+
+def _ends(history: DataFrame, group: list[Column | str], totals: list[str]) -> DataFrame:
+    """The first and last payment of each group. In `totals`, the first takes in those between."""
+    others = [name for name in history.columns if name not in ("event_time", "transaction_id")]
+    payment = F.struct("event_time", "transaction_id", *others)
+    groups = history.groupBy(*group).agg(
+        F.min(payment).alias("first"),
+        F.max(payment).alias("last"),
+        *(F.sum(name).alias(name) for name in totals),
+    )
+    first = F.col("first")
+    for name in totals:
+        first = first.withField(name, F.col(name) - F.col("last")[name])
+    return groups.select(F.inline(F.array(first, "last"))).where(F.col(WEIGHT) > 0)

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from payrisk.operators.features import (
     IDENTITY,
     ONLINE_FEATURES,
+    Lookback,
     Measures,
     history_columns,
-    lookback_of,
     payment_columns,
 )
 from payrisk.operators.lateness import SEEN_COUNTS, counts_on_arrival
@@ -40,7 +40,7 @@ def start_enriching(
     """Call `write(enriched, load)` with each batch's new payments, their measures and `keep`."""
     columns = history_columns(measures, keep)
     remembered = UserHistory(
-        payment_columns(payments, columns), columns, lookback_of(measures), checkpoint, history
+        payment_columns(payments, columns), columns, Lookback.of(measures), checkpoint, history
     )
     return remembered.start(lambda batch: write(batch.new_payments(measures), batch.load), trigger)
 
@@ -110,6 +110,6 @@ def start_counts_on_arrival(
     def write(batch: Batch) -> None:
         append_load(counts_on_arrival(batch.unseen, batch.earlier), output, batch.load)
 
-    columns, lookback = [*IDENTITY, "sent_at"], max(SEEN_COUNTS.values())
+    columns, lookback = [*IDENTITY, "sent_at"], Lookback(max(SEEN_COUNTS.values()))
     remembered = UserHistory(payments.select(*columns), columns, lookback, checkpoint, history)
     return remembered.start(write, trigger)

@@ -2,47 +2,45 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from payrisk.functions.clock import shifted
-from payrisk.operators.features import WEIGHT
+from payrisk.operators.features import Lookback
+from payrisk.scale.joins import without_stored
+from payrisk.session import cached, cut_lineage
 from payrisk.sources.stores import CompactedLog
+from payrisk.streaming.condense import condensed_for, fold_expired
 
 
 class HeavyUserLog:
     """Payments in full for the last `keep_for`, and folded before that. None keeps them all."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType,
-        keep_for: timedelta | None,
-        compact_every: int,
-    ):
-        self._log = CompactedLog(spark, path, schema, compact_every)
+    def __init__(self, log: CompactedLog, lookback: Lookback, keep_for: timedelta | None):
+        self._log = log
+        self._lookback = lookback
         self._keep_for = keep_for
 
     def take_over(self, history: DataFrame, load: str) -> None:
         """Store the past payments of users who have just become heavy."""
         self._log.append(history, f"{load}-handed-over")
 
-    def advance(self, payments: DataFrame, users: list[str], load: str) -> tuple[DataFrame, ...]:
-        """Record the batch's payments by `users`, and return their unseen and their earlier ones.
+    def advance(
+        self, payments: DataFrame, users: list[str], load: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Record the batch's payments by `users`, and return the unseen ones and their history.
 
-        A retried batch gets the same again.
+        The log is only scanned; what is shuffled is condensed first. A retried batch gets the
+        same rows again.
         """
-        is_theirs = F.col("user_id").isin(users)
         if load not in self._log:
             self._log.compact_if_due(lambda stored: self._without_expired(stored, payments))
+        is_theirs, key = F.col("user_id").isin(users), ["user_id", "transaction_id"]
         earlier = self._log.read(without=load).where(is_theirs)
-        key = ["user_id", "transaction_id"]
-        offered = payments.where(is_theirs).dropDuplicates(key)
-        repeated = earlier.select(*key).join(offered.select(*key), key, "left_semi")
-        self._log.append(offered.join(repeated, key, "left_anti"), load)
-        return self._log.read_load(load), earlier
+        with cached(payments.where(is_theirs).dropDuplicates(key)) as offered:
+            self._log.append(without_stored(offered, earlier, key), load)
+        unseen = self._log.read_load(load)
+        return unseen, cut_lineage(condensed_for(unseen, earlier, self._lookback))
 
     def _without_expired(self, stored: DataFrame, payments: DataFrame) -> DataFrame:
         if self._keep_for is None:
@@ -54,27 +52,3 @@ class HeavyUserLog:
             F.current_timestamp(),
         )
         return fold_expired(stored, shifted(now, -self._keep_for))
-
-
-def fold_expired(history: DataFrame, horizon: Column) -> DataFrame:
-    """Of the payments before `horizon`, keep the first and last of each user, device and country.
-
-    They answer all that looks back without limit: the previous payment, a device's first use and
-    the first country. The first one's weight takes in the dropped ones, so numbering goes on.
-    """
-    is_expired = F.col("event_time") < horizon
-    others = [n for n in history.columns if n not in ("event_time", "transaction_id", WEIGHT)]
-    payment = F.struct("event_time", "transaction_id", *others)
-    ends = (
-        history.where(is_expired)
-        .groupBy(*fold_group(history.columns))
-        .agg(F.min(payment).alias("first"), F.max(payment).alias("last"), F.sum(WEIGHT).alias("n"))
-        .selectExpr(f"stack(2, first, n - 1, last, 1L) AS (payment, {WEIGHT})")
-        .where(F.col(WEIGHT) > 0)
-    )
-    return history.where(~is_expired).unionByName(ends.select("payment.*", WEIGHT))
-
-
-def fold_group(columns: list[str]) -> list[str]:
-    """Those of a history's columns by which its expired payments are folded."""
-    return [name for name in ("user_id", "device_id", "country_code") if name in columns]

@@ -21,15 +21,17 @@ from payrisk.operators.features import (
     IDENTITY,
     USER_TIME,
     WEIGHT,
+    Lookback,
     Measures,
     measure_against,
     payment_columns,
 )
 from payrisk.scale.skew import Skew
 from payrisk.schemas import LONG, TEXT, TIME, field_types, struct
-from payrisk.sources.stores import COMPACT_EVERY
+from payrisk.sources.stores import COMPACT_EVERY, CompactedLog
 from payrisk.streaming import keyed_state
-from payrisk.streaming.heavy_log import HeavyUserLog, fold_group
+from payrisk.streaming.condense import origin_columns
+from payrisk.streaming.heavy_log import HeavyUserLog
 from payrisk.streaming.keyed_state import EARLIER, HANDED_OVER, HEAVY_USER, ROLE, UNSEEN
 from payrisk.streaming.sinks import Trigger, start_batches
 
@@ -87,7 +89,7 @@ class Batch:
 
 
 class UserHistory:
-    """Remembers `columns` of the stream's payments, in full for the last `lookback`.
+    """Remembers `columns` of the stream's payments, for as long as `lookback` needs them.
 
     Rows for which `is_payment` doesn't hold are delivered, but not remembered.
     """
@@ -96,7 +98,7 @@ class UserHistory:
         self,
         stream: DataFrame,
         columns: Sequence[str],
-        lookback: timedelta,
+        lookback: Lookback,
         checkpoint: str,
         settings: HistorySettings,
         is_payment: Column | None = None,
@@ -106,17 +108,15 @@ class UserHistory:
         self._settings = settings
         self._is_payment = F.lit(True) if is_payment is None else is_payment
         self._is_listed = F.col("user_id").isin(list(settings.heavy_users))
-        self._keep_for = None if settings.lateness is None else lookback + settings.lateness
+        lateness = settings.lateness
+        self._keep_for = None if lateness is None else lookback.longest + lateness
         inputs = [name for name in columns if name not in IDENTITY]
         self._columns = ["event_time", "transaction_id", "user_id", WEIGHT, *inputs]
         self._schema = self._entries(self._stream).schema
-        self._log = HeavyUserLog(
-            stream.sparkSession,
-            f"{checkpoint}/heavy_users",
-            self._schema,
-            self._keep_for,
-            settings.compact_every,
+        loads = CompactedLog(
+            stream.sparkSession, f"{checkpoint}/heavy_users", self._schema, settings.compact_every
         )
+        self._log = HeavyUserLog(loads, lookback, self._keep_for)
 
     def start(self, handle: Callable[[Batch], None], trigger: Trigger = None) -> StreamingQuery:
         """Run the stream, calling `handle` with each micro-batch."""
@@ -146,7 +146,7 @@ class UserHistory:
             self._columns,
             self._settings.max_state_rows,
             None if self._keep_for is None else micros(self._keep_for),
-            fold_group(self._columns),
+            origin_columns(self._columns),
         )
         entries = self._entries(self._stream).where(~self._is_listed).select(*plain)
         emitted = struct(**field_types(entries.schema), **{ROLE: TEXT})

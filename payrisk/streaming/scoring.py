@@ -12,9 +12,9 @@ from payrisk.functions.clock import MINUTE
 from payrisk.operators.features import (
     IDENTITY,
     ONLINE_FEATURES,
+    Lookback,
     Measures,
     history_columns,
-    lookback_of,
 )
 from payrisk.operators.messages import (
     is_usable,
@@ -64,7 +64,7 @@ class ScoringSettings:
 
     def remember(self, parsed: DataFrame, checkpoint: str) -> UserHistory:
         """The history of the usable ones among parsed messages, as the measures need it."""
-        columns, lookback = history_columns(self.measures), lookback_of(self.measures)
+        columns, lookback = history_columns(self.measures), Lookback.of(self.measures)
         return UserHistory(parsed, columns, lookback, checkpoint, self.history, is_usable())
 
     def score(self, payments: DataFrame, batch: Batch) -> DataFrame:

@@ -10,9 +10,22 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from payrisk.functions.clock import DAY, HOUR, MINUTE, SECOND, TICK
-from payrisk.operators.features import FEATURES, IDENTITY, ONLINE_FEATURES, features, with_history
+from payrisk.operators.features import (
+    FEATURES,
+    IDENTITY,
+    ONLINE_FEATURES,
+    WEIGHT,
+    Lookback,
+    features,
+    history_columns,
+    measure_against,
+    payment_columns,
+    txn_count,
+    with_history,
+)
 from payrisk.operators.lateness import counts_on_arrival
 from payrisk.operators.messages import from_messages
+from payrisk.operators.rules import all_rules, history_of
 from payrisk.schemas import ARCHIVED_PAYMENT, AUDIT_TABLE, MESSAGE, SCORE, TRIGGER_TABLE
 from payrisk.session import shuffles_sized_for
 from payrisk.sources.feature_store import feature_store
@@ -25,6 +38,7 @@ from payrisk.sources.unique import ParquetTable
 from payrisk.streaming import monitoring
 from payrisk.streaming.alerts import stream_velocity_alerts
 from payrisk.streaming.auditing import start_auditing
+from payrisk.streaming.condense import condensed_for
 from payrisk.streaming.enrichment import start_enriching, start_features
 from payrisk.streaming.history import HistorySettings
 from payrisk.streaming.matching import match_scores_with_payments
@@ -85,6 +99,40 @@ def test_stream_features_equal_batch_features(spark, odd_dir, folder, options):
     assert_same_rows(rows_of(spark.read.parquet(output).select(*columns)), expected)
 
 
+def test_a_condensed_history_gives_the_same_measures(spark):
+    draw = random.Random(11)
+
+    def spend(number, after):
+        return payment(
+            str(number),
+            after,
+            draw.choice(["5", "-3.33", "600", "9999999999999999.99"]),
+            merchant_id=f"m{draw.randrange(300)}",
+            device_id=draw.choice([f"d{draw.randrange(900)}"] * 19 + ["phone"]),
+            country_code=draw.choice(["TH"] * 18 + ["SG", None]),
+            recipient_country=draw.choice([None] * 9 + ["SG"]),
+        )
+
+    hours = [day * DAY + hour * HOUR for day in (0, 2, 9, 20, 25, 31, 32) for hour in range(4)]
+    past = [spend(n, draw.choice(hours) + draw.randrange(6) * 10 * MINUTE) for n in range(4000)]
+    moments = [32 * DAY + HOUR, 32 * DAY + 70 * MINUTE, 9 * DAY + 3 * HOUR - TICK, 50 * DAY]
+    new = [spend(f"new{n}", after) | {"device_id": "phone"} for n, after in enumerate(moments)]
+    measures = {
+        **ONLINE_FEATURES,
+        **history_of(all_rules()),
+        **features("payment_no"),
+        "uneven": txn_count(7 * DAY + 25 * MINUTE),
+    }
+    batch, history = (
+        payment_columns(frame(spark, rows), history_columns(measures)).withColumn(WEIGHT, F.lit(1))
+        for rows in (new, past)
+    )
+    condensed = condensed_for(batch, history, Lookback.of(measures))
+    assert condensed.count() < 0.6 * len(past)
+    found, expected = (rows_of(measure_against(batch, h, measures)) for h in (condensed, history))
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("heavy_users", [[], ["ann"]], ids=["state store", "log"])
 def test_expired_history_is_dropped_but_still_counted(spark, tmp_path, heavy_users):
     feed, output = Feed(spark, f"{tmp_path}/input"), f"{tmp_path}/output"
