@@ -49,6 +49,11 @@ _OPTIONS = {
     "every": {"default": "60 seconds", "help": "the pause between the starts of micro-batches"},
     "until-caught-up": {"action": "store_true", "default": False, "help": "stop when input ends"},
     "heavy-users": {"nargs": "*", "default": [], "help": "accounts too large for keyed state"},
+    "repeat-days": {
+        "type": int,
+        "default": None,
+        "help": "look for a payment only this many days around its date; by default, everywhere",
+    },
     "rules": {"choices": RULE_SETS, "default": "base"},
     "velocity-limit": {"type": int, "default": VELOCITY_LIMIT},
     "model-version": {"default": RULES_VERSION},
@@ -109,8 +114,8 @@ def audit_stream(spark: SparkSession, args: Namespace) -> None:
     """Score the payment topic into the audit trail and the trigger log."""
     query = start_auditing(
         _topic(args, args.input).read_stream(spark),
-        open_table(spark, args.audit, AUDIT_TABLE),
-        open_table(spark, args.triggers, TRIGGER_TABLE),
+        open_table(spark, args.audit, AUDIT_TABLE, args.repeat_days),
+        open_table(spark, args.triggers, TRIGGER_TABLE, args.repeat_days),
         args.side_outputs,
         args.checkpoint,
         _scoring_settings(args),
@@ -133,7 +138,7 @@ def ingest_topic(spark: SparkSession, args: Namespace) -> None:
 def merge_archive(spark: SparkSession, args: Namespace) -> None:
     """Add the payment topic's new payments to the archive."""
     messages = _topic(args, args.input).read(spark)
-    archive = open_table(spark, args.archive, ARCHIVE_TABLE)
+    archive = open_table(spark, args.archive, ARCHIVE_TABLE, args.repeat_days)
     ingest.merge_into_archive(messages, archive, f"{args.side_outputs}/unusable", args.load)
 
 
@@ -171,10 +176,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 _JOBS = {
     score_stream: f"{_STREAM_OPTIONS} output-topic feature-store velocity-limit",
-    audit_stream: f"{_STREAM_OPTIONS} audit triggers",
+    audit_stream: f"{_STREAM_OPTIONS} audit triggers repeat-days",
     rescore: "payments output rules model-version scored-at",
     ingest_topic: "input topic-option output side-outputs load",
-    merge_archive: "input topic-option archive side-outputs load",
+    merge_archive: "input topic-option archive repeat-days side-outputs load",
     publish: "payments output-topic topic-option load",
     load_audit: "scores payments audit triggers side-outputs load",
     load_snapshots: "payments times snapshots side-outputs load",

@@ -149,7 +149,7 @@ def time_since_last_txn() -> Measure:
 
 def payment_number() -> Measure:
     """The payment's place among all of the user's by time and id, counted from 1."""
-    return Measure(lambda history: history.sum_preceding(WEIGHT) + 1)
+    return Measure(lambda history: history.sum_preceding(WEIGHT) + F.col(WEIGHT))
 
 
 def first_country() -> Measure:

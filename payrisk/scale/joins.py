@@ -15,13 +15,16 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def without_stored(offered: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of a cached load whose keys are not in a much larger `stored` table.
+def stored_keys(load: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys of a cached `load` that a much larger `stored` table holds too.
 
-    An anti-join would shuffle all stored keys. So the load is counted, which tells Spark its size,
-    and joined the other way first. If it is under the broadcast threshold, `stored` is only
-    scanned.
+    Counting the load tells Spark its size. If that is under the broadcast threshold, `stored` is
+    only scanned and never shuffled.
     """
-    offered.count()
-    taken = stored.select(*keys).join(offered.select(*keys), keys, "left_semi")
-    return offered.join(taken, keys, "left_anti")
+    load.count()
+    return stored.select(*keys).join(load.select(*keys), keys, "left_semi")
+
+
+def without_stored(load: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a cached `load` whose keys a much larger `stored` table lacks."""
+    return load.join(stored_keys(load, stored, keys), keys, "left_anti")

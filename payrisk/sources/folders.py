@@ -32,6 +32,10 @@ class Folder:
         found = (status.getPath().getName() for status in listed)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def mark(self, name: str) -> None:
+        """Leave an empty subfolder as a note to later runs."""
+        self._files.mkdirs(self._hadoop_path(self / name))
+
     def create_once(self, name: str, write: Callable[[str], None]) -> None:
         """Unless the subfolder `name` exists, `write` a hidden folder and give it that name."""
         if name not in self:

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from payrisk.operators.messages import first_deliveries, parse_payments, split_unusable
 from payrisk.operators.quality import split_valid, validate_audit_rows
 from payrisk.operators.scoring import rule_triggers
+from payrisk.scale.joins import stored_keys
 from payrisk.schemas import AUDIT_ROW, INT
-from payrisk.session import cut_lineage, run_together
+from payrisk.session import cached, cut_lineage, run_together
 from payrisk.sources.stores import append_load, read_loads
 from payrisk.sources.unique import UniqueTable
 from payrisk.streaming.history import Batch
@@ -36,12 +37,12 @@ def start_auditing(
 
     def store(accepted: DataFrame) -> None:
         audit.append_new(accepted)
-        # Triggers follow the stored rule lists. So none precedes its audit row, a retry adds
-        # those that a failure left out, and an altered repeat adds none.
-        fired = accepted.where(F.size("rules_triggered") > 0)
-        outcome = ["transaction_id", "rules_triggered"]
-        stored = fired.join(audit.read().select(*outcome), outcome)
-        triggers.append_new(rule_triggers(stored, settings.rules, F.col("scored_at")))
+        # Triggers follow the audit rows that this batch stored. So none precedes its audit row,
+        # a retry adds those that a failure left out, and a repeated payment adds none.
+        outcome = ["transaction_id", "scored_at"]
+        with cached(accepted.where(F.size("rules_triggered") > 0)) as fired:
+            stored = fired.join(stored_keys(fired, audit.read_near(fired), outcome), outcome)
+            triggers.append_new(rule_triggers(stored, settings.rules, F.col("scored_at")))
 
     def handle(batch: Batch) -> None:
         usable, unusable = split_unusable(batch.delivered)

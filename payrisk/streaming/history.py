@@ -8,8 +8,9 @@ Either way a job receives history as rows, and measures them with the operators
 So streams and backfills share one definition of every feature and rule.
 """
 
+import zlib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,9 @@ from payrisk.operators.features import (
     measure_against,
     payment_columns,
 )
-from payrisk.scale.skew import Skew
+from payrisk.scale.skew import Skew, measure_skew
 from payrisk.schemas import LONG, TEXT, TIME, field_types, struct
+from payrisk.sources.folders import Folder
 from payrisk.sources.stores import COMPACT_EVERY, CompactedLog
 from payrisk.streaming import keyed_state
 from payrisk.streaming.condense import origin_columns
@@ -37,6 +39,9 @@ from payrisk.streaming.sinks import Trigger, start_batches
 
 _DELIVERED = "delivered"
 
+# A payment's messages follow it in order, so that a flood of them can be cut into lanes.
+_BY_MESSAGE = replace(USER_TIME, tie="concat_ws(char(0), transaction_id, message_id)")
+
 
 @dataclass(frozen=True)
 class HistorySettings:
@@ -50,8 +55,8 @@ class HistorySettings:
         through one task. `scale.skew.hot_values` finds them in an archive.
     compact_every: The log is compacted after this many batches.
 
-    A checkpoint needs the same `state_keys` for life. Its `heavy_users` may gain only users who
-    are new or have already moved.
+    A checkpoint needs the same `state_keys` for life. Its `heavy_users` may lose no one, and may
+    gain only users who are new or have already moved.
     """
 
     lateness: timedelta | None = 4 * DAY
@@ -66,7 +71,7 @@ class Batch:
     """A micro-batch with its history.
 
     `delivered` holds the rows as they came. `unseen` holds the payments among them that the stream
-    hadn't met, once each, and `earlier` those that it had, both in the history's columns.
+    hadn't met, once each, and `earlier` their users' past, both in the history's columns.
     """
 
     load: str
@@ -77,15 +82,15 @@ class Batch:
 
     def new_payments(self, measures: Measures) -> DataFrame:
         """The unseen payments with their measures."""
-        return measure_against(self.unseen, self.earlier, measures, self._known_skew())
-
-    def measure(self, rows: DataFrame, measures: Measures) -> DataFrame:
-        """Add measures, in which repeats count once, to any of the delivered payments."""
-        asking, known = rows.withColumn(WEIGHT, F.lit(0)), self.earlier.unionByName(self.unseen)
-        return measure_against(asking, known, measures, self._known_skew())
+        # Users in the state store are small by construction, so there is nothing to sample for.
+        skew = None if self.has_heavy_users else Skew(USER_TIME)
+        return measure_against(self.unseen, self.earlier, measures, skew)
 
-    def _known_skew(self) -> Skew | None:
-        return None if self.has_heavy_users else Skew(USER_TIME)
+    def measure(self, messages: DataFrame, measures: Measures) -> DataFrame:
+        """Add measures to delivered messages. Each repeat gets them, but counts in them once."""
+        asking, known = messages.withColumn(WEIGHT, F.lit(0)), self.earlier.unionByName(self.unseen)
+        skew = measure_skew(asking.unionByName(known, allowMissingColumns=True), _BY_MESSAGE)
+        return measure_against(asking, known, measures, skew)
 
 
 class UserHistory:
@@ -120,6 +125,7 @@ class UserHistory:
 
     def start(self, handle: Callable[[Batch], None], trigger: Trigger = None) -> StreamingQuery:
         """Run the stream, calling `handle` with each micro-batch."""
+        self._claim_checkpoint()
         delivered = self._stream.withColumn(ROLE, F.lit(_DELIVERED))
         return start_batches(
             delivered.unionByName(self._from_state_store(), allowMissingColumns=True),
@@ -128,6 +134,14 @@ class UserHistory:
             trigger,
         )
 
+    def _claim_checkpoint(self) -> None:
+        """Refuse state that was laid out differently, which would silently look like no history."""
+        layouts = Folder(self._stream.sparkSession, f"{self._checkpoint}/layout")
+        own = f"{self._settings.state_keys}-{zlib.crc32(self._schema.simpleString().encode()):x}"
+        if set(layouts.names()) - {own}:
+            raise ValueError("This checkpoint keeps other history columns or other state keys")
+        layouts.mark(own)
+
     def _entries(self, rows: DataFrame) -> DataFrame:
         weighted = rows.where(self._is_payment).withColumn(WEIGHT, F.lit(1).cast(LONG))
         return weighted.select(*self._columns)

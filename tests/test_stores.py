@@ -78,6 +78,17 @@ def test_merging_touches_only_the_dates_of_new_payments(spark, tmp_path):
     assert by_id(set_aside, "reason", "payload") == {"{}": "incomplete"}
 
 
+def test_a_repeat_window_limits_the_partitions_that_are_checked(spark, folder):
+    archive = ParquetTable(spark, folder, ARCHIVE_TABLE, repeat_days=1)
+    archive.append_new(frame(spark, [payment("near", 4 * DAY), payment("far")]))
+    load = frame(spark, [payment("near", 5 * DAY), payment("new", 5 * DAY)])
+    assert set(by_id(archive.read_near(load), "amount")) == {"near"}
+    archive.append_new(load)
+    archive.append_new(load.limit(0))
+    serials = by_id(archive.read(), "archive_id")
+    assert serials["new"] > max(serials["near"], serials["far"])
+
+
 def test_audit_and_trigger_loads_can_be_repeated(spark, odd_dir, folder):
     scores, payments = read_tables(spark, odd_dir, "score_records", "payments")
     trail = ParquetTable(spark, f"{folder}/trail", AUDIT_TABLE)

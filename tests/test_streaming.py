@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from datetime import timedelta
 from functools import partial
 
@@ -197,6 +198,29 @@ def test_a_failed_batch_is_redone_without_loss_or_repeats(spark, folder, max_sta
     assert by_id(spark.read.parquet(output), "payment_no") == {"a": 1, "b": 2, "c": 3}
 
 
+def test_a_checkpoint_with_another_layout_is_refused(spark, folder):
+    stream = Feed(spark, f"{folder}/input").stream
+    start = partial(start_features, stream, f"{folder}/output", f"{folder}/checkpoint")
+    start().stop()
+    changes = [{"history": HistorySettings(state_keys=7)}, {"measures": features("payment_no")}]
+    for change in changes:
+        with pytest.raises(ValueError, match="This checkpoint"):
+            start(**change)
+
+
+def test_every_copy_in_a_flood_is_scored_as_the_one_payment(spark, folder, small_slices):
+    feed, topic = Feed(spark, f"{folder}/input", MESSAGE), TextTopic(f"{folder}/output")
+    store = feature_store(spark, f"{folder}/store")
+    rows = [payment("a"), *[payment("b", MINUTE, "40")] * 60, payment("c", MINUTE, "60")]
+    feed.send(arrivals(rows), *start_scoring(feed.stream, topic, store, folder, f"{folder}/state"))
+    records = from_messages(topic.read(spark), SCORE).collect()
+    assert Counter((row.transaction_id, *row.features[:4]) for row in records) == {
+        ("a", 1, 20, 0, -1): 1,
+        ("b", 3, 40, 0, 60): 60,
+        ("c", 3, 40, 0, 0): 1,
+    }
+
+
 def test_alerts_wait_for_their_hour_and_then_release_it(spark, folder):
     feed, output = Feed(spark, f"{folder}/input"), f"{folder}/output"
     alerts = stream_velocity_alerts(feed.stream, threshold=1)
