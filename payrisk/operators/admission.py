@@ -1,9 +1,10 @@
-"""The sequential step of the velocity limit, which `rate_limit` runs inside Spark tasks."""
+"""The sequential steps of the velocity limit, which `rate_limit` runs inside Spark tasks."""
 
 import sys
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
@@ -14,71 +15,113 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def admit(
-    earliest: Sequence[int], latest: Sequence[int], recent: deque, span: int
-) -> Iterator[int]:
-    """Yield the places of the payments that pass, jumping over each stretch of blocked ones.
+@dataclass(frozen=True)
+class Allowance:
+    """At most `limit` payments may pass within any `span`. Times are in a column `at`."""
 
-    Payment i happens between `earliest[i]` and `latest[i]`, as early as lets it pass. `recent`
-    holds the times of the last allowed payments; its `maxlen` is the limit.
-    """
-    place = 0
-    while place < len(latest):
-        time = earliest[place]
-        if len(recent) == recent.maxlen:
-            free_at = recent[0] + span
+    limit: int
+    span: int
+
+    def admit(self, earliest: Sequence[int], latest: Sequence[int], recent: deque) -> Iterator[int]:
+        """Yield the places of the payments that pass, jumping over each stretch of blocked ones.
+
+        Payment i happens between `earliest[i]` and `latest[i]`, as early as lets it pass. `recent`
+        holds the times of the last `limit` allowed payments.
+        """
+        place = 0
+        while place < len(latest):
+            free_at = recent[0] + self.span if len(recent) == self.limit else earliest[place]
             place = bisect_left(latest, free_at, place)
-            if place == len(latest):
-                return
-            time = max(free_at, earliest[place])
-        recent.append(time)
-        yield place
-        place += 1
-
-
-def allowed_payments(
-    batches: Iterator[pa.RecordBatch], limit: int, span: int
-) -> Iterator[pa.RecordBatch]:
-    """Keep the allowed payments of batches sorted by `user_id`, `at` and id.
-
-    Each gains `oldest_counted`: the time of the oldest of the last `limit` allowed payments.
-    """
-    current_user, recent = None, deque(maxlen=limit)
-    for batch in batches:
-        times = batch["at"].to_pylist()
-        places, oldest, start = [], [], 0
-        for user, run in groupby(batch["user_id"].to_pylist()):
-            if user != current_user:
-                current_user = user
-                recent.clear()
-            own = times[start : start + len(list(run))]
-            for place in admit(own, own, recent, span):
-                places.append(start + place)
-                oldest.append(recent[0])
-            start += len(own)
-        allowed = batch.take(pa.array(places, pa.int64()))
-        yield allowed.append_column("oldest_counted", pa.array(oldest, pa.int64()))
-
-
-def open_cells(cells: pa.Table, limit: int, span: int) -> pa.Table:
-    """Keep the cells of one burst that might hold an allowed payment.
-
-    A cell tells its `first` and `last` time and its number of `rows`. The k-th allowed payment
-    is no earlier than if the rows in between came just when they could pass, and no later than
-    if they didn't exist. Cells outside all of these ranges hold only blocked payments.
-    """
-    cells = cells.sort_by("cell")
-    first, last, rows = (cells[name].to_numpy() for name in ("first", "last", "rows"))
-    slots = np.minimum(rows, limit + 2)
-    ends = np.cumsum(slots)
-    earliest, latest = np.repeat(first, slots), np.repeat(last, slots)
-    latest[ends - slots], earliest[ends - 1] = first, last
-    certain = earliest[earliest == latest]
-
-    def admission_times(starts: np.ndarray, stops: np.ndarray) -> list[int]:
-        recent = deque(maxlen=limit)
-        return [recent[-1] for _ in admit(starts, stops, recent, span)]
-
-    begun = np.searchsorted(admission_times(earliest, latest), last, side="right")
-    over = np.searchsorted(admission_times(certain, certain), first, side="left")
-    return cells.filter(begun > over).select(["user_id", "cell"])
+            if place < len(latest):
+                recent.append(max(free_at, earliest[place]))
+                yield place
+                place += 1
+
+    def allowed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keep the allowed payments of batches sorted by `user_id`, `part`, time and id.
+
+        Each gains `oldest_counted`: the time of the oldest of the last `limit` allowed payments.
+        """
+        current, recent = None, deque(maxlen=self.limit)
+        for batch in batches:
+            users, parts, times = (batch[name].to_pylist() for name in ("user_id", "part", "at"))
+            places, oldest, start = [], [], 0
+            for key, run in groupby(zip(users, parts)):
+                if key != current:
+                    current = key
+                    recent.clear()
+                own = times[start : start + len(list(run))]
+                for place in self.admit(own, own, recent):
+                    places.append(start + place)
+                    oldest.append(recent[0])
+                start += len(own)
+            kept = batch.take(pa.array(places, pa.int64()))
+            yield kept.append_column("oldest_counted", pa.array(oldest, pa.int64()))
+
+    def open_cells(self, cells: pa.Table) -> pa.Table:
+        """Keep the cells of one burst that might hold an allowed payment.
+
+        A cell tells its `first` and `last` time and its number of `rows`. The k-th allowed payment
+        is no earlier than if the rows in between came just when they could pass, and no later
+        than if they didn't exist. Cells outside all of these ranges hold only blocked payments.
+        """
+        cells = cells.sort_by("cell")
+        first, last, rows = (cells[name].to_numpy() for name in ("first", "last", "rows"))
+        slots = np.minimum(rows, self.limit + 2)
+        ends = np.cumsum(slots)
+        earliest, latest = np.repeat(first, slots), np.repeat(last, slots)
+        latest[ends - slots], earliest[ends - 1] = first, last
+        certain = earliest[earliest == latest]
+
+        def admission_times(starts: np.ndarray, stops: np.ndarray) -> list[int]:
+            recent = deque(maxlen=self.limit)
+            return [recent[-1] for _ in self.admit(starts, stops, recent)]
+
+        begun = np.searchsorted(admission_times(earliest, latest), last, side="right")
+        over = np.searchsorted(admission_times(certain, certain), first, side="left")
+        return cells.filter(begun > over).select(["user_id", "cell"])
+
+    def fresh_starts(self, part: pa.Table) -> pa.Table:
+        """How one part would go if a full allowance began at each time in its first span.
+
+        All starts are run side by side. Each yields the `count` that pass and the `last` of their
+        times, in a ring where the k-th has place k modulo the limit.
+        """
+        times = np.sort(part["at"].to_numpy())
+        freed = np.searchsorted(times, times + self.span)
+        at, place = np.unique(times[: freed[0] + 1], return_index=True)
+        last, count = np.zeros((len(at), self.limit), int), np.zeros(len(at), int)
+        going, step = np.arange(len(at)), 0
+        while len(going):
+            last[going, step % self.limit] = place
+            count[going] = step = step + 1
+            waits_for = freed[last[going, step % self.limit]] if step >= self.limit else 0
+            place = np.maximum(place + 1, waits_for)
+            going, place = going[place < len(times)], place[place < len(times)]
+        keys = {name: part[name][: len(at)] for name in ("user_id", "part")}
+        return pa.table({**keys, "at": at, "count": count, "last": times[last].tolist()})
+
+    def carried_in(self, starts: pa.Table) -> pa.Table:
+        """From one user's `fresh_starts`, the times that still count as each part begins.
+
+        The j-th payment to pass in a part waits for the j-th place in the allowance to free up.
+        Each wait alone would make the rest go like a fresh start, j payments on, and what really
+        happens is the latest of these outcomes.
+        """
+        starts = starts.sort_by([("part", "ascending"), ("at", "ascending")])
+        numbers, firsts = np.unique(starts["part"], return_index=True)
+        at, count = starts["at"].to_numpy(), starts["count"].to_numpy()
+        long_ago = at[0] - self.span
+        recent, carried = [long_ago] * self.limit, []
+        for first, end in zip(firsts, [*firsts[1:], len(at)]):
+            carried.append(recent)
+            rows = first + np.searchsorted(at[first:end], np.add(recent, self.span))
+            ends = [wait + (count[row] if row < end else 0) for wait, row in enumerate(rows)]
+            passed = dict.fromkeys(range(max(min(ends) - self.limit, 0), min(ends)), long_ago)
+            for wait, row in enumerate(rows):
+                # Times that have left a ring are more than a span old, and no longer count.
+                for number in range(max(wait, ends[wait] - self.limit), min(ends)):
+                    time = starts["last"][row][(number - wait) % self.limit].as_py()
+                    passed[number] = max(passed[number], time)
+            recent = [*recent, *passed.values()][-self.limit :]
+        return pa.table({"user_id": starts["user_id"].take(firsts), "part": numbers, "at": carried})

@@ -1,38 +1,35 @@
 """Replay payments with a sliding velocity limit enforced, where blocked payments don't count.
 
 Whether a payment passes depends on which earlier ones did, so no window can state it: the outcome
-has to be carried forward in order. Spark keeps that sequential step small. It only ever sees
+has to be carried forward in order. That takes one pass over the bursts that exceed the limit.
 
-* bursts that hold more than the limit, each burst being independent of all others,
-* the first few payments of any one instant, and
-* of a very large burst, the moments at which a payment might still pass.
-
-None of this changes the result, because a payment that is certain to be blocked affects no other.
-What is left for one task depends on how long a burst lasts, not on how many payments it holds.
+A hot user's payments may form one endless burst, which two exact steps break up. Its dense
+stretches lose the payments that are certain to be blocked, as those affect no other. The rest is
+cut into parts that are replayed in parallel, once a summary of each has told where it starts from.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
-from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.clock import HOUR, micros, period_number, shifted
-from payrisk.operators import admission
-from payrisk.operators.features import IDENTITY, USER_TIME
+from payrisk.functions.clock import HOUR, floor_div, micros, period_number
+from payrisk.operators.admission import Allowance
 from payrisk.operators.velocity import VELOCITY_LIMIT
 from payrisk.scale.ranking import top_per_key
 from payrisk.scale.sessions import session_blocks
-from payrisk.scale.skew import join_lookup, measure_skew, slice_rows
+from payrisk.scale.skew import Axis, Skew, join_lookup, measure_skew, slice_rows
 from payrisk.scale.timeline import SO_FAR, Timeline
 from payrisk.session import cut_lineage
 
 _BURST = ["user_id", "session"]
-_BY_CELL = replace(USER_TIME, keys=("user_id", "cell"))
+_BY_USER = Axis(("user_id",), "at", "transaction_id")
+_BY_CELL = replace(_BY_USER, keys=("user_id", "cell"))
 
-# Large bursts are summarised in cells: at first this many per span, then finer with every pass.
+# Dense bursts are summarised in cells: at first this many per span, then finer with every pass.
 _FIRST_CELLS_PER_SPAN = 4096
 _REFINEMENT = 16
 
@@ -44,39 +41,28 @@ def blocked_payments(
 
     Each user's distinct payments are taken in order of time, then id.
     """
+    allowance = Allowance(limit, micros(length))
     contested = cut_lineage(_in_large_bursts(payments, limit, length))
     size = contested.count()
-    leading = top_per_key(contested, ["user_id", "event_time"], ["transaction_id"], limit)
-    skew = measure_skew(contested, USER_TIME, size)
-    most = slice_rows(payments.sparkSession, size)
-    candidates = _narrow_bursts_beyond(most, leading, limit, length) if skew.cuts else leading
-    allowed = _allowed(candidates, limit, length)
+    skew = measure_skew(contested, _BY_USER, size)
+    parts = contested.withColumn("part", F.lit(0))
+    if skew.cuts:
+        most = slice_rows(payments.sparkSession, size)
+        hot = _without_certainly_blocked(contested.where(skew.is_hot()), allowance, most)
+        parts = parts.where(~skew.is_hot()).unionByName(
+            _in_independent_parts(hot, allowance, skew), allowMissingColumns=True
+        )
+    allowed = _allowed(parts, allowance)
     line = Timeline(contested.unionByName(allowed, allowMissingColumns=True), skew)
     # The allowed payments of an instant come first in it, so all after the last one are blocked.
     return (
-        line.with_columns(at=line.position, last=line.max("allowed", SO_FAR))
+        line.with_columns(last=line.max("allowed", SO_FAR))
         .where("allowed IS NULL AND (at, transaction_id) > (last.at, last.transaction_id)")
-        .select(
-            *IDENTITY, shifted(F.timestamp_micros("last.oldest_counted"), length).alias("retry_at")
-        )
-    )
-
-
-def _allowed(candidates: DataFrame, limit: int, length: timedelta) -> DataFrame:
-    """The allowed payments, from one pass over each burst that holds only `limit` times."""
-    return (
-        candidates.repartition(*_BURST)
-        .sortWithinPartitions("user_id", "event_time", "transaction_id")
-        .select("transaction_id", "user_id", F.unix_micros("event_time").alias("at"))
-        .mapInArrow(
-            partial(admission.allowed_payments, limit=limit, span=micros(length)),
-            "transaction_id string, user_id string, at bigint, oldest_counted bigint",
-        )
         .select(
             "transaction_id",
             "user_id",
             F.timestamp_micros("at").alias("event_time"),
-            F.struct("at", "transaction_id", "oldest_counted").alias("allowed"),
+            F.timestamp_micros(F.col("last.oldest_counted") + allowance.span).alias("retry_at"),
         )
     )
 
@@ -89,42 +75,71 @@ def _in_large_bursts(payments: DataFrame, limit: int, length: timedelta) -> Data
         .where(F.col("burst_rows") > limit)
         .select(*_BURST, F.col("block").alias("cell"))
     )
-    placed = payments.select(*IDENTITY, period_number("event_time", length).alias("cell"))
+    placed = payments.select(
+        "transaction_id",
+        "user_id",
+        F.unix_micros("event_time").alias("at"),
+        period_number("event_time", length).alias("cell"),
+    )
     return join_lookup(placed.distinct(), large, measure_skew(placed, _BY_CELL), "inner")
 
 
-def _narrow_bursts_beyond(most: int, rows: DataFrame, limit: int, length: timedelta) -> DataFrame:
-    """Drop certainly blocked payments from bursts of over `most` rows, in ever finer passes."""
-    width = length / _FIRST_CELLS_PER_SPAN
-    while micros(width) >= 1:
-        rows = cut_lineage(rows.withColumn("cell", period_number("event_time", width)))
-        sizes = rows.groupBy(*_BURST).agg(
-            F.count("*").alias("rows"), F.count_distinct("cell").alias("cells")
+def _allowed(parts: DataFrame, allowance: Allowance) -> DataFrame:
+    """The payments that pass, each with the struct `allowed`."""
+    return (
+        parts.select("user_id", "part", "at", "transaction_id")
+        .repartition("user_id", "part")
+        .sortWithinPartitions("user_id", "part", "at", "transaction_id")
+        .mapInArrow(
+            allowance.allowed,
+            "user_id string, part int, at bigint, transaction_id string, oldest_counted bigint",
+        )
+        .where(F.isnotnull("transaction_id"))
+        .withColumn("allowed", F.struct("at", "transaction_id", "oldest_counted"))
+    )
+
+
+def _without_certainly_blocked(rows: DataFrame, allowance: Allowance, most: int) -> DataFrame:
+    """Thin out crowded instants, and the dense bursts of over `most` rows in ever finer passes."""
+    rows = top_per_key(rows, ["user_id", "at"], ["transaction_id"], allowance.limit)
+    width = allowance.span // _FIRST_CELLS_PER_SPAN
+    while width:
+        rows = cut_lineage(rows.withColumn("cell", floor_div(F.col("at"), width)))
+        cells = rows.groupBy(*_BURST, "cell").agg(
+            F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("rows")
         )
-        # Finer cells tell nothing new about a burst whose cells hold about one payment each.
-        crowded = cut_lineage(sizes.where(f"rows > {most} AND rows > 2 * cells"))
-        if crowded.isEmpty():
+        is_dense = (F.sum("rows") > most) & (F.avg("rows") > 2)
+        dense = cut_lineage(cells.groupBy(*_BURST).agg(is_dense.alias("dense")).where("dense"))
+        if dense.isEmpty():
             break
         # Each of these bursts fills a slice, and a table has a bounded number of slices.
-        crowded = F.broadcast(crowded.select(*_BURST))
-        placed = rows.join(crowded, _BURST, "left_semi")
-        cells = _open_cells(placed, limit, length)
-        kept = join_lookup(placed, cells, measure_skew(placed, _BY_CELL), "inner")
-        rows = rows.join(crowded, _BURST, "left_anti").unionByName(kept)
-        width /= _REFINEMENT
+        dense = F.broadcast(dense)
+        bursts = cells.join(dense, _BURST, "left_semi").groupBy(*_BURST)
+        still_open = _per_group(bursts, allowance.open_cells, "user_id string, cell bigint")
+        inside = rows.join(dense, _BURST, "left_semi")
+        kept = join_lookup(inside, still_open, measure_skew(inside, _BY_CELL), "inner")
+        rows = rows.join(dense, _BURST, "left_anti").unionByName(kept)
+        width //= _REFINEMENT
     return rows
 
 
-def _open_cells(placed: DataFrame, limit: int, length: timedelta) -> DataFrame:
-    """The cells in which a payment might be allowed, judged from each cell's extent and size."""
+def _in_independent_parts(hot: DataFrame, allowance: Allowance, skew: Skew) -> DataFrame:
+    """Number each row's `part`, and lead every part with the times that still count against it."""
+    parts = hot.withColumn("part", skew.part())
+    starts = _per_group(
+        parts.select("user_id", "part", "at").groupBy("user_id", "part"),
+        allowance.fresh_starts,
+        "user_id string, part int, at bigint, count bigint, last array<bigint>",
+    )
+    carried = _per_group(
+        starts.groupBy("user_id"), allowance.carried_in, "user_id string, part int, at array<long>"
+    )
+    return parts.unionByName(carried.withColumn("at", F.explode("at")), allowMissingColumns=True)
 
-    def judge(cells: pa.Table) -> pa.Table:
-        return admission.open_cells(cells, limit, span)
 
-    at, span = F.unix_micros("event_time"), micros(length)
-    return (
-        placed.groupBy(*_BURST, "cell")
-        .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("rows"))
-        .groupBy(*_BURST)
-        .applyInArrow(judge, "user_id string, cell bigint")
-    )
+def _per_group(groups: GroupedData, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    # Spark would take a method's `self` for a request to be passed the group's key.
+    def apply(group: pa.Table) -> pa.Table:
+        return step(group)
+
+    return groups.applyInArrow(apply, schema)

@@ -80,6 +80,13 @@ class Skew:
         number = computed_once(self.axis.owner(), lambda own: count_up_to(owners, own, hot_keys))
         return F.when(self.is_hot(), number - 1)
 
+    def part(self) -> Column:
+        """For a row of a hot key, the number of the key's cuts up to the row's position."""
+        positions = [[cut.position for cut in cuts] for cuts in self.cuts_by_key.values()]
+        own = F.get(constant(positions, "array<array<bigint>>"), self.key_number())
+        position, most = F.expr(self.axis.position), max(map(len, positions))
+        return computed_once(own, lambda cuts: count_up_to(cuts, position, most))
+
     def lanes(self) -> Column:
         """The number of tasks that the row's key should be spread over."""
         counts = constant([len(cuts) + 1 for cuts in self.cuts_by_key.values()], "array<int>")

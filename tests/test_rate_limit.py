@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from payrisk.functions.clock import HOUR, MILLISECOND, MINUTE
-from payrisk.operators import admission
+from payrisk.operators.admission import Allowance
 from payrisk.operators.rate_limit import blocked_payments
 from payrisk.plans.detection.queries import velocity_limit_replay
 from payrisk.sources.tables import read_table
@@ -37,6 +37,14 @@ def test_the_sample_archive(spark, data_root):
     assert by_id(velocity_limit_replay(spark, folder), "retry_at") == expected != {}
 
 
+def test_a_dense_hot_account_is_narrowed_and_split(spark):
+    draw = random.Random(8)
+    minutes = draw.choices(draw.sample(range(12 * 60), 90), k=60_000)
+    moments = [minute * MINUTE + draw.randrange(9000) * MILLISECOND for minute in minutes]
+    rows = [payment(str(number), after) for number, after in enumerate(moments)]
+    assert by_id(blocked_payments(frame(spark, rows)), "retry_at") == brute_force(rows)
+
+
 def test_odd_rows_and_an_account_that_never_pauses(spark, either_path):
     draw = random.Random(3)
     steady = [draw.randrange(5 * 3_600_000) * MILLISECOND for _ in range(900)]
@@ -46,13 +54,19 @@ def test_odd_rows_and_an_account_that_never_pauses(spark, either_path):
     assert by_id(blocked_payments(frame(spark, rows), 3), "retry_at") == brute_force(rows, 3)
 
 
+def allowed_times(times, limit, span):
+    rows = [{"event_time": t, "transaction_id": n, "user_id": "u"} for n, t in enumerate(times)]
+    blocked = brute_force(rows, limit, span)
+    return sorted(time for number, time in enumerate(times) if number not in blocked)
+
+
 def open_cells(times, width, limit, span):
     groups = [(cell, list(own)) for cell, own in groupby(sorted(times), lambda time: time // width)]
     cells = [
         {"user_id": "u", "cell": cell, "first": own[0], "last": own[-1], "rows": len(own)}
         for cell, own in reversed(groups)
     ]
-    return set(admission.open_cells(pa.Table.from_pylist(cells), limit, span)["cell"].to_pylist())
+    return set(Allowance(limit, span).open_cells(pa.Table.from_pylist(cells))["cell"].to_pylist())
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -62,9 +76,7 @@ def open_cells(times, width, limit, span):
     limit=st.integers(1, 4),
 )
 def test_narrowing_never_drops_an_allowed_payment(times, width, limit):
-    rows = [{"event_time": t, "transaction_id": n, "user_id": "u"} for n, t in enumerate(times)]
-    blocked = brute_force(rows, limit, 40)
-    needed = {time // width for number, time in enumerate(times) if number not in blocked}
+    needed = {time // width for time in allowed_times(times, limit, 40)}
     assert needed <= open_cells(times, width, limit, 40)
 
 
@@ -73,7 +85,34 @@ def test_narrowing_drops_most_of_a_dense_burst():
     assert len(open_cells(times, 100, 10, 100_000)) < 0.1 * 20_000
 
 
-def test_the_allowance_carries_across_arrow_batches():
-    table = pa.table({"user_id": list("aaaabb"), "at": [0, 1, 2, 10, 3, 4]})
-    batches = admission.allowed_payments(iter(table.to_batches(2)), limit=2, span=10)
-    assert pa.Table.from_batches(batches)["at"].to_pylist() == [0, 1, 10, 3, 4]
+@settings(max_examples=600, deadline=None, database=None)
+@given(
+    draw=st.randoms(use_true_random=True),
+    size=st.integers(1, 250),
+    width=st.integers(1, 150),
+    limit=st.integers(1, 5),
+)
+def test_summaries_tell_each_part_what_still_counts(draw, size, width, limit):
+    times = sorted(draw.choices(range(-100, 300), k=size))
+    parts = {part: list(own) for part, own in groupby(times, lambda time: time // width)}
+    allowance = Allowance(limit, 40)
+    starts = [
+        allowance.fresh_starts(
+            pa.Table.from_pylist([{"user_id": "u", "part": part, "at": time} for time in own])
+        )
+        for part, own in parts.items()
+    ]
+    carried = allowance.carried_in(pa.concat_tables(starts)).to_pylist()
+    assert [row["part"] for row in carried] == list(parts)
+    allowed = allowed_times(times, limit, 40)
+    for row in carried:
+        begin = parts[row["part"]][0]
+        expected = [time for time in allowed if begin - 40 < time < begin]
+        assert [time for time in row["at"] if begin - 40 < time] == expected
+
+
+def test_the_allowance_carries_across_arrow_batches_but_not_parts():
+    columns = {"user_id": list("aaaaab"), "part": [0, 0, 0, 0, 1, 1], "at": [0, 1, 2, 9, 9, 4]}
+    table = pa.table(columns)
+    batches = Allowance(limit=2, span=9).allowed(iter(table.to_batches(2)))
+    assert pa.Table.from_batches(batches)["at"].to_pylist() == [0, 1, 9, 9, 4]
