@@ -29,6 +29,7 @@ STORED_FEATURE_INPUTS = {
 }
 
 _COLUMNS = {"featuresCol": "model_inputs", "labelCol": "label"}
+_EXAMPLES_PER_TASK = 1_000_000
 
 
 def score_with_model(rows: DataFrame, model: Transformer, version: str) -> DataFrame:
@@ -55,18 +56,24 @@ def logistic_model(intercept: float, weights: Mapping[str, float]) -> PipelineMo
 def fit_classifier(
     labelled: DataFrame, inputs: Sequence[str], estimator: Estimator | None = None
 ) -> PipelineModel:
-    """Fit `is_fraud` from `inputs`, which are SQL expressions for finite numbers.
+    """Fit payments' `is_fraud` from `inputs`, which are SQL expressions for finite numbers.
 
     The default estimator is a random forest, which grows all trees in the same few passes over
     the data. With fewer than two classes the model just predicts the share of fraud.
     """
+    size, fraud = labelled.agg(F.count("*"), F.count_if("is_fraud")).first()
+    if fraud in (0, size):
+        return _formula("1D" if fraud else "0D")
     names = [f"input_{number}" for number in range(len(inputs))]
     prepared = ", ".join(f"{value} AS {name}" for name, value in zip(names, inputs))
     prepare = SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__")
-    examples = cut_lineage(prepare.transform(labelled).selectExpr(*names, "double(is_fraud) label"))
-    share = examples.agg(F.avg("label")).first()[0] or 0.0
-    if share in (0, 1):
-        return _formula(f"{share}D")
+    # Estimators draw random numbers by position. In a fixed order, equal rows give equal models.
+    examples = cut_lineage(
+        prepare.transform(labelled)
+        .repartition(4 + size // _EXAMPLES_PER_TASK, "transaction_id")
+        .sortWithinPartitions("transaction_id")
+        .selectExpr(*names, "double(is_fraud) AS label")
+    )
     assemble = VectorAssembler(inputCols=names, outputCol=_COLUMNS["featuresCol"])
     estimator = estimator or RandomForestClassifier(
         numTrees=20, maxDepth=7, minInstancesPerNode=5, seed=0

@@ -65,14 +65,13 @@ def backtest(scored: DataFrame, labels: DataFrame) -> DataFrame:
 
 def rule_precision_recall(audit: DataFrame, labels: DataFrame) -> DataFrame:
     """Each audited rule's precision and recall, and the fraud that no other rule caught."""
-    rule_sets = (
+    rule_sets = cut_lineage(
         with_fraud_label(audit, labels)
         .groupBy(fired_rules().alias("rules"))
         .agg(F.count("*").alias("payments"), F.count_if("is_fraud").alias("fraud"))
     )
-    # The null rule stands for "any payment". It carries the total that recall is a share of.
     per_rule = (
-        rule_sets.withColumn("rule_name", F.expr("explode(array_append(rules, string(NULL)))"))
+        rule_sets.withColumn("rule_name", F.explode("rules"))
         .groupBy("rule_name")
         .agg(
             F.sum("payments").alias("fired_count"),
@@ -80,12 +79,12 @@ def rule_precision_recall(audit: DataFrame, labels: DataFrame) -> DataFrame:
             F.expr("sum(if(size(rules) = 1, fraud, 0)) AS sole_catch_count"),
         )
     )
-    all_fraud = F.max("fraud_count").over(Window.partitionBy())
-    shares = {
-        "rule_precision": F.try_divide("fraud_count", "fired_count"),
-        "rule_recall": F.try_divide("fraud_count", all_fraud),
-    }
-    return per_rule.withColumns(shares).where(F.isnotnull("rule_name"))
+    return per_rule.withColumns(
+        {
+            "rule_precision": F.try_divide("fraud_count", "fired_count"),
+            "rule_recall": F.try_divide("fraud_count", rule_sets.agg(F.sum("fraud")).scalar()),
+        }
+    )
 
 
 def outcomes_by_score(audit: DataFrame, labels: DataFrame, *groups: str) -> DataFrame:

@@ -14,6 +14,12 @@ from payrisk.schemas import MONEY
 KEY_KINDS = ("user_id", "merchant_id", "device_id")
 
 _LARGEST_KLL_SKETCH = 65_535
+_MERGERS = 512
+
+
+def _merger() -> Column:
+    """Spreads the first merge of a group's sketches, so that no task gets one from every other."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGERS))
 
 
 def _approx_quantiles(
@@ -35,8 +41,13 @@ def _approx_quantiles(
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(fraction)).alias(name)
         for name, fraction in fractions.items()
     ]
-    grouped = rows.groupBy(*keys).agg(F.count("*").alias("size"), sketch.alias("sketch"))
-    return grouped.select(*keys, "size", *estimates)
+    return (
+        rows.groupBy(*keys, _merger())
+        .agg(F.count("*").alias("size"), sketch.alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.sum("size").alias("size"), F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
+        .select(*keys, "size", *estimates)
+    )
 
 
 def approx_latency_percentiles(audit: DataFrame, rank_error: float = 0.002) -> DataFrame:
@@ -101,12 +112,15 @@ def approx_hot_keys(
     tracked = math.ceil(8 / error)
     least_share = share - error / 2
     listed = math.ceil(1 / (share - error)) + 1
-    sketches = deliveries.agg(
+    partial = deliveries.groupBy(_merger()).agg(
         F.count("*").alias("rows"),
-        *(F.expr(f"approx_top_k({kind}, {listed}, {tracked})").alias(kind) for kind in kinds),
+        *(F.expr(f"approx_top_k_accumulate({kind}, {tracked}) AS {kind}") for kind in kinds),
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     return (
-        sketches.unpivot("rows", list(kinds), "key_kind", "top")
+        partial.unpivot("rows", list(kinds), "key_kind", "sketch")
+        .groupBy("key_kind")
+        .agg(F.sum("rows").alias("rows"), top.alias("top"))
         .select("rows", "key_kind", F.inline("top").alias("key_value", "estimated_rows"))
         .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= F.col("rows") * least_share))
         .drop("rows")

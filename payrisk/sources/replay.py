@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from payrisk.functions.arrays import constant, count_up_to
 from payrisk.functions.clock import instant, utc
 from payrisk.session import shuffles_sized_for
 from payrisk.sources.folders import Folder
@@ -16,25 +17,27 @@ END_OF_TIME = utc("9999-12-31")
 _FILES_PER_BATCH = 4
 _MIN_FILE_ROWS = 3000
 
+_MAX_BATCH_ROWS = 2_000_000_000
 
-def even_cuts(rows: DataFrame, position: Column, parts: int) -> tuple[list[int], int]:
-    """The positions that cut `rows` into `parts` of about equal size, and the number of rows."""
+
+def even_cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
+    """The positions that cut `rows` into `parts` of about equal size."""
     shares = [number / parts for number in range(parts)]
-    starts, size = rows.agg(F.percentile_approx(position, shares, 100), F.count("*")).first()
-    return starts[1:] if starts else [], size
+    starts = rows.agg(F.percentile_approx(position, shares, 30 * parts)).first()[0]
+    return starts[1:] if starts else []
 
 
 def part_number(position: Column, cuts: Sequence[int]) -> Column:
     """Which part holds `position`, counted from 0. A cut belongs to the part that it begins."""
-    return sum(((position >= cut).cast("int") for cut in cuts), F.lit(0))
+    return count_up_to(constant(sorted(cuts), "array<bigint>"), position, len(cuts))
 
 
 class Replay:
     """A table cut into consecutive batches, which are released into a watched folder one by one.
 
     `position` is an integer column that gives the order; rows of one position stay together. The
-    table is cut into `batches` parts of about equal size, and also at each of `extra_cuts`. A
-    batch is a folder of any number of files, so it is written and read in parallel.
+    table is cut into `batches` parts of about equal size, or more if it is very large, and also
+    at each of `extra_cuts`. A batch is a folder of files that are written and read in parallel.
 
     A job that waits for windows to close must learn that a finite input is over. For that,
     `closing_clock` names the column of arrival times, and the last batch ends with a heartbeat:
@@ -51,8 +54,9 @@ class Replay:
         closing_clock: str | None = None,
     ):
         self.spark, self._schema = rows.sparkSession, rows.schema
-        cuts, self.size = even_cuts(rows, position, batches)
-        self._cuts = [*cuts, *extra_cuts]
+        self.size = rows.count()
+        batches = max(batches, self.size // _MAX_BATCH_ROWS)
+        self._cuts = [*even_cuts(rows, position, batches), *extra_cuts]
         numbered = rows.withColumn("batch", part_number(position, self._cuts))
         if closing_clock:
             heartbeat = self.spark.range(1, numPartitions=1).select(

@@ -28,8 +28,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """Read a table in place as a stream, in whatever order its files come."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 128 << 30
+) -> DataFrame:
+    """Read a table in place as a stream, in any order and up to `batch_bytes` at a time."""
     # A file stream takes a folder or a pattern. As a pattern, the path may name a single file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(pattern)

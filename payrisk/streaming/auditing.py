@@ -8,7 +8,7 @@ from payrisk.operators.messages import first_deliveries, parse_payments, split_u
 from payrisk.operators.quality import split_valid, validate_audit_rows
 from payrisk.operators.scoring import rule_triggers
 from payrisk.scale.joins import stored_keys
-from payrisk.schemas import AUDIT_ROW, INT
+from payrisk.schemas import AUDIT_ROW, INT, MONEY
 from payrisk.session import cached, cut_lineage, run_together
 from payrisk.sources.stores import append_load, read_loads
 from payrisk.sources.unique import UniqueTable
@@ -62,12 +62,14 @@ def start_auditing(
 
 
 def _with_audit_columns(scored: DataFrame, model_version: str) -> DataFrame:
-    # A payment replayed weeks later has a latency beyond the column. It is stored without one.
+    # No payment is refused for a figure that this job derived, such as the latency of a replay
+    # weeks later. One that its column can't hold is left out.
     latency = (F.unix_millis("scored_at") - F.unix_millis("event_time")).try_cast(INT)
     return scored.withColumns(
         {
             "model_version": F.lit(model_version),
             "processing_latency_ms": latency,
+            "txn_amount_avg_7d": F.col("txn_amount_avg_7d").try_cast(MONEY),
             "transaction_time": F.col("event_time"),
         }
     )

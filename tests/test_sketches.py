@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from payrisk.functions.money import with_amount_usd
+from payrisk.operators import sketches
 from payrisk.operators.sketches import KEY_KINDS
 from payrisk.plans.reports import queries
 from payrisk.sources.tables import read_table
@@ -68,6 +69,22 @@ def test_rolling_reach(spark, tables, deliveries):
     assert sum(is_close) >= 0.95 * len(is_close)
 
 
+def test_sketches_keep_their_bounds_when_they_overflow(spark):
+    size = 1_500_000
+    rows = spark.range(size, numPartitions=12).selectExpr(
+        "CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 1000 < 8 THEN 'too few'"
+        " ELSE string(id) END AS user_id",
+        f"int(id * 7919 % {size}) AS processing_latency_ms",
+        "timestamp_seconds(0) AS transaction_time",
+        "'CARD' AS payment_rail",
+    )
+    (hot,) = sketches.approx_hot_keys(rows, kinds=["user_id"]).collect()
+    assert hot.key_value == "one percent"
+    assert hot.estimated_rows == pytest.approx(0.01 * size, abs=0.002 * size)
+    (found,) = sketches.approx_latency_percentiles(rows).collect()
+    assert [found.p50_ms / size, found.p99_ms / size] == pytest.approx([0.5, 0.99], abs=0.002)
+
+
 def test_hot_keys(spark, tables, deliveries):
     total = len(deliveries)
     exact = Counter((k, row[k]) for row in deliveries for k in KEY_KINDS if row[k] is not None)
