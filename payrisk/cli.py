@@ -16,7 +16,7 @@ from payrisk.operators.velocity import VELOCITY_LIMIT
 from payrisk.plans.catalog import all_queries
 from payrisk.schemas import ARCHIVE_TABLE, AUDIT_TABLE, SNAPSHOT_TABLE, TRIGGER_TABLE
 from payrisk.session import build_session
-from payrisk.sources.feature_store import feature_store
+from payrisk.sources.feature_store import ServedStore, feature_store, redis_connector
 from payrisk.sources.stores import new_load_name
 from payrisk.sources.tables import TABLE_SCHEMAS
 from payrisk.sources.topics import PAYMENT_TOPIC, SCORE_TOPIC, Topic, open_topic
@@ -44,6 +44,7 @@ _OPTIONS = {
     "triggers": {"help": f"the trigger log: {_TABLE}"},
     "snapshots": {"help": f"the feature history: {_TABLE}"},
     "feature-store": {"help": "the folder of the online feature store"},
+    "redis": {"default": None, "help": "a redis:// URL at which to serve the features as well"},
     "side-outputs": {"help": "the folder for rows that are set aside, and other by-products"},
     "checkpoint": {"help": "the folder from which the stream resumes"},
     "every": {"default": "60 seconds", "help": "the pause between the starts of micro-batches"},
@@ -99,10 +100,11 @@ def _await_all(queries: Sequence[StreamingQuery]) -> None:
 
 def score_stream(spark: SparkSession, args: Namespace) -> None:
     """Turn the payment topic into scores and velocity alerts."""
+    store = feature_store(spark, args.feature_store)
     queries = start_scoring(
         _topic(args, args.input).read_stream(spark),
         _topic(args, args.output_topic, SCORE_TOPIC),
-        feature_store(spark, args.feature_store),
+        ServedStore(store, redis_connector(args.redis)) if args.redis else store,
         args.side_outputs,
         args.checkpoint,
         _scoring_settings(args, velocity_limit=args.velocity_limit),
@@ -175,7 +177,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _JOBS = {
-    score_stream: f"{_STREAM_OPTIONS} output-topic feature-store velocity-limit",
+    score_stream: f"{_STREAM_OPTIONS} output-topic feature-store redis velocity-limit",
     audit_stream: f"{_STREAM_OPTIONS} audit triggers repeat-days",
     rescore: "payments output rules model-version scored-at",
     ingest_topic: "input topic-option output side-outputs load",

@@ -43,3 +43,29 @@ def export_features(
 
     key = F.concat(F.lit(prefix), "user_id")
     features.select(key, to_payload(features.schema)).foreachPartition(send)
+
+
+class ServedStore:
+    """A feature store that copies the users of each upsert to a key-value server.
+
+    What is copied is the store's row, not the load's, so a late payment never replaces a newer one.
+    """
+
+    def __init__(self, store: MergedTable, connect: Callable):
+        self._store = store
+        self._connect = connect
+
+    def upsert(self, rows: DataFrame, load: str | None = None) -> None:
+        """Merge `rows` into the store, and serve their users' current features."""
+        self._store.upsert(rows, load)
+        touched = self._store.read().join(rows.select("user_id").distinct(), "user_id", "left_semi")
+        export_features(touched, self._connect)
+
+
+def redis_connector(url: str) -> Callable:
+    """A `connect` function for the Redis server at `url`. Executors need the `redis` package."""
+    try:
+        import redis
+    except ImportError as error:
+        raise RuntimeError("Serving features from Redis needs the package `redis`") from error
+    return lambda: redis.Redis.from_url(url)

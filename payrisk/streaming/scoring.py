@@ -37,7 +37,7 @@ from payrisk.operators.scoring import (
 from payrisk.operators.velocity import VELOCITY_LIMIT
 from payrisk.schemas import SCORE
 from payrisk.session import cached, run_together
-from payrisk.sources.feature_store import FEATURE_ROW
+from payrisk.sources.feature_store import FEATURE_ROW, ServedStore
 from payrisk.sources.stores import MergedTable, append_load
 from payrisk.sources.topics import Topic
 from payrisk.streaming.alerts import stream_velocity_alerts
@@ -75,7 +75,7 @@ class ScoringSettings:
 def start_scoring(
     messages: DataFrame,
     output: Topic,
-    feature_store: MergedTable,
+    feature_store: MergedTable | ServedStore,
     side_outputs: str,
     checkpoint: str,
     settings: ScoringSettings | None = None,
@@ -101,7 +101,7 @@ def start_scoring(
 def _start_scores(
     parsed: DataFrame,
     output: Topic,
-    feature_store: MergedTable,
+    feature_store: MergedTable | ServedStore,
     side_outputs: str,
     checkpoint: str,
     settings: ScoringSettings,

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from contextlib import contextmanager
+from contextlib import nullcontext
 from datetime import UTC, datetime
 from itertools import permutations
 from pathlib import Path
@@ -18,7 +18,7 @@ from payrisk.operators.reports import hourly_summary
 from payrisk.operators.views import register_hourly_fraud_summary
 from payrisk.schemas import ARCHIVE_TABLE, AUDIT_TABLE, SNAPSHOT_TABLE, TRIGGER_TABLE
 from payrisk.session import shared_folder
-from payrisk.sources.feature_store import export_features
+from payrisk.sources.feature_store import ServedStore, export_features
 from payrisk.sources.stores import append_load, latest_table, read_loads, summed_table
 from payrisk.sources.tables import read_table, read_tables
 from payrisk.sources.unique import ParquetTable, open_table
@@ -160,19 +160,40 @@ def test_the_dashboard_view_looks_back_from_now(spark):
     assert list(map(tuple, found.collect())) == [(1, 45)]
 
 
-def test_features_are_exported_as_json_by_user(spark, tmp_path):
-    @contextmanager
-    def connect():
+class FileServer:
+    """Stands in for a key-value server: each `mset` leaves a file."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def connector(self):
+        folder = self.folder
+
         def mset(entries):
-            (tmp_path / uuid.uuid4().hex).write_text(json.dumps(entries))
+            (folder / uuid.uuid4().hex).write_text(json.dumps(entries))
+
+        return lambda: nullcontext(SimpleNamespace(mset=mset))
+
+    def received(self):
+        chunks = (json.loads(file.read_text()) for file in self.folder.iterdir())
+        return sorted([(key, json.loads(text)["n"]) for key, text in c.items()] for c in chunks)
+
+
+def user_counts(spark, **counts):
+    return pairs(spark, **counts).toDF("user_id", "n")
+
+
+def test_features_are_exported_as_json_by_user(spark, tmp_path):
+    server = FileServer(tmp_path)
+    export_features(user_counts(spark, a=1, b=None, c=3), server.connector(), chunk_size=2)
+    assert server.received() == [[("features:a", 1), ("features:b", None)], [("features:c", 3)]]
 
-        yield SimpleNamespace(mset=mset)
 
-    features = spark.createDataFrame([("a", 1), ("b", None), ("c", 3)], "user_id string, n int")
-    export_features(features.coalesce(1), connect, chunk_size=2)
-    chunks = [json.loads(file.read_text()) for file in tmp_path.iterdir()]
-    served = {key: json.loads(value)["n"] for chunk in chunks for key, value in chunk.items()}
-    assert (len(chunks), served) == (2, {"features:a": 1, "features:b": None, "features:c": 3})
+def test_a_served_store_sends_the_newest_rows_of_touched_users(spark, folder, tmp_path):
+    store, server = latest_table(spark, folder, ["user_id"], ["n"]), FileServer(tmp_path)
+    store.upsert(user_counts(spark, a=5, b=1))
+    ServedStore(store, server.connector()).upsert(user_counts(spark, a=2))
+    assert server.received() == [[("features:a", 5)]]
 
 
 def test_a_database_table_is_offered_only_new_keys(spark, monkeypatch):
