@@ -98,6 +98,7 @@ def outcomes_by_score(audit: DataFrame, labels: DataFrame, *groups: str) -> Data
 
 def score_threshold_sweep(audit: DataFrame, labels: DataFrame) -> DataFrame:
     """What flagging all rows at or above each occurring score would catch, cost and miss."""
+    # These windows run over one row per distinct score: under 200,000, by the column's type.
     from_top = Window.orderBy(F.desc("fraud_score"))
     whole = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     caught, flagged = F.sum("fraud_count").over(from_top), F.sum("payment_count").over(from_top)

@@ -51,6 +51,7 @@ def sql_statement(query: Query) -> str | None:
     if not file.is_file():
         return None
     statement = file.read_text(encoding="utf-8")
+    # Wrapping from the last to the first brings in what the shared expressions use themselves.
     for name in reversed(_SHARED):
         if re.search(rf"\b{name}\b", statement):
             shared = resources.files(__package__) / f"shared/{name}.sql"

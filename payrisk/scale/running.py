@@ -98,6 +98,7 @@ def _frame(group: WindowSpec, part: Running) -> WindowSpec:
 
 
 def _scan_whole_keys(rows: DataFrame, keys: tuple[str, ...], parts: Parts) -> DataFrame:
+    """The path for keys that are known to fit in a task."""
     if keys:
         # One explicit shuffle serves the windows over the key and those over groups inside it.
         rows = rows.repartition(*keys).withColumn("_owner", F.xxhash64(*keys))
@@ -123,6 +124,7 @@ def _scan_whole_keys(rows: DataFrame, keys: tuple[str, ...], parts: Parts) -> Da
 
 
 def _scan_in_slices(rows: DataFrame, skew: Skew, parts: Parts) -> DataFrame:
+    """The path for hot keys, in which no window or join ever covers a whole key's rows."""
     keys = skew.axis.keys
     salted = rows.withColumns({"_salt": skew.salt(), "_wanted": F.lit(True)})
     line = salted
@@ -188,7 +190,12 @@ def _run_over_slices(line: DataFrame, skew: Skew, running: Mapping[str, Running]
 
 
 def _copy_to_slices(line: DataFrame, skew: Skew, running: Mapping[str, Running]) -> DataFrame:
-    """Send a row to its own slice, and a copy to each other slice where one of its lags ends."""
+    """Send a row to its own slice, and a copy to each other slice where one of its lags ends.
+
+    A row at u starts to count for an aggregate at u + lag, so only the copy in that position's
+    slice carries the aggregate's value. Only the copy in the row's own slice stays `_wanted` in
+    the output. Lags for which a row has no value get no copy.
+    """
     values = {
         name: F.when(F.col("_wanted") | part.of_marks, part.value) for name, part in running.items()
     }
