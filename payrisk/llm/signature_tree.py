@@ -83,7 +83,7 @@ class SignatureTree:
 
     def _candidates(self) -> Iterator[list[list[int]]]:
         """Descend depth first from the pair of roots, many pairs of one level at a time."""
-        step = max(1, min(_WORDS_AT_ONCE // self._bitmaps.shape[1], 2 * len(self._sets)))
+        step = max(1, min(_WORDS_AT_ONCE // self._bitmaps.shape[1], len(self._sets)))
         waiting = [np.ones((2, 1), np.int64)]
         while waiting:
             pairs = self._surviving(waiting.pop())
