@@ -17,6 +17,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+_NUMBER = r"-?(?:0|[1-9]\d{0,999})(?:\.\d{1,1000})?"
+
 
 def wire_name(name: str) -> str:
     """The field name that a column has in messages and record files."""
@@ -71,6 +73,9 @@ def parse_object(text: Column | str, schema: T.StructType) -> Column:
     comes back in that place only if nothing trailed the object.
     """
     seal = F.xxhash64(text).cast(TEXT)
+    for field in schema:
+        if isinstance(field.dataType, T.DecimalType):
+            text = _with_safe_decimal(text, field.name)
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     envelope = struct(items=T.ArrayType(struct(**field_types(schema), _seal=TEXT)), damage=TEXT)
 
@@ -81,3 +86,17 @@ def parse_object(text: Column | str, schema: T.StructType) -> Column:
         return F.struct(is_object.alias("is_object"), fits.alias("fits"), fields.alias("fields"))
 
     return computed_once(F.from_json(wrapped, envelope, _STRICT), unwrap)
+
+
+def _with_safe_decimal(text: Column | str, name: str) -> Column:
+    """Defuse the values of a decimal field on which Spark's conversion goes wrong.
+
+    It would drop the commas from a string, so a string that is no JSON number is made unreadable.
+    It would also write out a huge exponent digit by digit, so that is cut to 9999, which is just
+    as far out of range or just as near to zero.
+    """
+    letters = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+    field = rf'"{letters}"\s*:\s*'
+    no_number = rf'({field}")(?!{_NUMBER}(?:[eE][+-]?\d+)?")'
+    huge_exponent = rf'({field}"?{_NUMBER}[eE][+-]?)0*+\d{{5,}}'
+    return F.regexp_replace(F.regexp_replace(text, no_number, "$1x"), huge_exponent, r"$1\9999")

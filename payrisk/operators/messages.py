@@ -3,11 +3,15 @@
 Everything except the counts and `first_deliveries` works row by row, on tables and streams alike.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrisk.functions.clock import from_epoch_millis, period_start
+from payrisk.functions.numbers import holds
 from payrisk.functions.wire import from_wire, parse_object, to_payload, wire_name, wire_schema
 from payrisk.scale.ranking import first_per_key
 from payrisk.schemas import ESSENTIAL_PAYMENT_FIELDS, MESSAGE, PAYMENT, TEXT, TIME
@@ -37,17 +41,18 @@ def _has_impossible_time() -> Column:
 
 
 def _has_structure_as_text() -> Column:
-    """A text field holds an object or a list, which Spark would hand over as JSON text.
+    """A text field holds an object or a list, which Spark hands over as JSON text.
 
-    Only a payload that may have something nested is parsed again to find out.
+    A string may begin with a bracket too. So such a field is looked up again, in a copy of the
+    payload where those strings are marked.
     """
-    names = [field.name for field in PAYMENT if field.dataType == TEXT]
-    may_nest = F.expr("locate('{', payload, 2) > 0 OR contains(payload, '[')")
-    nested = F.map_filter(
-        F.try_variant_get(F.try_parse_json("payload"), "$", "map<string, variant>"),
-        lambda name, value: name.isin(names) & F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"),
-    )
-    return F.when(may_nest, F.size(nested) > 0)
+    marked = F.regexp_replace("payload", r'"(?=[{\[]|\\u00[57][bB])', '"\\\\u0001')
+
+    def is_structure(name: str) -> Column:
+        is_string = holds(F.get_json_object(marked, f"$.{name}").startswith("\x01"))
+        return F.when(F.substring(f"fields.{name}", 1, 1).isin("{", "["), ~is_string)
+
+    return reduce(or_, (is_structure(field.name) for field in PAYMENT if field.dataType == TEXT))
 
 
 def is_accepted() -> Column:

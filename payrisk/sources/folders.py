@@ -1,9 +1,10 @@
 """Folders on whatever file system the cluster uses, reached through Hadoop's client."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -28,9 +29,20 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark's readers skip."""
+        return sorted(self._statuses())
+
+    def change_times(self) -> dict[str, int]:
+        """When each of the `names` was last changed, in epoch milliseconds."""
+        return {name: status.getModificationTime() for name, status in self._statuses().items()}
+
+    def set_change_time(self, name: str, milliseconds: int) -> None:
+        """Redate an entry; the empty name stands for the folder itself."""
+        self._files.setTimes(self._hadoop_path(self / name), milliseconds, -1)
+
+    def _statuses(self) -> dict:
         listed = self._files.listStatus(self._hadoop_path(self.path))
-        found = (status.getPath().getName() for status in listed)
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        found = ((status.getPath().getName(), status) for status in listed)
+        return {name: status for name, status in found if not name.startswith(("_", "."))}
 
     def mark(self, name: str) -> None:
         """Leave an empty subfolder as a note to later runs."""
@@ -44,6 +56,27 @@ class Folder:
             self.take_in(hidden, name)
             self._made.add(name)
 
+    def create_text(self, name: str, text: str) -> None:
+        """`create_once` for a small text file."""
+
+        def write(path: str) -> None:
+            with closing(self._files.create(self._hadoop_path(path))) as file:
+                file.write(text.encode())
+
+        self.create_once(name, write)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        with closing(self._files.open(self._hadoop_path(self / name))) as file:
+            return file.readAllBytes().decode()
+
+    @contextmanager
+    def holding(self, rows: DataFrame, name: str) -> Iterator[DataFrame]:
+        """Keep `rows` here until a `with` block succeeds. A retry gets the first try's rows."""
+        self.create_once(name, rows.write.parquet)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(self / name)
+        self.discard_own(name)
+
     def take_in(self, path: str, name: str) -> None:
         """Make the finished folder at `path` the subfolder `name`."""
         source, target = self._hadoop_path(path), self._hadoop_path(self / name)

@@ -18,6 +18,8 @@ PAYMENT_TOPIC = "transactions"
 SCORE_TOPIC = "fraud-scores"
 
 _MAX_PARTITIONS = 1 << 16
+_LINE_BITS = 21
+_LINES_PER_FILE = 50_000
 
 
 class Topic(Protocol):
@@ -85,9 +87,19 @@ class ParquetTopic:
         return self._load(spark.readStream)
 
     def publish(self, messages: DataFrame, load: str) -> None:
-        now = F.current_timestamp()
-        stamped = _as_messages(messages, F.unix_micros(now), F.lit(0), F.col("key"), now)
-        Folder(messages.sparkSession, self.path).create_once(f"load={load}", stamped.write.parquet)
+        """Send messages under ids that are unique and above those of the load before."""
+        spark = messages.sparkSession
+        folder = Folder(spark, self.path)
+        times = folder.change_times()
+        last_change = max(times.values(), default=None)
+        newest = [folder / name for name, time in times.items() if time == last_change]
+        reader = spark.read.schema(MESSAGE).option("recursiveFileLookup", "true")
+        last_id = reader.parquet(*newest).agg(F.max("message_id")).first()[0]
+        if last_id is None and times:
+            last_id = self.read(spark).agg(F.max("message_id")).first()[0]
+        position = F.monotonically_increasing_id() + (last_id or 0) + 1
+        stamped = _as_messages(messages, position, F.lit(0), F.col("key"), F.current_timestamp())
+        folder.create_once(f"load={load}", stamped.write.parquet)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.schema(MESSAGE).options(recursiveFileLookup="true", **self.options)
@@ -96,7 +108,12 @@ class ParquetTopic:
 
 @dataclass(frozen=True)
 class TextTopic:
-    """A folder of text files with one unkeyed message per line, which arrives with its file."""
+    """A folder of text files with one unkeyed message per line, which arrives with its file.
+
+    A message's id is made of its file's millisecond and its line number, for which files are read
+    whole. `publish` gives each file a millisecond of its own. Other producers should too, and
+    should keep files small enough for a task's memory.
+    """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
@@ -108,14 +125,29 @@ class TextTopic:
         return self._load(spark, spark.readStream)
 
     def publish(self, messages: DataFrame, load: str) -> None:
-        lines = messages.select("value")
-        Folder(messages.sparkSession, self.path).create_once(f"load={load}", lines.write.text)
+        topic = Folder(messages.sparkSession, self.path)
+
+        def write(path: str) -> None:
+            messages.select("value").write.option("maxRecordsPerFile", _LINES_PER_FILE).text(path)
+            files = Folder(messages.sparkSession, path)
+            time = max(topic.change_times().values(), default=0)
+            for name, written in sorted(files.change_times().items()):
+                time = max(time + 1, written)
+                files.set_change_time(name, time)
+            files.set_change_time("", time)
+
+        topic.create_once(f"load={load}", write)
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.options(recursiveFileLookup="true", **self.options)
-        lines = reader.text(Folder(spark, self.path).path)
-        written = F.col("_metadata.file_modification_time")
-        return _as_messages(lines, F.unix_micros(written), F.lit(0), F.lit(None), written)
+        files = reader.text(Folder(spark, self.path).path, wholetext=True).where("value != ''")
+        content = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+        lines = files.select(
+            F.col("_metadata.file_modification_time").alias("written"),
+            F.posexplode(content).alias("line", "value"),
+        )
+        position = F.shiftleft(F.unix_millis("written"), _LINE_BITS) + F.col("line")
+        return _as_messages(lines, position, F.lit(0), F.lit(None), F.col("written"))
 
 
 def _as_messages(

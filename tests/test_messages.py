@@ -2,6 +2,7 @@
 
 import json
 import math
+import time
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -48,6 +49,11 @@ REASONS = {
     '{"timestamp": 99999999999999999999}': "bad_value",
     '{"user_id": {"id": 1}}': "bad_value",
     '{"user_id": ["a"]}': "bad_value",
+    '{"user_id": {"a": 1}, "x": 1, "x": 2}': "bad_value",
+    '{"user_id": "a", "user_id": []}': "bad_value",
+    '{"amount": "12,50"}': "bad_value",
+    '{"\\u0061mount" : "1,2,3"}': "bad_value",
+    '{"amount": "12.50", "user_id": "\\u005B", "x": 1, "x": 2}': None,
     "{}": None,
     f"\n {GOOD}\n": None,
     '{"user_id": "{\\"id\\": [1]}", "extra": {"amount": "zz"}}': None,
@@ -60,6 +66,23 @@ def test_each_payload_gets_its_reason(spark):
     assert by_id(parse_payments(messages_frame(spark, REASONS)), "reason", "payload") == REASONS
 
 
+def test_amounts_round_from_their_digits_and_huge_exponents_cost_nothing(spark):
+    amounts = {
+        "0.005": Decimal("0.01"),
+        "0.00499999999999999999999": 0,
+        "1e000001": 10,
+        "1e-20000000": 0,
+        "0e20000000": 0,
+        "1e20000000": None,
+        '"-1.5E+20000000"': None,
+        f'"{"9" * 2_000_000}"': None,
+    }
+    expected = {f'{{"amount":{text}}}': amount for text, amount in amounts.items()}
+    parsed, start = parse_payments(messages_frame(spark, expected)), time.perf_counter()
+    assert by_id(parsed, "amount", "payload") == expected
+    assert time.perf_counter() - start < 10
+
+
 def test_fields_take_their_types(spark):
     text = '{"amount":1.005,"timestamp":-1,"user_id":" \\u00e9\\n","is_first_device_txn":null}'
     (row,) = rows_of(parse_payments(messages_frame(spark, [text])))
@@ -126,6 +149,16 @@ def test_payments_survive_a_topic(spark, folder, kind):
     assert_same_rows(rows_of(back), rows_of(payments.select(*PAYMENT.names)))
 
 
+@pytest.mark.parametrize("kind", [ParquetTopic, TextTopic])
+def test_message_ids_rise_with_load_and_position(spark, folder, kind):
+    topic = kind(folder)
+    for load, (start, end) in {"z": (0, 50), "empty": (0, 0), "a": (50, 90)}.items():
+        numbers = spark.range(start, end, numPartitions=4)
+        topic.publish(numbers.selectExpr("'' AS key", "string(id) AS value"), load)
+    payloads = by_id(topic.read(spark), "payload", "message_id")
+    assert [int(payloads[message_id]) for message_id in sorted(payloads)] == list(range(90))
+
+
 def test_addresses_name_topics():
     assert open_topic("kafka://a:1,b:2", "usual") == KafkaTopic("a:1,b:2", "usual")
     assert open_topic("kafka://a:1/own", "usual").name == "own"
