@@ -15,13 +15,12 @@ from payrisk.functions.arrays import constant
 from payrisk.models.behaviour import TRAITS, with_behaviour
 from payrisk.session import cut_lineage
 
-# Traits are logarithms or small counts, so a fixed grid from 0 to 20 resolves them all.
+# Traits are logarithms or small counts, so even the largest values need few bins.
 _BINS_PER_UNIT = 8
-_BINS = 20 * _BINS_PER_UNIT
 
 
 def _bin(trait: str) -> Column:
-    return F.expr(f"int(least(floor({TRAITS[trait]} * {_BINS_PER_UNIT}), {_BINS - 1}))")
+    return F.expr(f"int(floor({TRAITS[trait]} * {_BINS_PER_UNIT}))")
 
 
 @dataclass(frozen=True)
@@ -32,10 +31,10 @@ class OutlierModel:
 
     @classmethod
     def fit(cls, behaviour: DataFrame) -> "OutlierModel":
-        """Learn what is normal from one pass, which yields a histogram of fixed size per trait."""
+        """Learn what is normal from one pass, which yields a small histogram per trait."""
         binned = behaviour.select(*(_bin(trait).alias(trait) for trait in TRAITS))
         counted = binned.unpivot([], list(TRAITS), "trait", "bin").groupBy("trait", "bin").count()
-        histograms = defaultdict(lambda: np.zeros(_BINS))
+        histograms = defaultdict(dict)
         for trait, place, count in counted.collect():
             histograms[trait][place] = count
         return cls({trait: _surprises(histograms[trait]) for trait in TRAITS})
@@ -43,8 +42,8 @@ class OutlierModel:
     def score(self, behaviour: DataFrame) -> DataFrame:
         """Add the `outlier_score`, and as `main_reason` the trait that contributes most."""
         parts = {
-            trait: F.get(constant(surprises, "array<double>"), _bin(trait))
-            for trait, surprises in self.surprises.items()
+            trait: F.get(constant(own, "array<double>"), F.least(_bin(trait), F.lit(len(own) - 1)))
+            for trait, own in self.surprises.items()
         }
         largest = F.greatest(
             *(F.struct(part.alias("part"), F.lit(t).alias("trait")) for t, part in parts.items())
@@ -54,7 +53,10 @@ class OutlierModel:
         )
 
 
-def _surprises(counts: np.ndarray) -> list[float]:
+def _surprises(histogram: dict[int, int]) -> list[float]:
+    """One value per bin up to the highest seen, and a last one for everything beyond."""
+    counts = np.zeros(max(histogram, default=0) + 2)
+    counts[list(histogram)] = list(histogram.values())
     nearer_tail = np.minimum(np.cumsum(counts), np.cumsum(counts[::-1])[::-1])
     # The payment being scored counts too, which keeps values beyond all seen ones finite.
     return np.log((counts.sum() + 1) / (nearer_tail + 1)).tolist()

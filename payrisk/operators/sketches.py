@@ -35,7 +35,9 @@ def _approx_quantiles(
     them through doubles. A sketch of size k errs by under 3 / k in 99 cases out of 100, so the
     size chosen here leaves a fivefold margin.
     """
-    size = min(math.ceil(15 / rank_error), _LARGEST_KLL_SKETCH)
+    size = math.ceil(15 / rank_error)
+    if size > _LARGEST_KLL_SKETCH:
+        raise ValueError(f"No sketch has a rank error under {15 / _LARGEST_KLL_SKETCH:.5f}")
     sketch = F.kll_sketch_agg_bigint(value.cast("long"), size)
     estimates = [
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(fraction)).alias(name)
