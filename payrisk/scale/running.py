@@ -17,6 +17,7 @@ from payrisk.functions.arrays import computed_once, constant, count_up_to
 from payrisk.scale.coverage import coverage_by_block
 from payrisk.scale.joins import join_null_safe
 from payrisk.scale.skew import Skew
+from payrisk.session import cut_lineage
 
 POSITION = "_position"
 TIE = "_tie"
@@ -83,7 +84,8 @@ def with_parts(rows: DataFrame, skew: Skew, parts: Parts) -> DataFrame:
         return _scan_whole_keys(rows, axis.keys, parts).select(columns)
     is_hot = skew.is_hot()
     ordinary = _scan_whole_keys(rows.where(~is_hot), axis.keys, parts)
-    hot = _scan_in_slices(rows.where(is_hot), skew, parts)
+    # The slices are read several times over, and no file can be skipped for a filter on a hash.
+    hot = _scan_in_slices(cut_lineage(rows.where(is_hot)), skew, parts)
     return ordinary.select(columns).unionByName(hot.select(columns))
 
 
