@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payrisk.functions.clock import utc
@@ -14,17 +15,23 @@ from payrisk.operators import rules
 from payrisk.operators.scoring import RULES_VERSION
 from payrisk.operators.velocity import VELOCITY_LIMIT
 from payrisk.plans.catalog import all_queries
-from payrisk.schemas import ARCHIVE_TABLE, AUDIT_TABLE, SNAPSHOT_TABLE, TRIGGER_TABLE
+from payrisk.schemas import (
+    ARCHIVE_TABLE,
+    ARCHIVED_PAYMENT,
+    AUDIT_TABLE,
+    SNAPSHOT_TABLE,
+    TRIGGER_TABLE,
+)
 from payrisk.session import build_session
 from payrisk.sources.feature_store import ServedStore, feature_store, redis_connector
 from payrisk.sources.stores import new_load_name
-from payrisk.sources.tables import TABLE_SCHEMAS
 from payrisk.sources.topics import PAYMENT_TOPIC, SCORE_TOPIC, Topic, open_topic
-from payrisk.sources.unique import open_table
-from payrisk.streaming.auditing import start_auditing
-from payrisk.streaming.history import HistorySettings
-from payrisk.streaming.scoring import ScoringSettings, start_scoring
-from payrisk.streaming.sinks import UNTIL_CAUGHT_UP
+from payrisk.sources.unique import UniqueTable, open_table
+from payrisk.streaming.alerts import AlertSettings
+from payrisk.streaming.auditing import start_audit_loading, start_auditing
+from payrisk.streaming.enrichment import start_warm_features
+from payrisk.streaming.scoring import ScoringSettings, published_alerts, start_scoring
+from payrisk.streaming.sinks import UNTIL_CAUGHT_UP, Trigger
 
 RULE_SETS = {"base": rules.base_rules, "all": rules.all_rules}
 
@@ -38,7 +45,9 @@ _OPTIONS = {
     "topic-option": {"action": "append", "default": [], "metavar": "KEY=VALUE"},
     "output": {"help": "the folder of the table to write"},
     "payments": {"help": "the Parquet payment archive"},
-    "scores": {"help": "Parquet score records"},
+    "scores": {"help": f"a Parquet table of score records, or a topic: {_TOPIC}"},
+    "score-topic": {"help": f"where score-stream publishes: {_TOPIC}"},
+    "trace": {"help": "the table `trace` among the side outputs of score-stream"},
     "archive": {"help": f"the payment archive: {_TABLE}"},
     "audit": {"help": f"the audit trail: {_TABLE}"},
     "triggers": {"help": f"the trigger log: {_TABLE}"},
@@ -47,9 +56,13 @@ _OPTIONS = {
     "redis": {"default": None, "help": "a redis:// URL at which to serve the features as well"},
     "side-outputs": {"help": "the folder for rows that are set aside, and other by-products"},
     "checkpoint": {"help": "the folder from which the stream resumes"},
-    "every": {"default": "60 seconds", "help": "the pause between the starts of micro-batches"},
+    "every": {"default": None, "help": "the time between batches; by default, none"},
     "until-caught-up": {"action": "store_true", "default": False, "help": "stop when input ends"},
-    "heavy-users": {"nargs": "*", "default": [], "help": "accounts too large for keyed state"},
+    "as-on-arrival": {
+        "action": "store_true",
+        "default": False,
+        "help": "date each score at its message's arrival, as a replay of old messages should",
+    },
     "repeat-days": {
         "type": int,
         "default": None,
@@ -63,27 +76,30 @@ _OPTIONS = {
     "load": {"default": None, "help": "a name for this run, under which a repeat writes nothing"},
 }
 
-_STREAM_OPTIONS = (
-    "input topic-option side-outputs checkpoint every until-caught-up"
-    " heavy-users rules model-version"
-)
+_RUNNING = "topic-option side-outputs checkpoint every until-caught-up"
+_SCORING = f"{_RUNNING} input as-on-arrival rules model-version"
 
 
 def _topic(args: Namespace, address: str, default_name: str = PAYMENT_TOPIC) -> Topic:
     return open_topic(address, default_name, dict(pair.split("=", 1) for pair in args.topic_option))
 
 
-def _parquet(spark: SparkSession, path: str, table: str = "payments") -> DataFrame:
-    schema = TABLE_SCHEMAS[table]
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+def _payments(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ARCHIVED_PAYMENT).parquet(path).select(*ARCHIVED_PAYMENT.names)
+
+
+def _trigger(args: Namespace) -> Trigger:
+    if args.until_caught_up:
+        return UNTIL_CAUGHT_UP
+    return {"processingTime": args.every} if args.every else None
 
 
 def _scoring_settings(args: Namespace, **others) -> ScoringSettings:
     return ScoringSettings(
         rules=RULE_SETS[args.rules](),
         model_version=args.model_version,
-        history=HistorySettings(heavy_users=args.heavy_users),
-        trigger=UNTIL_CAUGHT_UP if args.until_caught_up else {"processingTime": args.every},
+        scored_at=F.col("received_at") if args.as_on_arrival else None,
+        trigger=_trigger(args),
         **others,
     )
 
@@ -101,23 +117,33 @@ def _await_all(queries: Sequence[StreamingQuery]) -> None:
 def score_stream(spark: SparkSession, args: Namespace) -> None:
     """Turn the payment topic into scores and velocity alerts."""
     store = feature_store(spark, args.feature_store)
+    output = _topic(args, args.output_topic, SCORE_TOPIC)
+    settings = _scoring_settings(args, alerts=AlertSettings(args.velocity_limit))
     queries = start_scoring(
         _topic(args, args.input).read_stream(spark),
-        _topic(args, args.output_topic, SCORE_TOPIC),
+        output,
         ServedStore(store, redis_connector(args.redis)) if args.redis else store,
         args.side_outputs,
         args.checkpoint,
-        _scoring_settings(args, velocity_limit=args.velocity_limit),
+        settings,
     )
     _await_all(queries)
+    if args.until_caught_up:
+        published_alerts(spark, output, args.side_outputs, args.checkpoint, settings).flush()
+
+
+def _streamed_audit_tables(spark: SparkSession, args: Namespace) -> list[UniqueTable]:
+    return [
+        open_table(spark, address, layout, repeat_days=args.repeat_days, indexed=True)
+        for address, layout in ((args.audit, AUDIT_TABLE), (args.triggers, TRIGGER_TABLE))
+    ]
 
 
 def audit_stream(spark: SparkSession, args: Namespace) -> None:
     """Score the payment topic into the audit trail and the trigger log."""
     query = start_auditing(
         _topic(args, args.input).read_stream(spark),
-        open_table(spark, args.audit, AUDIT_TABLE, args.repeat_days),
-        open_table(spark, args.triggers, TRIGGER_TABLE, args.repeat_days),
+        *_streamed_audit_tables(spark, args),
         args.side_outputs,
         args.checkpoint,
         _scoring_settings(args),
@@ -125,9 +151,35 @@ def audit_stream(spark: SparkSession, args: Namespace) -> None:
     _await_all([query])
 
 
+def load_audit_stream(spark: SparkSession, args: Namespace) -> None:
+    """Store what score-stream publishes in the audit trail and the trigger log."""
+    query = start_audit_loading(
+        _topic(args, args.score_topic, SCORE_TOPIC).read_stream(spark),
+        args.trace,
+        *_streamed_audit_tables(spark, args),
+        args.side_outputs,
+        args.checkpoint,
+        _trigger(args),
+    )
+    _await_all([query])
+
+
+def enrich_stream(spark: SparkSession, args: Namespace) -> None:
+    """Give the payment topic's new payments their features, with an archive as history."""
+    query = start_warm_features(
+        _payments(spark, args.payments),
+        _topic(args, args.input).read_stream(spark),
+        args.output,
+        args.side_outputs,
+        args.checkpoint,
+        trigger=_trigger(args),
+    )
+    _await_all([query])
+
+
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Rescore a payment archive into score records."""
-    payments, rule_set = _parquet(spark, args.payments), RULE_SETS[args.rules]()
+    payments, rule_set = _payments(spark, args.payments), RULE_SETS[args.rules]()
     backfill.backfill_scores(payments, args.output, args.model_version, args.scored_at, rule_set)
 
 
@@ -147,22 +199,28 @@ def merge_archive(spark: SparkSession, args: Namespace) -> None:
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a payment archive as messages keyed by user."""
     topic = _topic(args, args.output_topic)
-    ingest.publish_payments(_parquet(spark, args.payments), topic, args.load)
+    ingest.publish_payments(_payments(spark, args.payments), topic, args.load)
 
 
 def load_audit(spark: SparkSession, args: Namespace) -> None:
     """Append score records to the audit trail, and their rules to the trigger log."""
-    scores, payments = _parquet(spark, args.scores, "score_records"), _parquet(spark, args.payments)
+    scores, payments = audit.read_scores(spark, args.scores), _payments(spark, args.payments)
+    trail = open_table(spark, args.audit, AUDIT_TABLE)
+    triggers = open_table(spark, args.triggers, TRIGGER_TABLE)
+    audit.load_scores(scores, payments, trail, triggers, args.side_outputs, args.load)
+
+
+def load_triggers(spark: SparkSession, args: Namespace) -> None:
+    """Log every rule that any score record lists for an audited payment."""
+    scores = audit.read_scores(spark, args.scores)
     trail = open_table(spark, args.audit, AUDIT_TABLE)
     triggers = open_table(spark, args.triggers, TRIGGER_TABLE)
-    audit.load_audit_trail(scores, payments, trail, f"{args.side_outputs}/audit", args.load)
-    set_aside = f"{args.side_outputs}/triggers"
-    audit.load_trigger_log(scores, trail.read(), triggers, set_aside, args.load)
+    audit.load_trigger_log(scores, trail.read(), triggers, args.side_outputs, args.load)
 
 
 def load_snapshots(spark: SparkSession, args: Namespace) -> None:
     """Append per-user feature snapshots to the feature history."""
-    payments = _parquet(spark, args.payments)
+    payments = _payments(spark, args.payments)
     table = open_table(spark, args.snapshots, SNAPSHOT_TABLE)
     snapshots.load_snapshots(payments, args.times, table, args.side_outputs, args.load)
 
@@ -177,13 +235,16 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _JOBS = {
-    score_stream: f"{_STREAM_OPTIONS} output-topic feature-store redis velocity-limit",
-    audit_stream: f"{_STREAM_OPTIONS} audit triggers repeat-days",
+    score_stream: f"{_SCORING} output-topic feature-store redis velocity-limit",
+    audit_stream: f"{_SCORING} audit triggers repeat-days",
+    load_audit_stream: f"{_RUNNING} score-topic trace audit triggers repeat-days",
+    enrich_stream: f"{_RUNNING} input payments output",
     rescore: "payments output rules model-version scored-at",
     ingest_topic: "input topic-option output side-outputs load",
     merge_archive: "input topic-option archive repeat-days side-outputs load",
     publish: "payments output-topic topic-option load",
     load_audit: "scores payments audit triggers side-outputs load",
+    load_triggers: "scores audit triggers side-outputs load",
     load_snapshots: "payments times snapshots side-outputs load",
 }
 

@@ -31,3 +31,8 @@ def is_declined() -> Column:
 def fired_rules() -> Column:
     """The distinct, non-null entries of `rules_triggered`, sorted. A null list has none."""
     return F.expr("sort_array(array_distinct(array_compact(coalesce(rules_triggered, array()))))")
+
+
+def payment_time() -> Column:
+    """The time of a score record's payment, to the millisecond. Its latency runs from there."""
+    return F.timestamp_millis(F.unix_millis("scored_at") - F.col("processing_latency_ms"))

@@ -3,19 +3,14 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from payrisk.functions.clock import utc_date
+from payrisk.functions.records import payment_time
 from payrisk.operators.features import ONLINE_FEATURES
 from payrisk.operators.rules import Rule
 from payrisk.operators.scoring import RULES_VERSION, score_archive, to_score_records
-from payrisk.schemas import SCORE
-from payrisk.sources.stores import MergedTable, latest_table
-
-
-def score_table(spark: SparkSession, path: str) -> MergedTable:
-    """A table of score records that holds each payment's most recent one."""
-    order = ["scored_at", "model_version"]
-    return latest_table(spark, path, ["transaction_id"], order, schema=SCORE, compact_every=3)
+from payrisk.sources.stores import replace_rows
 
 
 def backfill_scores(
@@ -26,10 +21,12 @@ def backfill_scores(
     rules: Sequence[Rule] | None = None,
     inputs: Sequence[str] = (),
 ) -> None:
-    """Write a full score record for every distinct payment to the `score_table` at `output`.
+    """Write a full score record for every distinct payment to the Parquet table `output`.
 
-    `inputs` names any payment columns that custom rules read and the built-in ones don't.
+    The table is partitioned by `event_date`, and holds each payment's record from the last run
+    that scored it. `inputs` names any payment columns that only custom rules read.
     """
     scored = score_archive(payments, rules, ONLINE_FEATURES, keep=inputs)
     records = to_score_records(scored, model_version, scored_at)
-    score_table(payments.sparkSession, output).upsert(records, unique=True)
+    dated = records.withColumn("event_date", utc_date(payment_time()))
+    replace_rows(dated, output, "transaction_id", "event_date")

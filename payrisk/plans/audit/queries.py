@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from payrisk.functions.clock import instant, utc
 from payrisk.functions.numbers import holds
 from payrisk.jobs import audit as jobs
-from payrisk.operators import audit
+from payrisk.jobs.backfill import backfill_scores
+from payrisk.operators import audit, rules
 from payrisk.schemas import AUDIT_ROW, AUDIT_TABLE, TRIGGER, TRIGGER_TABLE
 from payrisk.session import work_folder
 from payrisk.sources.tables import read_table, read_tables
 from payrisk.sources.unique import ParquetTable
 
 FIRST_SUMMARY_AT = utc("2025-04-05 06:30")
+TRIAL_SCORED_AT = utc("2025-04-20")
+FINAL_SCORED_AT = utc("2025-04-17")
 
 
 def audit_trail_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +41,23 @@ def rule_trigger_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_after(before).select(*TRIGGER.names)
 
 
+def rescore_to_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a trial rescoring, fill the audit trail's gaps from it, and return the added rows."""
+    payments, stored = read_tables(spark, data_dir, "payments", "scored_transactions")
+    folder = work_folder(spark, "rescoring")
+    scores = f"{folder}/scores"
+    backfill_scores(payments, scores, "trial", TRIAL_SCORED_AT, [rules.cross_border()])
+    backfill_scores(payments, scores, "v1.0.0", FINAL_SCORED_AT)
+    trail = ParquetTable(spark, f"{folder}/trail", AUDIT_TABLE)
+    triggers = ParquetTable(spark, f"{folder}/triggers", TRIGGER_TABLE)
+    trail.restore(stored)
+    before = trail.last_serial()
+    jobs.load_scores(jobs.read_scores(spark, scores), payments, trail, triggers, folder, "rescored")
+    logged = triggers.read().groupBy("transaction_id").agg(F.count("*").alias("trigger_rows"))
+    added = trail.read_after(before).select(*audit.AUDITED_OUTCOME, "model_version", "scored_at")
+    return added.join(logged, "transaction_id", "left").fillna(0, ["trigger_rows"])
+
+
 def hourly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an hourly summary, then bring it up to date with the rows that were scored since."""
     trail = read_table(spark, data_dir, "scored_transactions")

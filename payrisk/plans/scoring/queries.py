@@ -24,7 +24,7 @@ def score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the archive into stored score records, returned with their features flattened."""
     output = work_folder(spark, "scores")
     backfill.backfill_scores(read_table(spark, data_dir, "payments"), output)
-    records = flatten_features(backfill.score_table(spark, output).read())
+    records = flatten_features(spark.read.parquet(output).drop("event_date"))
     return records.drop("processing_latency_ms", "model_version", "scored_at")
 
 

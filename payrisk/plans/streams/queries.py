@@ -1,15 +1,17 @@
 """Stored tables replayed through the streaming jobs. Each returns what its job wrote."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.functions.clock import EPOCH, SECOND, micros, period_start, utc
-from payrisk.functions.records import is_alert
+from payrisk.functions.clock import EPOCH, HOUR, SECOND, micros, period_start, utc
+from payrisk.functions.records import is_alert, payment_time
 from payrisk.operators import rules, scoring
+from payrisk.operators.audit import AUDITED_OUTCOME
 from payrisk.operators.features import (
     IDENTITY,
     ONLINE_FEATURES,
@@ -17,7 +19,7 @@ from payrisk.operators.features import (
     history_columns,
     payment_columns,
 )
-from payrisk.operators.messages import from_messages
+from payrisk.operators.messages import from_messages, parse_payments
 from payrisk.scale.skew import hot_values
 from payrisk.schemas import (
     AUDIT_TABLE,
@@ -30,19 +32,23 @@ from payrisk.schemas import (
     struct,
 )
 from payrisk.session import work_folder
-from payrisk.sources.feature_store import feature_store
-from payrisk.sources.replay import Replay, play
-from payrisk.sources.stores import read_loads
+from payrisk.sources.feature_store import FEATURE_ROW, feature_store
+from payrisk.sources.replay import Replay, batch_cuts, play
+from payrisk.sources.stores import append_load, read_loads
 from payrisk.sources.tables import read_table, read_tables, stream_table
 from payrisk.sources.topics import TextTopic
 from payrisk.sources.unique import ParquetTable
-from payrisk.streaming import alerts, enrichment, matching, monitoring
-from payrisk.streaming.auditing import start_auditing
-from payrisk.streaming.history import HistorySettings
-from payrisk.streaming.scoring import ScoringSettings, start_scoring
+from payrisk.streaming import enrichment, matching, monitoring
+from payrisk.streaming.alerts import ALERT, AlertSettings, VelocityAlerts
+from payrisk.streaming.auditing import start_audit_loading, start_auditing
+from payrisk.streaming.scoring import ScoringSettings, arrivals, published_alerts, start_scoring
 from payrisk.streaming.sinks import UNTIL_CAUGHT_UP, start_publishing, start_table
 
 RESTART_AT = utc("2025-03-23 12:30")
+PARTITION_LAG = 12 * HOUR
+
+# A replay in order of arrival leaves no partition behind.
+_IN_ARRIVAL_ORDER = AlertSettings(backlog=list)
 
 
 class _Run:
@@ -52,51 +58,43 @@ class _Run:
         self.folder = work_folder(spark, purpose)
         self.input = f"{self.folder}/input"
         self.output = f"{self.folder}/output"
+        self.late = f"{self.folder}/late"
         self.checkpoint = f"{self.folder}/checkpoint"
 
 
-def _history_settings(payments: DataFrame, replay: Replay, **options) -> HistorySettings:
-    """Settings that suit a replay, whose large batches are served best by few state keys."""
-    heavy_users = hot_values(payments, "user_id", replay.size)
-    return HistorySettings(state_keys=64 + replay.size // 2000, heavy_users=heavy_users, **options)
-
-
 def _replay_in_event_order(
     spark: SparkSession, data_dir: str, run: _Run, columns: Sequence[str], **options
-) -> tuple[Replay, HistorySettings]:
+) -> Replay:
     payments = payment_columns(read_table(spark, data_dir, "payments"), columns)
-    replay = Replay(payments, run.input, F.unix_micros("event_time"), **options)
-    return replay, _history_settings(payments, replay, lateness=timedelta(0))
+    return Replay(payments, run.input, F.unix_micros("event_time"), **options)
 
 
-def _scoring_settings(topic: DataFrame, replay: Replay) -> ScoringSettings:
-    payers = topic.select(F.col("message_key").alias("user_id"))
-    return ScoringSettings(history=_history_settings(payers, replay))
+def _audit_tables(spark: SparkSession, run: _Run) -> tuple[ParquetTable, ParquetTable]:
+    audit = ParquetTable(spark, f"{run.folder}/audit", AUDIT_TABLE, indexed=True)
+    return audit, ParquetTable(spark, f"{run.folder}/triggers", TRIGGER_TABLE, indexed=True)
 
 
-def score_and_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job over the raw topic, and list the scores and alerts that it published."""
-    run = _Run(spark, "scoring")
+def _play_main_job(spark: SparkSession, data_dir: str, run: _Run) -> TextTopic:
+    """Score the raw topic as if each message were scored on arrival, and return the output."""
     topic = read_table(spark, data_dir, "payment_messages")
-    replay = Replay(topic, run.input, F.unix_micros("received_at"), 2, closing_clock="received_at")
-    output = TextTopic(run.output)
-    job = partial(
-        start_scoring,
-        output=output,
-        feature_store=feature_store(spark, f"{run.folder}/features"),
-        side_outputs=run.folder,
-        checkpoint=run.checkpoint,
-        settings=_scoring_settings(topic, replay),
+    settings = ScoringSettings(scored_at=F.col("received_at"), alerts=_IN_ARRIVAL_ORDER)
+    output, store = TextTopic(run.output), feature_store(spark, f"{run.folder}/features")
+    play(
+        lambda stream: start_scoring(stream, output, store, run.folder, run.checkpoint, settings),
+        Replay(topic, run.input, F.unix_micros("received_at"), 2),
     )
-    play(job, replay)
+    published_alerts(spark, output, run.folder, run.checkpoint, settings).flush()
+    return output
+
 
-    # A record has no event time of its own, but its latency is counted from that.
-    event_time = F.timestamp_millis(F.unix_millis("scored_at") - F.col("processing_latency_ms"))
+def score_and_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job over the raw topic, and list the scores and alerts that it published."""
+    output = _play_main_job(spark, data_dir, _Run(spark, "scoring"))
     is_score = ~is_alert()
     return from_messages(output.read(spark), SCORE).select(
         F.when(is_score, "score").otherwise("alert").alias("kind"),
         "user_id",
-        period_start(event_time).alias("hour_start"),
+        period_start(payment_time()).alias("hour_start"),
         F.when(is_score, F.col("transaction_id")).alias("transaction_id"),
         F.when(is_score, F.col("rules_triggered")).alias("rules_triggered"),
         F.when(is_score, F.col("fraud_score").cast(SHARE)).alias("fraud_score"),
@@ -110,15 +108,14 @@ def topic_to_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _Run(spark, "auditing")
     topic = read_table(spark, data_dir, "payment_messages")
     replay = Replay(topic, run.input, F.col("message_id"), 2)
-    audit = ParquetTable(spark, f"{run.folder}/audit", AUDIT_TABLE)
-    triggers = ParquetTable(spark, f"{run.folder}/triggers", TRIGGER_TABLE)
+    audit, triggers = _audit_tables(spark, run)
     job = partial(
         start_auditing,
         audit=audit,
         triggers=triggers,
         side_outputs=run.folder,
         checkpoint=run.checkpoint,
-        settings=_scoring_settings(topic, replay),
+        settings=ScoringSettings(scored_at=F.col("received_at")),
     )
     play(job, replay)
     logged = triggers.read().groupBy("transaction_id").agg(F.count("*").alias("trigger_rows"))
@@ -130,14 +127,45 @@ def topic_to_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def published_scores_to_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job, then load the audit trail from what it published, without scoring again."""
+    scoring_run, run = _Run(spark, "scoring"), _Run(spark, "audit-loading")
+    output = _play_main_job(spark, data_dir, scoring_run)
+    audit, triggers = _audit_tables(spark, run)
+    start_audit_loading(
+        replace(output, options={"maxBytesPerTrigger": str(128 << 30)}).read_stream(spark),
+        f"{scoring_run.folder}/trace",
+        audit,
+        triggers,
+        run.folder,
+        run.checkpoint,
+        UNTIL_CAUGHT_UP,
+    ).awaitTermination()
+    scores = from_messages(output.read(spark), SCORE).where(~is_alert())
+    published = scores.groupBy("transaction_id").agg(F.count("*").alias("published_count"))
+    return audit.read().select(*AUDITED_OUTCOME, "scored_at").join(published, "transaction_id")
+
+
+def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the raw topic's new payments, with the archive as history from the first one on."""
+    run = _Run(spark, "warm-start")
+    archive, topic = read_tables(spark, data_dir, "payments", "payment_messages")
+    job = partial(
+        enrichment.start_warm_features,
+        archive,
+        output=run.output,
+        side_outputs=run.folder,
+        checkpoint=run.checkpoint,
+    )
+    play(job, Replay(topic, run.input, F.col("message_id"), 2))
+    return read_loads(spark, run.output, FEATURE_ROW).select(*IDENTITY, *ONLINE_FEATURES)
+
+
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich a payment stream with the six history features."""
     run = _Run(spark, "features")
-    replay, history = _replay_in_event_order(spark, data_dir, run, history_columns(ONLINE_FEATURES))
-    job = partial(
-        enrichment.start_features, output=run.output, checkpoint=run.checkpoint, history=history
-    )
-    play(job, replay)
+    replay = _replay_in_event_order(spark, data_dir, run, history_columns(ONLINE_FEATURES))
+    play(partial(enrichment.start_features, output=run.output, checkpoint=run.checkpoint), replay)
     columns = struct(transaction_id=TEXT, user_id=TEXT, **field_types(SCORE_FEATURES))
     return read_loads(spark, run.output, columns)
 
@@ -149,15 +177,12 @@ def stream_restart_recovery(
     run = _Run(spark, "restart")
     measures = features("payment_no", "time_since_last_txn_sec", "txn_count_1h", "device_age_days")
     stop = micros(restart_at - EPOCH)
-    replay, history = _replay_in_event_order(
-        spark, data_dir, run, history_columns(measures), batches=1, extra_cuts=[stop]
-    )
+    replay = _replay_in_event_order(spark, data_dir, run, history_columns(measures), cuts=[stop])
     job = partial(
         enrichment.start_features,
         output=run.output,
         checkpoint=run.checkpoint,
         measures=measures,
-        history=history,
     )
     play(job, replay, before=stop)
     play(job, replay)
@@ -172,12 +197,9 @@ def stream_restart_recovery(
 def feature_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's latest features in a store while payments stream in."""
     run = _Run(spark, "feature-store")
-    replay, history = _replay_in_event_order(spark, data_dir, run, history_columns(ONLINE_FEATURES))
+    replay = _replay_in_event_order(spark, data_dir, run, history_columns(ONLINE_FEATURES))
     store = feature_store(spark, run.output)
-    job = partial(
-        enrichment.start_feature_store, store=store, checkpoint=run.checkpoint, history=history
-    )
-    play(job, replay)
+    play(partial(enrichment.start_feature_store, store=store, checkpoint=run.checkpoint), replay)
     return store.read()
 
 
@@ -185,14 +207,13 @@ def stream_history_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fire the anomaly, geography, probing and takeover rules on a payment stream."""
     run = _Run(spark, "history-rules")
     inputs = ["amount_usd", "country_code", "is_first_device_txn"]
-    replay, history = _replay_in_event_order(spark, data_dir, run, [*IDENTITY, *inputs])
+    replay = _replay_in_event_order(spark, data_dir, run, [*IDENTITY, *inputs])
     job = partial(
         enrichment.start_rule_firings,
         rules=rules.pattern_rules(),
         output=run.output,
         checkpoint=run.checkpoint,
         inputs=inputs,
-        history=history,
     )
     play(job, replay)
     columns = "transaction_id string, rule_name string, user_id string, event_time timestamp"
@@ -208,7 +229,6 @@ def stream_late_payment_features(spark: SparkSession, data_dir: str) -> DataFram
         enrichment.start_counts_on_arrival,
         output=run.output,
         checkpoint=run.checkpoint,
-        history=_history_settings(payments, replay, lateness=None),
     )
     play(job, replay)
     return read_loads(
@@ -226,12 +246,50 @@ def _play_into_table(run: _Run, transform: Callable[..., DataFrame], *replays: R
     return read_loads(replays[0].spark, run.output, schema)
 
 
+def _play_alerts(
+    run: _Run, replay: Replay, start: Callable[[VelocityAlerts, DataFrame], object], **options
+) -> DataFrame:
+    """Replay a table through an alerting job, and return its alerts up to the last hour."""
+
+    def write(alerts: DataFrame, load: str) -> None:
+        append_load(alerts, run.output, load)
+
+    job = VelocityAlerts(replay.spark, write, run.late, run.checkpoint, **options)
+    play(partial(start, job), replay)
+    job.flush()
+    return read_loads(replay.spark, run.output, ALERT)
+
+
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on over-active user-hours as payments arrive, ignoring those that come too late."""
     run = _Run(spark, "alerts")
     payments = read_table(spark, data_dir, "payments").select(*IDENTITY, "sent_at")
-    replay = Replay(payments, run.input, F.unix_micros("sent_at"), closing_clock="sent_at")
-    return _play_into_table(run, alerts.stream_velocity_alerts, replay).drop("last_event_time")
+    replay = Replay(payments, run.input, F.unix_micros("sent_at"))
+    alerts = _play_alerts(run, replay, VelocityAlerts.start, settings=_IN_ARRIVAL_ORDER)
+    return alerts.drop("last_event_time")
+
+
+def stream_lagging_partitions(
+    spark: SparkSession, data_dir: str, lag: timedelta = PARTITION_LAG
+) -> DataFrame:
+    """Alert on a topic whose partitions are read far apart, and list the late messages too."""
+    run = _Run(spark, "lagging")
+    topic = read_table(spark, data_dir, "payment_messages")
+    read_at = F.unix_micros("received_at") + F.col("topic_partition").cast("long") * micros(lag)
+    replay = Replay(topic, run.input, read_at, 4)
+    alerts = _play_alerts(
+        run,
+        replay,
+        lambda job, messages: job.start(arrivals(parse_payments(messages)), "received_at"),
+        settings=AlertSettings(backlog=replay.backlog("topic_partition")),
+        count_repeats=True,
+    )
+    late = read_loads(spark, run.late, "user_id string, event_time timestamp, message_id bigint")
+    hour = period_start("event_time").alias("hour_start")
+    return late.select(F.lit("late").alias("kind"), "user_id", hour, "message_id").unionByName(
+        alerts.selectExpr("'alert' AS kind", "user_id", "window_start AS hour_start", "txn_count"),
+        allowMissingColumns=True,
+    )
 
 
 def stream_score_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,12 +300,14 @@ def stream_score_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = records.where(~is_alert()).select(
         "record_id", "transaction_id", "fraud_score", "scored_at"
     )
-    hot_ids = hot_values(scores.unionByName(paid, allowMissingColumns=True), "transaction_id")
+    both = scores.unionByName(paid, allowMissingColumns=True)
+    hot_ids = hot_values(both, "transaction_id")
+    cuts = batch_cuts(both, F.unix_micros(F.coalesce("scored_at", "event_time")))
     return _play_into_table(
         run,
         partial(matching.match_scores_with_payments, disorder=SECOND, hot_ids=hot_ids),
-        Replay(scores, f"{run.input}/scores", F.unix_micros("scored_at"), 2),
-        Replay(paid, f"{run.input}/payments", F.unix_micros("event_time"), 2),
+        Replay(scores, f"{run.input}/scores", F.unix_micros("scored_at"), cuts=cuts),
+        Replay(paid, f"{run.input}/payments", F.unix_micros("event_time"), cuts=cuts),
     )
 
 

@@ -75,18 +75,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def shuffles_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Within a `with` block, shuffle into no more partitions than `rows` rows can keep busy.
+def session_sized_for(spark: SparkSession, rows: int) -> SparkSession:
+    """A copy of the session that shuffles into no more partitions than `rows` rows can keep busy.
 
     Spark can't merge the partitions of streaming state, and each one commits with every batch.
     """
-    configured = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
-    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(int(configured), 4 + rows // 25_000))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or name.startswith("spark.payrisk."):
+            copy.conf.set(name, value)
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    copy.conf.set(SHUFFLE_PARTITIONS_SETTING, min(configured, 4 + rows // 25_000))
+    return copy
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -58,8 +58,7 @@ class ServedStore:
     def upsert(self, rows: DataFrame, load: str | None = None) -> None:
         """Merge `rows` into the store, and serve their users' current features."""
         self._store.upsert(rows, load)
-        touched = self._store.read().join(rows.select("user_id").distinct(), "user_id", "left_semi")
-        export_features(touched, self._connect)
+        export_features(self._store.read(rows.select("user_id")), self._connect)
 
 
 def redis_connector(url: str) -> Callable:

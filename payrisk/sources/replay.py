@@ -1,24 +1,23 @@
 """Replay a stored table through a streaming job, in order, to backfill it or try out a change."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payrisk.functions.arrays import constant, count_up_to
-from payrisk.functions.clock import instant, utc
-from payrisk.session import shuffles_sized_for
+from payrisk.session import session_sized_for
 from payrisk.sources.folders import Folder
 
-END_OF_TIME = utc("9999-12-31")
+MAX_BATCH_ROWS_SETTING = "spark.payrisk.maxReplayBatchRows"
+DEFAULT_MAX_BATCH_ROWS = 50_000_000
 
 # Even a table that is one unsplittable file is handed to the stream in several.
 _FILES_PER_BATCH = 4
 _MIN_FILE_ROWS = 3000
 
-_MAX_BATCH_ROWS = 2_000_000_000
-
 
 def even_cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
     """The positions that cut `rows` into `parts` of about equal size."""
@@ -32,16 +31,19 @@ def part_number(position: Column, cuts: Sequence[int]) -> Column:
     return count_up_to(constant(sorted(cuts), "array<bigint>"), position, len(cuts))
 
 
+def batch_cuts(rows: DataFrame, position: Column, batches: int = 3) -> list[int]:
+    """Cuts for `batches` of about equal size, or for more if those would be very large."""
+    limit = int(rows.sparkSession.conf.get(MAX_BATCH_ROWS_SETTING, str(DEFAULT_MAX_BATCH_ROWS)))
+    return even_cuts(rows, position, max(batches, math.ceil(rows.count() / limit)))
+
+
 class Replay:
     """A table cut into consecutive batches, which are released into a watched folder one by one.
 
-    `position` is an integer column that gives the order; rows of one position stay together. The
-    table is cut into `batches` parts of about equal size, or more if it is very large, and also
-    at each of `extra_cuts`. A batch is a folder of files that are written and read in parallel.
-
-    A job that waits for windows to close must learn that a finite input is over. For that,
-    `closing_clock` names the column of arrival times, and the last batch ends with a heartbeat:
-    a marker that has nothing but an arrival at `END_OF_TIME`.
+    `position` is an integer column that gives the order; rows of one position stay together.
+    `cuts` are the positions at which batches begin, by default the `batch_cuts` for `batches`.
+    Tables that are played together must share their cuts, so that neither runs ahead. A batch is
+    a folder of files that are written and read in parallel.
     """
 
     def __init__(
@@ -50,38 +52,38 @@ class Replay:
         folder: str,
         position: Column,
         batches: int = 3,
-        extra_cuts: Sequence[int] = (),
-        closing_clock: str | None = None,
+        cuts: Sequence[int] | None = None,
     ):
         self.spark, self._schema = rows.sparkSession, rows.schema
         self.size = rows.count()
-        batches = max(batches, self.size // _MAX_BATCH_ROWS)
-        self._cuts = [*even_cuts(rows, position, batches), *extra_cuts]
-        numbered = rows.withColumn("batch", part_number(position, self._cuts))
-        if closing_clock:
-            heartbeat = self.spark.range(1, numPartitions=1).select(
-                instant(END_OF_TIME).alias(closing_clock), F.lit(len(self._cuts)).alias("batch")
-            )
-            numbered = numbered.unionByName(heartbeat, allowMissingColumns=True)
-        per_file = max(_MIN_FILE_ROWS, self.size // (batches * _FILES_PER_BATCH))
-        writer = numbered.write.partitionBy("batch").option("maxRecordsPerFile", per_file)
+        self.cuts = batch_cuts(rows, position, batches) if cuts is None else cuts
+        self._numbered = rows.withColumn("batch", part_number(position, self.cuts))
+        self._next = 0
+        per_file = max(_MIN_FILE_ROWS, self.size // ((len(self.cuts) + 1) * _FILES_PER_BATCH))
+        writer = self._numbered.write.partitionBy("batch").option("maxRecordsPerFile", per_file)
         writer.parquet(f"{folder}/waiting")
         self._waiting = Folder(self.spark, f"{folder}/waiting")
         self._released = Folder(self.spark, f"{folder}/released")
 
-    def stream(self) -> DataFrame:
+    def stream(self, spark: SparkSession | None = None) -> DataFrame:
         """The released rows as a stream."""
-        reader = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self._released.path)
+        reader = (spark or self.spark).readStream.schema(self._schema)
+        return reader.option("recursiveFileLookup", "true").parquet(self._released.path)
+
+    def backlog(self, partition: str) -> Callable[[], list[int]]:
+        """A function that tells which values of `partition` still have rows to come."""
+        last_batches = self._numbered.groupBy(partition).agg(F.max("batch")).collect()
+        return lambda: [value for value, last in last_batches if last >= self._next]
 
     def release(self, before: int | None = None) -> bool:
         """Release the next batch, if there is one. With `before`, a cut, stop at that position."""
-        due = len(self._cuts) + 1 if before is None else sum(cut <= before for cut in self._cuts)
-        for name in (f"batch={number}" for number in range(due)):
-            if name in self._waiting:
-                self._released.take_in(self._waiting / name, name)
-                return True
-        return False
+        due = len(self.cuts) + 1 if before is None else sum(cut <= before for cut in self.cuts)
+        if self._next >= due:
+            return False
+        name, self._next = f"batch={self._next}", self._next + 1
+        if name in self._waiting:
+            self._released.take_in(self._waiting / name, name)
+        return True
 
 
 def play(
@@ -90,14 +92,18 @@ def play(
     before: int | None = None,
 ) -> list[StreamingQuery]:
     """`start` a job on the replays' streams, let it finish batch after batch, and stop it."""
-    with shuffles_sized_for(replays[0].spark, sum(replay.size for replay in replays)):
-        started = start(*(replay.stream() for replay in replays))
-        queries = started if isinstance(started, list) else [started]
-        try:
-            while any([replay.release(before) for replay in replays]):
-                for query in queries:
-                    query.processAllAvailable()
-        finally:
+    spark = session_sized_for(replays[0].spark, sum(replay.size for replay in replays))
+    if any(replay.cuts != replays[0].cuts for replay in replays):
+        raise ValueError("Tables that are played together must be cut at the same positions")
+    # No stream is ever behind another, so one that has nothing to send needn't hold time back.
+    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
+    started = start(*(replay.stream(spark) for replay in replays))
+    queries = started if isinstance(started, list) else [started]
+    try:
+        while any([replay.release(before) for replay in replays]):
             for query in queries:
-                query.stop()
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
     return queries

@@ -4,17 +4,27 @@ A stream names each load after its micro-batch, which makes `foreachBatch` exact
 files are never rewritten: a load costs as much as its own rows, however large the table.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payrisk.scale.joins import without_stored
 from payrisk.scale.ranking import last_per_key
+from payrisk.schemas import INT, field_types, struct
+from payrisk.session import cached
 from payrisk.sources.folders import Folder
 
-COMPACT_EVERY = 16
+COMPACT_EVERY = 8
+BUCKET = "key_bucket"
+
+_FOLDED = "compacted"
+_BUCKETS = 1 << 18
+_MAX_LISTED_BUCKETS = 20_000
+_SMALL_ROW_GROUPS = {"parquet.block.size": 1 << 20}
 
 
 def new_load_name() -> str:
@@ -32,10 +42,52 @@ def read_loads(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
     return spark.read.schema(schema).parquet(Folder(spark, path).path).drop("load")
 
 
+def replace_rows(rows: DataFrame, path: str, key: str, partition: str) -> None:
+    """Put `rows` into a plain partitioned Parquet table, in place of stored rows with their keys.
+
+    Only the partitions that `rows` touch are rewritten, so a key must keep its partition. Nothing
+    is deleted: earlier versions of partitions are kept under `<path>.runs/replaced`, from where a
+    run can be undone. A run that broke off while swapping is finished by the next.
+    """
+    spark = rows.sparkSession
+    table = Folder(spark, path)
+    staged, replaced = (Folder(spark, f"{table.path}.runs/{x}") for x in ("staged", "replaced"))
+
+    def swap_in() -> None:
+        for run in staged.names():
+            ready = Folder(spark, staged / run)
+            for name in ready.names():
+                if name in table:
+                    Folder(spark, replaced / run).take_in(table / name, name)
+                table.take_in(ready / name, name)
+            staged.discard_own(run)
+
+    def stage(whole: DataFrame) -> None:
+        writer = whole.hint("rebalance", partition).write.partitionBy(partition)
+        staged.create_once(new_load_name(), writer.parquet)
+
+    swap_in()
+    if table.names():
+        with cached(rows):
+            touched = [value for (value,) in rows.select(partition).distinct().collect()]
+            stored = spark.read.schema(rows.schema).parquet(path)
+            others = stored.where(F.col(partition).isin(touched)).join(rows, key, "left_anti")
+            stage(rows.unionByName(others))
+    else:
+        stage(rows)
+    swap_in()
+    if not table.names():
+        # Without a single file, readers couldn't tell an empty table from a missing one.
+        empty = rows.drop(partition).limit(0)
+        table.create_once(f"{partition}=__HIVE_DEFAULT_PARTITION__", empty.write.parquet)
+
+
 class CompactedLog:
-    """A sequence of loads that is folded into one from time to time. It takes one writer."""
+    """A sequence of loads, of which every few are folded into one, and so on upwards.
 
-    _FOLDED = "compacted"
+    A row is thus rewritten a logarithmic number of times. Folded rows are sorted by a hash bucket
+    of their `key`, so that a read for a few keys skips the other row groups. It takes one writer.
+    """
 
     def __init__(
         self,
@@ -43,6 +95,7 @@ class CompactedLog:
         path: str,
         schema: T.StructType | None = None,
         compact_every: int = COMPACT_EVERY,
+        key: str | None = None,
     ):
         if compact_every < 2:
             raise ValueError("Compaction takes at least two loads")
@@ -50,55 +103,101 @@ class CompactedLog:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._compact_every = compact_every
+        self._bucket = F.expr(f"int(pmod(xxhash64(`{key}`), {_BUCKETS}))" if key else "0")
 
     def __contains__(self, load: str) -> bool:
         return any(_load_of(entry) == load for entry in self._folder.names())
 
+    def is_empty(self) -> bool:
+        """Whether nothing was ever added."""
+        return not self._folder.names()
+
+    def is_compacted(self) -> bool:
+        """Whether any loads were folded yet."""
+        return any(map(_tier_of, self._folder.names()))
+
     def append(self, rows: DataFrame, load: str) -> None:
         """Add a load, unless one of this name is there."""
         self._schema = self._schema or rows.schema
         if load not in self:
-            self._add(rows, load)
+            self._add(rows.withColumn(BUCKET, self._bucket).write, load)
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The rows of the last compaction and of all later loads, except the load `without`."""
-        return self._read([entry for entry in self._current() if _load_of(entry) != without])
+    def read(
+        self, without: str | None = None, near: DataFrame | None = None, parts: Sequence = ()
+    ) -> DataFrame:
+        """All rows except those of the load `without`.
+
+        The read may leave out keys that `near` lacks, and folded rows outside the given `parts`.
+        """
+        paths = []
+        for entry in self._current():
+            if parts and _tier_of(entry):
+                paths += filter(self._folder.__contains__, (f"{entry}/part={x}" for x in parts))
+            elif _load_of(entry) != without:
+                paths.append(entry)
+        if near is not None and self.is_compacted():
+            buckets = near.select(self._bucket).distinct().take(_MAX_LISTED_BUCKETS + 1)
+            if len(buckets) <= _MAX_LISTED_BUCKETS:
+                return self._read(paths, f"{BUCKET} IN {(-1, -1, *(x for (x,) in buckets))}")
+        return self._read(paths)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows of one load."""
         return self._read([entry for entry in self._current() if _load_of(entry) == load])
 
-    def compact_if_due(self, fold: Callable[[DataFrame], DataFrame]) -> None:
-        """Once enough loads have piled up, let `fold` of their rows stand in for them.
-
-        The loads stay until the next compaction, for readers who are still at them. Then those
+    def compact_if_due(
+        self,
+        fold: Callable[[DataFrame], DataFrame],
+        part: Column | None = None,
+        at_once: bool = False,
+    ) -> None:
+        """Once enough loads of one size have piled up, let `fold` of their rows stand in for them.
+
+        `part` divides the result into subfolders. With `at_once`, any unfolded load is enough.
+        The old loads stay until the next compaction, for readers who are still at them. Then those
         that this run wrote are removed.
         """
-        current = self._current()
-        if len(current) >= self._compact_every:
-            self._add(fold(self._read(current)), self._FOLDED)
-            for entry in self._folder.names():
-                if entry < current[0]:
-                    self._folder.discard_own(entry)
+        outdated = set(self._folder.names()) - set(self._current())
+        while current := self._current():
+            tier = _tier_of(current[-1])
+            due = [entry for entry in current if _tier_of(entry) == tier]
+            if len(due) < self._compact_every and (tier or not at_once):
+                return
+            order = {**({} if part is None else {"part": part}), BUCKET: self._bucket}
+            with cached(fold(self._read(due)).withColumns(order)) as folded:
+                writer = folded.sort(*order).write.partitionBy(list(order)[:-1])
+                self._add(writer.options(**_SMALL_ROW_GROUPS), f"{_FOLDED}{tier + 1}")
+            for entry in outdated:
+                self._folder.discard_own(entry)
 
     def _current(self) -> list[str]:
-        entries = self._folder.names()
-        folds = [place for place, entry in enumerate(entries) if _load_of(entry) == self._FOLDED]
-        return entries[max(folds, default=0) :]
+        current = []
+        for entry in self._folder.names():
+            current = [*(kept for kept in current if _tier_of(kept) >= _tier_of(entry)), entry]
+        return current
 
-    def _add(self, rows: DataFrame, load: str) -> None:
+    def _add(self, writer: DataFrameWriter, load: str) -> None:
         number = max((int(entry.partition("-")[0]) for entry in self._folder.names()), default=0)
-        self._folder.create_once(f"{number + 1:010}-{load}", rows.write.parquet)
+        self._folder.create_once(f"{number + 1:010}-{load}", writer.parquet)
 
-    def _read(self, entries: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(self._folder / entry for entry in entries))
+    def _read(self, paths: Sequence[str], condition: str = "true") -> DataFrame:
+        reader = self._spark.read.option("recursiveFileLookup", "true")
+        if self._schema:
+            reader = reader.schema(struct(**field_types(self._schema), **{BUCKET: INT}))
+        rows = reader.parquet(*(self._folder / path for path in paths))
+        return rows.where(condition).drop(BUCKET)
 
 
 def _load_of(entry: str) -> str:
     return entry.partition("-")[2]
 
 
+def _tier_of(entry: str) -> int:
+    """How often the rows of an entry have been folded."""
+    match = re.fullmatch(rf"{_FOLDED}(\d+)", _load_of(entry))
+    return int(match[1]) if match else 0
+
+
 class MergedTable:
     """A table with one row per key, into which loads are upserted.
 
@@ -109,25 +208,51 @@ class MergedTable:
         self._log = log
         self._merge = merge
 
-    def upsert(self, rows: DataFrame, load: str | None = None, unique: bool = False) -> None:
-        """Merge `rows` in; other keys keep their rows. `unique` promises one row per key."""
+    def upsert(self, rows: DataFrame, load: str | None = None) -> None:
+        """Merge `rows` in; other keys keep their rows."""
         load = load or new_load_name()
         if load not in self._log:
             self._log.compact_if_due(self._merge)
-            self._log.append(rows if unique else self._merge(rows), load)
+            self._log.append(self._merge(rows), load)
 
-    def read(self) -> DataFrame:
-        """The table as it is now."""
-        rows = self._log.read()
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Given `keys`, only their rows, for which few buckets are read."""
+        rows = self._log.read(near=keys)
         loads = {file.rpartition("/")[0] for file in rows.inputFiles()}
+        if keys is not None:
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
         return self._merge(rows) if len(loads) > 1 else rows
 
 
+class KeySet:
+    """A growing set of keys, in which a load reads only the hash buckets of its own."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, **options):
+        self._keys = schema.names
+        self._log = CompactedLog(spark, path, schema, key=self._keys[0], **options)
+
+    def seed(self, rows: DataFrame) -> None:
+        """Begin with the keys of a large table. A set that has begun is left as it is."""
+        if self._log.is_empty():
+            self._log.append(rows.select(*self._keys).distinct(), "seed")
+            self._log.compact_if_due(lambda keys: keys, at_once=True)
+
+    def add(self, rows: DataFrame, load: str) -> None:
+        """Add the keys of a load, unless one of this name is there."""
+        if load not in self._log:
+            self._log.compact_if_due(lambda keys: keys)
+            self._log.append(rows.select(*self._keys), load)
+
+    def lacks(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+        """Those of the cached `rows` whose keys no load other than `load` has added."""
+        return without_stored(rows, self._log.read(load, near=rows), self._keys)
+
+
 def latest_table(
     spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], **options
 ) -> MergedTable:
     """A table that keeps each key's greatest row by `order`, in whatever order loads come."""
-    log = CompactedLog(spark, path, **options)
+    log = CompactedLog(spark, path, key=keys[0], **options)
     return MergedTable(log, lambda rows: last_per_key(rows, keys, order))
 
 

@@ -1,59 +1,157 @@
 """Velocity alerts on a stream, each written once when its window closes."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from payrisk.functions.clock import HOUR, MILLISECOND, interval_text
-from payrisk.operators.features import IDENTITY
+from payrisk.functions.clock import HOUR, MINUTE, micros, period_start, shifted
+from payrisk.functions.numbers import holds
 from payrisk.operators.lateness import DISORDER_TOLERANCE, is_on_time
-from payrisk.operators.velocity import VELOCITY_LIMIT, alerts_from_windows
-
-
-def stream_velocity_alerts(
-    payments: DataFrame,
-    threshold: int = VELOCITY_LIMIT,
-    length: timedelta = HOUR,
-    tolerance: timedelta = DISORDER_TOLERANCE,
-    arrival: str = "sent_at",
-    source_lag: timedelta = MILLISECOND,
-    count_repeats: bool = False,
-) -> DataFrame:
+from payrisk.operators.velocity import VELOCITY_LIMIT
+from payrisk.schemas import FLAG, LONG, TEXT, TIME, struct
+from payrisk.session import run_together
+from payrisk.sources.folders import Folder
+from payrisk.sources.stores import CompactedLog, append_load
+from payrisk.streaming.sinks import Trigger, start_batches
+from payrisk.streaming.watermark import Backlog, PartitionWatermark
+
+ALERT = struct(
+    user_id=TEXT,
+    window_start=TIME,
+    window_end=TIME,
+    txn_count=LONG,
+    last_transaction_id=TEXT,
+    last_event_time=TIME,
+)
+
+# Part of a user's count in one window, under the last payment that it includes.
+_TALLY = struct(user_id=TEXT, event_time=TIME, transaction_id=TEXT, txn_count=LONG, alerted=FLAG)
+
+
+@dataclass(frozen=True)
+class AlertSettings:
     """Alert on each user and clock window with more than `threshold` on-time payments.
 
-    A payment is on time if its `arrival` is at most `tolerance` after its window's end. That is a
-    fact about the row, so the alerts don't depend on how the stream is cut into batches.
-    `source_lag` is how far the source may deliver rows out of arrival order, as when one
-    partition is read behind the others; windows stay open for that much longer.
+    A payment is on time if it arrives at most `tolerance` after its window's end. That is a fact
+    about the row, so the alerts don't depend on how the stream is cut into batches, and a payment
+    dated ahead closes nothing. `idle_after` and `backlog` are those of `PartitionWatermark`.
+    """
+
+    threshold: int = VELOCITY_LIMIT
+    length: timedelta = HOUR
+    tolerance: timedelta = DISORDER_TOLERANCE
+    idle_after: timedelta = MINUTE
+    backlog: Backlog | None = None
+
+
+class VelocityAlerts:
+    """Counts a stream's open windows, and calls `write(alerts, load)` as they close.
 
-    A row with nothing but an arrival time is a heartbeat, and only moves the clock.
+    The table `late_output` gets each payment that its window ignores, with the `reason` 'late',
+    or 'closed' if it was on time but came from a partition that had been taken for idle.
     """
-    ticking = payments.withColumn("event_time", F.coalesce("event_time", arrival))
-    counted = with_watermark(
-        ticking.where(is_on_time(length, tolerance, arrival)).select(*IDENTITY),
-        payments.select(arrival),
-        tolerance + source_lag,
-    )
-    window = F.window("event_time", interval_text(length))
-    if not count_repeats:
-        # Unlike `dropDuplicates`, an aggregation merges a flood of copies before the shuffle.
-        counted = counted.groupBy(window, "user_id", "transaction_id").agg(
-            F.max("event_time").alias("event_time")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        write: Callable[[DataFrame, str], None],
+        late_output: str,
+        checkpoint: str,
+        settings: AlertSettings = AlertSettings(),
+        count_repeats: bool = False,
+    ):
+        self._write = write
+        self._late_output = late_output
+        self._checkpoint = checkpoint
+        self._settings = settings
+        self._count_repeats = count_repeats
+        self._tallies = CompactedLog(spark, f"{checkpoint}/open", _TALLY)
+        clock = Folder(spark, f"{checkpoint}/watermark")
+        self._watermark = PartitionWatermark(clock, settings.idle_after, settings.backlog)
+
+    def start(
+        self, payments: DataFrame, arrival: str = "sent_at", trigger: Trigger = None
+    ) -> StreamingQuery:
+        """Run on a stream, which has one partition unless it has a `topic_partition`.
+
+        A row without a `transaction_id` counts for no one, but its arrival moves the clock.
+        """
+        partition = F.col("topic_partition") if "topic_partition" in payments.columns else F.lit(0)
+
+        def handle(batch: DataFrame, load: str) -> None:
+            timed = batch.where(F.isnotnull(arrival)).withColumn("partition", partition)
+            latest = timed.groupBy("partition").agg(F.max(F.unix_micros(arrival)))
+            watermarks = self._watermark.advance(load, dict(latest.collect()))
+            before, after = map(self._first_open, watermarks)
+            on_time = holds(is_on_time(self._settings.length, self._settings.tolerance, arrival))
+            reason = F.when(~on_time, "late").when(~_is_from(before), "closed")
+            judged = batch.where(F.isnotnull("transaction_id")).withColumn("reason", reason)
+            run_together(
+                batch.sparkSession,
+                lambda: append_load(judged.where("reason IS NOT NULL"), self._late_output, load),
+                lambda: self._count(judged.where("reason IS NULL"), load, before, after),
+            )
+
+        return start_batches(payments, handle, f"{self._checkpoint}/progress", trigger)
+
+    def flush(self) -> None:
+        """After a finite run has stopped, write the alerts that its open windows have earned.
+
+        The windows stay open and the clock stays put. A resumed job thus goes on counting, and
+        raises every alert but those written here.
+        """
+        last = self._watermark.latest()
+        load = f"{last['load']}-flush"
+        if last["load"] and load not in self._tallies:
+            is_open = _is_from(self._first_open(last["after"]))
+            alerts = self._alerts(self._tallies.read().where(is_open))
+            self._write(alerts, load)
+            marks = alerts.selectExpr(
+                "user_id", "last_event_time", "last_transaction_id", "0L", "true"
+            )
+            self._tallies.append(marks.toDF(*_TALLY.names), load)
+
+    def _first_open(self, watermark: int) -> int:
+        """The start of the first window that a payment arriving at the watermark is on time for."""
+        moment = watermark - micros(self._settings.tolerance) - 1
+        return moment - moment % micros(self._settings.length)
+
+    def _count(self, payments: DataFrame, load: str, before: int, after: int) -> None:
+        if load not in self._tallies:
+            self._tallies.compact_if_due(lambda rows: self._merged(rows.where(_is_from(before))))
+            ones = payments.withColumns({"txn_count": F.lit(1).cast(LONG), "alerted": F.lit(False)})
+            self._tallies.append(self._merged(ones), load)
+        if after > before:
+            closing = self._tallies.read().where(_is_from(before) & ~_is_from(after))
+            self._write(self._alerts(closing), load)
+
+    def _merged(self, tallies: DataFrame) -> DataFrame:
+        """As few tallies as still count right: one per window, or one per distinct payment."""
+        if self._count_repeats:
+            return self._by_window(tallies)
+        copies = tallies.groupBy("user_id", "event_time", "transaction_id")
+        return copies.agg(F.max("txn_count").alias("txn_count"), F.max("alerted").alias("alerted"))
+
+    def _by_window(self, tallies: DataFrame) -> DataFrame:
+        windows = tallies.groupBy("user_id", period_start("event_time", self._settings.length)).agg(
+            F.max(F.struct("event_time", "transaction_id")).alias("last"),
+            F.sum("txn_count").alias("txn_count"),
+            F.max("alerted").alias("alerted"),
         )
-        window = F.window("window", interval_text(length))
-    return alerts_from_windows(counted.groupBy("user_id", window), threshold)
+        return windows.select("user_id", "last.*", "txn_count", "alerted")
 
+    def _alerts(self, tallies: DataFrame) -> DataFrame:
+        windows = self._by_window(tallies if self._count_repeats else self._merged(tallies))
+        start = period_start("event_time", self._settings.length)
+        end = shifted(start, self._settings.length)
+        due = windows.where((F.col("txn_count") > self._settings.threshold) & ~F.col("alerted"))
+        described = due.select("user_id", start, end, "txn_count", "transaction_id", "event_time")
+        return described.toDF(*ALERT.names)
 
-def with_watermark(
-    payments: DataFrame, arrivals: DataFrame, delay: timedelta = DISORDER_TOLERANCE
-) -> DataFrame:
-    """Put a watermark on `event_time` that never runs ahead of the one column of `arrivals`.
 
-    A plain watermark follows the greatest event time, so one payment dated next year would close
-    everyone's windows. Spark takes the slower of two watermarks, so arrival times are merged in
-    as a second input. Their rows have no ids, and add nothing to a count of payments.
-    """
-    lag = interval_text(delay)
-    clock = arrivals.toDF("event_time").withWatermark("event_time", lag)
-    return payments.withWatermark("event_time", lag).unionByName(clock, allowMissingColumns=True)
+def _is_from(moment: int) -> Column:
+    return F.col("event_time") >= F.timestamp_micros(F.lit(moment))

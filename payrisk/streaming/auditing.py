@@ -1,19 +1,73 @@
-"""Score raw payment messages continuously into the audit trail and the trigger log."""
+"""Fill the audit trail and the trigger log continuously, from payments or from published scores."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payrisk.operators.messages import first_deliveries, parse_payments, split_unusable
+from payrisk.functions.records import is_alert, payment_time
+from payrisk.operators.audit import flatten_features, triggers_from_records, within_audit_columns
+from payrisk.operators.messages import (
+    first_deliveries,
+    from_messages,
+    parse_payments,
+    split_unusable,
+)
 from payrisk.operators.quality import split_valid, validate_audit_rows
 from payrisk.operators.scoring import rule_triggers
-from payrisk.scale.joins import stored_keys
-from payrisk.schemas import AUDIT_ROW, INT, MONEY
-from payrisk.session import cached, cut_lineage, run_together
-from payrisk.sources.stores import append_load, read_loads
+from payrisk.scale.ranking import first_per_key
+from payrisk.schemas import AUDIT_ROW, MESSAGE, SCORE, TEXT, struct
+from payrisk.session import cached, run_together
+from payrisk.sources.folders import Folder
+from payrisk.sources.stores import KeySet, append_load, read_loads
 from payrisk.sources.unique import UniqueTable
 from payrisk.streaming.history import Batch
-from payrisk.streaming.scoring import ScoringSettings
+from payrisk.streaming.scoring import TRACE, ScoringSettings
+from payrisk.streaming.sinks import Trigger, start_batches
+
+
+class _AuditWriter:
+    """Stores each payment's first row with its triggers, or refuses the payment for good."""
+
+    def __init__(
+        self,
+        audit: UniqueTable,
+        triggers: UniqueTable,
+        triggers_of: Callable[[DataFrame], DataFrame],
+        side_outputs: str,
+        checkpoint: str,
+    ):
+        self._audit, self._triggers, self._triggers_of = audit, triggers, triggers_of
+        self._refused_rows = f"{side_outputs}/refused"
+        self._refused = KeySet(audit.spark, f"{checkpoint}/barred", struct(transaction_id=TEXT))
+        self._pending = Folder(audit.spark, f"{checkpoint}/pending")
+
+    def store(self, rows: DataFrame, load: str) -> None:
+        """Take a batch with one row per payment.
+
+        Its keys are checked once, and the outcome is kept until all is stored. So a retry adds the
+        triggers that a failure left out, and a payment that was audited before adds none.
+        """
+        add = self._audit.append_new if load in self._pending else self._audit.insert
+
+        def store_accepted(accepted: DataFrame) -> None:
+            add(accepted.select(*AUDIT_ROW.names))
+            self._triggers.append_new(self._triggers_of(accepted))
+
+        with (
+            cached(validate_audit_rows(rows)) as checked,
+            cached(self._audit.lacks(checked)) as new,
+            self._pending.holding(self._refused.lacks(new, load), load) as decided,
+        ):
+            accepted, refused = split_valid(decided)
+            reported = refused.select(*AUDIT_ROW.names, "violations")
+            run_together(
+                rows.sparkSession,
+                lambda: store_accepted(accepted),
+                lambda: self._refused.add(refused, load),
+                lambda: append_load(reported, self._refused_rows, load),
+            )
 
 
 def start_auditing(
@@ -31,45 +85,60 @@ def start_auditing(
     messages go to `unusable`.
     """
     settings = settings or ScoringSettings()
-    spark, refused_path = messages.sparkSession, f"{side_outputs}/refused"
-    # On a stream this is the batch's own timestamp, which a retry gets again.
-    parsed = parse_payments(messages).withColumn("scored_at", F.current_timestamp())
-
-    def store(accepted: DataFrame) -> None:
-        audit.append_new(accepted)
-        # Triggers follow the audit rows that this batch stored. So none precedes its audit row,
-        # a retry adds those that a failure left out, and a repeated payment adds none.
-        outcome = ["transaction_id", "scored_at"]
-        with cached(accepted.where(F.size("rules_triggered") > 0)) as fired:
-            stored = fired.join(stored_keys(fired, audit.read_near(fired), outcome), outcome)
-            triggers.append_new(rule_triggers(stored, settings.rules, F.col("scored_at")))
+
+    def fired(rows: DataFrame) -> DataFrame:
+        return rule_triggers(rows, settings.rules, F.col("scored_at"))
 
     def handle(batch: Batch) -> None:
         usable, unusable = split_unusable(batch.delivered)
-        refused_before = read_loads(spark, refused_path, "transaction_id string")
-        firsts = first_deliveries(usable).join(refused_before, "transaction_id", "left_anti")
-        rows = _with_audit_columns(settings.score(firsts, batch), settings.model_version)
-        accepted, refused = split_valid(cut_lineage(validate_audit_rows(rows)))
-        reported = refused.select(*AUDIT_ROW.names, "violations")
+        rows = settings.score(first_deliveries(usable), batch).withColumns(
+            {
+                "model_version": F.lit(settings.model_version),
+                "processing_latency_ms": F.unix_millis("scored_at") - F.unix_millis("event_time"),
+                "transaction_time": F.col("event_time"),
+            }
+        )
         run_together(
-            spark,
-            lambda: store(accepted),
-            lambda: append_load(reported, refused_path, batch.load),
+            messages.sparkSession,
+            lambda: writer.store(within_audit_columns(rows), batch.load),
             lambda: append_load(unusable, f"{side_outputs}/unusable", batch.load),
         )
 
-    return settings.remember(parsed, checkpoint).start(handle, settings.trigger)
-
-
-def _with_audit_columns(scored: DataFrame, model_version: str) -> DataFrame:
-    # No payment is refused for a figure that this job derived, such as the latency of a replay
-    # weeks later. One that its column can't hold is left out.
-    latency = (F.unix_millis("scored_at") - F.unix_millis("event_time")).try_cast(INT)
-    return scored.withColumns(
-        {
-            "model_version": F.lit(model_version),
-            "processing_latency_ms": latency,
-            "txn_amount_avg_7d": F.col("txn_amount_avg_7d").try_cast(MONEY),
-            "transaction_time": F.col("event_time"),
-        }
-    )
+    writer = _AuditWriter(audit, triggers, fired, side_outputs, checkpoint)
+    return settings.remember(parse_payments(messages), checkpoint).start(handle, settings.trigger)
+
+
+def start_audit_loading(
+    published: DataFrame,
+    trace: str,
+    audit: UniqueTable,
+    triggers: UniqueTable,
+    side_outputs: str,
+    checkpoint: str,
+    trigger: Trigger = None,
+) -> StreamingQuery:
+    """Store each payment's earliest score from the scoring job's output topic, as published.
+
+    A record lacks its payment's attributes. They come from that job's `trace` table, which gets a
+    batch before the topic does. Alerts are skipped, and `side_outputs` is as for `start_auditing`.
+    """
+    spark = published.sparkSession
+    writer = _AuditWriter(audit, triggers, triggers_from_records, side_outputs, checkpoint)
+    same_message = ["transaction_id", "user_id", "event_time", "scored_at", "rules_triggered"]
+
+    def handle(batch: DataFrame, load: str) -> None:
+        is_record = F.isnotnull("transaction_id") & F.isnotnull("scored_at")
+        append_load(batch.where(~is_record).select(MESSAGE.names), f"{side_outputs}/unusable", load)
+        scores = batch.where(is_record & ~is_alert()).withColumnRenamed("message_id", "record_id")
+        ends = scores.select(F.unix_micros(F.min("scored_at")), F.unix_micros(F.max("scored_at")))
+        first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends.first())
+        recent = read_loads(spark, trace, TRACE).where(F.col("scored_at").between(first, last))
+        rows = (
+            first_per_key(scores, ["transaction_id"], ["scored_at", "record_id"])
+            .withColumn("event_time", payment_time())
+            .join(first_per_key(recent, same_message, ["message_id"]), same_message, "left")
+            .withColumnRenamed("event_time", "transaction_time")
+        )
+        writer.store(within_audit_columns(flatten_features(rows.drop("payload"))), load)
+
+    return start_batches(from_messages(published, SCORE), handle, f"{checkpoint}/progress", trigger)

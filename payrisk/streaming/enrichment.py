@@ -11,21 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from payrisk.operators.arrival import features_on_arrival
 from payrisk.operators.features import (
     IDENTITY,
     ONLINE_FEATURES,
+    WEIGHT,
     Lookback,
     Measures,
     history_columns,
     payment_columns,
 )
 from payrisk.operators.lateness import SEEN_COUNTS, counts_on_arrival
+from payrisk.operators.messages import first_deliveries, parse_payments, split_unusable
 from payrisk.operators.rules import Rule, history_of
 from payrisk.operators.scoring import RULE_INPUTS, rules_triggered
+from payrisk.schemas import TEXT, struct
+from payrisk.session import cached, run_together
 from payrisk.sources.feature_store import FEATURE_ROW
-from payrisk.sources.stores import MergedTable, append_load
+from payrisk.sources.stores import KeySet, MergedTable, append_load
 from payrisk.streaming.history import Batch, HistorySettings, UserHistory
-from payrisk.streaming.sinks import Trigger
+from payrisk.streaming.sinks import Trigger, start_batches
 
 
 def start_enriching(
@@ -98,7 +103,7 @@ def start_counts_on_arrival(
     payments: DataFrame,
     output: str,
     checkpoint: str,
-    history: HistorySettings = HistorySettings(lateness=None),
+    history: HistorySettings = HistorySettings(),
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Append each payment with the trailing counts that were known at its `sent_at`.
@@ -113,3 +118,42 @@ def start_counts_on_arrival(
     columns, lookback = [*IDENTITY, "sent_at"], Lookback(max(SEEN_COUNTS.values()))
     remembered = UserHistory(payments.select(*columns), columns, lookback, checkpoint, history)
     return remembered.start(write, trigger)
+
+
+def start_warm_features(
+    archive: DataFrame,
+    messages: DataFrame,
+    output: str,
+    side_outputs: str,
+    checkpoint: str,
+    history: HistorySettings = HistorySettings(),
+    trigger: Trigger = None,
+) -> StreamingQuery:
+    """Append the six features of each new payment on a topic, starting from an archive's history.
+
+    The archive is read once per checkpoint, and none of its payments is written. A message whose id
+    is archived or came before is skipped, and an unreadable one goes to `unusable` in
+    `side_outputs`. A payment sees only the messages before it, so batch boundaries change nothing.
+    """
+    spark, parsed = messages.sparkSession, parse_payments(messages)
+    columns, lookback = history_columns(ONLINE_FEATURES), Lookback.of(ONLINE_FEATURES)
+    remembered = UserHistory(parsed, columns, lookback, checkpoint, history)
+    taken = KeySet(spark, f"{checkpoint}/ids", struct(transaction_id=TEXT))
+    run_together(spark, lambda: remembered.seed(archive), lambda: taken.seed(archive))
+
+    def handle(delivered: DataFrame, load: str) -> None:
+        usable, unusable = split_unusable(delivered)
+        with (
+            cached(payment_columns(first_deliveries(usable), [*columns, "message_id"])) as firsts,
+            cached(taken.lacks(firsts, load).withColumn(WEIGHT, F.lit(1))) as new,
+            remembered.advanced(new, load) as batch,
+        ):
+            enriched = features_on_arrival(new, batch.earlier, "message_id")
+            run_together(
+                spark,
+                lambda: append_load(enriched, output, load),
+                lambda: append_load(unusable, f"{side_outputs}/unusable", load),
+                lambda: taken.add(new, load),
+            )
+
+    return start_batches(parsed, handle, f"{checkpoint}/progress", trigger)

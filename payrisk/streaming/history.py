@@ -1,23 +1,34 @@
 """Per-user payment history that a stream carries from one micro-batch to the next.
 
-Ordinary users live in Spark's state store, so a batch reads only the history of its own users.
-A payout account can make a third of all payments, which no state key and no task could hold. Such
-heavy users live in a Parquet log beside the checkpoint, and are split like any hot key.
+History is Parquet beside the checkpoint, the same for users of every size. The last few batches
+are kept as they came. Compaction turns them into two things:
 
-Either way a job receives history as rows, and measures them with the operators that serve tables.
-So streams and backfills share one definition of every feature and rule.
+- Totals, the working history. They stand for a user's payments in one period: an hour while any
+  span can still begin or end there, and a month or so afterwards. With them goes the first use of
+  each device, as a row without weight.
+- The single payments, partitioned by date and otherwise left alone.
+
+A batch reads its users' totals, and swaps in single payments for the periods that it looks into or
+in which one of its spans begins. Every other period lies wholly inside or outside each span. So a
+payment gets exact features, and is known if it repeats, however late it is.
+
+A job receives history as rows, and measures them with the operators that serve tables. Streams and
+backfills thus share one definition of every feature and rule, and one way of splitting hot users.
 """
 
+import math
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payrisk.functions.clock import DAY, micros
+from payrisk.functions.clock import DAY, EPOCH, HOUR, floor_div, period_number
 from payrisk.operators.features import (
     IDENTITY,
     USER_TIME,
@@ -27,42 +38,36 @@ from payrisk.operators.features import (
     measure_against,
     payment_columns,
 )
-from payrisk.scale.skew import Skew, measure_skew
-from payrisk.schemas import LONG, TEXT, TIME, field_types, struct
+from payrisk.scale.ranking import first_per_key
+from payrisk.scale.skew import measure_skew
+from payrisk.schemas import LONG
+from payrisk.session import cached
 from payrisk.sources.folders import Folder
 from payrisk.sources.stores import COMPACT_EVERY, CompactedLog
-from payrisk.streaming import keyed_state
-from payrisk.streaming.condense import origin_columns
-from payrisk.streaming.heavy_log import HeavyUserLog
-from payrisk.streaming.keyed_state import EARLIER, HANDED_OVER, HEAVY_USER, ROLE, UNSEEN
 from payrisk.streaming.sinks import Trigger, start_batches
 
-_DELIVERED = "delivered"
+FORM = "form"
+RECENT, SINGLE, TOTAL, FIRST_USE = "recent", "single", "total", "first use"
 
 # A payment's messages follow it in order, so that a flood of them can be cut into lanes.
 _BY_MESSAGE = replace(USER_TIME, tie="concat_ws(char(0), transaction_id, message_id)")
+# Totals are kept apart by these, for the measures that ask for a first country or a share.
+_TRAITS = ("country_code", "recipient_country")
+_TOTAL_MONEY = "decimal(27,2)"
 
 
 @dataclass(frozen=True)
 class HistorySettings:
-    """How a stream keeps history.
-
-    lateness: A payment up to this far behind the stream gets exact features, and is known if it
-        repeats. A later one is still served, from what history is left. None keeps everything.
-    state_keys: Users are hashed to this many state keys; a tenth of their number is a good choice.
-    max_state_rows: A user with more payments than this moves from the state store to the log.
-    heavy_users: Users who are in the log from the start, so that their payments don't even pass
-        through one task. `scale.skew.hot_values` finds them in an archive.
-    compact_every: The log is compacted after this many batches.
-
-    A checkpoint needs the same `state_keys` for life. Its `heavy_users` may lose no one, and may
-    gain only users who are new or have already moved.
+    """How a stream keeps history. None of this changes a result.
+
+    lateness: Totals stay hourly for long enough to serve payments up to this far behind the
+        stream. A later payment reads more dates of single payments.
+    fold_days: The length of the periods of older totals. It is fixed for the life of a checkpoint.
+    compact_every: This many batches are compacted into one, and so on upwards.
     """
 
-    lateness: timedelta | None = 4 * DAY
-    state_keys: int = 1 << 20
-    max_state_rows: int = 20_000
-    heavy_users: Sequence[str] = ()
+    lateness: timedelta = 4 * DAY
+    fold_days: int = 32
     compact_every: int = COMPACT_EVERY
 
 
@@ -78,13 +83,10 @@ class Batch:
     delivered: DataFrame
     unseen: DataFrame
     earlier: DataFrame
-    has_heavy_users: bool
 
     def new_payments(self, measures: Measures) -> DataFrame:
         """The unseen payments with their measures."""
-        # Users in the state store are small by construction, so there is nothing to sample for.
-        skew = None if self.has_heavy_users else Skew(USER_TIME)
-        return measure_against(self.unseen, self.earlier, measures, skew)
+        return measure_against(self.unseen, self.earlier, measures)
 
     def measure(self, messages: DataFrame, measures: Measures) -> DataFrame:
         """Add measures to delivered messages. Each repeat gets them, but counts in them once."""
@@ -94,9 +96,10 @@ class Batch:
 
 
 class UserHistory:
-    """Remembers `columns` of the stream's payments, for as long as `lookback` needs them.
+    """Remembers `columns` of the stream's payments, in the detail that `lookback` needs.
 
-    Rows for which `is_payment` doesn't hold are delivered, but not remembered.
+    Rows for which `is_payment` doesn't hold are delivered, but not remembered. A repeat is a row
+    with the id, user and time of an earlier one.
     """
 
     def __init__(
@@ -108,89 +111,145 @@ class UserHistory:
         settings: HistorySettings,
         is_payment: Column | None = None,
     ):
+        spark = stream.sparkSession
         self._stream = payment_columns(stream, list(dict.fromkeys([*stream.columns, *columns])))
+        self._lookback = lookback
         self._checkpoint = checkpoint
         self._settings = settings
         self._is_payment = F.lit(True) if is_payment is None else is_payment
-        self._is_listed = F.col("user_id").isin(list(settings.heavy_users))
-        lateness = settings.lateness
-        self._keep_for = None if lateness is None else lookback.longest + lateness
         inputs = [name for name in columns if name not in IDENTITY]
         self._columns = ["event_time", "transaction_id", "user_id", WEIGHT, *inputs]
-        self._schema = self._entries(self._stream).schema
-        loads = CompactedLog(
-            stream.sparkSession, f"{checkpoint}/heavy_users", self._schema, settings.compact_every
+        schema = self._entries(self._stream).withColumn(FORM, F.lit(RECENT)).schema
+        self._claim(Folder(spark, f"{checkpoint}/layout"), schema.simpleString())
+        self._horizons = Folder(spark, f"{checkpoint}/horizon")
+        self._log = CompactedLog(
+            spark, f"{checkpoint}/history", schema, settings.compact_every, key="user_id"
         )
-        self._log = HeavyUserLog(loads, lookback, self._keep_for)
 
     def start(self, handle: Callable[[Batch], None], trigger: Trigger = None) -> StreamingQuery:
         """Run the stream, calling `handle` with each micro-batch."""
-        self._claim_checkpoint()
-        delivered = self._stream.withColumn(ROLE, F.lit(_DELIVERED))
-        return start_batches(
-            delivered.unionByName(self._from_state_store(), allowMissingColumns=True),
-            lambda rows, load: handle(self._as_batch(rows, load)),
-            f"{self._checkpoint}/progress",
-            trigger,
-        )
 
-    def _claim_checkpoint(self) -> None:
-        """Refuse state that was laid out differently, which would silently look like no history."""
-        layouts = Folder(self._stream.sparkSession, f"{self._checkpoint}/layout")
-        own = f"{self._settings.state_keys}-{zlib.crc32(self._schema.simpleString().encode()):x}"
+        def each_batch(delivered: DataFrame, load: str) -> None:
+            with self.advanced(delivered, load) as batch:
+                handle(batch)
+
+        return start_batches(self._stream, each_batch, f"{self._checkpoint}/progress", trigger)
+
+    def seed(self, archive: DataFrame) -> None:
+        """Begin with the payments of an archive. A history that has begun is left as it is."""
+        if self._log.is_empty():
+            self._log.append(self._entries(archive).withColumn(FORM, F.lit(RECENT)), "seed")
+            self._log.compact_if_due(self._fold, self._date_part(), at_once=True)
+
+    @contextmanager
+    def advanced(self, delivered: DataFrame, load: str) -> Iterator[Batch]:
+        """Remember a cached micro-batch, unless this is a retry, and give it its history."""
+        if load not in self._log:
+            self._log.compact_if_due(self._fold, self._date_part())
+        payments = delivered.where(self._is_payment)
+        with cached(self._earlier(payments, load)) as earlier:
+            unseen = self._entries(payments).join(earlier, list(IDENTITY), "left_anti")
+            self._log.append(unseen.withColumn(FORM, F.lit(RECENT)), load)
+            yield Batch(load, delivered, self._log.read_load(load).drop(FORM), earlier)
+
+    def _claim(self, layouts: Folder, columns: str) -> None:
+        """Refuse history that was laid out differently, which would silently give other values."""
+        own = f"{self._settings.fold_days}-{zlib.crc32(columns.encode()):x}"
         if set(layouts.names()) - {own}:
-            raise ValueError("This checkpoint keeps other history columns or other state keys")
+            raise ValueError("This checkpoint keeps other history columns or other periods")
         layouts.mark(own)
 
-    def _entries(self, rows: DataFrame) -> DataFrame:
-        weighted = rows.where(self._is_payment).withColumn(WEIGHT, F.lit(1).cast(LONG))
-        return weighted.select(*self._columns)
-
-    def _from_state_store(self) -> DataFrame:
-        """Pass payments through keyed state, as integers and text, which survive it exactly."""
-        plain, restored = [], []
-        for name, kind in field_types(self._schema).items():
-            if kind == TIME:
-                plain.append(F.unix_micros(name).alias(name))
-                restored.append(F.timestamp_micros(name).alias(name))
-            else:
-                plain.append(F.col(name).cast(LONG if name == WEIGHT else TEXT))
-                restored.append(F.col(name).cast(kind))
-        memory = keyed_state.PaymentMemory(
-            self._columns,
-            self._settings.max_state_rows,
-            None if self._keep_for is None else micros(self._keep_for),
-            origin_columns(self._columns),
-        )
-        entries = self._entries(self._stream).where(~self._is_listed).select(*plain)
-        emitted = struct(**field_types(entries.schema), **{ROLE: TEXT})
-        state_key = F.pmod(F.xxhash64("user_id"), F.lit(self._settings.state_keys))
-        # Without a timeout Spark drops no row for being late.
-        return (
-            entries.withColumn("state_key", state_key)
-            .groupBy("state_key")
-            .applyInPandasWithState(
-                memory.update, emitted, keyed_state.STATE_SCHEMA, "append", "NoTimeout"
-            )
-            .select(*restored, ROLE)
-        )
-
-    def _as_batch(self, rows: DataFrame, load: str) -> Batch:
-        def having(role: str) -> DataFrame:
-            return rows.where(F.col(ROLE) == role).select(*self._columns)
-
-        delivered = rows.where(F.col(ROLE) == _DELIVERED).select(*self._stream.columns)
-        unseen, earlier = having(UNSEEN), having(EARLIER)
-        # There are few heavy users: each is listed by name, or has filled a state key.
-        is_heavy = self._is_listed | F.col(ROLE).isin(HEAVY_USER, HANDED_OVER)
-        users, handed_over = (
-            rows.where(is_heavy)
-            .agg(F.collect_set("user_id"), F.count_if(F.col(ROLE) == HANDED_OVER))
-            .first()
+    def _entries(self, payments: DataFrame) -> DataFrame:
+        entries = payment_columns(payments.withColumn(WEIGHT, F.lit(1).cast(LONG)), self._columns)
+        if "amount_usd" in self._columns:
+            entries = entries.withColumn("amount_usd", F.col("amount_usd").cast(_TOTAL_MONEY))
+        return entries if entries.isStreaming else first_per_key(entries, IDENTITY, self._columns)
+
+    def _earlier(self, payments: DataFrame, load: str) -> DataFrame:
+        """Rows that give `payments` the same measures as their users' whole past would."""
+
+        def joined(stored: DataFrame, wanted: DataFrame, key: Column, how: str) -> DataFrame:
+            # On a struct, both sides get a shuffle of their own, which Spark splits if skewed.
+            keys = wanted.distinct().select(F.struct("*").alias("wanted"))
+            return stored.join(keys, key == F.col("wanted"), how)
+
+        users, user = payments.select("user_id"), F.struct("user_id")
+        if not self._log.is_compacted():
+            return joined(self._log.read(without=load), users, user, "left_semi").drop(FORM)
+
+        hours = payments.select("user_id", period_number("event_time", HOUR).alias("hour"))
+        needed = (
+            hours.distinct()
+            .withColumn("back", F.explode(F.lit(self._hours_back())))
+            .select("user_id", self._period(F.col("hour") - F.col("back")).alias("period"))
         )
-        if handed_over:
-            self._log.take_over(having(HANDED_OVER), load)
-        if users:
-            logged, before = self._log.advance(self._entries(delivered), users, load)
-            unseen, earlier = unseen.unionByName(logged), earlier.unionByName(before)
-        return Batch(load, delivered, unseen, earlier, bool(users))
+        dates = needed.select(F.explode(self._days_of(F.col("period")))).distinct()
+        parts = [TOTAL, *(day for (day,) in dates.collect())]
+        own = joined(self._log.read(load, near=users, parts=parts), users, user, "left_semi")
+        form, mark = F.col(FORM), self._period(period_number("event_time", HOUR))
+        if "device_id" in self._columns:
+            needed = needed.union(payments.select("user_id", F.xxhash64("device_id")))
+            mark = F.when(form == FIRST_USE, F.xxhash64("device_id")).otherwise(mark)
+        marked = joined(own, needed, F.struct("user_id", mark.alias("period")), "left")
+        is_used = (form == RECENT) | ((form == TOTAL) == F.isnull("wanted"))
+        return marked.where(is_used).select(*self._columns)
+
+    def _hours_back(self) -> list[int]:
+        """The hours, counted back from a payment's own, that it needs single payments of."""
+        inside = range(math.ceil(self._lookback.payments / HOUR) + 1)
+        lengths = [length / HOUR for length in self._lookback.totals]
+        return sorted({*inside, *map(math.floor, lengths), *map(math.ceil, lengths)})
+
+    def _horizon(self) -> int:
+        """The first hour whose totals are hourly. It never goes back, so periods only merge."""
+        return max(map(int, self._horizons.names()))
+
+    def _period(self, hour: Column) -> Column:
+        """The first hour of the period that holds `hour`."""
+        folded = hour - F.pmod(hour, F.lit(24 * self._settings.fold_days))
+        return F.when(hour >= self._horizon(), hour).otherwise(folded)
+
+    def _days_of(self, period: Column) -> Column:
+        more = F.when(period >= self._horizon(), 0).otherwise(self._settings.fold_days - 1)
+        return F.sequence(floor_div(period, 24), floor_div(period, 24) + more)
+
+    @staticmethod
+    def _date_part() -> Column:
+        day = period_number("event_time", DAY).cast("string")
+        return F.when(F.col(FORM) == SINGLE, day).otherwise(TOTAL)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """Turn recent payments into single ones and totals, and merge each period's totals."""
+        hour = period_number("event_time", HOUR)
+
+        def recent_and(form: str) -> DataFrame:
+            return rows.where(F.col(FORM).isin(RECENT, form)).select(*self._columns)
+
+        # The median, so that a few payments dated far ahead don't age everyone's totals.
+        usual = recent_and(TOTAL).select(F.percentile_approx(hour, 0.5, 100)).first()[0] or 0
+        now = min(usual, (datetime.now(UTC) - EPOCH) // HOUR)
+        horizon = now - math.ceil((self._lookback.longest + self._settings.lateness) / HOUR)
+        self._horizons.mark(str(horizon - horizon % (24 * self._settings.fold_days)))
+        group = ["user_id", self._period(hour), *(name for name in _TRAITS if name in rows.columns)]
+        forms = {SINGLE: recent_and(SINGLE), TOTAL: _ends(recent_and(TOTAL), group)}
+        if "device_id" in self._columns:
+            uses = recent_and(FIRST_USE).select(*IDENTITY, "device_id", F.lit(0).alias(WEIGHT))
+            forms[FIRST_USE] = first_per_key(uses, ["user_id", "device_id"], self._columns[:2])
+        labelled = (own.withColumn(FORM, F.lit(form)) for form, own in forms.items())
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
+def _ends(history: DataFrame, group: list[Column | str]) -> DataFrame:
+    """Each group's first and last payment. The first takes in the counts and amounts between."""
+    sums = [name for name in (WEIGHT, "amount_usd") if name in history.columns]
+    payment = F.struct(*history.columns)
+    groups = history.groupBy(*group).agg(
+        F.min(payment).alias("first"),
+        F.max(payment).alias("last"),
+        *(F.sum(name).alias(name) for name in sums),
+    )
+    first = F.col("first")
+    for name in sums:
+        rest = F.col(name) - F.col("last")[name]
+        first = first.withField(name, rest.cast(history.schema[name].dataType))
+    return groups.select(F.inline(F.array(first, "last"))).where(F.col(WEIGHT) > 0)

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payrisk.functions.clock import MINUTE
+from payrisk.functions.clock import instant
 from payrisk.operators.features import (
     IDENTITY,
     ONLINE_FEATURES,
@@ -21,7 +21,6 @@ from payrisk.operators.messages import (
     parse_payments,
     split_unusable,
     to_messages,
-    transaction_trace,
 )
 from payrisk.operators.rules import Rule, base_rules, history_of
 from payrisk.operators.scoring import (
@@ -34,26 +33,43 @@ from payrisk.operators.scoring import (
     to_alert_records,
     to_score_records,
 )
-from payrisk.operators.velocity import VELOCITY_LIMIT
-from payrisk.schemas import SCORE
+from payrisk.schemas import LONG, MONEY, SCORE, TEXT, TEXT_LIST, TIME, struct
 from payrisk.session import cached, run_together
 from payrisk.sources.feature_store import FEATURE_ROW, ServedStore
 from payrisk.sources.stores import MergedTable, append_load
 from payrisk.sources.topics import Topic
-from payrisk.streaming.alerts import stream_velocity_alerts
+from payrisk.streaming.alerts import AlertSettings, VelocityAlerts
 from payrisk.streaming.history import Batch, HistorySettings, UserHistory
-from payrisk.streaming.sinks import Trigger, start_publishing
+from payrisk.streaming.sinks import Trigger
+
+# Who paid how much, and what else an audit row needs beside the published score.
+TRACE = struct(
+    transaction_id=TEXT,
+    user_id=TEXT,
+    amount=MONEY,
+    currency=TEXT,
+    payment_rail=TEXT,
+    country_code=TEXT,
+    event_time=TIME,
+    message_id=LONG,
+    rules_triggered=TEXT_LIST,
+    scored_at=TIME,
+)
 
 
 @dataclass(frozen=True)
 class ScoringSettings:
-    """What a scoring stream decides with, and how it runs."""
+    """What a scoring stream decides with, and how it runs.
+
+    `scored_at` may be a time or a column of the messages, as a replay of old ones needs. By default
+    it is the batch's own timestamp, which a retry gets again.
+    """
 
     rules: Sequence[Rule] = field(default_factory=base_rules)
     policy: RiskPolicy = DEFAULT_POLICY
     model_version: str = RULES_VERSION
-    velocity_limit: int = VELOCITY_LIMIT
-    source_lag: timedelta = MINUTE
+    scored_at: datetime | Column | None = None
+    alerts: AlertSettings = AlertSettings()
     history: HistorySettings = HistorySettings()
     trigger: Trigger = None
 
@@ -65,7 +81,9 @@ class ScoringSettings:
     def remember(self, parsed: DataFrame, checkpoint: str) -> UserHistory:
         """The history of the usable ones among parsed messages, as the measures need it."""
         columns, lookback = history_columns(self.measures), Lookback.of(self.measures)
-        return UserHistory(parsed, columns, lookback, checkpoint, self.history, is_usable())
+        whole_milliseconds = F.timestamp_millis(F.unix_millis(instant(self.scored_at)))
+        stamped = parsed.withColumn("scored_at", whole_milliseconds)
+        return UserHistory(stamped, columns, lookback, checkpoint, self.history, is_usable())
 
     def score(self, payments: DataFrame, batch: Batch) -> DataFrame:
         """Enrich and score payments of a batch."""
@@ -83,8 +101,8 @@ def start_scoring(
     """Publish a score record for every usable message, and one for every over-active user-hour.
 
     Repeated messages are scored again and count toward alerts, but count once in the features.
-    The folder `side_outputs` gets the tables `unusable`, `trace` and `high_risk`. Scores and
-    alerts are two queries, so that no score waits for an hour to close.
+    The folder `side_outputs` gets the tables `unusable`, `trace`, `high_risk` and `late`. Scores
+    and alerts are two queries, so that no score waits for an hour to close.
     """
     settings = settings or ScoringSettings()
     parsed = parse_payments(messages)
@@ -92,7 +110,8 @@ def start_scoring(
         parsed, output, feature_store, side_outputs, f"{checkpoint}/scores", settings
     )
     try:
-        return [scores, _start_alerts(parsed, output, f"{checkpoint}/alerts", settings)]
+        alerts = published_alerts(messages.sparkSession, output, side_outputs, checkpoint, settings)
+        return [scores, alerts.start(arrivals(parsed), "received_at", settings.trigger)]
     except Exception:
         scores.stop()
         raise
@@ -108,36 +127,42 @@ def _start_scores(
 ) -> StreamingQuery:
     def handle(batch: Batch) -> None:
         load = batch.load
-        without_heartbeats = batch.delivered.where(F.isnotnull("message_id"))
-        payments, unusable = split_unusable(without_heartbeats)
-        scored = settings.score(payments, batch).select(*FEATURE_ROW.names, *OUTCOME)
-        with cached(scored):
-            records = to_score_records(scored, settings.model_version)
-            output.publish(to_messages(records, SCORE), load)
+        payments, unusable = split_unusable(batch.delivered)
+        columns = dict.fromkeys([*FEATURE_ROW.names, *OUTCOME, *TRACE.names])
+        with cached(settings.score(payments, batch).select(*columns)) as scored:
+            # The trace comes first, so that whoever reads a score can find its payment.
+            append_load(scored.select(*TRACE.names), f"{side_outputs}/trace", load)
+            records = to_score_records(scored, settings.model_version, F.col("scored_at"))
             run_together(
                 parsed.sparkSession,
+                lambda: output.publish(to_messages(records, SCORE), load),
                 lambda: feature_store.upsert(scored.select(*FEATURE_ROW.names), load),
                 lambda: append_load(high_risk(scored), f"{side_outputs}/high_risk", load),
-                lambda: append_load(transaction_trace(payments), f"{side_outputs}/trace", load),
                 lambda: append_load(unusable, f"{side_outputs}/unusable", load),
             )
 
     return settings.remember(parsed, checkpoint).start(handle, settings.trigger)
 
 
-def _start_alerts(
-    parsed: DataFrame, output: Topic, checkpoint: str, settings: ScoringSettings
-) -> StreamingQuery:
-    # An unusable message counts for no one, but its arrival still moves the clock.
-    arrivals = parsed.select(
-        *(F.when(is_usable(), F.col(name)).alias(name) for name in IDENTITY), "received_at"
-    )
-    alerts = stream_velocity_alerts(
-        arrivals,
-        settings.velocity_limit,
-        arrival="received_at",
-        source_lag=settings.source_lag,
-        count_repeats=True,
-    )
-    records = to_alert_records(alerts, policy=settings.policy, model_version=settings.model_version)
-    return start_publishing(records, SCORE, output, checkpoint, settings.trigger)
+def arrivals(parsed: DataFrame) -> DataFrame:
+    """Parsed messages as alerts count them: an unusable one is no one's, but moves the clock."""
+    identity = (F.when(is_usable(), F.col(name)).alias(name) for name in IDENTITY)
+    return parsed.select(*identity, "message_id", "topic_partition", "received_at")
+
+
+def published_alerts(
+    spark: SparkSession,
+    output: Topic,
+    side_outputs: str,
+    checkpoint: str,
+    settings: ScoringSettings,
+) -> VelocityAlerts:
+    """The alerting half of the job. After a finite run, its `flush` publishes the last hours."""
+
+    def publish(alerts: DataFrame, load: str) -> None:
+        version = settings.model_version
+        records = to_alert_records(alerts, policy=settings.policy, model_version=version)
+        output.publish(to_messages(records, SCORE), load)
+
+    late, state = f"{side_outputs}/late", f"{checkpoint}/alerts"
+    return VelocityAlerts(spark, publish, late, state, settings.alerts, count_repeats=True)

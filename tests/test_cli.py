@@ -3,8 +3,8 @@
 import pytest
 
 from payrisk.cli import main
-from payrisk.jobs.backfill import score_table
 from payrisk.sources.feature_store import feature_store
+from tests.rows import by_id, messages_frame, payload, payment
 
 
 @pytest.fixture
@@ -28,12 +28,18 @@ def test_a_published_archive_feeds_every_topic_job(spark, folder, run, payments)
     stream = f"{topic} --until-caught-up --rules all --checkpoint {{out}}/checkpoint"
     run(f"score-stream {stream}1 --output-topic {{out}}/scores --feature-store {{out}}/store")
     run(f"audit-stream {stream}2 --audit {{out}}/audit --triggers {{out}}/triggers")
+    tables = "--audit {{out}}/audit{0} --triggers {{out}}/log{0} --side-outputs {{out}}/side{0}"
+    run(f"load-audit {tables.format(3)} --scores {{out}}/scores --payments {{out}}/archive")
+    published = "--score-topic {out}/scores --trace {out}/side/trace --until-caught-up"
+    run(f"load-audit-stream {tables.format(4)} {published} --checkpoint {{out}}/checkpoint4")
 
     def size(name):
         return spark.read.parquet(f"{folder}/{name}").count()
 
     assert size("typed") == size("archive") == payments.count() <= size("scores")
     assert size("audit") + size("side/refused") == payments.count()
+    assert size("audit") == size("audit3") == size("audit4")
+    assert size("triggers") == size("log3") == size("log4")
     users = payments.select("user_id").distinct().count()
     assert feature_store(spark, f"{folder}/store").read().count() == users
 
@@ -41,18 +47,36 @@ def test_a_published_archive_feeds_every_topic_job(spark, folder, run, payments)
 def test_batch_loads(spark, folder, run, payments):
     archive = "--payments {data}/payments.parquet"
     run(f"rescore {archive} --output {{out}}/scores --model-version v7 --scored-at 2025-05-01")
-    records = score_table(spark, f"{folder}/scores").read()
+    records = spark.read.parquet(f"{folder}/scores")
     assert records.where("model_version = 'v7'").count() == payments.count()
 
     load = f"{archive} --side-outputs {{out}}/side"
     tables = "--audit {out}/audit --triggers {out}/triggers"
     run(f"load-audit {load} {tables} --scores {{data}}/score_records.parquet")
+    first_load = spark.read.parquet(f"{folder}/audit").count()
+    run(f"load-audit {load} {tables} --scores {{out}}/scores")
+    filled = spark.read.parquet(f"{folder}/audit")
+    assert filled.where("model_version = 'v7'").count() == filled.count() - first_load > 0
+    with pytest.raises(ValueError, match="neither score records nor messages"):
+        run(f"load-audit {load} {tables} --scores {{data}}/payments.parquet")
+    run(f"load-triggers {tables} --side-outputs {{out}}/side2 --scores {{out}}/scores")
     run(f"load-snapshots {load} --snapshots {{out}}/snapshots --times 2025-04-01 2025-04-02")
     run("query rule_effectiveness {data} --output {out}/report")
     for name in ("audit", "triggers", "snapshots", "report"):
         assert spark.read.parquet(f"{folder}/{name}").count() > 0
 
 
+def test_a_finite_run_publishes_the_alerts_of_its_last_hour(spark, folder, run):
+    burst = [payload(payment(str(n))) for n in range(11)]
+    messages_frame(spark, burst).write.parquet(f"{folder}/in")
+    stream = "--input {out}/in --side-outputs {out}/side --until-caught-up --checkpoint {out}/state"
+    run(f"score-stream {stream}1 --output-topic {{out}}/scores --feature-store {{out}}/store")
+    assert spark.read.parquet(f"{folder}/scores").where("payload LIKE '%VELOCITY%'").count() == 1
+    run(f"enrich-stream {stream}2 --payments {{data}}/payments.parquet --output {{out}}/features")
+    counts = by_id(spark.read.parquet(f"{folder}/features"), "txn_count_1h")
+    assert counts == {str(n): n + 1 for n in range(11)}
+
+
 def test_an_unknown_query_is_refused(run):
     with pytest.raises(SystemExit):
         run("query nothing_like_it {data}")

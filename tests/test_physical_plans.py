@@ -8,10 +8,11 @@ from payrisk.functions.clock import DAY
 from payrisk.operators import messages, reports, scoring
 from payrisk.operators.features import FEATURES, with_history
 from payrisk.plans.catalog import all_queries
-from payrisk.schemas import AUDIT_TABLE
+from payrisk.schemas import AUDIT_TABLE, SNAPSHOT_TABLE
+from payrisk.sources.stores import latest_table
 from payrisk.sources.tables import read_table
 from payrisk.sources.unique import ParquetTable
-from tests.rows import START
+from tests.rows import START, frame
 
 
 @pytest.fixture
@@ -65,3 +66,25 @@ def test_the_dashboard_skips_old_partitions_and_rows(spark, odd_dir, folder, pla
     text = plan(reports.hourly_fraud_summary(trail.read(), START + 40 * DAY))
     assert re.search(r"PartitionFilters: \[[^\]]*txn_date#\d+ >= 2025-04-03", text)
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(transaction_time", text)
+
+
+def test_hot_keys_cost_one_more_scan_of_the_archive(spark, odd_dir, plan, small_slices):
+    text = plan(with_history(read_table(spark, odd_dir, "payments"), FEATURES, keep=()))
+    assert text.count("FileScan") == 1 and "Scan ExistingRDD" in text
+
+
+def test_snapshot_keys_are_checked_on_their_own_dates(spark, odd_dir, folder, plan):
+    table = ParquetTable(spark, folder, SNAPSHOT_TABLE)
+    table.restore(read_table(spark, odd_dir, "user_features_snapshot"))
+    load = frame(spark, [{"user_id": "ann", "snapshot_time": START}], SNAPSHOT_TABLE.schema)
+    text = plan(table.lacks(load))
+    assert re.search(r"PartitionFilters: \[[^\]]*snapshot_date#\d+ <= 2025-03-01", text)
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, folder, plan):
+    table = latest_table(spark, folder, ["id"], ["n"], compact_every=2)
+    for number in range(3):
+        table.upsert(spark.range(100).selectExpr("id", f"{number} AS n"))
+    found = table.read(spark.range(7, 9))
+    assert re.search(r"PushedFilters: \[In\(key_bucket, \[-1,\d+,\d+\]", plan(found))
+    assert sorted(map(tuple, found.collect())) == [(7, 2), (8, 2)]

@@ -19,6 +19,7 @@ from payrisk.operators.views import register_hourly_fraud_summary
 from payrisk.schemas import ARCHIVE_TABLE, AUDIT_TABLE, SNAPSHOT_TABLE, TRIGGER_TABLE
 from payrisk.session import shared_folder
 from payrisk.sources.feature_store import ServedStore, export_features
+from payrisk.sources.folders import Folder
 from payrisk.sources.stores import append_load, latest_table, read_loads, summed_table
 from payrisk.sources.tables import read_table, read_tables
 from payrisk.sources.unique import ParquetTable, open_table
@@ -61,7 +62,8 @@ def test_compaction_keeps_sums_and_removes_only_what_this_run_wrote(spark, tmp_p
             table.upsert(pairs(spark, a=1), f"batch{number}")
     assert by_id(table.read(), "value", "key") == {"a": 105}
     loads = [path.name.partition("-")[2] for path in sorted(tmp_path.iterdir())]
-    assert loads == ["earlier-run", "compacted", "batch3", "compacted", "batch4"]
+    assert "earlier-run" in loads and "batch0" not in loads
+    assert loads[-3:] == ["compacted2", "batch3", "batch4"]
 
 
 def test_merging_touches_only_the_dates_of_new_payments(spark, tmp_path):
@@ -124,12 +126,46 @@ def test_snapshots_are_added_once_and_stored_ones_stay(spark, folder):
     assert by_id(table.read(), "txn_count_7d", "snapshot_time") == {times[0]: 1, times[1]: 2}
 
 
-def test_a_second_backfill_leaves_one_record_per_payment(spark, folder):
-    rows = [payment("a"), payment("b", HOUR)]
-    backfill.backfill_scores(frame(spark, rows), folder, "v1", START + DAY)
-    backfill.backfill_scores(frame(spark, rows[1:] * 2), folder, "v2", START + 2 * DAY)
-    stored = backfill.score_table(spark, folder).read()
-    assert by_id(stored, "model_version") == {"a": "v1", "b": "v2"}
+def test_the_last_backfill_wins_whatever_its_time(spark, tmp_path):
+    rows, output = [payment("a"), payment("b", HOUR), payment("c", DAY)], f"{tmp_path}/scores"
+    backfill.backfill_scores(frame(spark, []), output)
+    assert audit.read_scores(spark, output).isEmpty()
+    backfill.backfill_scores(frame(spark, rows), output, "v1", START + 9 * DAY)
+    untouched = files_in(f"{output}/event_date=2025-03-02")
+    backfill.backfill_scores(frame(spark, rows[1:2] * 2), output, "v0", START + 2 * DAY)
+    assert by_id(spark.read.parquet(output), "model_version") == {"a": "v1", "b": "v0", "c": "v1"}
+    assert untouched == files_in(f"{output}/event_date=2025-03-02") != {}
+
+
+def test_a_backfill_that_broke_off_while_swapping_loses_nothing(spark, folder, monkeypatch):
+    output, take_in = f"{folder}/scores", Folder.take_in
+
+    def failing(self, path, name):
+        if self.path == output:
+            raise OSError("lost")
+        take_in(self, path, name)
+
+    backfill.backfill_scores(frame(spark, [payment("a")]), output, "v1")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(Folder, "take_in", failing)
+        backfill.backfill_scores(frame(spark, [payment("b")]), output, "v2")
+    backfill.backfill_scores(frame(spark, [payment("c")]), output, "v3")
+    assert by_id(spark.read.parquet(output), "model_version") == {"a": "v1", "b": "v2", "c": "v3"}
+
+
+def test_an_index_takes_in_rows_that_were_stored_without_it(spark, folder):
+    def load(indexed, *names):
+        table = ParquetTable(spark, folder, ARCHIVE_TABLE, indexed=indexed)
+        table.append_new(frame(spark, [payment(name, len(names) * DAY) for name in names]))
+        return table
+
+    load(True, "a")
+    load(False, "a", "b")
+    table = load(True, "a", "b", "c")
+    serials = by_id(spark.read.parquet(folder), "archive_id")
+    assert serials["a"] < serials["b"] < serials["c"]
+    checked = table.lacks(frame(spark, [payment("c")]))
+    assert checked.isEmpty() and all("/_keys/" in file for file in checked.inputFiles())
 
 
 def test_a_refresh_writes_only_the_touched_groups(spark, odd_dir, tmp_path):

@@ -1,16 +1,18 @@
 """Streams against their batch results, through late data, failures and restarts."""
 
-import json
 import random
 from collections import Counter
 from datetime import timedelta
 from functools import partial
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from payrisk.functions.clock import DAY, HOUR, MINUTE, SECOND, TICK
+from payrisk.operators.arrival import features_on_arrival
 from payrisk.operators.features import (
     FEATURES,
     IDENTITY,
@@ -26,34 +28,40 @@ from payrisk.operators.features import (
 )
 from payrisk.operators.lateness import counts_on_arrival
 from payrisk.operators.messages import from_messages
-from payrisk.operators.rules import all_rules, history_of
+from payrisk.operators.rules import all_rules, custom_rule, history_of
 from payrisk.schemas import ARCHIVED_PAYMENT, AUDIT_TABLE, MESSAGE, SCORE, TRIGGER_TABLE
-from payrisk.session import shuffles_sized_for
+from payrisk.session import session_sized_for
 from payrisk.sources.feature_store import feature_store
 from payrisk.sources.folders import Folder
-from payrisk.sources.replay import Replay, play
-from payrisk.sources.stores import append_load, new_load_name
+from payrisk.sources.replay import Replay, batch_cuts, play
+from payrisk.sources.stores import (
+    COMPACT_EVERY,
+    CompactedLog,
+    append_load,
+    new_load_name,
+    read_loads,
+)
 from payrisk.sources.tables import read_table
 from payrisk.sources.topics import TextTopic
 from payrisk.sources.unique import ParquetTable
-from payrisk.streaming import monitoring
-from payrisk.streaming.alerts import stream_velocity_alerts
-from payrisk.streaming.auditing import start_auditing
-from payrisk.streaming.condense import condensed_for
-from payrisk.streaming.enrichment import start_enriching, start_features
-from payrisk.streaming.history import HistorySettings
+from payrisk.streaming import monitoring, watermark
+from payrisk.streaming.alerts import ALERT, AlertSettings, VelocityAlerts
+from payrisk.streaming.auditing import start_audit_loading, start_auditing
+from payrisk.streaming.enrichment import start_enriching, start_features, start_warm_features
+from payrisk.streaming.history import HistorySettings, UserHistory
 from payrisk.streaming.matching import match_scores_with_payments
 from payrisk.streaming.scoring import ScoringSettings, start_scoring
-from payrisk.streaming.sinks import start_table
+from payrisk.streaming.sinks import UNTIL_CAUGHT_UP, start_table
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import START, by_id, frame, message, payload, payment
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with shuffles_sized_for(spark, 0):
-        yield
-    for query in spark.streams.active:
+@pytest.fixture
+def spark(spark):
+    """A session with few partitions, in which no stream outlives its test."""
+    small = session_sized_for(spark, 0)
+    yield small
+    for query in small.streams.active:
         query.stop()
 
 
@@ -84,14 +92,13 @@ def failing_once(action):
 
 
 @pytest.mark.parametrize(
-    "options",
-    [{}, {"max_state_rows": 45}, {"heavy_users": ["hot", ""]}],
-    ids=["state store", "moving to the log", "log from the start"],
+    "history",
+    [HistorySettings(), HistorySettings(timedelta(0), fold_days=3, compact_every=2)],
+    ids=["as they came", "compacted"],
 )
-def test_stream_features_equal_batch_features(spark, odd_dir, folder, options):
+def test_stream_features_equal_batch_features(spark, odd_dir, folder, history):
     payments = read_table(spark, odd_dir, "payments")
     measures = {name: m for name, m in FEATURES.items() if m.lookback <= 7 * DAY}
-    history = HistorySettings(timedelta(0), state_keys=3, compact_every=2, **options)
     output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
     replay = Replay(payments, f"{folder}/input", F.unix_micros("event_time"), batches=5)
     play(lambda stream: start_features(stream, output, checkpoint, measures, history), replay)
@@ -100,7 +107,10 @@ def test_stream_features_equal_batch_features(spark, odd_dir, folder, options):
     assert_same_rows(rows_of(spark.read.parquet(output).select(*columns)), expected)
 
 
-def test_a_condensed_history_gives_the_same_measures(spark):
+@pytest.mark.parametrize(
+    "lateness, share", [(4 * DAY, 0.6), (-25 * DAY, 0.8)], ids=["hourly", "spans in folded periods"]
+)
+def test_stored_totals_give_the_same_measures(spark, folder, lateness, share):
     draw = random.Random(11)
 
     def spend(number, after):
@@ -124,35 +134,49 @@ def test_a_condensed_history_gives_the_same_measures(spark):
         **features("payment_no"),
         "uneven": txn_count(7 * DAY + 25 * MINUTE),
     }
-    batch, history = (
-        payment_columns(frame(spark, rows), history_columns(measures)).withColumn(WEIGHT, F.lit(1))
+    columns = history_columns(measures)
+    batch, whole = (
+        payment_columns(frame(spark, rows), columns).withColumn(WEIGHT, F.lit(1))
         for rows in (new, past)
     )
-    condensed = condensed_for(batch, history, Lookback.of(measures))
-    assert condensed.count() < 0.6 * len(past)
-    found, expected = (rows_of(measure_against(batch, h, measures)) for h in (condensed, history))
-    assert_same_rows(found, expected)
+    stream, settings = Feed(spark, f"{folder}/input").stream, HistorySettings(lateness, fold_days=4)
+    history = UserHistory(stream, columns, Lookback.of(measures), folder, settings)
+    history.seed(frame(spark, past))
+    with history.advanced(batch, "new") as served:
+        assert served.earlier.count() < share * len(past)
+        found = rows_of(served.new_payments(measures))
+    assert_same_rows(found, rows_of(measure_against(batch, whole, measures)))
 
 
-@pytest.mark.parametrize("heavy_users", [[], ["ann"]], ids=["state store", "log"])
-def test_expired_history_is_dropped_but_still_counted(spark, tmp_path, heavy_users):
+def test_expired_history_is_dropped_but_still_counted(spark, tmp_path):
     feed, output = Feed(spark, f"{tmp_path}/input"), f"{tmp_path}/output"
     measures = features("payment_no", "txn_count_1h", "device_age_days", "time_since_last_txn_sec")
-    history = HistorySettings(timedelta(0), heavy_users=heavy_users, compact_every=2)
+    history = HistorySettings(timedelta(0), fold_days=8, compact_every=2)
     query = start_features(feed.stream, output, f"{tmp_path}/checkpoint", measures, history)
-    feed.send([payment(f"old{n:02}", n * MINUTE) for n in range(20)], query)
-    feed.send([payment("later", 40 * DAY)], query)
+    feed.send([payment(f"old{n:02}", n * HOUR) for n in range(20)], query)
+    others = [payment(f"bob{n}", 40 * DAY, user_id="bob") for n in range(30)]
+    feed.send([payment("later", 40 * DAY), *others], query)
     feed.send([payment("last", 40 * DAY + MINUTE)], query)
     last = spark.read.parquet(output).where("transaction_id = 'last'").select(*measures)
     assert tuple(last.first()) == (22, 2, 40, 60)
+    working = spark.read.parquet(f"{tmp_path}/checkpoint/history/*/part=total")
+    kept = working.where("user_id = 'ann'").select("transaction_id", WEIGHT).collect()
+    assert sorted(kept) == [("later", 1), ("old00", 0), ("old00", 19), ("old19", 1)]
 
-    if heavy_users:
-        compacted = spark.read.parquet(f"{tmp_path}/checkpoint/heavy_users/*-compacted")
-        kept = [*by_id(compacted, "user_id"), "last"]
-    else:
-        state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint/progress")
-        kept = [row[1] for row in json.loads(state.first().value.groupState[0])["ann"]]
-    assert sorted(kept) == ["last", "later", "old00", "old19"]
+
+@pytest.mark.parametrize("compact_every", [8, 2], ids=["as they came", "compacted"])
+def test_payments_from_behind_the_horizon_are_exact(spark, folder, compact_every, either_path):
+    feed, output = Feed(spark, f"{folder}/input"), f"{folder}/output"
+    measures = features("txn_count_1h", "txn_amount_avg_7d", "payment_no")
+    history = HistorySettings(compact_every=compact_every)
+    query = start_features(feed.stream, output, f"{folder}/checkpoint", measures, history)
+    feed.send([payment(f"day {n}", n * DAY) for n in range(20)], query)
+    feed.send([payment(f"day 60, {n}", 60 * DAY) for n in range(30)], query)
+    feed.send([payment("day 61", 61 * DAY)], query)
+    feed.send([payment("late", 10 * MINUTE), payment("day 5", 5 * DAY)], query)
+    written = spark.read.parquet(output)
+    assert tuple(written.where("transaction_id = 'late'").select(*measures).first()) == (2, 20.0, 2)
+    assert by_id(written, "payment_no")["day 61"] == 51 and written.count() == 52
 
 
 def test_late_and_future_payments_are_served_and_revise_nothing(spark, folder):
@@ -165,8 +189,8 @@ def test_late_and_future_payments_are_served_and_revise_nothing(spark, folder):
     assert counts == {"a": 1, "b": 2, "c": 3, "future": 1, "late": 3}
 
 
-@pytest.mark.parametrize("max_state_rows", [100, 1], ids=["state store", "while moving to the log"])
-def test_a_failed_batch_is_redone_without_loss_or_repeats(spark, folder, max_state_rows):
+@pytest.mark.parametrize("compact_every", [8, 2], ids=["as they came", "while compacting"])
+def test_a_failed_batch_is_redone_without_loss_or_repeats(spark, folder, compact_every):
     feed, output = Feed(spark, f"{folder}/input"), f"{folder}/output"
 
     def write(rows, load):
@@ -180,10 +204,11 @@ def test_a_failed_batch_is_redone_without_loss_or_repeats(spark, folder, max_sta
         feed.stream,
         features("payment_no"),
         checkpoint=f"{folder}/checkpoint",
-        history=HistorySettings(max_state_rows=max_state_rows),
+        history=HistorySettings(compact_every=compact_every),
     )
     query = start(write)
-    feed.send([payment("a")], query)
+    for _ in range(2):
+        feed.send([payment("a")], query)
     query.stop()
     feed.send([payment("a"), payment("b", HOUR)])
     for broken in (lose, failing_once(write)):
@@ -202,7 +227,7 @@ def test_a_checkpoint_with_another_layout_is_refused(spark, folder):
     stream = Feed(spark, f"{folder}/input").stream
     start = partial(start_features, stream, f"{folder}/output", f"{folder}/checkpoint")
     start().stop()
-    changes = [{"history": HistorySettings(state_keys=7)}, {"measures": features("payment_no")}]
+    changes = [{"history": HistorySettings(fold_days=7)}, {"measures": features("payment_no")}]
     for change in changes:
         with pytest.raises(ValueError, match="This checkpoint"):
             start(**change)
@@ -221,27 +246,121 @@ def test_every_copy_in_a_flood_is_scored_as_the_one_payment(spark, folder, small
     }
 
 
-def test_alerts_wait_for_their_hour_and_then_release_it(spark, folder):
-    feed, output = Feed(spark, f"{folder}/input"), f"{folder}/output"
-    alerts = stream_velocity_alerts(feed.stream, threshold=1)
-    start = partial(start_table, alerts, output, f"{folder}/checkpoint")
-    deadline = START + HOUR + 5 * SECOND
+ARRIVAL = ARCHIVED_PAYMENT[:].add("topic_partition", "integer")
 
-    def emitted():
-        return by_id(spark.read.schema(alerts.schema).parquet(output), "txn_count", "window_start")
 
-    query = start()
-    feed.send([payment("a"), payment("future", 400 * DAY, sent_at=START)], query)
-    feed.send([payment("a"), payment("b", MINUTE, sent_at=deadline)], query)
-    assert emitted() == {}
-    query.stop()
-    query = start()
+class Alerting:
+    """An alerting job with a limit of one payment an hour, and what it has written."""
+
+    def __init__(self, spark, folder, **settings):
+        self.spark, self.folder = spark, folder
+        self.feed = Feed(spark, f"{folder}/input", ARRIVAL)
+        self.settings = AlertSettings(threshold=1, **settings)
+        self.start()
+
+    def start(self):
+        def write(alerts, load):
+            append_load(alerts, f"{self.folder}/output", load)
+
+        late, checkpoint = f"{self.folder}/late", f"{self.folder}/checkpoint"
+        self.job = VelocityAlerts(self.spark, write, late, checkpoint, self.settings)
+        self.query = self.job.start(self.feed.stream)
+
+    def send(self, *rows):
+        self.feed.send([{"topic_partition": 0, **row} for row in rows], self.query)
+
+    def alerts(self):
+        rows = rows_of(read_loads(self.spark, f"{self.folder}/output", ALERT))
+        hours = [(row["window_start"] - START) // HOUR for row in rows]
+        return sorted((row["user_id"], hour, row["txn_count"]) for row, hour in zip(rows, hours))
+
+    def ignored(self):
+        return by_id(self.spark.read.parquet(f"{self.folder}/late"), "reason")
+
+
+def burst(user, after, partition=0):
+    changes = {"user_id": user, "topic_partition": partition}
+    return [payment(f"{user} {after} {n}", after, **changes) for n in range(2)]
+
+
+def test_alerts_wait_for_their_hour_and_then_release_it(spark, folder):
+    run, deadline = Alerting(spark, folder, backlog=list), START + HOUR + 5 * SECOND
+    run.send(payment("a"), payment("future", 400 * DAY, sent_at=START))
+    run.send(payment("a"), payment("b", MINUTE, sent_at=deadline))
+    assert run.alerts() == []
+    run.query.stop()
+    run.start()
     too_late = payment("too late", 3 * MINUTE, sent_at=deadline + TICK)
-    feed.send([payment("c", 2 * MINUTE, sent_at=deadline), too_late], query)
-    feed.send([{"sent_at": deadline + SECOND}], query)
-    assert emitted() == {START: 3}
-    held = spark.read.format("statestore").option("operatorId", 1).load(f"{folder}/checkpoint")
-    assert {row.key.transaction_id for row in held.collect()} == {"future", None}
+    run.send(payment("c", 2 * MINUTE, sent_at=deadline), too_late)
+    assert run.alerts() == [("ann", 0, 3)] and run.ignored() == {"too late": "late"}
+    for _ in range(COMPACT_EVERY - 2):
+        run.send({"sent_at": deadline + SECOND})
+    held = CompactedLog(spark, f"{folder}/checkpoint/open").read()
+    assert set(by_id(held, "user_id")) == {"future"} and len(run.alerts()) == 1
+
+
+def test_hours_wait_for_a_partition_that_is_read_behind(spark, folder, monkeypatch):
+    clock = SimpleNamespace(time=lambda: 1000)
+    monkeypatch.setattr(watermark, "time", clock)
+    run = Alerting(spark, folder)
+    run.send(payment("ahead", 62 * MINUTE))
+    run.send(*burst("bob", 40 * MINUTE, partition=1))
+    clock.time = lambda: 2000
+    run.send(payment("further", 63 * MINUTE, user_id="cy"))
+    run.send(*burst("bob", 50 * MINUTE, partition=1))
+    assert run.alerts() == []
+    run.send(payment("caught up", 61 * MINUTE, user_id="di", topic_partition=1))
+    assert run.alerts() == [("bob", 0, 4)] and run.ignored() == {}
+
+
+@pytest.mark.parametrize("behind", [[], [1]], ids=["idle", "silent but behind"])
+def test_only_an_idle_partition_stops_holding_hours_open(spark, folder, monkeypatch, behind):
+    clock = SimpleNamespace(time=lambda: 1000)
+    monkeypatch.setattr(watermark, "time", clock)
+    run = Alerting(spark, folder, backlog=lambda: behind)
+    run.send(*burst("bob", MINUTE, partition=1))
+    run.send({"sent_at": START + 2 * HOUR})
+    assert run.alerts() == []
+    clock.time = lambda: 1060
+    run.send({"sent_at": START + 2 * HOUR})
+    run.send(payment("woken", 2 * MINUTE, topic_partition=1))
+    expected = ([], {}) if behind else ([("bob", 0, 2)], {"woken": "closed"})
+    assert (run.alerts(), run.ignored()) == expected
+
+
+def test_a_finite_run_emits_its_last_hours_and_can_be_resumed(spark, folder):
+    run = Alerting(spark, folder, backlog=list)
+    run.send(*burst("ann", MINUTE), payment("first", user_id="bob"))
+    run.query.stop()
+    for _ in range(2):
+        run.job.flush()
+    assert run.alerts() == [("ann", 0, 2)]
+    run.start()
+    run.send(*burst("ann", 2 * MINUTE), *burst("bob", 2 * MINUTE), *burst("ann", 5 * HOUR))
+    run.query.stop()
+    run.job.flush()
+    assert run.alerts() == [("ann", 0, 2), ("ann", 5, 2), ("bob", 0, 3)]
+
+
+def test_matched_replays_keep_the_waiting_rows_few(spark, folder):
+    payments = frame(spark, [payment(str(n), n * HOUR) for n in range(300)])
+    scores = payments.where("int(transaction_id) >= 200").selectExpr(
+        "transaction_id", "event_time AS scored_at"
+    )
+    cuts = batch_cuts(payments, F.unix_micros("event_time"), 10)
+
+    def start(*streams):
+        matched = match_scores_with_payments(*streams, disorder=SECOND)
+        return start_table(matched, f"{folder}/output", f"{folder}/checkpoint")
+
+    (query,) = play(
+        start,
+        Replay(scores, f"{folder}/scores", F.unix_micros("scored_at"), cuts=cuts),
+        Replay(payments, f"{folder}/payments", F.unix_micros("event_time"), cuts=cuts),
+    )
+    assert spark.read.parquet(f"{folder}/output").count() == 100
+    sizes = [state.numRowsTotal for batch in query.recentProgress for state in batch.stateOperators]
+    assert len(sizes) >= 20 and max(sizes) <= 70
 
 
 def test_matching_waits_for_either_side_and_then_lets_go(spark, folder):
@@ -275,7 +394,7 @@ def test_the_main_job_feeds_all_outputs_once_despite_a_failure(spark, folder, mo
     feed, topic = Feed(spark, f"{folder}/input", MESSAGE), TextTopic(f"{folder}/output")
     store = feature_store(spark, f"{folder}/store")
     monkeypatch.setattr(store, "upsert", failing_once(store.upsert))
-    settings = ScoringSettings(velocity_limit=2)
+    settings = ScoringSettings(alerts=AlertSettings(threshold=2, idle_after=timedelta(0)))
     start = partial(start_scoring, feed.stream, topic, store, folder, f"{folder}/state", settings)
     first = [payment("a", merchant_id="m"), payment("b", MINUTE, **RISKY)]
     later = [payment("c", 2 * DAY, recipient_country="SG")]
@@ -306,9 +425,9 @@ def test_the_main_job_feeds_all_outputs_once_despite_a_failure(spark, folder, mo
 
 def test_auditing_stores_each_payment_once_despite_a_failure(spark, folder, monkeypatch):
     feed = Feed(spark, f"{folder}/input", MESSAGE)
-    audit = ParquetTable(spark, f"{folder}/audit", AUDIT_TABLE)
-    triggers = ParquetTable(spark, f"{folder}/triggers", TRIGGER_TABLE)
-    monkeypatch.setattr(audit, "append_new", failing_once(audit.append_new))
+    audit = ParquetTable(spark, f"{folder}/audit", AUDIT_TABLE, indexed=True)
+    triggers = ParquetTable(spark, f"{folder}/triggers", TRIGGER_TABLE, indexed=True)
+    monkeypatch.setattr(audit, "_write", failing_once(audit._write))
     start = partial(start_auditing, feed.stream, audit, triggers, folder, f"{folder}/state")
 
     with pytest.raises(StreamingQueryException, match="executor lost"):
@@ -326,6 +445,80 @@ def test_auditing_stores_each_payment_once_despite_a_failure(spark, folder, monk
     assert by_id(spark.read.parquet(f"{folder}/refused"), "country_code") == {"odd": "IDN"}
 
 
+def test_the_audit_trail_holds_what_was_published(spark, folder, monkeypatch):
+    feed, topic = Feed(spark, f"{folder}/input", MESSAGE), TextTopic(f"{folder}/output")
+    audit = ParquetTable(spark, f"{folder}/audit", AUDIT_TABLE)
+    triggers = ParquetTable(spark, f"{folder}/triggers", TRIGGER_TABLE)
+    monkeypatch.setattr(audit, "lacks", Mock(wraps=audit.lacks))
+    settings = ScoringSettings([custom_rule("ANY", "true", weight=0.7)], model_version="own")
+    store, loader = feature_store(spark, f"{folder}/store"), f"{folder}/loader"
+    scorer = start_scoring(feed.stream, topic, store, folder, f"{folder}/state", settings)
+    topic.publish(spark.createDataFrame([("{damaged",)], ["value"]), "stray")
+    first = [payment("a", amount="7"), payment("odd", country_code="IDN")]
+    for number, rows in enumerate([first, [payment("a"), payment("odd"), payment("b")]]):
+        feed.send(arrivals(rows, 10 * number), *scorer)
+        source = (topic.read_stream(spark), f"{folder}/trace")
+        query = start_audit_loading(*source, audit, triggers, loader, loader, UNTIL_CAUGHT_UP)
+        query.awaitTermination()
+    assert by_id(audit.read().where("model_version = 'own'"), "amount") == {"a": 7, "b": 20}
+    assert by_id(triggers.read(), "rule_name") == {"a": "ANY", "b": "ANY"}
+    assert by_id(spark.read.parquet(f"{loader}/refused"), "country_code") == {"odd": "IDN"}
+    assert spark.read.parquet(f"{loader}/unusable").count() == 1 and audit.lacks.call_count == 2
+
+
+def test_a_warm_start_reads_the_archive_once(spark, folder):
+    feed, output = Feed(spark, f"{folder}/input", MESSAGE), f"{folder}/output"
+    batches = [[payment("old", DAY), payment("a", MINUTE)], [payment("a"), payment("b", MINUTE)]]
+    for number, archived in enumerate(["old", "ignored"]):
+        archive = frame(spark, [payment(archived)] * 2)
+        query = start_warm_features(archive, feed.stream, output, folder, f"{folder}/checkpoint")
+        feed.send([*arrivals(batches[number], 10 * number), message(10 * number + 9, "")], query)
+        query.stop()
+    assert by_id(spark.read.parquet(output), "txn_count_1h") == {"a": 2, "b": 3}
+    assert spark.read.parquet(f"{folder}/unusable").count() == 2
+
+
+def test_features_on_arrival_match_brute_force_in_any_order(spark, either_path):
+    draw = random.Random(5)
+    rows = [
+        payment(
+            str(number),
+            draw.choice([0, 6, 29, 31]) * DAY + draw.randrange(100) * 30 * MINUTE,
+            str(draw.randrange(99)),
+            user_id=draw.choice("aaab"),
+            merchant_id=draw.choice([None, *"lmnopqr"]),
+            device_id=draw.choice([None, *"tuvwxyz"]),
+            recipient_country=draw.choice([None, "SG"]),
+        )
+        for number in range(300)
+    ]
+
+    def brute_force(place):
+        own = rows[place]
+        seen = [(own["event_time"] - row["event_time"], row) for row in rows[: place + 1]]
+        seen = [x for x in seen if x[0] >= timedelta(0) and x[1]["user_id"] == own["user_id"]]
+        hour, day, week, month = (
+            [row for age, row in seen if age < span] for span in (HOUR, DAY, 7 * DAY, 30 * DAY)
+        )
+        device_ages = [age // DAY for age, row in seen if row["device_id"] == own["device_id"]]
+        return (
+            len(hour),
+            float(sum(row["amount"] for row in week)) / len(week),
+            len({row["merchant_id"] for row in day} - {None}),
+            min((age // SECOND for age, _ in seen[:-1]), default=None),
+            own["device_id"] and max(device_ages),
+            sum(row["recipient_country"] == "SG" for row in month) / len(month),
+        )
+
+    columns = history_columns(ONLINE_FEATURES)
+    known, arrived = (
+        payment_columns(frame(spark, some), columns).withColumn(WEIGHT, F.lit(1))
+        for some in (rows[:60], rows[60:])
+    )
+    found = features_on_arrival(arrived, known, "int(transaction_id)").collect()
+    assert {int(row[0]): row[3:] for row in found} == {n: brute_force(n) for n in range(60, 300)}
+
+
 def test_counters_report_each_batch_and_add_up_across_restarts(spark, folder):
     feed, output = Feed(spark, f"{folder}/input", MESSAGE), f"{folder}/output"
     for texts, counts in ((["{}", None], (2, 1, 1, 1)), ([payload(payment("a"))], (1, 1, 0, 0))):
