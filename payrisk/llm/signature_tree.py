@@ -94,6 +94,8 @@ class SignatureTree:
                 continue
             below = (2 * pairs[:, :, None] + [[[0, 0, 1, 1]], [[0, 1, 0, 1]]]).reshape(2, -1)
             below = below[:, (below[0] <= below[1]) & (self._first_set[below[1]] < len(self._sets))]
+            # One set meets all others first, which merges a crowd before its other pairs come up.
+            below = below[:, np.argsort(below[0], kind="stable")]
             waiting += [below[:, at : at + step] for at in reversed(range(0, below.shape[1], step))]
 
     def _surviving(self, pairs: np.ndarray) -> np.ndarray:
