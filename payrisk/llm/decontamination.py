@@ -25,6 +25,7 @@ from payrisk.llm.words import LETTER_OR_DIGIT, Words, blank_wide_punctuation, fo
 _BLOCKS = 8
 _WINDOWS_AT_ONCE = 1 << 16
 _ITEMS_AT_ONCE = 256
+_ITEM_OVERHEAD = 100
 _MATCH = pa.schema(
     {
         "item_id": pa.int64(),
@@ -213,7 +214,7 @@ def drop_leaks(
 def _parts(benchmark: DataFrame, settings: LeakSettings) -> Iterator[pa.Table]:
     """The distinct items, in tables that exceed `part_bytes` by one item at most."""
     items = benchmark.select("item_id", "text").where(F.isnotnull("text")).distinct()
-    size = F.octet_length("text") + 8
+    size = F.octet_length("text") + _ITEM_OVERHEAD
     total = items.select(F.sum(size)).first()[0] or 0
     if total <= settings.part_bytes:
         yield items.toArrow()
