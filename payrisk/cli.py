@@ -192,7 +192,7 @@ def ingest_topic(spark: SparkSession, args: Namespace) -> None:
 def merge_archive(spark: SparkSession, args: Namespace) -> None:
     """Add the payment topic's new payments to the archive."""
     messages = _topic(args, args.input).read(spark)
-    archive = open_table(spark, args.archive, ARCHIVE_TABLE, args.repeat_days)
+    archive = open_table(spark, args.archive, ARCHIVE_TABLE, repeat_days=args.repeat_days)
     ingest.merge_into_archive(messages, archive, f"{args.side_outputs}/unusable", args.load)
 
 
