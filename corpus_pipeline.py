@@ -1,19 +1,23 @@
 """From raw documents to training shards: filter, de-duplicate, decontaminate, mix and shard.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given. To run all of them and write the shards:
+
+    spark-submit corpus_pipeline.py <data folder> <new output folder>
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.llm.decontamination import drop_leaks
 from payrisk.llm.frames import word_count
 from payrisk.llm.queries import SHARDS, standard_mix, toxicity_model
-from payrisk.llm.sharding import assign_shards, equal_shards
+from payrisk.llm.sharding import assign_shards, equal_shards, write_shards
 from payrisk.llm.similarity_join import drop_near_copies
 from payrisk.llm.tables import read_corpus
 from payrisk.llm.toxicity import drop_toxic
-from payrisk.session import work_folder
+from payrisk.session import build_session, work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a folder's documents into training shards.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus"), args.data_dir), args.output)
