@@ -139,7 +139,9 @@ class _Counter:
             blanks = [_NO_WORD] * (len(words) - length + 1)
             yield records_of(_label(language, _NGRAM, length - 1), *blanks, *own[1:], seen, 1)
             context = _label(language, _CONTEXT, length - 1)
-            yield records_of(context, *blanks, *own[:-1], seen, adjusted)
+            contexts = records_of(context, *blanks, *own[:-1], seen, adjusted)
+            # A longest context is followed as often as it is seen, which the suffixes tell already.
+            yield contexts.compress((length < len(words)) | (own[-2] == _START), axis=1)
             classes, sizes = np.unique(language << 3 | np.minimum(adjusted, 5), return_counts=True)
             tally = _label(classes >> 3, _COUNT_OF_COUNTS, length)
             yield records_of(tally, *[_NO_WORD] * (len(words) - 1), classes & 7, sizes, 0)
@@ -195,12 +197,17 @@ def _weights(tallies: DataFrame, settings: ModelSettings) -> DataFrame:
         .unionByName(words.selectExpr("language", "length", "adjusted", "1 AS ngrams"))
     )
     languages = words.groupBy(F.col("context").alias("key")).agg(*sums, F.count("*").alias("words"))
-    contexts = tallies.where(F.col("kind") == _CONTEXT).unionByName(languages, True)
-    stored = (
-        ngrams.where("length > 1")
-        .unionByName(words.where(F.col("seen") >= settings.min_count), True)
-        .join(discounts, ["language", "length"])
-        .selectExpr(*names[1:], "seen", "adjusted - discounts[int(least(adjusted, 3)) - 1] AS mass")
+    common_words = words.where(F.col("seen") >= settings.min_count)
+    kept = ngrams.where("length > 1").select(words.columns).union(common_words)
+    totals = ["key", "seen", "adjusted"]
+    contexts = (
+        kept.where(F.col("length") == settings.order - 1)
+        .selectExpr("key", "seen", "seen AS adjusted")
+        .union(tallies.where(F.col("kind") == _CONTEXT).select(totals))
+        .union(languages.select(totals))
+    )
+    stored = kept.join(discounts, ["language", "length"]).selectExpr(
+        *names[1:], "seen", "adjusted - discounts[int(least(adjusted, 3)) - 1] AS mass"
     )
     backoffs = (
         stored.groupBy("context")
