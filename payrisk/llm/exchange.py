@@ -95,7 +95,8 @@ class Exchange:
     def by_shard(self, blocks: DataFrame) -> GroupedData:
         """Group what was sent by the shard that it is for."""
         for hop, reach in enumerate(self._reaches()[:-1], 1):
-            lanes = blocks.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(reach)))
+            # By sender, so that a repeated task fills the same lanes however it cuts its blocks.
+            lanes = blocks.withColumn("lane", F.spark_partition_id() % reach)
             blocks = lanes.groupBy("shard", "lane").applyInArrow(self._relay(hop), BLOCKS)
         return blocks.groupBy("shard")
 
