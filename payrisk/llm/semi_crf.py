@@ -143,10 +143,7 @@ def fit_crf(
         true = own.start + np.flatnonzero(labels[own])
         touches = candidates.ends[true[:-1]] == candidates.starts[true[1:]]
         touches &= sequence[true[:-1]] == sequence[true[1:]]
-        previous, is_last = np.zeros(len(true), int), np.ones(len(true), bool)
-        previous[1:], is_last[:-1] = labels[true[:-1]] * touches, ~touches
-        np.subtract.at(step_slope, (previous, labels[true]), 1)
-        np.subtract.at(step_slope, (labels[true[is_last]], 0), 1)
+        step_slope -= _transition_counts(labels[true], touches, types)
         step_slope[0, 0] = 0
         step_history += step_slope**2
         steps -= rate * step_slope / np.sqrt(step_history)
@@ -156,3 +153,13 @@ def fit_crf(
         weight_history[used] += slope**2
         weights[used] -= rate * slope / np.sqrt(weight_history[used])
     return SemiMarkovCrf(SortedHashes(known), weights.astype(np.float32), steps)
+
+
+def _transition_counts(entities: np.ndarray, touches: np.ndarray, types: int) -> np.ndarray:
+    """How often each label follows each, given the entities' labels and which touch the next."""
+    counts = np.zeros((types + 1, types + 1))
+    previous, leads_outside = np.zeros(len(entities), int), np.ones(len(entities), bool)
+    previous[1:], leads_outside[:-1] = entities[:-1] * touches, ~touches
+    np.add.at(counts, (previous, entities), 1)
+    np.add.at(counts, (entities[leads_outside], 0), 1)
+    return counts

@@ -35,27 +35,9 @@ class Sentences(NamedTuple):
         A sentence ends at a line break or at one of `.!?` before white space. Overlong words and
         sentences are cut into several, so nothing is lost and nothing drowns a single word.
         """
-        data, offsets = joined_bytes(blank_wide_punctuation(fold_case(texts)))
-        codes = np.frombuffer(data, np.uint8).copy()
-        marks = np.flatnonzero(np.frombuffer(data.translate(_PUNCTUATION), bool))
-        after_stop = marks[np.isin(codes[marks], list(b".!?"))] + 1
-        codes[after_stop[codes[after_stop] == ord(" ")]] = ord("\n")
-        codes = np.delete(codes, marks)
-        offsets = offsets - np.searchsorted(marks, offsets)
+        codes, offsets = _without_punctuation(fold_case(texts))
         data, starts, ends, _ = Words.of_bytes(codes.tobytes(), offsets, NOT_SPACE)
-
-        is_letter = ends - starts == 1
-        joins = is_letter[:-1] & is_letter[1:] & (np.diff(starts) == 2) & (codes[ends[:-1]] == 32)
-        joins = np.pad(joins, 1)[: len(starts) + 1]
-        joins &= np.roll(joins, 1) | np.roll(joins, -1)
-        starts, ends = starts[~joins[:-1]], ends[~joins[1:]]
-
-        pieces = (ends - starts - 1) // MAX_WORD_BYTES + 1
-        if pieces.max(initial=1) > 1:
-            whole = owners(pieces)
-            starts = starts[whole] + ranges(np.zeros_like(pieces), pieces) * MAX_WORD_BYTES
-            ends = np.minimum(starts + MAX_WORD_BYTES, ends[whole])
-
+        starts, ends = _cut_long_words(*_join_spaced_letters(codes, starts, ends))
         closed = np.searchsorted(starts, np.flatnonzero(codes == ord("\n")))
         lengths = np.diff(closed, prepend=0)
         parts = -(-lengths // MAX_SENTENCE_WORDS)
@@ -73,3 +55,31 @@ class Sentences(NamedTuple):
         pairs = np.sort(self.sentence << 32 | word_ids)
         pairs = pairs[run_starts(pairs)]
         return pairs >> 32, pairs & (2**32 - 1)
+
+
+def _without_punctuation(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' joined bytes and offsets, with a line break after each sentence and no marks."""
+    data, offsets = joined_bytes(blank_wide_punctuation(texts))
+    codes = np.frombuffer(data, np.uint8).copy()
+    marks = np.flatnonzero(np.frombuffer(data.translate(_PUNCTUATION), bool))
+    after_stop = marks[np.isin(codes[marks], list(b".!?"))] + 1
+    codes[after_stop[codes[after_stop] == ord(" ")]] = ord("\n")
+    return np.delete(codes, marks), offsets - np.searchsorted(marks, offsets)
+
+
+def _join_spaced_letters(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """Make one word of three or more single letters with single spaces between them."""
+    is_letter = ends - starts == 1
+    is_close = (np.diff(starts) == 2) & (codes[ends[:-1]] == ord(" "))
+    joins_previous = np.pad(is_letter[:-1] & is_letter[1:] & is_close, 1)[: len(starts) + 1]
+    joins_previous &= np.roll(joins_previous, 1) | np.roll(joins_previous, -1)
+    return starts[~joins_previous[:-1]], ends[~joins_previous[1:]]
+
+
+def _cut_long_words(starts: np.ndarray, ends: np.ndarray) -> tuple:
+    pieces = (ends - starts - 1) // MAX_WORD_BYTES + 1
+    if pieces.max(initial=1) == 1:
+        return starts, ends
+    whole = owners(pieces)
+    starts = starts[whole] + ranges(np.zeros_like(pieces), pieces) * MAX_WORD_BYTES
+    return starts, np.minimum(starts + MAX_WORD_BYTES, ends[whole])

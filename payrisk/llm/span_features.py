@@ -10,83 +10,92 @@ from payrisk.llm.semi_crf import Candidates
 from payrisk.llm.words import LETTER_OR_DIGIT, Words, blank_wide_punctuation, joined_bytes
 
 MAX_ENTITY_TOKENS = 14
-# Every entity holds a digit, an at sign or a spelled-out dot.
+# Every entity holds an anchor: a digit, an at sign or a spelled-out dot.
 ANCHOR_PATTERN = r"(?i)[0-9@]|(^|[^a-z])dot([^a-z]|$)"
 
 _STARTS_AT_ONCE = 1 << 13
 _LUHN_DOUBLED = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
 _AT, _DOT = Words.of(pa.array(["at dot"])).hashes()
+# The kinds of token beside the marks, whose kind is their byte.
 _WORD, _NUMBER, _MIXED = 300, 400, 500
 
 
 class Tokens:
-    """Texts as runs of letters and digits, single marks and line breaks; each ends in a break."""
+    """Texts as runs of letters and digits, single marks and line breaks; each ends in a break.
+
+    `text` is each token's text, and `starts` and `ends` its place there in code points. The tokens
+    of text `i` are those from `bounds[i]` up to `bounds[i + 1]`.
+    """
 
     def __init__(self, texts: pa.Array):
         data, offsets = joined_bytes(blank_wide_punctuation(texts))
         codes = np.frombuffer(data, np.uint8)
-        inside = np.frombuffer(data.translate(LETTER_OR_DIGIT), bool)
-        goes_on = np.append(inside[:-1] & inside[1:], False)
+        in_run = np.frombuffer(data.translate(LETTER_OR_DIGIT), bool)
+        goes_on = np.append(in_run[:-1] & in_run[1:], False)
         is_filled = (codes > ord(" ")) | (codes == ord("\n"))
         starts = np.flatnonzero(is_filled & ~np.roll(goes_on, 1))
         ends = np.flatnonzero(is_filled & ~goes_on) + 1
-        self.bounds = np.searchsorted(starts, offsets)
-        words = Words(data.lower(), starts, ends, self.bounds)
-        self.text = words.texts()
-        follow_ups = np.flatnonzero(codes >> 6 == 2)
-        origins, self.starts, self.ends = (
-            places - np.searchsorted(follow_ups, places) for places in (offsets, starts, ends)
-        )
-        self.starts -= origins[self.text]
-        self.ends -= origins[self.text]
-
-        digit_places = np.flatnonzero(codes - np.uint8(ord("0")) < 10)
-        self._digits = np.searchsorted(digit_places, np.append(starts, len(codes)))
-        values = codes[digit_places] - ord("0")
-        is_even = np.arange(len(values)) % 2 == 0
-        terms = np.where([is_even, ~is_even], _LUHN_DOUBLED[values], values)
-        self._luhn = np.stack([totals_before(either) for either in terms])
+        words = Words(data.lower(), starts, ends, np.searchsorted(starts, offsets))
+        self.bounds, self.text = words.bounds, words.texts()
 
-        first, size, digits = codes[starts].astype(np.int64), ends - starts, np.diff(self._digits)
-        self._word = words.hashes()
-        self._shape = np.select(
-            [digits == size, digits > 0, inside[starts]],
-            [_NUMBER + np.minimum(size, 20), _MIXED + np.digitize(size, [8, 14]), _WORD],
-            first,
+        continuation_bytes = np.flatnonzero(codes >> 6 == 2)
+        origins, first, last = (
+            at - np.searchsorted(continuation_bytes, at) for at in (offsets, starts, ends)
         )
-        self._kind = np.where(self._shape < _WORD, self._shape, self._shape // 100 * 100)
-        self._is_glued = starts == np.roll(ends, 1)
-        self._can_open = inside[starts] | np.isin(first, list(b"+("))
-        self._can_close = inside[starts]
-        self._last_word = np.maximum.accumulate(np.arange(len(starts)) * (self._kind == _WORD))
-        leading = first << 16 | codes.take(starts + 1, mode="clip").astype(np.int64) << 8
-        leading |= codes.take(starts + 2, mode="clip")
-        is_over_255 = (size > 3) | (size == 3) & (leading > int.from_bytes(b"255"))
-        flags = {
-            "anchors": (digits > 0) | (first == ord("@")) | (self._word == _DOT),
-            "breaks": first == ord("\n"),
-            "ats": (first == ord("@")) | (self._word == _AT),
-            "dots": (first == ord(".")) | (self._word == _DOT),
-            "spaces": ~self._is_glued,
-            "words": inside[starts] & (digits < size),
-            "large": (digits == size) & is_over_255,
-        }
-        self._totals = {name: totals_before(flag) for name, flag in flags.items()}
+        self.starts, self.ends = first - origins[self.text], last - origins[self.text]
+        self._sum_digits(codes, starts)
+        self._classify(words, codes, in_run[starts])
 
     def candidates(self) -> Iterator[Candidates]:
         """All bounded segments within a line that hold an anchor, in slabs ordered by start."""
         anchors, breaks, count = self._totals["anchors"], self._totals["breaks"], len(self.text)
+        can_close = self._kind >= _WORD
+        can_open = can_close | np.isin(self._kind, list(b"+("))
         farthest = np.minimum(np.arange(count) + MAX_ENTITY_TOKENS, count)
-        openings = np.flatnonzero(self._can_open & (anchors[farthest] > anchors[:-1]))
+        openings = np.flatnonzero(can_open & (anchors[farthest] > anchors[:-1]))
         for done in range(0, len(openings), _STARTS_AT_ONCE):
             starts = openings[done : done + _STARTS_AT_ONCE, None]
             lasts = np.minimum(starts + np.arange(MAX_ENTITY_TOKENS), count - 1)
-            fits = self._can_close[lasts] & (anchors[lasts + 1] > anchors[starts])
+            fits = can_close[lasts] & (anchors[lasts + 1] > anchors[starts])
             rows, columns = np.nonzero(fits & (breaks[lasts + 1] == breaks[starts]))
             outlines = (self._outline(x, lasts)[rows, columns] for x in (self._shape, self._kind))
             first, end = starts[rows, 0], lasts[rows, columns] + 1
             yield Candidates(first, end, self._features(first, end, *outlines))
 
+    def _sum_digits(self, codes: np.ndarray, starts: np.ndarray) -> None:
+        """The digits before each token, and running Luhn sums that double the even or odd ones."""
+        places = np.flatnonzero(codes - np.uint8(ord("0")) < 10)
+        self._digits = np.searchsorted(places, np.append(starts, len(codes)))
+        values, is_even = codes[places] - ord("0"), np.arange(len(places)) % 2 == 0
+        terms = np.where([is_even, ~is_even], _LUHN_DOUBLED[values], values)
+        self._luhn = np.stack([totals_before(either) for either in terms])
+
+    def _classify(self, words: Words, codes: np.ndarray, is_run: np.ndarray) -> None:
+        """Each token's kind, its shape, which adds its length, and running counts of traits."""
+        first, second, third = (
+            codes.take(words.starts + step, mode="clip").astype(np.int64) for step in range(3)
+        )
+        size, digits = words.ends - words.starts, np.diff(self._digits)
+        kinds = [digits == size, digits > 0, is_run]
+        self._kind = np.select(kinds, [_NUMBER, _MIXED, _WORD], first)
+        lengths = np.select(kinds, [np.minimum(size, 20), np.digitize(size, [8, 14]), 0])
+        self._shape = self._kind + lengths
+        self._word = words.hashes()
+        self._last_word = np.maximum.accumulate(np.arange(len(size)) * (self._kind == _WORD))
+        self._is_glued = words.starts == np.roll(words.ends, 1)
+        leading = first << 16 | second << 8 | third
+        is_over_255 = (size > 3) | (size == 3) & (leading > int.from_bytes(b"255"))
+        traits = {
+            "anchors": (digits > 0) | (first == ord("@")) | (self._word == _DOT),
+            "breaks": first == ord("\n"),
+            "ats": (first == ord("@")) | (self._word == _AT),
+            "dots": (first == ord(".")) | (self._word == _DOT),
+            "spaces": ~self._is_glued,
+            "words": is_run & (digits < size),
+            "large": (digits == size) & is_over_255,
+        }
+        self._totals = {name: totals_before(trait) for name, trait in traits.items()}
+
     def _outline(self, classes: np.ndarray, members: np.ndarray) -> np.ndarray:
         """A hash of the classes and spacing of each row's tokens, up to each column."""
         word = self._word[members]
@@ -97,19 +106,18 @@ class Tokens:
     def _features(
         self, first: np.ndarray, end: np.ndarray, shapes: np.ndarray, kinds: np.ndarray
     ) -> np.ndarray:
-        def held(name: str, skip: int = 0) -> np.ndarray:
-            return np.minimum(self._totals[name][end] - self._totals[name][first + skip], 5)
+        """One hash per template and segment. A template is a combination of properties."""
+
+        def held(trait: str, skip: int = 0) -> np.ndarray:
+            return np.minimum(self._totals[trait][end] - self._totals[trait][first + skip], 5)
 
         low, high = self._digits[first], self._digits[end]
         digits = np.minimum(high - low, 21)
         luhn_sum = self._luhn[high % 2, high] - self._luhn[high % 2, low]
         is_luhn = (luhn_sum % 10 == 0) & (digits > 12)
         words, ats, dots, spaces = held("words"), held("ats"), held("dots"), held("spaces", 1)
-        kind, is_glued, beyond = self._kind, self._is_glued, (end + 1) % len(self._kind)
-        left, right = kind[first - 1] * is_glued[first], kind[end] * is_glued[end]
-        further_left = kind[first - 2] * is_glued[first - 1] * is_glued[first]
-        further_right = kind[beyond] * is_glued[beyond] * is_glued[end]
-        templates = [
+        kind, word, is_glued = self._kind, self._word, self._is_glued
+        inside = [
             [np.zeros_like(first)],
             [shapes, is_luhn, held("large") > 0],
             [kinds],
@@ -117,13 +125,16 @@ class Tokens:
             [ats, dots, spaces, words > 0],
             [dots, held("large"), words, end - first],
             [kind[first], kind[end - 1], spaces],
-            [left, further_left],
-            [right, further_right],
-            [self._word[first - 1], is_glued[first]],
-            [self._word[end], is_glued[end]],
-            [self._word[end - 1] * (kind[end - 1] == _WORD)],
-            [self._word[self._last_word[first - 1]] * (kind[first - 1] != ord("\n")), kinds],
+            [word[end - 1] * (kind[end - 1] == _WORD)],
         ]
-        return np.stack(
-            [hash_columns([np.full(len(first), number), *x]) for number, x in enumerate(templates)]
-        )
+        left, right = kind[first - 1] * is_glued[first], kind[end] * is_glued[end]
+        beyond = (end + 1) % len(kind)
+        around = [
+            [left, kind[first - 2] * is_glued[first - 1] * is_glued[first]],
+            [right, kind[beyond] * is_glued[beyond] * is_glued[end]],
+            [word[first - 1], is_glued[first]],
+            [word[end], is_glued[end]],
+            [word[self._last_word[first - 1]] * (kind[first - 1] != ord("\n")), kinds],
+        ]
+        templates = enumerate([*inside, *around])
+        return np.stack([hash_columns([np.full(len(first), n), *own]) for n, own in templates])

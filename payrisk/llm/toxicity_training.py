@@ -100,18 +100,9 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, settings: TrainingSettings) -> To
     toxic_uses = is_positive[sentence]
     landmarks = _landmarks(vocabulary, evidence, word[toxic_uses], word[~toxic_uses], settings)
 
-    random = np.random.default_rng(settings.seed)
-    rows, columns, labels = [sentence], [word], [toxic_uses]
-    for copy in range(1, settings.disguises + 1):
-        disguised = word[toxic_uses]
-        for use in np.flatnonzero(is_cue[disguised]):
-            vocabulary.append(_with_inserted_letter(vocabulary[disguised[use]], random))
-            disguised[use] = len(vocabulary) - 1
-        rows.append(sentence[toxic_uses] + copy * len(is_positive))
-        columns.append(disguised)
-        labels.append(np.ones(len(disguised), bool))
-    sentence, word, toxic_uses = map(np.concatenate, (rows, columns, labels))
-
+    sentence, word, toxic_uses = _with_disguises(
+        (sentence, word, toxic_uses), vocabulary, is_cue, settings
+    )
     whitening, starts = landmarks.whitening(), run_starts(sentence)
     used, word = np.unique(word, return_inverse=True)
     kernel_values = landmarks.matrix([vocabulary[number] for number in used], np.float16)
@@ -204,9 +195,26 @@ def _landmarks(
     return Landmarks([*suspects.words, *(others[word] for word in nearest)], settings.kernel)
 
 
-def _with_inserted_letter(word: str, random: np.random.Generator) -> str:
-    place = random.integers(1, max(len(word), 2))
-    return word[:place] + chr(random.integers(ord("a"), ord("z") + 1)) + word[place:]
+def _with_disguises(
+    uses: tuple, vocabulary: list[str], is_cue: np.ndarray, settings: TrainingSettings
+) -> list[np.ndarray]:
+    """Add disguised copies of the toxic sentences to arrays of sentence, word and label.
+
+    The disguised words are appended to the `vocabulary`.
+    """
+    (sentence, word, is_toxic), copies = uses, [uses]
+    random = np.random.default_rng(settings.seed)
+    for copy in range(1, settings.disguises + 1):
+        disguised = word[is_toxic]
+        for use in np.flatnonzero(is_cue[disguised]):
+            cue = vocabulary[disguised[use]]
+            place = random.integers(1, max(len(cue), 2))
+            letter = chr(random.integers(ord("a"), ord("z") + 1))
+            disguised[use] = len(vocabulary)
+            vocabulary.append(cue[:place] + letter + cue[place:])
+        renumbered = sentence[is_toxic] + copy * (sentence[-1] + 1)
+        copies.append((renumbered, disguised, np.ones(len(disguised), bool)))
+    return [np.concatenate(field) for field in zip(*copies)]
 
 
 def _sentence_features(
