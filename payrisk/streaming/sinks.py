@@ -38,14 +38,14 @@ def start_batches(
     `load` is the same when a batch is retried and differs otherwise, also between jobs that share
     an output and after a checkpoint has been replaced.
     """
-    # A stateful stream runs in a copy of the session that has adaptive execution turned off.
+    # A stream runs in a copy of the session, which may have adaptive execution turned off.
     # A union takes the session of its left side, so `handle` works in the caller's own.
     in_own_session = stream.sparkSession.createDataFrame([], stream.schema).limit(0)
 
     def each_batch(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(batch):
-            # The count runs the whole batch, so state is saved even if all outputs skip the load.
+            # The count fills the cache, which tells Spark whether the batch is small.
             if batch.count():
                 handle(in_own_session.union(batch), f"{query_id}-{number:010}")
 
