@@ -88,8 +88,7 @@ class Tokens(NamedTuple):
 
 def _key(language: np.ndarray, words: Iterable[np.ndarray]) -> np.ndarray:
     """The hash of an n-gram. Leading places without a word make no difference."""
-    rolling = reduce(lambda key, word: mix(key + word), words, np.zeros_like(language))
-    return mix(rolling + language * GOLDEN)
+    return mix(reduce(lambda key, word: (key + word) * GOLDEN, words, 0) + language)
 
 
 def _label(language: np.ndarray, kind: int, length: int) -> np.ndarray:
@@ -258,7 +257,6 @@ class LanguageModel:
         passes = [settled(counter.tallies(texts, current)) for current in range(settings.passes)]
         tallies = reduce(DataFrame.unionByName, passes)
         tokens = tallies.where(f"kind = {_NGRAM} AND length = 1").select(F.sum("seen")).first()[0]
-        shards *= settings.passes
 
         def store(shard: tuple, terms: pa.Table) -> pa.Table:
             keys, weights = _sorted_arrays(terms)
@@ -290,60 +288,61 @@ class LanguageModel:
         languages that the model lacks, gets no row.
         """
         texts = documents.select("id", "lang", "text")
-        scorer = _Scorer.sized(self.settings, self.frequent, self.shards, texts.count())
+        scorer = _Scorer.sized(self.settings.order, self.frequent, self.shards, texts.count())
+        own_pass = F.pmod(F.xxhash64("id"), F.lit(self.settings.passes))
         passes = [
-            settled(scorer.partial_sums(texts, self.arrays, current))
+            settled(scorer.sums(texts.where(own_pass == current), self.arrays))
             for current in range(self.settings.passes)
         ]
-        total = (F.sum("weight") * WEIGHT_UNIT).alias("log_probability")
-        return reduce(DataFrame.unionByName, passes).groupBy("id").agg(total)
+        total = (F.col("weight") * WEIGHT_UNIT).alias("log_probability")
+        return reduce(DataFrame.unionByName, passes).select("id", total)
 
 
 @dataclass(frozen=True)
 class _Scorer:
     """Sends records of a key and a text's id to the model's shards, and sums their answers."""
 
-    settings: ModelSettings
+    order: int
     frequent: Broadcast
     questions: Exchange
     answers: Exchange
 
     @classmethod
-    def sized(cls, settings: ModelSettings, frequent: Broadcast, shards: int, texts: int) -> Self:
+    def sized(cls, order: int, frequent: Broadcast, shards: int, texts: int) -> Self:
         questions = Exchange(shards, lambda own: own[0] & _ROUTE_BITS, lambda own: own)
         groups = texts // _TEXTS_PER_SHARD + 1
         answers = Exchange(groups, lambda own: mix(own[0]), lambda own: summed(own, own[0], 1))
-        return cls(settings, frequent, questions, answers)
+        return cls(order, frequent, questions, answers)
 
-    def partial_sums(self, texts: DataFrame, arrays: DataFrame, current: int) -> DataFrame:
-        asked = texts.mapInArrow(lambda own: self.questions.send(self._ask(own, current)), BLOCKS)
-        due = arrays.where(F.col("shard") % self.settings.passes == current).groupBy("shard")
-        together = self.questions.by_shard(asked).cogroup(due)
+    def sums(self, texts: DataFrame, arrays: DataFrame) -> DataFrame:
+        asked = texts.mapInArrow(lambda own: self.questions.send(self._ask(own)), BLOCKS)
+        together = self.questions.by_shard(asked).cogroup(arrays.groupBy("shard"))
         answered = together.applyInArrow(lambda asks, stored: self._answer(asks, stored), BLOCKS)
         return self.answers.by_shard(answered).applyInArrow(
             lambda own: pa.table([*self.answers.receive(own).view(np.int64)], ["id", "weight"]),
             "id long, weight long",
         )
 
-    def _ask(self, batches: Iterable[pa.RecordBatch], current: int) -> Iterator[np.ndarray]:
+    def _ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """Records of a key, an id, and a weight that is known already."""
         known, weights = SortedHashes(self.frequent.value[0]), self.frequent.value[1]
-        passes = self.settings.passes
+        weights = np.append(weights.view(np.int64), 0)
         for chunk in text_chunks(batches):
             ids = chunk["id"].to_numpy().view(np.uint64)
-            words, text, language, place = Tokens.of(chunk, self.settings.order)
-            sums = np.zeros(len(ids), np.uint64)
-            for length in range(self.settings.order + 1):
+            words, text, language, place = Tokens.of(chunk, self.order)
+            answered, ngram = np.zeros(len(words), np.int64), []
+            for length in range(self.order + 1):
                 # The start marks are not predicted, but do bring their backoffs.
-                ends = np.flatnonzero(place >= (-1 if length else 0))
-                keys = _key(language[ends], (words[ends - back] for back in range(length)[::-1]))
-                is_due = (keys & _ROUTE_BITS) % passes == current
-                keys, owner = keys[is_due], text[ends[is_due]]
+                counts = place >= (-1 if length else 0)
+                keys = _key(language, ngram)
                 found = known.find(keys)
-                np.add.at(sums, owner[found >= 0], weights[found[found >= 0]])
-                yield records_of(keys[found < 0], ids[owner[found < 0]], 0)
+                answered += weights[found] * counts
+                open_ends = np.flatnonzero(counts & (found < 0))
+                yield records_of(keys[open_ends], ids[text[open_ends]], 0)
+                ngram.insert(0, np.roll(words, length))
             # What the broadcast has answered rides along under a key that no n-gram has.
-            yield records_of((mix(ids) >> 40) * passes + current, ids, sums)
+            sums = np.diff(totals_before(answered)[np.searchsorted(text, np.arange(len(ids) + 1))])
+            yield records_of(mix(ids) & _ROUTE_BITS, ids, sums)
 
     def _answer(self, asks: pa.Table, stored: pa.Table) -> pa.Table:
         if not len(asks):
