@@ -50,6 +50,16 @@ def settled(rows: DataFrame) -> DataFrame:
     return saved
 
 
+def join_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on a non-null `key` that may be very frequent in `rows`.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle made for it, which
+    an aggregate by the same key doesn't. Joining on a struct gives each side such a shuffle.
+    """
+    keyed = table.withColumn("_key", F.struct(key)).drop(key)
+    return rows.join(keyed, F.struct(key) == F.col("_key"), how).drop("_key")
+
+
 def hash_cell(hashed: str, total: int) -> Column:
     """Cut `total` rows, ordered by a 64-bit hash, into about as many cells as a cell has rows."""
     return F.shiftright(hashed, 63 - total.bit_length() // 2)
