@@ -70,19 +70,23 @@ class Exchange:
 
     `combine` merges records of one key and runs before and after every shuffle, so a frequent key
     costs no more than a rare one. With more than `fan_out` shards, records take several hops, which
-    keeps the blocks large.
+    keeps the blocks large. Blocks are sorted by the 32-bit `sorted_field`, if any, to pack smaller.
     """
 
     shards: int
     route: Callable[[np.ndarray], np.ndarray]
     combine: Callable[[np.ndarray], np.ndarray]
     fan_out: int = 4096
+    sorted_field: int | None = None
 
     def send(self, pieces: Iterable[np.ndarray], hop: int = 0) -> Iterator[pa.RecordBatch]:
         """In a task: turn records into rows of the schema `BLOCKS`."""
         for records in map(self.combine, _gathered(pieces)):
             address = self.route(records) % self.shards // self._reaches()[hop]
-            order = np.argsort((address - address.min()).astype(np.uint16), kind="stable")
+            if self.sorted_field is None:
+                order = np.argsort((address - address.min()).astype(np.uint16), kind="stable")
+            else:
+                order = np.argsort(address << 32 | records[self.sorted_field])
             records, address = records.take(order, axis=1), address[order]
             starts = run_starts(address)
             blocks = [pack(records[:, a:b]) for a, b in pairwise([*starts, len(order)])]

@@ -1,10 +1,11 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +51,23 @@ def settled(rows: DataFrame) -> DataFrame:
     return saved
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Offer `settled` for interim results, whose checkpoints are removed after the `with` block."""
+    made = []
+
+    def settle(rows: DataFrame) -> DataFrame:
+        saved = settled(rows)
+        made.append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+        return saved
+
+    try:
+        yield settle
+    finally:
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def join_skewed(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a non-null `key` that may be very frequent in `rows`.
 

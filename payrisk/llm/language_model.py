@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.arrays import GOLDEN, SortedHashes, mix, owners, ranges, totals_before
 from payrisk.llm.exchange import BLOCKS, Exchange, records_of, summed
-from payrisk.llm.frames import settled, text_bytes
+from payrisk.llm.frames import scratch_space, settled, text_bytes
 from payrisk.llm.words import Words, text_chunks
 
 # Weights are whole multiples of this many nats, so their sums don't depend on the order of adding.
@@ -111,7 +111,10 @@ class _Counter:
         def route(records: np.ndarray) -> np.ndarray:
             return _key(records[0], records[1:-2])
 
-        return cls(settings, Exchange(shards, route, lambda own: summed(own, route(own), 2)))
+        def combine(records: np.ndarray) -> np.ndarray:
+            return summed(records, route(records), 2)
+
+        return cls(settings, Exchange(shards, route, combine, sorted_field=settings.order))
 
     def tallies(self, texts: DataFrame, current: int) -> DataFrame:
         blocks = texts.mapInArrow(lambda own: self.exchange.send(self._read(own, current)), BLOCKS)
@@ -184,12 +187,12 @@ def _discounts(counts_of_counts: DataFrame) -> DataFrame:
     return counts_of_counts.groupBy("language", "length").agg(three)
 
 
-def _weights(tallies: DataFrame, settings: ModelSettings) -> DataFrame:
+def _weights(tallies: DataFrame, settings: ModelSettings, settle: Callable) -> DataFrame:
     """The `key`, `weight` and times `seen` of all terms. A key may have two, which add up."""
     ngrams = tallies.where(F.col("kind") == _NGRAM)
     sums = [F.sum(name).alias(name) for name in ("seen", "adjusted")]
     names = ["language", "length", "key", "context", "suffix"]
-    words = settled(ngrams.where("length = 1").groupBy(names).agg(*sums))
+    words = settle(ngrams.where("length = 1").groupBy(names).agg(*sums))
     discounts = _discounts(
         tallies.where(F.col("kind") == _COUNT_OF_COUNTS)
         .selectExpr("language", "length", "last AS adjusted", "seen AS ngrams")
@@ -214,9 +217,9 @@ def _weights(tallies: DataFrame, settings: ModelSettings) -> DataFrame:
         .join(contexts.selectExpr("key AS context", "adjusted AS total", "seen AS used"), "context")
         .selectExpr("context", "total", "used", "1 - given / total AS backoff")
     )
-    backoffs = settled(backoffs)
+    backoffs = settle(backoffs)
     shares = stored.join(backoffs, "context").withColumn("share", F.expr("mass / total"))
-    shares = settled(shares.select("length", "key", "suffix", "seen", "share", "backoff"))
+    shares = settle(shares.select("length", "key", "suffix", "seen", "share", "backoff"))
     # Below the single words lies a uniform choice among the known words and one unknown word.
     shorter = languages.selectExpr("key", "seen", "1 / (words + 1) AS chance")
     terms = [
@@ -233,10 +236,24 @@ def _weights(tallies: DataFrame, settings: ModelSettings) -> DataFrame:
     return reduce(DataFrame.unionByName, terms)
 
 
-def _sorted_arrays(terms: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    records = records_of(terms["key"].to_numpy(), terms["weight"].to_numpy())
-    keys, weights = summed(records, records[0], 1)
-    return keys, weights.view(np.int64)
+def _sorted_arrays(terms: DataFrame, shards: int, often: int) -> DataFrame:
+    """Per shard, its keys and weights, and pairs of both for those seen more than `often` times."""
+
+    def store(shard: tuple, own: pa.Table) -> pa.Table:
+        records = records_of(*(own[name].to_numpy() for name in ("key", "weight", "is_frequent")))
+        records = summed(records, records[0], 2)
+        frequent = records[:2].T[records[2] > 0]
+        arrays = {"keys": records[0], "weights": records[1], "frequent": frequent}
+        return pa.table({"shard": list(shard), **{n: [x.tobytes()] for n, x in arrays.items()}})
+
+    dealt = terms.select(
+        (F.col("key").bitwiseAND(_ROUTE_BITS) % shards).alias("shard"),
+        "key",
+        F.rint(F.col("weight") / WEIGHT_UNIT).cast("long").alias("weight"),
+        (F.col("seen") > often).cast("long").alias("is_frequent"),
+    )
+    schema = "shard long, keys binary, weights binary, frequent binary"
+    return dealt.groupBy("shard").applyInArrow(store, schema)
 
 
 @dataclass(frozen=True)
@@ -254,27 +271,13 @@ class LanguageModel:
         texts = documents.select("lang", "text")
         shards = text_bytes(texts) // (settings.shard_bytes * settings.passes) + 1
         counter = _Counter.sized(settings, shards)
-        passes = [settled(counter.tallies(texts, current)) for current in range(settings.passes)]
-        tallies = reduce(DataFrame.unionByName, passes)
-        tokens = tallies.where(f"kind = {_NGRAM} AND length = 1").select(F.sum("seen")).first()[0]
-
-        def store(shard: tuple, terms: pa.Table) -> pa.Table:
-            keys, weights = _sorted_arrays(terms)
-            often = pc.greater(terms["seen"], (tokens or 0) // settings.broadcast_rarity)
-            is_frequent = np.isin(keys.view(np.int64), terms["key"].filter(often))
-            frequent = records_of(keys, weights).T[is_frequent]
-            arrays = {"keys": keys, "weights": weights, "frequent": frequent}
-            return pa.table({"shard": list(shard), **{n: [x.tobytes()] for n, x in arrays.items()}})
-
-        terms = _weights(tallies, settings).withColumns(
-            {
-                "shard": F.col("key").bitwiseAND(_ROUTE_BITS) % shards,
-                "weight": F.rint(F.col("weight") / WEIGHT_UNIT).cast("long"),
-            }
-        )
-        schema = "shard long, keys binary, weights binary, frequent binary"
-        arrays = settled(terms.groupBy("shard").applyInArrow(store, schema))
-        # The n-grams of one length are seen `tokens` times in all, which bounds the frequent ones.
+        with scratch_space(documents.sparkSession) as settle:
+            passes = [settle(counter.tallies(texts, own)) for own in range(settings.passes)]
+            tallies = reduce(DataFrame.unionByName, passes)
+            words = tallies.where(f"kind = {_NGRAM} AND length = 1").select(F.sum("seen"))
+            # The n-grams of each length are seen as often as the words, so few can be frequent.
+            often = (words.first()[0] or 0) // settings.broadcast_rarity
+            arrays = settled(_sorted_arrays(_weights(tallies, settings, settle), shards, often))
         gathered = b"".join(arrays.select("frequent").toArrow()["frequent"].to_pylist())
         pairs = np.frombuffer(gathered, np.uint64).reshape(-1, 2)
         in_order = pairs[np.argsort(pairs[:, 0])].T.copy()
