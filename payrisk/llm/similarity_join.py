@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.arrays import run_starts, totals_before
 from payrisk.llm.exchange import BLOCKS, Exchange, records_of, summed
-from payrisk.llm.frames import boxed, settled, text_bytes, unboxed
+from payrisk.llm.frames import boxed, join_skewed, settled, text_bytes, unboxed
 from payrisk.llm.signature_tree import SignatureTree
 from payrisk.llm.words import WORD_PATTERN, Shingles, Words, text_chunks
 from payrisk.scale.components import connected_components
@@ -64,7 +64,7 @@ def similarity_groups(documents: DataFrame, settings: JoinSettings = JoinSetting
     components = members.groupBy("component").agg(
         F.min("doc_id").alias("least"), F.count("*").alias("size")
     )
-    return members.join(components, "component").selectExpr(
+    return join_skewed(members, components, "component").selectExpr(
         "doc_id",
         "n_shingles",
         "if(n_shingles > 0, least, doc_id) AS component_id",
@@ -210,7 +210,7 @@ def _planted(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         crowds = homes.groupBy(name).agg(lanes.alias("lanes"))
         lane = F.pmod(F.xxhash64("id", F.lit(name)), "lanes")
         tree = F.pmod(F.xxhash64(name, lane), F.lit(trees))
-        homes = homes.join(crowds, name).withColumn(name, tree).drop("lanes")
+        homes = join_skewed(homes, crowds, name).withColumn(name, tree).drop("lanes")
     return sets.join(settled(homes.drop("weight")), "id")
 
 
@@ -220,7 +220,7 @@ def _prefixes(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     shared = tokens.groupBy("token").count().where("count > 1")
     commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), F.desc("token"))
     return settled(
-        tokens.join(shared, "token")
+        join_skewed(tokens, shared, "token")
         .withColumn("room", F.row_number().over(commonest_first).cast("long"))
         .where(100 * F.col("room") >= settings.percent * F.col("size"))
         .select("id", "token", "room")
@@ -237,16 +237,14 @@ def _meetings(sets: DataFrame, prefixes: DataFrame, settings: JoinSettings) -> D
     held = prefixes.join(sets.select("id", "size", "tree", "group"), "id")
     votes = held.groupBy("token", "group").count().groupBy("token")
     leaders = votes.agg(F.expr("max(struct(count, group)).group leader"), F.expr("count(*) groups"))
-    contested = settled(held.join(leaders.where("groups > 1"), "token"))
+    contested = settled(join_skewed(held, leaders.where("groups > 1"), "token"))
     roots = contested.groupBy("token", "tree").agg(
         F.min("size").alias("smallest"),
         F.max("room").alias("most_room"),
         F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group"),
     )
     visits = settled(
-        contested.where("group != leader")
-        .drop("tree")
-        .join(roots, "token")
+        join_skewed(contested.where("group != leader").drop("tree"), roots, "token")
         .where("NOT group <=> only_group")
         .where(f"100 * least(room, most_room) >= {percent} * greatest(size, smallest)")
         .where(f"{100 + percent} * least(room, most_room) >= {percent} * (size + smallest)")
@@ -255,7 +253,8 @@ def _meetings(sets: DataFrame, prefixes: DataFrame, settings: JoinSettings) -> D
     )
     load = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / settings.tree_tokens)
     lanes = visits.groupBy("tree").agg(load.alias("lanes"))
-    visitors = visits.join(lanes, "tree").selectExpr("id", "tree", "pmod(xxhash64(id), lanes)")
+    lane = F.pmod(F.xxhash64("id"), "lanes")
+    visitors = join_skewed(visits, lanes, "tree").select("id", "tree", lane)
     hosts = sets.join(lanes, "tree").selectExpr("id", "tree", "explode(sequence(0, lanes - 1))")
     seats = visitors.union(hosts).toDF("id", "tree", "lane").distinct()
     return seats.join(sets.drop("tree"), "id")
