@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.llm.frames import identity, map_rows, settled, with_offsets
+from payrisk.llm.frames import identity, join_skewed, map_rows, settled, with_offsets
 from payrisk.llm.suffix_array import SuffixArray
 from payrisk.llm.words import WHITE_SPACE
 from payrisk.scale.ranking import first_per_key
@@ -76,7 +76,8 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
         .where(F.isnotnull("line"))
         .select("identity", "line", "content.*")
     )
-    return lines.join(lines.groupBy("digest").count().where("count > 1"), "digest", "left_semi")
+    repeated = lines.groupBy("digest").count().where("count > 1")
+    return join_skewed(lines, repeated, "digest", "left_semi")
 
 
 def _stretches(lines: DataFrame, rule: RunRule) -> DataFrame:
@@ -108,7 +109,7 @@ def _symbols(lines: DataFrame) -> DataFrame:
     counted = lines.groupBy("digest").count().withColumn("all", F.lit(0))
     cell = F.substring("digest", 1, 1 + (lines.count() >= 1 << 24))
     ids = with_offsets(counted, "rank", "all", cell, ["digest"], F.col("count"))
-    return lines.join(ids, "digest").selectExpr(
+    return join_skewed(lines, ids, "digest").selectExpr(
         "position", "position + left AS sequence", "length", "left", "rank"
     )
 
