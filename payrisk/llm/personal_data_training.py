@@ -49,6 +49,8 @@ FORMATS = {
 Example = tuple[str, Sequence[Span]]
 
 _PASSAGE_CHARS = 160
+# So many texts are drawn for each passage wanted, and those with digits or at signs go first.
+_TEXTS_PER_PASSAGE = 20
 _PLAIN_WORDS = "please write to us or call about the order on this page before noon".split()
 _NAMED_SECRET = re.compile(r"(?i)(?:password|token|secret|api_key)\W{1,4}([a-z]*\d[a-z0-9]{7,})")
 
@@ -83,9 +85,12 @@ def train_personal_data(
     """
     anchor = F.regexp_instr("text", F.lit("[0-9@]"))
     around = F.expr(f"substring(text, greatest(at - {_PASSAGE_CHARS // 2}, 1), {_PASSAGE_CHARS})")
+    share = _TEXTS_PER_PASSAGE * max_passages / max(documents.count(), 1)
     drawn = (
-        documents.select("text", anchor.alias("at"))
+        documents.where(F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1) < share * 2**63)
+        .select("text", anchor.alias("at"))
         .select(around.alias("passage"), (F.col("at") == 0).alias("is_plain"))
+        .distinct()
         .orderBy(F.asc_nulls_last("is_plain"), F.xxhash64("passage", F.lit(seed)))
     )
     passages = sorted({row.passage or "" for row in drawn.take(max_passages)})
