@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payrisk.functions.arrays import computed_once
 from payrisk.functions.clock import from_epoch_millis, period_start
 from payrisk.functions.numbers import holds
 from payrisk.functions.wire import from_wire, parse_object, to_payload, wire_name, wire_schema
@@ -46,13 +47,17 @@ def _has_structure_as_text() -> Column:
     A string may begin with a bracket too. So such a field is looked up again, in a copy of the
     payload where those strings are marked.
     """
+    names = [field.name for field in PAYMENT if field.dataType == TEXT]
     marked = F.regexp_replace("payload", r'"(?=[{\[]|\\u00[57][bB])', '"\\\\u0001')
 
-    def is_structure(name: str) -> Column:
+    def is_structure(fields: Column, name: str) -> Column:
         is_string = holds(F.get_json_object(marked, f"$.{name}").startswith("\x01"))
-        return F.when(F.substring(f"fields.{name}", 1, 1).isin("{", "["), ~is_string)
+        return F.when(F.substring(fields[name], 1, 1).isin("{", "["), ~is_string)
 
-    return reduce(or_, (is_structure(field.name) for field in PAYMENT if field.dataType == TEXT))
+    # Inside a lambda, or Spark would derive a constraint for every subset of these fields.
+    return computed_once(
+        F.col("fields"), lambda fields: reduce(or_, (is_structure(fields, name) for name in names))
+    )
 
 
 def is_accepted() -> Column:
