@@ -225,8 +225,8 @@ class UserHistory:
         def recent_and(form: str) -> DataFrame:
             return rows.where(F.col(FORM).isin(RECENT, form)).select(*self._columns)
 
-        # The median, so that a few payments dated far ahead don't age everyone's totals.
-        usual = recent_and(TOTAL).select(F.percentile_approx(hour, 0.5, 100)).first()[0] or 0
+        # Not the maximum, so that a few payments dated far ahead don't age everyone's totals.
+        usual = recent_and(TOTAL).select(F.percentile_approx(hour, 0.98, 1000)).first()[0] or 0
         now = min(usual, (datetime.now(UTC) - EPOCH) // HOUR)
         horizon = now - math.ceil((self._lookback.longest + self._settings.lateness) / HOUR)
         self._horizons.mark(str(horizon - horizon % (24 * self._settings.fold_days)))

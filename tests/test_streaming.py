@@ -108,7 +108,7 @@ def test_stream_features_equal_batch_features(spark, odd_dir, folder, history):
 
 
 @pytest.mark.parametrize(
-    "lateness, share", [(4 * DAY, 0.6), (-25 * DAY, 0.8)], ids=["hourly", "spans in folded periods"]
+    "lateness, share", [(4 * DAY, 0.6), (-13 * DAY, 0.8)], ids=["hourly", "spans in folded periods"]
 )
 def test_stored_totals_give_the_same_measures(spark, folder, lateness, share):
     draw = random.Random(11)
