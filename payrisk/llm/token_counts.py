@@ -6,33 +6,24 @@ the parts, and an explicit rule allocates the tokens that cross a boundary. The
 document's parts, with the tokens outside all parts, therefore always add up to its total.
 """
 
-import base64
-import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from enum import Enum
-from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.llm.arrays import owners, ranges, run_starts, totals_before
+from payrisk.llm.token_spans import TokenSpans, encoder_for, vocabulary_path
 from payrisk.llm.words import text_chunks
 
-# The pattern that byte-level BPE vocabularies of the GPT-2 family split a text with.
-BYTE_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-
 # Patterns for what ends a section.
 LINE_END = r"\n+"
 PARAGRAPH_END = r"\n\s*\n"
 SENTENCE_END = r"[.!?]\s+|\n\s*"
 
-_ENDLESS_SPACE = re.compile(r"\s{100000}")
 _PART = "struct<name: string, start: long, end: long, tokens: double>"
 _COUNTS = f"n_tokens long, n_crossing long, outside double, parts array<{_PART}>"
 
@@ -46,40 +37,10 @@ class Crossing(Enum):
     SHARED = "shared"  # all, in proportion to the characters they have of it
 
 
-class SpanEncoder:
-    """A byte-level BPE tokenizer that reports where its tokens lie in the text."""
-
-    def __init__(self, rank_file: bytes, split_pattern: str = BYTE_BPE_SPLIT):
-        lines = map(bytes.split, rank_file.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={}
-        )
-        self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-        self._lengths[list(ranks.values())] = [len(token) for token in ranks]
-
-    def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's start and end in code points. Tokens that split a character all cover it."""
-        edges = totals_before(self._lengths[self._encode(text)])
-        if text.isascii():
-            return edges[:-1], edges[1:]
-        begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
-        return begun[edges[:-1]] - 1, begun[edges[1:] - 1]
-
-    def _encode(self, text: str) -> np.ndarray:
-        try:
-            return self._encoding.encode_to_numpy(text, disallowed_special=())
-        except ValueError:
-            # The split pattern overflows its stack on a million spaces in a row.
-            cuts = [0, *(run.start() + 1 for run in _ENDLESS_SPACE.finditer(text)), len(text)]
-            pieces = (self._encoding.encode_ordinary(text[a:b]) for a, b in pairwise(cuts))
-            return np.concatenate(list(pieces))
-
-
 def allocate(
-    tokens: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.ndarray, rule: Crossing
+    tokens: TokenSpans, starts: np.ndarray, ends: np.ndarray, rule: Crossing
 ) -> tuple[np.ndarray, int, int]:
-    """Join token spans with ordered, disjoint parts.
+    """Join token spans with parts that are ordered by their starts.
 
     Returns the tokens of each part, and how many tokens touch several parts and none.
     """
@@ -115,7 +76,8 @@ def count_by_section(
     Sections have no name. A null or empty text has no tokens and no sections. Strings that look
     like special tokens are ordinary text.
 
-    `vocabulary` is a rank file on the submitting machine; the default is in `$TOKENIZER_DIR`.
+    `vocabulary` is a file on the submitting machine: `tiktoken` ranks, a `.json` of `tokenizers` or
+    a `.model` of `sentencepiece`. The default is in `$TOKENIZER_DIR`.
     """
     pattern = re.compile(section_end)
 
@@ -148,6 +110,35 @@ def count_by_field(
     return _count(documents, text, lengths, spans, rule, vocabulary)
 
 
+def count_by_span(
+    documents: DataFrame,
+    spans: str = "spans",
+    name: str = "name",
+    rule: Crossing = Crossing.LARGEST,
+    vocabulary: str | None = None,
+) -> DataFrame:
+    """Count tokens in stretches of `text` that an earlier step marked, like `count_by_section`.
+
+    `spans` is an array of structs with `start`, `end` and the field `name`. They come back ordered
+    by place and cut to the text. Null spans and those with a null edge are left out, and one that
+    ends before it starts is empty. Where spans overlap, `rule` allocates the tokens too.
+    """
+
+    def placed(span: Column) -> Column:
+        edges = (span[edge].cast("long").alias(edge) for edge in ("start", "end"))
+        return F.struct(*edges, span[name].cast("string").alias("name"))
+
+    def clipped(text: str, marked: list[dict] | None) -> tuple:
+        marked = marked or []
+        edges = np.array([(span["start"], span["end"]) for span in marked], np.int64)
+        starts, ends = edges.reshape(-1, 2).clip(0, len(text)).T
+        return [span["name"] for span in marked], starts, np.maximum(starts, ends)
+
+    whole = F.filter(spans, lambda span: F.isnotnull(span["start"]) & F.isnotnull(span["end"]))
+    layout = F.sort_array(F.transform(whole, placed))
+    return _count(documents, F.col("text"), layout, clipped, rule, vocabulary)
+
+
 def _count(
     documents: DataFrame,
     text: Column,
@@ -156,13 +147,12 @@ def _count(
     rule: Crossing,
     vocabulary: str | None,
 ) -> DataFrame:
-    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError("Name a vocabulary file, or set TOKENIZER_DIR to a folder of them")
-    path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    rank_file = documents.sparkSession.sparkContext.broadcast(path.read_bytes())
+    path = vocabulary_path(vocabulary)
+    read_encoder = encoder_for(path)
+    content = documents.sparkSession.sparkContext.broadcast(path.read_bytes())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SpanEncoder(rank_file.value)
+        encoder = read_encoder(content.value)
         for chunk in text_chunks(batches):
             totals, names, columns = [], [], []
             for whole, own in zip(chunk["text"].to_pylist(), chunk["layout"].to_pylist()):

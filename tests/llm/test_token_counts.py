@@ -8,16 +8,17 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from payrisk.llm.token_counts import (
-    DEFAULT_VOCABULARY,
     Crossing,
-    SpanEncoder,
     allocate,
     count_by_field,
     count_by_section,
+    count_by_span,
 )
+from payrisk.llm.token_spans import DEFAULT_VOCABULARY, JsonEncoder, RankFileEncoder, encoder_for
 from tests.llm.corpus import documents, odd_rows
 
 TEXTS = st.text("the quick.\n汉é😀", max_size=40)
@@ -25,7 +26,7 @@ TEXTS = st.text("the quick.\n汉é😀", max_size=40)
 
 @pytest.fixture(scope="module")
 def encoder():
-    return SpanEncoder(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_bytes())
+    return RankFileEncoder(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_bytes())
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +81,59 @@ def test_sections_of_odd_rows_add_up_to_the_whole(spark, encoder):
     assert all(sum(part.tokens for part in row.parts) == row.n_tokens for row in found)
     (sentences,) = [row.parts for row in found if row.doc_id == 1]
     assert [part[1:] for part in sentences] == [(0, 5, 2), (5, 24, 10), (24, 29, 1)]
+
+
+@pytest.fixture(
+    scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
+)
+def vocabulary(request):
+    return Path(os.environ["TOKENIZER_DIR"], request.param)
+
+
+@pytest.fixture(scope="module")
+def any_encoder(vocabulary):
+    return encoder_for(vocabulary)(vocabulary.read_bytes())
+
+
+@pytest.fixture(scope="module")
+def plain_ids(vocabulary):
+    if vocabulary.suffix == ".model":
+        return SentencePieceProcessor(model_file=str(vocabulary)).encode
+    tokenizer = Tokenizer.from_file(str(vocabulary))
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@settings(deadline=None)
+@given(TEXTS | st.text(max_size=20))
+def test_every_token_has_a_span_in_order(any_encoder, plain_ids, text):
+    starts, ends = any_encoder.spans(text)
+    assert len(starts) == len(plain_ids(text))
+    assert all(0 <= start < end <= len(text) for start, end in zip(starts, ends))
+    assert list(starts) == sorted(starts) and list(ends) == sorted(ends)
+
+
+def test_other_vocabularies_count_odd_rows_whole(spark, vocabulary, plain_ids):
+    rows = [*odd_rows(), (1, "One. <s> Two <|endoftext|>!\nThree")]
+    found = count_by_section(documents(spark, rows), vocabulary=str(vocabulary)).collect()
+    expected = Counter((row[0], len(plain_ids(row[1] or ""))) for row in rows)
+    assert Counter((row.doc_id, row.n_tokens) for row in found) == expected
+    assert all(sum(part.tokens for part in row.parts) == row.n_tokens for row in found)
+
+
+def test_saved_truncation_and_padding_are_ignored(other_library):
+    limited = Tokenizer.from_str(other_library.to_str())
+    limited.enable_truncation(2)
+    limited.enable_padding(length=9)
+    starts, _ = JsonEncoder(limited.to_str().encode()).spans("one two three four")
+    assert list(starts) == [0, 3, 7, 13]
+
+
+def test_marked_spans_may_be_unordered_overlapping_or_broken(spark):
+    marked = [("tail", 13, 99), ("head", -5, 7), ("inner", 4, 6), ("back", 9, 2), ("x", 1, None)]
+    rows = [(1, "one two three four", [*marked, None]), (2, "one", None), (3, None, marked[:1])]
+    columns = "doc_id long, text string, spans array<struct<kind: string, start: int, end: int>>"
+    found = count_by_span(spark.createDataFrame(rows, columns), name="kind").collect()
+    parts = [("head", 0, 7, 2), ("inner", 4, 6, 0), ("back", 9, 9, 0), ("tail", 13, 18, 1)]
+    emptied = [("tail", 0, 0, 0)]
+    assert sorted(found) == [(1, 4, 1, 1, parts), (2, 1, 0, 1, []), (3, 0, 0, 0, emptied)]
