@@ -53,22 +53,31 @@ class JoinSettings:
         return Words.of(pc.ascii_lower(texts)).shingles(self.shingle_words, keep_short=True)
 
 
-def similarity_groups(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def similarity_groups(
+    documents: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = False
+) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `component_size`.
 
     A component is all that links reach, and is named by its least id; nulls don't count as least.
     Copies and repeated rows are linked. A text that is null or has no words has no shingles and is
     linked with nothing. Other columns are ignored.
+
+    `count_links` adds `n_links`, the number of other rows that a document is linked with. Exact
+    copies are only counted for that, but near copies must then be compared pair by pair.
     """
-    members = _with_components(documents, settings)
+    texts, sets = _shingle_sets(documents, settings)
+    members = _with_components(texts, sets, settings)
     components = members.groupBy("component").agg(
         F.min("doc_id").alias("least"), F.count("*").alias("size")
     )
+    if count_links:
+        members = join_skewed(members, _link_counts(texts, sets, settings), "digest")
     return join_skewed(members, components, "component").selectExpr(
         "doc_id",
         "n_shingles",
         "if(n_shingles > 0, least, doc_id) AS component_id",
         "if(n_shingles > 0, size, 1) AS component_size",
+        *(["if(n_shingles > 0, links, 0) AS n_links"] if count_links else []),
     )
 
 
@@ -79,14 +88,7 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
     links; use `similarity_groups` where it is enough to know what belongs together.
     """
     members, sets = _shingle_sets(documents, settings)
-
-    def traverse(ids: np.ndarray, _: np.ndarray, tree: SignatureTree) -> dict:
-        one, other, overlap = np.array(list(tree.links()), np.int64).reshape(-1, 3).T
-        low, high = np.sort([ids[one], ids[other]], axis=0)
-        return {"id": low, "other": high, "overlap": overlap}
-
-    meetings = _meetings(sets.selectExpr("*", "id AS group"), _prefixes(sets, settings), settings)
-    links = _in_trees(meetings, traverse, "id long, other long, overlap long", settings).distinct()
+    links = _links(sets, settings)
     named = members.groupBy("digest").agg(F.min("doc_id").alias("name")).join(sets, "digest")
     return (
         links.join(named.select("id", "name", "size"), "id")
@@ -101,7 +103,7 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
 
 def drop_near_copies(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep one row of each component, that with the least id, and all texts without words."""
-    groups = _with_components(documents, settings).where("n_shingles > 0")
+    groups = _with_components(*_shingle_sets(documents, settings), settings).where("n_shingles > 0")
     keepers = first_per_key(groups, ["component"], [F.asc_nulls_last("doc_id"), "digest"])
     rows = boxed(documents, key=F.struct(F.col("doc_id").cast("long").alias("doc_id"), _digest()))
     has_words = F.coalesce(F.col("row.text").rlike(WORD_PATTERN), F.lit(False))
@@ -111,9 +113,35 @@ def drop_near_copies(documents: DataFrame, settings: JoinSettings = JoinSettings
     return unboxed(kept.unionByName(rows.where(~has_words)))
 
 
-def _with_components(documents: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each document's `digest` and `n_shingles`, and a value that stands for its `component`."""
-    members, sets = _shingle_sets(documents, settings)
+def _links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each linked pair of sets once, with its `overlap`."""
+
+    def traverse(ids: np.ndarray, _: np.ndarray, tree: SignatureTree) -> dict:
+        one, other, overlap = np.array(list(tree.links()), np.int64).reshape(-1, 3).T
+        low, high = np.sort([ids[one], ids[other]], axis=0)
+        return {"id": low, "other": high, "overlap": overlap}
+
+    meetings = _meetings(sets.selectExpr("*", "id AS group"), _prefixes(sets, settings), settings)
+    return _in_trees(meetings, traverse, "id long, other long, overlap long", settings).distinct()
+
+
+def _link_counts(members: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """For each `digest`, the `links` of one of its rows: to its copies and to its partners'."""
+    copies = members.groupBy("digest").agg(F.count("*").alias("copies"))
+    weighed = settled(sets.select("id", "digest").join(copies, "digest"))
+    both_ways = _links(sets, settings).selectExpr("stack(2, id, other, other, id) AS (own, id)")
+    partners = (
+        join_skewed(both_ways, weighed.drop("digest"), "id")
+        .groupBy(F.col("own").alias("id"))
+        .agg(F.sum("copies").alias("partners"))
+        .join(weighed.drop("copies"), "id")
+    )
+    every = copies.join(partners, "digest", "left")
+    return every.selectExpr("digest", "copies - 1 + coalesce(partners, 0) AS links")
+
+
+def _with_components(members: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add to each of the `members` a value that stands for its `component`."""
     # Each set first joins two trees of likely partners. That merges even a huge group of near
     # copies in linear time, and leaves the exhaustive pass only what is still apart.
     apart = sets.selectExpr("*", "id AS group", "0 AS lane")

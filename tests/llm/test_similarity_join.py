@@ -91,6 +91,16 @@ def test_pairs_equal_brute_force(spark):
     ]
 
 
+def test_link_counts_equal_brute_force(spark):
+    texts = near_copies() + near_copies()[::7]
+    links = Counter(end for pair in all_links([shingles(x, 5) for x in texts], 80) for end in pair)
+    rows = documents(spark, enumerate(texts))
+    found = similarity_groups(rows, JoinSettings(5, 80, 900), count_links=True)
+    assert sorted(found.select("doc_id", "n_links").collect()) == [
+        (number, links[number]) for number in range(len(texts))
+    ]
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [*odd_rows(), (950, edited(prose("long", 30_000), 1, 50)), (None, prose("twice", 40))]
     kept = drop_near_copies(documents(spark, rows + odd_rows()[:1]))
