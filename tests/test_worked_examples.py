@@ -217,3 +217,111 @@ def test_scores_and_alerts(run):
     found = run("scores_and_alerts", columns, payments=burst + straddling)
     scores = [(f"{user}{n:02}", [], 0, n + 1) for user in "ab" for n in range(11)]
     assert found == sorted([*scores, ("a10", ["VELOCITY"], 0.4, 11)], key=repr)
+
+
+def fraud(*transaction_ids):
+    return labels(*((name, 1, "small_large") for name in transaction_ids))
+
+
+def test_score_threshold_sweep(run):
+    scores = {"a": "0.9", "b": "0.5", "c": "0.5", "d": "0.5", "e": "0"}
+    assert run(
+        "score_threshold_sweep",
+        scored_transactions=[audited(*row) for row in scores.items()],
+        fraud_labels=fraud("a", "a", "b", "unaudited"),
+    ) == [
+        (Decimal("0"), 2, 3, 0, 0.4, 1.0),
+        (Decimal("0.5"), 2, 2, 0, 0.5, 1.0),
+        (Decimal("0.9"), 1, 0, 1, 1.0, 0.5),
+    ]
+
+
+def test_model_version_comparison(run):
+    scores = {"a": "1", "b": "0.5", "c": "0.5", "d": "0"}
+    versioned = [audited(*row) | {"model_version": "v1"} for row in scores.items()]
+    assert run(
+        "model_version_comparison",
+        scored_transactions=[*versioned, audited("e", "0.25")],
+        fraud_labels=fraud("a", "b", "b"),
+    ) == [("v1", 4, 2, 0.875, 0.125), (None, 1, 0, None, 0.0625)]
+
+
+def test_thin_file_impact(run):
+    ages = {"a": 0, "b": 6, "c": 7, "d": 29, "e": 30, "f": 179, "g": 180, "h": -1, "i": None}
+    decisions = {"a": "DECLINE", "c": "CHALLENGE", "d": "REVIEW", "e": "decline", "g": "DECLINE"}
+    assert run(
+        "thin_file_impact",
+        scored_transactions=[audited(x, "0", decisions.get(x, "APPROVE")) for x in [*ages, "z"]],
+        payments=[payment(name, account_age_days=age) for name, age in ages.items()] * 2,
+        fraud_labels=fraud("g", "g"),
+    ) == [
+        ("180_plus", None, 1, 0, 0, 0, None),
+        ("30_to_179", None, 2, 2, 0, 0, 0.0),
+        ("7_to_29", None, 2, 2, 0, 2, 0.0),
+        ("under_7", None, 2, 2, 1, 0, 0.5),
+        ("unknown", None, 3, 3, 0, 0, 0.0),
+    ]
+
+
+def test_scoring_completeness(run):
+    days = [("b", 5), ("c", 0), ("c", 0), ("d", 0), ("d", 0), ("d", 1), ("z", 2), ("z", 1)]
+    scores = [{"transaction_id": name, "scored_at": START + day * DAY} for name, day in days]
+    not_an_alert = {"transaction_id": "e", "rules_triggered": ["VELOCITY", "R"]}
+    assert run(
+        "scoring_completeness",
+        payments=[payment(name) for name in "aabcde"],
+        score_records=records({"rules_triggered": ["VELOCITY"]}, not_an_alert, *scores),
+    ) == [
+        (date(2025, 3, 1), "once", 2, 2),
+        (date(2025, 3, 1), "redelivered", 1, 2),
+        (date(2025, 3, 1), "rescored", 1, 3),
+        (date(2025, 3, 1), "unscored", 1, 0),
+        (date(2025, 3, 2), "unknown_payment", 1, 2),
+    ]
+
+
+def test_hourly_risk_from_payments(run):
+    risky = {"is_first_device_txn": True, "account_age_days": 6}
+    at_the_cut = payment("a", HOUR - TICK, "200.01", **risky)
+    payments = [at_the_cut, at_the_cut, payment("b"), payment("c", HOUR, "200", **risky)]
+    assert run("hourly_risk_from_payments", payments=payments) == [
+        (START, "KHQR", "KH", 2, 1, Decimal("200.01"), 0.25),
+        (START + HOUR, "KHQR", "KH", 1, 0, 0, 0.2),
+    ]
+
+
+def test_cross_border_corridors(run):
+    payments = [
+        payment("a", DAY - TICK, "1", recipient_country="TH", transaction_type="REMITTANCE"),
+        payment("b", DAY, "70", recipient_country="TH", currency="THB"),
+        payment("c", HOUR, "3", recipient_country="TH", user_id="bob"),
+        payment("d", DAY - TICK, "100", recipient_country="TH", user_id="bob"),
+        payment("back", country_code="TH", recipient_country="KH"),
+        payment("nowhere", country_code=None, recipient_country="KH"),
+        payment("domestic", recipient_country="KH"),
+    ]
+    assert run("cross_border_corridors", payments=payments * 2, fraud_labels=fraud("d", "d")) == [
+        ("KH", "TH", 4, 1, 1, 2, 1, 106, 2.5),
+        ("TH", "KH", 1, 0, 0, 1, 0, 20, 20.0),
+        (None, "KH", 1, 0, 0, 1, 0, 20, 20.0),
+    ]
+
+
+def test_micro_merchants(run):
+    sales = {"": ["-1", "10"] * 10, "at the limit": ["4", "6"] * 10, "too few": ["1"] * 19}
+    payments = [
+        payment(f"{shop}{n}", 2 * n * HOUR, amount, merchant_id=shop, user_id=f"user {n % 3}")
+        for shop, amounts in {**sales, None: ["1"] * 20}.items()
+        for n, amount in enumerate(amounts)
+    ]
+    assert run("micro_merchants", payments=payments * 2) == [("", 20, 3, 2, 90, 4.5)]
+
+
+def test_all_rules_backtest(run):
+    abroad = [payment(name, user_id=name, recipient_country="TH") for name in "ad"]
+    payments = [*abroad, *(payment(name, user_id=name) for name in "bcefg")]
+    reported = [("a", 1, "small_large"), ("b", 1, "small_large"), ("c", 2, "small_large")]
+    assert run("all_rules_backtest", payments=payments * 2, fraud_labels=labels(*reported * 2)) == [
+        ("small_large", 2, 1, 0.5),
+        (None, 4, 1, 0.25),
+    ]
