@@ -6,6 +6,7 @@ import pytest
 
 from payrisk.scale.skew import MIN_SLICE_ROWS_SETTING
 from payrisk.session import build_session, work_folder
+from tests.losses import MOST_LOSSES
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -15,6 +16,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.stage.maxConsecutiveAttempts": str(MOST_LOSSES + 1),
         # A zone with a half-hour offset and daylight saving exposes any reliance on local time.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
