@@ -7,13 +7,16 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from payrisk.llm import queries
+from payrisk.llm.__main__ import main
 from payrisk.llm.tables import CORPUS_SCHEMAS
 from payrisk.plans.catalog import sql_statement
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, edited, keeps_other_columns, odd_rows, prose
+from tests.losses import run_with_losses
 
 PER_DOCUMENT = [
     queries.toxicity_scores,
@@ -26,11 +29,8 @@ PER_DOCUMENT = [
     queries.personal_data_spans,
     queries.near_copy_groups,
 ]
-CASES = [
-    (query, tables)
-    for query in (queries.archive_pages, *PER_DOCUMENT, corpus_pipeline.run)
-    for tables in ("sample", "odd", "empty")
-]
+QUERIES = [queries.archive_pages, *PER_DOCUMENT, corpus_pipeline.run]
+CASES = [(query, tables) for query in QUERIES for tables in ("sample", "odd", "empty")]
 
 
 def table(folder, name):
@@ -84,6 +84,25 @@ def test_query_answers_for_every_row(results, folders, query, tables):
         assert_same_rows(found.to_pylist(), expected.to_pylist())
 
 
+@pytest.fixture(scope="module")
+def disturbed(spark, folders):
+    return run_with_losses(spark, QUERIES, folders["sample"])
+
+
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_lost_executors_change_nothing(results, disturbed, query):
+    assert_same_rows(disturbed[query].result(), results[query, "sample"].result().to_pylist())
+
+
+def test_the_command_line_writes_a_result_but_never_over_one(spark, data_root, folder):
+    arguments = ["document_shards", f"{data_root}/sf0.001", folder]
+    main(arguments)
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(arguments)
+    expected = queries.document_shards(spark, arguments[1])
+    assert sorted(spark.read.parquet(folder).collect()) == sorted(expected.collect())
+
+
 def test_toxicity_is_accurate_on_held_out_labels(spark, data_root):
     scores = queries.toxicity_scores(spark, f"{data_root}/sf0.1").where("held_out")
     both = scores.join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id")
