@@ -25,7 +25,7 @@ from payrisk.llm.words import LETTER_OR_DIGIT, Words, blank_wide_punctuation, fo
 _BLOCKS = 8
 _WINDOWS_AT_ONCE = 1 << 16
 _ITEMS_AT_ONCE = 256
-_ITEM_OVERHEAD = 100
+_ITEM_OVERHEAD = 400
 _MATCH = pa.schema(
     {
         "item_id": pa.int64(),
@@ -42,11 +42,12 @@ _MATCH_COLUMNS = "item_id long, similarity double, distance int, first_word long
 class LeakSettings:
     """What counts as a leak, and how many bytes of the benchmark are broadcast at a time.
 
-    A larger benchmark is searched in parts, with one scan of the corpus for each.
+    A larger benchmark is searched in parts, with one scan of the corpus for each. Fingerprints at a
+    similarity of 0.6 differ in about 15 bits, give or take 3.4, so `radius` lies well above that.
     """
 
     shingle_words: int = 3
-    radius: int = 15
+    radius: int = 23
     min_similarity: float = 0.6
     part_bytes: int = 8 << 20
 
@@ -137,7 +138,8 @@ class BenchmarkIndex:
         self._starts, self._ends = self._items.bounds[usable], self._items.bounds[usable + 1]
         self._sizes, classes = np.unique(self._ends - self._starts, return_inverse=True)
         self._lightest = np.full(len(self._sizes), np.inf)
-        np.minimum.at(self._lightest, classes, np.add.reduceat(self._items.weights, self._starts))
+        self._weights = np.add.reduceat(self._items.weights, self._starts)
+        np.minimum.at(self._lightest, classes, self._weights)
         self._known = SortedHashes(np.unique(self._items.hashes))
         fingerprints = [
             self._items.fingerprints(self._starts[some], self._ends[some])
@@ -152,27 +154,36 @@ class BenchmarkIndex:
         width = self._settings.shingle_words
         shingles = WeightedShingles.of(texts, width)
         text_of = owners(np.diff(shingles.bounds))
-        best = {}
-        for starts, ends, classes in self._windows(shingles, shingles.bounds[text_of + 1]):
+        total = totals_before(shingles.weights)
+        known = totals_before(shingles.weights * (self._known.find(shingles.hashes) >= 0))
+        best, least = {}, (self._settings.min_similarity, -np.inf)
+        for starts, ends, classes in self._windows(total, known, shingles.bounds[text_of + 1]):
             near = self._index.near(shingles.fingerprints(starts, ends), classes)
-            for window, item, distance in sorted(near):
-                start, end, text = starts[window], ends[window], text_of[starts[window]]
-                wanted = self._items.bag(self._starts[item], self._ends[item])
-                similarity = weighted_jaccard(shingles.bag(start, end), wanted)
-                if similarity > best.get((text, item), [0])[0]:
-                    words = (start - shingles.bounds[text], end - start + width - 1)
-                    best[text, item] = (similarity, distance, *words)
+            windows, items, distances = np.array(list(near), np.int64).reshape(-1, 3).T
+            starts, ends, weights = starts[windows], ends[windows], self._weights[items]
+            most_shared = np.minimum(known[ends] - known[starts], weights)
+            ceilings = most_shared / (total[ends] - total[starts] + weights - most_shared)
+            # The most promising window goes first, so its shifted neighbours need no comparison.
+            for at in np.lexsort((starts, -ceilings)):
+                start, end, item, text = starts[at], ends[at], items[at], text_of[starts[at]]
+                to_beat = best.get((text, item), least)[:2]
+                if (ceilings[at], -start) > to_beat:
+                    wanted = self._items.bag(self._starts[item], self._ends[item])
+                    similarity = weighted_jaccard(shingles.bag(start, end), wanted)
+                    if similarity and (similarity, -start) > to_beat:
+                        words = (start - shingles.bounds[text], end - start + width - 1)
+                        best[text, item] = (similarity, -start, distances[at], *words)
         return [
-            (text, self._ids[item], *match)
-            for (text, item), match in best.items()
-            if match[0] >= self._settings.min_similarity
+            (text, self._ids[item], similarity, *window)
+            for (text, item), (similarity, _, *window) in best.items()
         ]
 
-    def _windows(self, shingles: WeightedShingles, limits: np.ndarray) -> Iterator[tuple]:
-        """Starts, ends and size classes of all windows that could be similar enough to an item."""
+    def _windows(self, total: np.ndarray, known: np.ndarray, limits: np.ndarray) -> Iterator[tuple]:
+        """Starts, ends and size classes of all windows that could be similar enough to an item.
+
+        `total` is the weight before each shingle, and `known` the part that the benchmark has too.
+        """
         share = self._settings.min_similarity - 1e-9
-        total = totals_before(shingles.weights)
-        known = totals_before(shingles.weights * (self._known.find(shingles.hashes) >= 0))
         farthest = np.minimum(np.arange(len(limits)) + self._sizes[-1], limits)
         hopeful = np.flatnonzero(known[farthest] - known[:-1] >= share * self._lightest.min())
         step = max(1, _WINDOWS_AT_ONCE // len(self._sizes))

@@ -26,7 +26,7 @@ def benchmark(spark, texts=ITEMS):
     return spark.createDataFrame([*enumerate(texts), *odd], "item_id long, text string")
 
 
-@pytest.mark.parametrize("radius", [0, 7, 15, 20])
+@pytest.mark.parametrize("radius", [0, 7, 15, 20, 23])
 def test_the_index_returns_everything_within_its_radius(radius):
     draw = random.Random(radius)
     stored = [draw.getrandbits(64) for _ in range(40)]
@@ -90,3 +90,19 @@ def test_only_the_leaking_one_of_rows_with_an_id_is_dropped(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter(row[:2] for row in odd_rows())
     assert kept.columns == [*corpus.columns, "leaks"] and keeps_other_columns(kept)
     assert drop_leaks(corpus, benchmark(spark, [])).count() == corpus.count()
+
+
+def test_edited_items_are_found_as_by_comparing_every_window():
+    items = [prose(f"item {n}", 18 + n % 20, 10**6) for n in range(300)]
+    texts = [f"{prose(n, 5)} {edited(x, n, 2)} {prose(-n, 5)}" for n, x in enumerate(items)]
+    wanted, given = (WeightedShingles.of(pa.array(side), 3) for side in (items, texts))
+    expected = set()
+    for n in range(len(items)):
+        item, (first, last) = wanted.bag(*wanted.bounds[n : n + 2]), given.bounds[n : n + 2]
+        windows = (given.bag(at, min(at + item.total(), last)) for at in range(first, last))
+        similarities = [weighted_jaccard(window, item) for window in windows]
+        if (top := max(similarities)) >= LeakSettings().min_similarity:
+            expected.add((n, n, top, similarities.index(top)))
+    index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), LeakSettings())
+    found = {(*match[:3], match[4]) for match in index.search(pa.array(texts))}
+    assert len(expected) > 100 and found <= expected and len(found) >= 0.99 * len(expected)
