@@ -2,7 +2,8 @@
 
 The patterns find the standard forms. The model scores every bounded segment as a whole, by its
 outline, digit count, check digit and surroundings, and chooses boundaries and types together. It
-adds national phone formats, spelled-out addresses, neighbouring numbers and credentials.
+adds national phone formats, IPv6 and spelled-out addresses, neighbouring numbers, credentials, and
+bank account and social security numbers.
 """
 
 import math

@@ -19,30 +19,41 @@ from payrisk.llm.personal_patterns import PATTERN_KINDS, Span, passes_luhn, patt
 from payrisk.llm.semi_crf import Candidates, SemiMarkovCrf, fit_crf
 from payrisk.llm.span_features import Tokens
 
-KINDS = (*PATTERN_KINDS, "secret")
+KINDS = (*PATTERN_KINDS, "secret", "iban", "ssn")
 
 # Ways of writing each kind, with the entity between braces. # is a digit, L the digit that
 # completes a Luhn sum and N one that doesn't, O a number up to 255 and B a bigger one, W a word,
-# T a top-level domain and K a random key.
+# T a top-level domain, K a random key, H up to four hex digits, C a country and U a bank code.
 FORMATS = {
     "email": [
         "{W@W.T}", "{W.W@W.T}", "{W.##@W#.W.T}", "{W_W@W.W.T}", "{W at W dot T}",
         "{W.W at W dot T}", "{W [at] W [dot] T}", "{W(at)W(dot)T}", "{W @ W.T}",
+        "{W[at]W.T}", "{W.W[at]W.T}",
+    ],
+    "ip": [
+        "{O.O.O.O}", "{O.O.O.O}:####", "{O[.]O[.]O[.]O}", "{O dot O dot O dot O}",
+        "{2###:H:H:H:H:H:H:H}", "{2###:H::H:H:H}", "{2###:H:H::H}", "{fe80::H:H:H:H}",
     ],
-    "ip": ["{O.O.O.O}", "{O.O.O.O}:####", "{O[.]O[.]O[.]O}", "{O dot O dot O dot O}"],
     "card": [
         "{4##############L}", "{5### #### #### ###L}", "{4###-####-####-###L}",
         "{4###.####.####.###L}", "{37## ###### ####L}", "{34############L}",
     ],
     "phone": [
         "{+# (###) ###-####}", "{+## ## #### ####}", "{(###) ###-####}", "{###-###-####}",
-        "{###.###.####}", "{0## #### ####}", "{1-###-###-####}",
+        "{###.###.####}", "{0## #### ####}", "{1-###-###-####}", "{(###) ### ####}",
+        "{### ### ####}", "{0# ## ## ## ##}", "{0#.##.##.##.##}", "{0###/#######}",
     ],
     "secret": ["password={K}", 'token = "{K}"', "api_key: {K}", "Bearer {K}", "secret='{K}'"],
+    "iban": [
+        "{C## #### #### #### #### ##}", "{C## #### #### #### #### ####}", "{C####################}",
+        "{C## #### #### #### #### #### ###}", "{C## U #### #### #### ##}",
+    ],
+    "ssn": ["{###-##-####}"],
     None: [
         "#", "##", "###", "19##", "20##", "#.#", "#.##.#", "$#,###.##", "##%", "20##-0#-1#",
         "1#/0#/20##", "1#:3#", "19##-20##", "#######", "4##############N", "B.O.B.O",
         "5### #### #### ###N", "# ## ### ##", "@W", "W#", "W dot W", "W at W", "commit K",
+        "1#:3#:5#", "C##", "978-#-##-######-#", "## ### ###",
     ],
 }
 
@@ -117,6 +128,9 @@ def _written_into(passages: Sequence[str], count: int, chance: random.Random) ->
         "W": lambda: chance.choice(names).lower(),
         "T": lambda: chance.choice(["com", "org", "net", "de", "fr", "es", "edu"]),
         "K": lambda: "a1" + chance.randbytes(chance.randrange(4, 20)).hex(),
+        "H": lambda: f"{chance.randrange(chance.choice([256, 65536, 65536])):x}",
+        "C": lambda: chance.choice("AT BE CH DE ES FR GB IE IT NL PL PT SE".split()),
+        "U": lambda: "".join(chance.choices(string.ascii_uppercase, k=4)),
     }
 
     def filled(form: str) -> str:

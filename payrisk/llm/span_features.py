@@ -9,9 +9,9 @@ from payrisk.llm.arrays import GOLDEN, hash_columns, totals_before
 from payrisk.llm.semi_crf import Candidates
 from payrisk.llm.words import LETTER_OR_DIGIT, Words, blank_wide_punctuation, joined_bytes
 
-MAX_ENTITY_TOKENS = 14
-# Every entity holds an anchor: a digit, an at sign or a spelled-out dot.
-ANCHOR_PATTERN = r"(?i)[0-9@]|(^|[^a-z])dot([^a-z]|$)"
+MAX_ENTITY_TOKENS = 15
+# Every entity holds an anchor: a digit, an at sign, "at" in brackets or a spelled-out dot.
+ANCHOR_PATTERN = r"(?i)[0-9@]|[\[(]\s*at|(^|[^a-z])dot([^a-z]|$)"
 
 _STARTS_AT_ONCE = 1 << 13
 _LUHN_DOUBLED = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
@@ -85,11 +85,13 @@ class Tokens:
         self._is_glued = words.starts == np.roll(words.ends, 1)
         leading = first << 16 | second << 8 | third
         is_over_255 = (size > 3) | (size == 3) & (leading > int.from_bytes(b"255"))
+        is_bracketed_at = (self._word == _AT) & np.isin(np.roll(first, 1), list(b"[("))
         traits = {
-            "anchors": (digits > 0) | (first == ord("@")) | (self._word == _DOT),
+            "anchors": (digits > 0) | (first == ord("@")) | is_bracketed_at | (self._word == _DOT),
             "breaks": first == ord("\n"),
             "ats": (first == ord("@")) | (self._word == _AT),
             "dots": (first == ord(".")) | (self._word == _DOT),
+            "colons": first == ord(":"),
             "spaces": ~self._is_glued,
             "words": is_run & (digits < size),
             "large": (digits == size) & is_over_255,
@@ -123,6 +125,7 @@ class Tokens:
             [kinds],
             [digits, is_luhn, words > 0],
             [ats, dots, spaces, words > 0],
+            [held("colons"), dots, spaces],
             [dots, held("large"), words, end - first],
             [kind[first], kind[end - 1], spaces],
             [word[end - 1] * (kind[end - 1] == _WORD)],

@@ -1,5 +1,6 @@
 """Patterns and dynamic programmes against brute force. All personal data here is made up."""
 
+import random
 import re
 from collections import Counter
 from itertools import pairwise
@@ -109,6 +110,34 @@ def test_the_model_finds_what_the_patterns_miss(model, text, expected):
     assert [(kind, text[start:end]) for kind, start, end in spans] == expected
 
 
+def test_exact_spans_on_held_out_values_and_sentences(model):
+    draw = random.Random(1)
+    sentences = [
+        "Our records list {} for this customer.",
+        "{} was given on the form",
+        "Bitte notieren Sie {}, danke",
+        "I found {} in an old message!",
+    ]
+    values = {
+        "phone": ["(###) 555 01##", "###-555-01##", "### 555 01##", "01 99 00 ## ##"],
+        "email": ["jane.doe[at]example.com", "maria at example dot net"],
+        "ip": ["2001:db8::#a#e:###:####", "2001:db8:#:#f:###:ab:c#:####", "192[.]0[.]2[.]1#"],
+        "iban": ["DE## #### #### #### #### ##", "GB## TEST #### #### #### ##"],
+        "ssn": ["9##-##-####"],
+        None: ["20##-11-2#", "v#.#.##", "##,### km", "0#:4#:1#", "page ###", "#.## EUR"],
+    }
+    texts, truth = [], set()
+    for kind, form in [(kind, form) for kind, forms in values.items() for form in forms] * 20:
+        value = re.sub("#", lambda _: str(draw.randrange(10)), form)
+        before, after = draw.choice(sentences).split("{}")
+        if kind:
+            truth.add((len(texts), kind, len(before), len(before + value)))
+        texts.append(before + value + after)
+    spans = model_spans(pa.array(texts), model)
+    found = {(number, *span) for number, own in enumerate(spans) for span in own}
+    assert len(found & truth) >= 0.95 * max(len(found), len(truth))
+
+
 def test_redaction_of_odd_rows(spark, model):
     long = prose("long", 40_000)
     row = (1, f"é a@example.com, +1 555 010 0199 or 212-555-0187. {long} 192.0.2.1")
