@@ -1,7 +1,7 @@
 """Operators that turn crawled pages and documents into training data for language models.
 
 Nothing else in the library imports this package. Its task-side code travels with each job, so the
-executors need NumPy, PyArrow, `regex` and `tiktoken`, but no copy of the library.
+executors need NumPy, PyArrow, `regex` and the tokenizer in use, but no copy of the library.
 """
 
 import sys
