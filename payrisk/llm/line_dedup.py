@@ -27,10 +27,11 @@ _RESULT = (
 class RunRule:
     """A repeated run is deleted if it has `min_lines` lines or `min_chars` characters.
 
-    The defaults spare only single short lines, such as headings, which repeat by nature.
+    By default that is every repeat, as boilerplate is mostly one short line amid a text's own.
+    `min_lines=2` spares such lines, headings and boilerplate alike, however often they occur.
     """
 
-    min_lines: int = 2
+    min_lines: int = 1
     min_chars: int = 100
 
     def holds(self, lines, chars):

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from os.path import commonprefix
 
+import pytest
+
 from payrisk.llm.line_dedup import RunRule, delete_repeated_runs
 from payrisk.llm.suffix_array import SuffixArray
 from tests.llm.corpus import column_by_id, documents, odd_rows
@@ -56,11 +58,29 @@ def test_deletions_equal_brute_force(spark):
     assert column_by_id(delete_repeated_runs(corpus, rule), "text") == expected
 
 
-def test_blank_lines_padding_and_odd_rows(spark):
+def test_short_lines_between_own_lines_are_deleted_however_often_they_occur(spark, either_path):
+    shared = ["footer"] * 12 + ["note"] * 2
+    rows = [(n, f"top {n}\n{line}\nbottom {n}") for n, line in enumerate(shared)]
+    found = delete_repeated_runs(documents(spark, rows)).collect()
+    assert sorted(map(tuple, found)) == [
+        (n, text, 3, 0, []) if n in (0, 12) else (n, f"top {n}\nbottom {n}", 3, 1, [(1, 1)])
+        for n, text in rows
+    ]
+
+
+@pytest.mark.parametrize(
+    "rule, expected",
+    [
+        (RunRule(), (2, "new\n\nother", 5, 3, [(1, 3), (6, 6)])),
+        (RunRule(min_lines=2), (2, "new\n\nother\ntitle", 5, 2, [(1, 3)])),
+    ],
+    ids=["every repeat", "sparing single short lines"],
+)
+def test_blank_lines_padding_and_odd_rows(spark, rule, expected):
     first = (1, "title\none\ntwo\nend")
     rows = [first, first, (2, "new\n one \r\n\ntwo\n\nother\ntitle"), *odd_rows()]
-    found = delete_repeated_runs(documents(spark, rows)).collect()
+    found = delete_repeated_runs(documents(spark, rows), rule).collect()
     (changed,) = [row for row in found if row.deleted_runs]
-    assert tuple(changed) == (2, "new\n\nother\ntitle", 5, 2, [(1, 3)])
+    assert tuple(changed) == expected
     unchanged = Counter((row.doc_id, row.text) for row in found if not row.deleted_runs)
     assert unchanged == Counter(row[:2] for row in rows if row[0] != 2)
