@@ -4,7 +4,7 @@ Texts are compared as shingles of words, without case or punctuation, and a shin
 as its words are long. Every window of a document gets a 64-bit SimHash. A multi-index over blocks
 of the fingerprint returns all items of that size within a Hamming radius, and the exact weighted
 Jaccard similarity then decides. The only windows that are not fingerprinted are those that would
-provably fail that last test, as too little of their weight occurs anywhere in the benchmark.
+provably fail that last test, as too little of their weight occurs in the items of their size.
 """
 
 from collections import Counter
@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.arrays import Postings, SortedHashes, owners, ranges, totals_before
+from payrisk.llm.arrays import Postings, SortedHashes, mix, owners, ranges, totals_before
 from payrisk.llm.frames import boxed, identity, unboxed, with_offsets
 from payrisk.llm.words import LETTER_OR_DIGIT, Words, blank_wide_punctuation, fold_case, text_chunks
 
 _BLOCKS = 8
 _WINDOWS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 19
+_PROBES_AT_ONCE = 1 << 18
 _ITEMS_AT_ONCE = 256
 _ITEM_OVERHEAD = 400
 _MATCH = pa.schema(
@@ -43,15 +45,29 @@ class LeakSettings:
     """What counts as a leak, and how many bytes of the benchmark are broadcast at a time.
 
     A larger benchmark is searched in parts, with one scan of the corpus for each. Fingerprints at a
-    similarity of 0.6 differ in about 15 bits, give or take 3.4, so `radius` lies well above that.
+    similarity of 0.25 differ in about 24 bits, give or take 3.9, so `radius` lies well above that.
+    A window reaches that similarity with about two fifths of an item's shingles.
     """
 
     shingle_words: int = 3
-    radius: int = 23
-    min_similarity: float = 0.6
+    radius: int = 35
+    min_similarity: float = 0.25
     part_bytes: int = 8 << 20
 
 
+def _covered(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places that lie in any window, and where each window starts and ends among those."""
+    edges, at = np.unique(np.concatenate([starts, ends]), return_inverse=True)
+    is_covered = np.cumsum(np.bincount(at, np.repeat([1, -1], len(starts))))[:-1] > 0
+    lengths = np.diff(edges) * is_covered
+    return ranges(edges[:-1], lengths), *totals_before(lengths)[at].reshape(2, -1)
+
+
+def _tagged(hashes: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """A hash for each pair of a shingle and a number, such as that of its item."""
+    return hashes ^ mix(tags.astype(np.uint64))
+
+
 class WeightedShingles(NamedTuple):
     """The shingles of several texts, end to end. Text `i` has `bounds[i]` to `bounds[i + 1]`."""
 
@@ -68,16 +84,25 @@ class WeightedShingles(NamedTuple):
 
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The SimHash of each window, from running votes over the shingles that they cover."""
-        edges, at = np.unique(np.concatenate([starts, ends]), return_inverse=True)
-        is_covered = np.cumsum(np.bincount(at, np.repeat([1, -1], len(starts))))[:-1] > 0
-        lengths = np.diff(edges) * is_covered
-        covered = ranges(edges[:-1], lengths)
+        covered, first, last = _covered(starts, ends)
         bits = np.unpackbits(self.hashes[covered].view(np.uint8)).reshape(-1, 64).view(np.int8)
         votes = np.zeros((len(covered) + 1, 64), np.int32)
         np.cumsum((2 * bits - 1) * self.weights[covered, None].astype(np.int32), 0, out=votes[1:])
-        first, last = totals_before(lengths)[at].reshape(2, -1)
         return np.packbits(votes[last] > votes[first]).view(np.uint64)
 
+    def weights_in(
+        self, known: SortedHashes, starts: np.ndarray, ends: np.ndarray, tags: np.ndarray
+    ) -> np.ndarray:
+        """The weight of each window's shingles that are `known` under that window's tag."""
+        if not len(starts):
+            return np.zeros(0, np.int64)
+        stride = len(self.hashes)
+        covered, first, last = _covered(tags * stride + starts, tags * stride + ends)
+        tags, places = np.divmod(covered, stride)
+        is_known = known.find(_tagged(self.hashes[places], tags)) >= 0
+        before = totals_before(self.weights[places] * is_known)
+        return before[last] - before[first]
+
     def bag(self, start: int, end: int) -> Counter:
         """How often each pair of a shingle and its weight occurs in a window."""
         return Counter(zip(self.hashes[start:end].tolist(), self.weights[start:end].tolist()))
@@ -96,15 +121,15 @@ class HammingIndex:
     """Finds all fingerprints of the same class within `radius` bits (Norouzi et al., 2012).
 
     Two such fingerprints differ by at most `radius // 8` bits in one of their eight blocks, so
-    each block is stored under all values that near to it.
+    each block is looked up under all values that near to it.
     """
 
     def __init__(self, fingerprints: np.ndarray, classes: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
         values = np.arange(256, dtype=np.uint64)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        self._keys_each = _BLOCKS * len(flips)
-        self._postings = Postings((self._keys(fingerprints, classes)[:, None] ^ flips).ravel())
+        self._flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
+        self._keys_each = _BLOCKS * len(self._flips)
+        self._postings = Postings(self._keys(fingerprints, classes))
 
     @staticmethod
     def _keys(fingerprints: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -114,11 +139,11 @@ class HammingIndex:
     def near(self, fingerprints: np.ndarray, classes: np.ndarray) -> set[tuple[int, int, int]]:
         """Each triple of a place in `fingerprints`, a place in the index and their distance."""
         found = set()
-        step = max(256, (1 << 22) // len(self._fingerprints))
+        step = _PROBES_AT_ONCE // self._keys_each
         for first in range(0, len(fingerprints), step):
             keys = self._keys(fingerprints[first : first + step], classes[first : first + step])
-            asked, stored = self._postings.matches(keys)
-            asked, stored = first + asked // _BLOCKS, stored // self._keys_each
+            asked, stored = self._postings.matches((keys[:, None] ^ self._flips).ravel())
+            asked, stored = first + asked // self._keys_each, stored // _BLOCKS
             distances = np.bitwise_count(fingerprints[asked] ^ self._fingerprints[stored])
             triples = np.stack([asked, stored, distances])[:, distances <= self._radius]
             found.update(zip(*triples.tolist()))
@@ -141,6 +166,9 @@ class BenchmarkIndex:
         self._weights = np.add.reduceat(self._items.weights, self._starts)
         np.minimum.at(self._lightest, classes, self._weights)
         self._known = SortedHashes(np.unique(self._items.hashes))
+        item_of = owners(self._ends - self._starts)
+        self._by_item = SortedHashes(np.unique(_tagged(self._items.hashes, item_of)))
+        self._by_size = SortedHashes(np.unique(_tagged(self._items.hashes, classes[item_of])))
         fingerprints = [
             self._items.fingerprints(self._starts[some], self._ends[some])
             for some in np.array_split(np.arange(len(usable)), len(usable) // _ITEMS_AT_ONCE + 1)
@@ -155,13 +183,13 @@ class BenchmarkIndex:
         shingles = WeightedShingles.of(texts, width)
         text_of = owners(np.diff(shingles.bounds))
         total = totals_before(shingles.weights)
-        known = totals_before(shingles.weights * (self._known.find(shingles.hashes) >= 0))
         best, least = {}, (self._settings.min_similarity, -np.inf)
-        for starts, ends, classes in self._windows(total, known, shingles.bounds[text_of + 1]):
+        for starts, ends, classes in self._windows(shingles, total, shingles.bounds[text_of + 1]):
             near = self._index.near(shingles.fingerprints(starts, ends), classes)
             windows, items, distances = np.array(list(near), np.int64).reshape(-1, 3).T
             starts, ends, weights = starts[windows], ends[windows], self._weights[items]
-            most_shared = np.minimum(known[ends] - known[starts], weights)
+            in_item = shingles.weights_in(self._by_item, starts, ends, items)
+            most_shared = np.minimum(in_item, weights)
             ceilings = most_shared / (total[ends] - total[starts] + weights - most_shared)
             # The most promising window goes first, so its shifted neighbours need no comparison.
             for at in np.lexsort((starts, -ceilings)):
@@ -178,22 +206,30 @@ class BenchmarkIndex:
             for (text, item), (similarity, _, *window) in best.items()
         ]
 
-    def _windows(self, total: np.ndarray, known: np.ndarray, limits: np.ndarray) -> Iterator[tuple]:
+    def _windows(
+        self, shingles: WeightedShingles, total: np.ndarray, limits: np.ndarray
+    ) -> Iterator[tuple]:
         """Starts, ends and size classes of all windows that could be similar enough to an item.
 
-        `total` is the weight before each shingle, and `known` the part that the benchmark has too.
+        `total` is the weight before each shingle, and `limits` the end of that shingle's text.
         """
+        known = totals_before(shingles.weights * (self._known.find(shingles.hashes) >= 0))
         share = self._settings.min_similarity - 1e-9
         farthest = np.minimum(np.arange(len(limits)) + self._sizes[-1], limits)
         hopeful = np.flatnonzero(known[farthest] - known[:-1] >= share * self._lightest.min())
         step = max(1, _WINDOWS_AT_ONCE // len(self._sizes))
+        most = max(1, _PAIRS_AT_ONCE // len(self._ids))
         for first in range(0, len(hopeful), step):
             starts = hopeful[first : first + step, None]
             ends = np.minimum(starts + self._sizes, limits[starts])
             union = np.maximum(total[ends] - total[starts], self._lightest)
             rows, classes = np.nonzero(known[ends] - known[starts] >= share * union)
-            if len(rows):
-                yield starts[rows, 0], ends[rows, classes], classes
+            starts, ends, union = starts[rows, 0], ends[rows, classes], union[rows, classes]
+            in_class = shingles.weights_in(self._by_size, starts, ends, classes)
+            fitting = np.flatnonzero(in_class >= share * union)
+            for at in range(0, len(fitting), most):
+                some = fitting[at : at + most]
+                yield starts[some], ends[some], classes[some]
 
 
 def flag_leaks(

@@ -26,7 +26,7 @@ def benchmark(spark, texts=ITEMS):
     return spark.createDataFrame([*enumerate(texts), *odd], "item_id long, text string")
 
 
-@pytest.mark.parametrize("radius", [0, 7, 15, 20, 23])
+@pytest.mark.parametrize("radius", [0, 7, 15, 20, 23, 31])
 def test_the_index_returns_everything_within_its_radius(radius):
     draw = random.Random(radius)
     stored = [draw.getrandbits(64) for _ in range(40)]
@@ -106,3 +106,18 @@ def test_edited_items_are_found_as_by_comparing_every_window():
     index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), LeakSettings())
     found = {(*match[:3], match[4]) for match in index.search(pa.array(texts))}
     assert len(expected) > 100 and found <= expected and len(found) >= 0.99 * len(expected)
+
+
+@pytest.mark.parametrize(
+    "leaked",
+    [lambda item, n: edited(item, n, 2), lambda item, n: item[: len(item) * 2 // 3]],
+    ids=["two words changed", "two thirds quoted"],
+)
+def test_every_planted_item_is_found_and_no_clean_text(leaked):
+    # The items and their damaged copies are made up for the test.
+    items = [prose(f"item {n}", 18 + n % 20, 10**6) for n in range(300)]
+    texts = [f"{prose(n, 30)} {leaked(x, n)} {prose(-n, 30)}" for n, x in enumerate(items)]
+    clean = [prose(f"clean {n}", 200, 10**6) for n in range(300)]
+    index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), LeakSettings())
+    found = {match[:2] for match in index.search(pa.array(texts + clean))}
+    assert found == {(n, n) for n in range(len(items))}
