@@ -7,10 +7,10 @@ differ. In it the earlier run gives and the later one asks. Each group is an ord
 no pair of payments is ever listed, and hot users are split as everywhere else.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.clock import DAY, HOUR, SECOND, floor_div, micros
+from payrisk.functions.clock import DAY, HOUR, SECOND, floor_div, micros, period_number
 from payrisk.functions.records import is_cross_border
 from payrisk.operators.features import IDENTITY, WEIGHT
 from payrisk.scale.skew import Axis, measure_skew
@@ -18,38 +18,49 @@ from payrisk.scale.timeline import SO_FAR, Timeline, trailing
 from payrisk.session import cut_lineage
 
 _GROUP = ("user_id", "level", "branch")
-_GIVERS_FIRST = "concat(if(gives, '0', '1'), transaction_id)"
+_GIVERS_FIRST = "concat(if(gives, '0', '1'), lot)"
 _OWN_RUN, _HISTORY = -1, -2
+# A flood of payments at one instant can be split into this many parts.
+_LOTS = 1000
 
 
 def features_on_arrival(arrived: DataFrame, known: DataFrame, order: str) -> DataFrame:
     """Measure each `arrived` payment against itself, the `known` ones and those of lesser `order`.
 
     Both inputs have the features' history columns and a `WEIGHT`, and no payment comes twice.
+    They are read several times, so they should be cached or stored.
     """
-    members = cut_lineage(_members(arrived, known, order))
-    rows = cut_lineage(members.unionByName(_merchant_marks(members), allowMissingColumns=True))
+    new = cut_lineage(_members(arrived, order))
+    past = known.select("transaction_id", "event_time", *_facts()).selectExpr(
+        "*", f"{_HISTORY} AS level", "0L AS branch", "true AS gives", "false AS asks"
+    )
+    nameless, day = new.drop("transaction_id"), period_number("event_time", DAY)
+    days = [own - back for (own,) in arrived.select(day).distinct().collect() for back in (0, 1)]
+    marks = cut_lineage(_merchant_marks(_union(nameless, past.where(day.isin(days)))))
+    rows = _union(_union(nameless, past), marks).drop("transaction_id", "event_time", "merchant_id")
+
     line = Timeline(rows, measure_skew(rows, Axis(_GROUP, "at", _GIVERS_FIRST)))
     given = F.col("gives") & F.isnull("mark")
-    count, time = F.when(given, F.col(WEIGHT)), F.when(given, F.col("at"))
+    count, time = F.when(given, F.col(WEIGHT)), F.when(given, line.position)
     sums = {
         "hour": line.sum(count, trailing(HOUR)),
         "week": line.sum(count, trailing(7 * DAY)),
         "spent": line.sum(F.when(given, F.col("amount_usd")), trailing(7 * DAY)),
         "month": line.sum(count, trailing(30 * DAY)),
-        "crossing": line.sum(F.when(is_cross_border(), count), trailing(30 * DAY)),
+        "crossing": line.sum(F.when(F.col("crosses"), count), trailing(30 * DAY)),
         "merchants": line.sum("mark", SO_FAR),
     }
     ends = {"previous": line.previous(time), "first_use": line.min_within("device_id", time)}
     totals = (
         line.with_columns(**sums, **ends)
         .where("asks")
-        .groupBy(*IDENTITY, "at", "device_id")
+        .groupBy("number")
         .agg(
             *(F.sum(name).alias(name) for name in sums),
             F.max("previous").alias("previous"),
             F.min("first_use").alias("first_use"),
         )
+        .join(new.where(F.col("level") == _OWN_RUN), "number")
     )
     device_age = floor_div(F.col("at") - F.col("first_use"), micros(DAY)).cast("int")
     return totals.select(
@@ -63,15 +74,30 @@ def features_on_arrival(arrived: DataFrame, known: DataFrame, order: str) -> Dat
     )
 
 
-def _members(arrived: DataFrame, known: DataFrame, order: str) -> DataFrame:
-    """Each payment once for every group in which it `gives` or `asks`."""
+def _facts() -> list[Column | str]:
+    """What the features read of a payment."""
+    at, crosses = F.unix_micros("event_time").alias("at"), is_cross_border().alias("crosses")
+    lot = F.pmod(F.hash("transaction_id"), F.lit(_LOTS)).alias("lot")
+    return ["user_id", at, lot, WEIGHT, crosses, "amount_usd", "merchant_id", "device_id"]
+
+
+def _union(some: DataFrame, others: DataFrame) -> DataFrame:
+    return some.unionByName(others, allowMissingColumns=True)
+
+
+def _members(arrived: DataFrame, order: str) -> DataFrame:
+    """Each payment once for every group in which it `gives` or `asks`.
+
+    Ids are long and don't compress, so the copies share a `number` and only one keeps the id.
+    """
     skew = measure_skew(arrived, Axis(("user_id",), order, "transaction_id"))
     line = Timeline(arrived, skew)
     falls = F.coalesce(line.previous("event_time") >= F.col("event_time"), F.lit(False))
-    line = Timeline(line.with_columns(falls=falls.cast("long")), skew)
+    marked = line.with_columns(falls=falls.cast("long"))
+    line = Timeline(cut_lineage(marked) if skew.cuts else marked, skew)
     numbered = line.with_columns(
         run=line.sum_preceding("falls") + F.col("falls"), last_run=line.total("falls")
-    )
+    ).withColumn("number", F.monotonically_increasing_id())
     roles = f"""inline(transform(
         sequence({_HISTORY}, if(last_run = 0, {_OWN_RUN}, length(bin(last_run)) - 1)),
         level -> struct(
@@ -79,11 +105,10 @@ def _members(arrived: DataFrame, known: DataFrame, order: str) -> DataFrame:
             if(level = {_HISTORY}, 0, shiftright(run, level + 1)) AS branch,
             if(level < 0, level = {_OWN_RUN}, getbit(run, level) = 0) AS gives,
             if(level < 0, true, getbit(run, level) = 1) AS asks)))"""
-    past = known.selectExpr(
-        "*", f"{_HISTORY} AS level", "0L AS branch", "true AS gives", "false AS asks"
+    own_id = F.when(F.col("level") == _OWN_RUN, F.col("transaction_id")).alias("transaction_id")
+    return numbered.selectExpr("*", roles).select(
+        own_id, "event_time", *_facts(), "number", "level", "branch", "gives", "asks"
     )
-    new = numbered.selectExpr("*", roles).select(*past.columns)
-    return past.unionByName(new).withColumn("at", F.unix_micros("event_time"))
 
 
 def _merchant_marks(members: DataFrame) -> DataFrame:
@@ -91,22 +116,24 @@ def _merchant_marks(members: DataFrame) -> DataFrame:
 
     A payment makes its merchant count for a day. It is credited with only that part of the day
     which the payments that it saw at the same merchant don't cover, so the credits add up.
+    Known payments are told apart by their id, and arrived ones by their `number`.
     """
     paid = members.where(F.isnotnull("merchant_id"))
     line = Timeline(paid, measure_skew(paid, Axis((*_GROUP, "merchant_id"), "at", _GIVERS_FIRST)))
-    time, day = F.when(F.col("gives"), F.col("at")), micros(DAY)
+    time, day = F.when(F.col("gives"), line.position), micros(DAY)
     looks_back = F.col("asks") | (F.col("level") == _HISTORY)
     neighbours = line.with_columns(
+        at=line.position,
         before=F.when(looks_back, line.previous(time)),
         after=F.when(~F.col("gives"), line.min_later(time)),
     )
-    credits = neighbours.groupBy("transaction_id", "user_id", "at").agg(
+    credits = neighbours.groupBy("transaction_id", "number", "user_id", "at", "lot").agg(
         F.greatest("at", F.max("before") + day).alias("opens"),
         F.least(F.col("at") + day, F.min("after")).alias("closes"),
         F.expr("collect_list(if(gives, struct(level, branch, gives), NULL)) AS groups"),
     )
     return (
         credits.where("opens < closes")
-        .select("transaction_id", "user_id", "opens", "closes", F.inline("groups"))
-        .selectExpr("transaction_id", *_GROUP, "gives", "stack(2, opens, 1, closes, -1) (at, mark)")
+        .select("lot", "user_id", "opens", "closes", F.inline("groups"))
+        .selectExpr("lot", *_GROUP, "gives", "stack(2, opens, 1, closes, -1) (at, mark)")
     )

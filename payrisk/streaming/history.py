@@ -10,7 +10,8 @@ are kept as they came. Compaction turns them into two things:
 
 A batch reads its users' totals, and swaps in single payments for the periods that it looks into or
 in which one of its spans begins. Every other period lies wholly inside or outside each span. So a
-payment gets exact features, and is known if it repeats, however late it is.
+payment gets exact features, and is known if it repeats, however late it is. A bulk batch swaps
+whole dates instead, for which history needs no shuffle.
 
 A job receives history as rows, and measures them with the operators that serve tables. Streams and
 backfills thus share one definition of every feature and rule, and one way of splitting hot users.
@@ -37,13 +38,14 @@ from payrisk.operators.features import (
     Measures,
     measure_against,
     payment_columns,
+    user_skew,
 )
 from payrisk.scale.ranking import first_per_key
 from payrisk.scale.skew import measure_skew
 from payrisk.schemas import LONG
 from payrisk.session import cached
 from payrisk.sources.folders import Folder
-from payrisk.sources.stores import COMPACT_EVERY, CompactedLog
+from payrisk.sources.stores import BUCKET, COMPACT_EVERY, PART, CompactedLog
 from payrisk.streaming.sinks import Trigger, start_batches
 
 FORM = "form"
@@ -54,6 +56,8 @@ _BY_MESSAGE = replace(USER_TIME, tie="concat_ws(char(0), transaction_id, message
 # Totals are kept apart by these, for the measures that ask for a first country or a share.
 _TRAITS = ("country_code", "recipient_country")
 _TOTAL_MONEY = "decimal(27,2)"
+# A bulk batch finds its users by a hash with this many values, which bounds their broadcast.
+_USER_HASHES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -64,11 +68,13 @@ class HistorySettings:
         stream. A later payment reads more dates of single payments.
     fold_days: The length of the periods of older totals. It is fixed for the life of a checkpoint.
     compact_every: This many batches are compacted into one, and so on upwards.
+    bulk_rows: A batch of more payments, as when a stream catches up, reads history by whole dates.
     """
 
     lateness: timedelta = 4 * DAY
     fold_days: int = 32
     compact_every: int = COMPACT_EVERY
+    bulk_rows: int = 10_000
 
 
 @dataclass(frozen=True)
@@ -77,6 +83,7 @@ class Batch:
 
     `delivered` holds the rows as they came. `unseen` holds the payments among them that the stream
     hadn't met, once each, and `earlier` their users' past, both in the history's columns.
+    In a bulk batch, `earlier` may hold other users' past too.
     """
 
     load: str
@@ -119,7 +126,7 @@ class UserHistory:
         self._is_payment = F.lit(True) if is_payment is None else is_payment
         inputs = [name for name in columns if name not in IDENTITY]
         self._columns = ["event_time", "transaction_id", "user_id", WEIGHT, *inputs]
-        schema = self._entries(self._stream).withColumn(FORM, F.lit(RECENT)).schema
+        schema = self._weighed(self._stream).withColumn(FORM, F.lit(RECENT)).schema
         self._claim(Folder(spark, f"{checkpoint}/layout"), schema.simpleString())
         self._horizons = Folder(spark, f"{checkpoint}/horizon")
         self._log = CompactedLog(
@@ -137,9 +144,22 @@ class UserHistory:
 
     def seed(self, archive: DataFrame) -> None:
         """Begin with the payments of an archive. A history that has begun is left as it is."""
-        if self._log.is_empty():
-            self._log.append(self._entries(archive).withColumn(FORM, F.lit(RECENT)), "seed")
-            self._log.compact_if_due(self._fold, self._date_part(), at_once=True)
+        if not self._log.is_empty():
+            return
+        log, part, entries = self._log, self._date_part(), self._weighed(archive)
+        self._move_horizon(entries)
+        is_hot = user_skew(entries).is_hot()
+        ordinary, hot = entries.where(~is_hot), self._once_each(entries.where(is_hot))
+        # The shuffles that put rows in their stored order also serve to drop copies and add up.
+        # Only hot users, who fit in no task, are reduced beforehand.
+        singles = ordinary.union(hot).withColumn(FORM, F.lit(SINGLE))
+        by_user = self._once_each(log.clustered(ordinary), BUCKET)
+        forms = [
+            self._once_each(log.clustered(singles, "transaction_id", part=part), PART, BUCKET),
+            self._summed(by_user, by_user, BUCKET),
+            log.clustered(self._summed(hot, hot)),
+        ]
+        log.seed(_union(forms), part)
 
     @contextmanager
     def advanced(self, delivered: DataFrame, load: str) -> Iterator[Batch]:
@@ -148,7 +168,10 @@ class UserHistory:
             self._log.compact_if_due(self._fold, self._date_part())
         payments = delivered.where(self._is_payment)
         with cached(self._earlier(payments, load)) as earlier:
-            unseen = self._entries(payments).join(earlier, list(IDENTITY), "left_anti")
+            hour = period_number("event_time", HOUR)
+            hours = F.broadcast(payments.select(hour.alias("hour")).distinct())
+            coeval = earlier.join(hours, hour == F.col("hour"), "left_semi")
+            unseen = self._entries(payments).join(coeval, list(IDENTITY), "left_anti")
             self._log.append(unseen.withColumn(FORM, F.lit(RECENT)), load)
             yield Batch(load, delivered, self._log.read_load(load).drop(FORM), earlier)
 
@@ -160,10 +183,16 @@ class UserHistory:
         layouts.mark(own)
 
     def _entries(self, payments: DataFrame) -> DataFrame:
+        return self._once_each(self._weighed(payments))
+
+    def _once_each(self, entries: DataFrame, *clustering: str) -> DataFrame:
+        return first_per_key(entries, [*clustering, *IDENTITY], self._columns)
+
+    def _weighed(self, payments: DataFrame) -> DataFrame:
         entries = payment_columns(payments.withColumn(WEIGHT, F.lit(1).cast(LONG)), self._columns)
         if "amount_usd" in self._columns:
             entries = entries.withColumn("amount_usd", F.col("amount_usd").cast(_TOTAL_MONEY))
-        return entries if entries.isStreaming else first_per_key(entries, IDENTITY, self._columns)
+        return entries
 
     def _earlier(self, payments: DataFrame, load: str) -> DataFrame:
         """Rows that give `payments` the same measures as their users' whole past would."""
@@ -177,16 +206,28 @@ class UserHistory:
         if not self._log.is_compacted():
             return joined(self._log.read(without=load), users, user, "left_semi").drop(FORM)
 
-        hours = payments.select("user_id", period_number("event_time", HOUR).alias("hour"))
-        needed = (
-            hours.distinct()
-            .withColumn("back", F.explode(F.lit(self._hours_back())))
-            .select("user_id", self._period(F.col("hour") - F.col("back")).alias("period"))
-        )
-        dates = needed.select(F.explode(self._days_of(F.col("period")))).distinct()
-        parts = [TOTAL, *(day for (day,) in dates.collect())]
-        own = joined(self._log.read(load, near=users, parts=parts), users, user, "left_semi")
-        form, mark = F.col(FORM), self._period(period_number("event_time", HOUR))
+        form, hour = F.col(FORM), period_number("event_time", HOUR)
+
+        def periods(*owner: str) -> DataFrame:
+            return (
+                payments.select(*owner, hour.alias("hour"))
+                .distinct()
+                .withColumn("back", F.explode(F.lit(self._hours_back())))
+                .select(*owner, self._period(F.col("hour") - F.col("back")).alias("period"))
+            )
+
+        dates = periods().select(F.explode(self._days_of(F.col("period")))).distinct()
+        days = [day for (day,) in dates.collect()]
+        stored = self._log.read(load, near=users, parts=[TOTAL, *days])
+        if payments.count() > self._settings.bulk_rows:
+            is_swapped = (form == TOTAL) & period_number("event_time", DAY).isin(days)
+            hashed = F.pmod(F.xxhash64("user_id"), F.lit(_USER_HASHES))
+            wanted = F.broadcast(users.select(hashed.alias("wanted")).distinct())
+            own = stored.where(~is_swapped).join(wanted, hashed == F.col("wanted"), "left_semi")
+            return own.select(*self._columns)
+
+        own = joined(stored, users, user, "left_semi")
+        needed, mark = periods("user_id"), self._period(hour)
         if "device_id" in self._columns:
             needed = needed.union(payments.select("user_id", F.xxhash64("device_id")))
             mark = F.when(form == FIRST_USE, F.xxhash64("device_id")).otherwise(mark)
@@ -220,23 +261,35 @@ class UserHistory:
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         """Turn recent payments into single ones and totals, and merge each period's totals."""
-        hour = period_number("event_time", HOUR)
 
         def recent_and(form: str) -> DataFrame:
             return rows.where(F.col(FORM).isin(RECENT, form)).select(*self._columns)
 
+        self._move_horizon(recent_and(TOTAL))
+        singles = recent_and(SINGLE).withColumn(FORM, F.lit(SINGLE))
+        return _union([singles, self._summed(recent_and(TOTAL), recent_and(FIRST_USE))])
+
+    def _move_horizon(self, entries: DataFrame) -> None:
+        hour = period_number("event_time", HOUR)
         # Not the maximum, so that a few payments dated far ahead don't age everyone's totals.
-        usual = recent_and(TOTAL).select(F.percentile_approx(hour, 0.98, 1000)).first()[0] or 0
+        usual = entries.select(F.percentile_approx(hour, 0.98, 1000)).first()[0] or 0
         now = min(usual, (datetime.now(UTC) - EPOCH) // HOUR)
         horizon = now - math.ceil((self._lookback.longest + self._settings.lateness) / HOUR)
         self._horizons.mark(str(horizon - horizon % (24 * self._settings.fold_days)))
-        group = ["user_id", self._period(hour), *(name for name in _TRAITS if name in rows.columns)]
-        forms = {SINGLE: recent_and(SINGLE), TOTAL: _ends(recent_and(TOTAL), group)}
+
+    def _summed(self, amounts: DataFrame, uses: DataFrame, *clustering: str) -> DataFrame:
+        """Each period's totals of `amounts`, and each device's first row among `uses`."""
+        user, period = [*clustering, "user_id"], self._period(period_number("event_time", HOUR))
+        traits = [name for name in _TRAITS if name in self._columns]
+        forms = {TOTAL: _ends(amounts, [*user, period, *traits])}
         if "device_id" in self._columns:
-            uses = recent_and(FIRST_USE).select(*IDENTITY, "device_id", F.lit(0).alias(WEIGHT))
-            forms[FIRST_USE] = first_per_key(uses, ["user_id", "device_id"], self._columns[:2])
-        labelled = (own.withColumn(FORM, F.lit(form)) for form, own in forms.items())
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+            uses = uses.select(*clustering, *IDENTITY, "device_id", F.lit(0).alias(WEIGHT))
+            forms[FIRST_USE] = first_per_key(uses, [*user, "device_id"], self._columns[:2])
+        return _union([own.withColumn(FORM, F.lit(form)) for form, own in forms.items()])
+
+
+def _union(forms: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), forms)
 
 
 def _ends(history: DataFrame, group: list[Column | str]) -> DataFrame:
