@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from payrisk.functions.clock import EPOCH, HOUR, SECOND, micros, period_start, utc
 from payrisk.functions.records import is_alert, payment_time
@@ -240,8 +241,12 @@ def stream_late_payment_features(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _play_into_table(run: _Run, transform: Callable[..., DataFrame], *replays: Replay) -> DataFrame:
-    """Replay tables through a streaming transformation, and return all that it emitted."""
-    play(lambda *streams: start_table(transform(*streams), run.output, run.checkpoint), *replays)
+    """Replay tables through a stateful transformation, and return all that it emitted."""
+
+    def start(*streams: DataFrame) -> StreamingQuery:
+        return start_table(transform(*streams), run.output, run.checkpoint)
+
+    play(start, *replays, stateful=True)
     schema = transform(*(replay.stream() for replay in replays)).schema
     return read_loads(replays[0].spark, run.output, schema)
 
@@ -302,7 +307,7 @@ def stream_score_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     both = scores.unionByName(paid, allowMissingColumns=True)
     hot_ids = hot_values(both, "transaction_id")
-    cuts = batch_cuts(both, F.unix_micros(F.coalesce("scored_at", "event_time")))
+    cuts = batch_cuts(both, F.unix_micros(F.coalesce("scored_at", "event_time")), stateful=True)
     return _play_into_table(
         run,
         partial(matching.match_scores_with_payments, disorder=SECOND, hot_ids=hot_ids),
