@@ -80,8 +80,9 @@ DEFAULT_POLICY = RiskPolicy()
 
 def rules_triggered(rules: Sequence[Rule]) -> Column:
     """The names of the rules that fire, in the order of `rules`; empty if none does."""
-    names = [F.when(rule.condition, rule.name) for rule in rules]
-    return F.array_compact(F.array(*names)).cast(TEXT_LIST)
+    # Unlike `array_compact`, `concat` lets Spark compile the conditions.
+    names = [F.when(rule.condition, F.lit([rule.name])).otherwise(F.array()) for rule in rules]
+    return F.concat(F.array(), *names).cast(TEXT_LIST)
 
 
 def fraud_score(rules: Sequence[Rule]) -> Column:
