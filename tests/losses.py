@@ -6,8 +6,9 @@ MOST_LOSSES = 10
 _SECONDS_BETWEEN = 3
 
 # More tasks than cores, so that a loss finds some tasks of a stage finished and others not.
+_TASKS = 13
 _MANY_TASKS = {
-    "spark.sql.shuffle.partitions": "13",
+    "spark.sql.shuffle.partitions": str(_TASKS),
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
@@ -34,12 +35,23 @@ def run_with_losses(spark, queries, data_dir):
         runs = {query: pool.submit(run, query) for query in queries}
         for _ in range(MOST_LOSSES):
             if wait(runs.values(), _SECONDS_BETWEEN).not_done:
+                if not was_felt:
+                    _await_shuffle_readers(spark, runs.values())
                 lose_executors(spark)
             was_felt = was_felt or _has_repeated_a_stage(spark)
     assert was_felt, "No loss hit a running query"
     return runs
 
 
+def _await_shuffle_readers(spark, runs):
+    """Wait until tasks are queued to read a shuffle. Small queries are mostly between stages."""
+    tracker = spark.sparkContext.statusTracker()
+    while wait(runs, 0.01).not_done:
+        for stage in filter(None, map(tracker.getStageInfo, tracker.getActiveStageIds())):
+            if stage.numTasks == _TASKS > stage.numActiveTasks + stage.numCompletedTasks:
+                return
+
+
 def _has_repeated_a_stage(spark):
     tracker = spark.sparkContext.statusTracker()
     recent_jobs = filter(None, map(tracker.getJobInfo, sorted(tracker.getJobIdsForGroup())[-100:]))
