@@ -6,24 +6,30 @@ those with a cue, a word whose stem is significantly more common in toxic texts;
 left out. Disguised copies of the toxic sentences teach the machine how far a match may weaken.
 """
 
+import ctypes
+import platform
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.llm.arrays import owners, run_starts, slices_by_weight
+from payrisk.llm.arrays import owners, run_starts
 from payrisk.llm.sentences import Sentences
 from payrisk.llm.string_kernel import Landmarks, SubsequenceKernel
 from payrisk.llm.toxicity import TextScorer, ToxicityModel
-from payrisk.llm.words import Words
+from payrisk.llm.words import Words, text_chunks
 from payrisk.scale.ranking import first_per_key
 
 _STEM_LENGTHS = (4, 5, 6, None)
 _MENTIONS_PER_TEXT = 3
 _MIN_ODDS_RATIO = 20
 _BY_WORST_SENTENCE = np.array([0.0, 4.0, 0.0, 0.0])
+_BYTES_AT_ONCE = 1 << 18
+_SENTENCES_AT_ONCE = 1 << 10
 
 
 @dataclass(frozen=True)
@@ -52,7 +58,9 @@ def train_toxicity(
     Without examples of both kinds the model finds everything harmless.
     """
     sample = labelled_sample(documents, labels, settings)
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, settings)
+    model = fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, settings)
+    _release_freed_memory()
+    return model
 
 
 def labelled_sample(
@@ -80,37 +88,20 @@ def labelled_sample(
 
 
 def fit(texts: pa.Array, is_toxic: np.ndarray, settings: TrainingSettings) -> ToxicityModel:
-    """Fit a model on texts that are in memory."""
+    """Fit a model on texts that are in memory.
+
+    Splitting and comparing words takes many times the texts' size, so it is done chunk by chunk.
+    """
     fresh = _is_fresh(texts)
     texts, is_toxic = texts.filter(fresh), is_toxic[fresh]
-    sentences = Sentences.of(texts)
-    _, examples, word_ids = np.unique(sentences.words.hashes(), True, True)
-    vocabulary = sentences.spell(examples)
-    sentence, word = sentences.memberships(word_ids)
-    in_toxic_text = is_toxic[sentences.text]
-    if in_toxic_text.all() or not in_toxic_text.any():
+    examples = _labelled_sentences(texts, is_toxic, settings) if len(texts) else None
+    if examples is None:
         return ToxicityModel(Landmarks([], settings.kernel), np.zeros(0), -1.0, _BY_WORST_SENTENCE)
 
-    evidence = _evidence(vocabulary, word, sentences.text[sentence], is_toxic)
-    is_cue = evidence >= min(np.log(len(vocabulary) * len(_STEM_LENGTHS)), evidence.max())
-    is_alone = np.bincount(sentences.text)[sentences.text] == 1
-    is_positive = in_toxic_text & (is_alone | (np.bincount(sentence, is_cue[word]) > 0))
-    is_used = (is_positive | ~in_toxic_text)[sentence]
-    sentence, word = sentence[is_used], word[is_used]
-    toxic_uses = is_positive[sentence]
-    landmarks = _landmarks(vocabulary, evidence, word[toxic_uses], word[~toxic_uses], settings)
-
-    sentence, word, toxic_uses = _with_disguises(
-        (sentence, word, toxic_uses), vocabulary, is_cue, settings
-    )
-    whitening, starts = landmarks.whitening(), run_starts(sentence)
-    used, word = np.unique(word, return_inverse=True)
-    kernel_values = landmarks.matrix([vocabulary[number] for number in used], np.float16)
-    features = _sentence_features(kernel_values, word, starts, whitening)
-    *weights, bias = linear_svm(features, toxic_uses[starts], settings.cost)
-    weights = (whitening @ weights).astype(np.float32)
-    model = ToxicityModel(landmarks, weights, float(bias), _BY_WORST_SENTENCE)
-    return replace(model, calibration=_calibration(TextScorer(model).profiles(texts), is_toxic))
+    _release_freed_memory()
+    model = _sentence_model(*examples, settings.cost)
+    profiles = np.concatenate(list(map(TextScorer(model).profiles, _chunks(texts))))
+    return replace(model, calibration=_calibration(profiles, is_toxic))
 
 
 def linear_svm(features: np.ndarray, is_positive: np.ndarray, cost: float) -> np.ndarray:
@@ -137,6 +128,70 @@ def linear_svm(features: np.ndarray, is_positive: np.ndarray, cost: float) -> np
     return weights
 
 
+def _release_freed_memory() -> None:
+    """The allocators of Arrow and NumPy would keep what was freed for the life of the process."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    batch = pa.record_batch({"text": texts})
+    return (chunk["text"] for chunk in text_chunks([batch], _BYTES_AT_ONCE))
+
+
+def _word_uses(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The vocabulary, the distinct pairs of a sentence and a word, and each sentence's text."""
+    parts, spellings = [], []
+    n_texts = n_sentences = n_words = 0
+    for chunk in _chunks(texts):
+        sentences = Sentences.of(chunk)
+        hashes, examples, word_ids = np.unique(sentences.words.hashes(), True, True)
+        sentence, word = sentences.memberships(word_ids)
+        numbers = (sentence + n_sentences, word + n_words, sentences.text + n_texts)
+        parts.append((hashes, *(field.astype(np.int32) for field in numbers)))
+        spellings.append(pa.array(sentences.spell(examples), pa.string()))
+        n_texts += len(chunk)
+        n_sentences += len(sentences.text)
+        n_words += len(hashes)
+    hashes, sentence, word, text_of = map(np.concatenate, zip(*parts))
+    _, firsts, word_ids = np.unique(hashes, True, True)
+    vocabulary = pa.chunked_array(spellings).take(firsts).to_pylist()
+    return vocabulary, sentence, word_ids.astype(np.int32)[word], text_of
+
+
+def _labelled_sentences(
+    texts: pa.Array, is_toxic: np.ndarray, settings: TrainingSettings
+) -> tuple | None:
+    """The labelled uses of words, their vocabulary and the landmarks; None if a class has none."""
+    vocabulary, sentence, word, text_of = _word_uses(texts)
+    in_toxic_text = is_toxic[text_of]
+    if in_toxic_text.all() or not in_toxic_text.any():
+        return None
+
+    evidence = _evidence(vocabulary, word, text_of[sentence], is_toxic)
+    is_cue = evidence >= min(np.log(len(vocabulary) * len(_STEM_LENGTHS)), evidence.max())
+    is_alone = np.bincount(text_of)[text_of] == 1
+    is_positive = in_toxic_text & (is_alone | (np.bincount(sentence, is_cue[word]) > 0))
+    is_used = (is_positive | ~in_toxic_text)[sentence]
+    sentence, word = sentence[is_used], word[is_used]
+    toxic_uses = is_positive[sentence]
+    landmarks = _landmarks(vocabulary, evidence, word[toxic_uses], word[~toxic_uses], settings)
+    uses = _with_disguises((sentence, word, toxic_uses), vocabulary, is_cue, settings)
+    return uses, pa.array(vocabulary), landmarks
+
+
+def _sentence_model(
+    uses: list[np.ndarray], vocabulary: pa.Array, landmarks: Landmarks, cost: float
+) -> ToxicityModel:
+    """The machine that separates the labelled sentences, not yet calibrated for texts."""
+    (sentence, _, is_toxic, _), whitening = uses, landmarks.whitening()
+    features = _sentence_features(uses, vocabulary, landmarks, whitening)
+    *weights, bias = linear_svm(features, is_toxic[run_starts(sentence)], cost)
+    weights = (whitening @ weights).astype(np.float32)
+    return ToxicityModel(landmarks, weights, float(bias), _BY_WORST_SENTENCE)
+
+
 def _calibration(profiles: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Logistic regression, drawn towards judging a text by its worst sentence alone."""
     weights = np.zeros(profiles.shape[1])
@@ -150,7 +205,10 @@ def _calibration(profiles: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
 
 def _is_fresh(texts: pa.Array) -> np.ndarray:
     """Whether at least half of a text is new, so that near copies don't pass for evidence."""
-    hashes, counts = Words.of(texts).shingles(5, keep_short=True)
+    if not len(texts):
+        return np.zeros(0, bool)
+    shingles = (Words.of(chunk).shingles(5, keep_short=True) for chunk in _chunks(texts))
+    hashes, counts = map(np.concatenate, zip(*shingles))
     first_seen = owners(counts)[np.unique(hashes, return_index=True)[1]]
     return 2 * np.bincount(first_seen, minlength=len(texts)) >= counts
 
@@ -200,9 +258,10 @@ def _with_disguises(
 ) -> list[np.ndarray]:
     """Add disguised copies of the toxic sentences to arrays of sentence, word and label.
 
-    The disguised words are appended to the `vocabulary`.
+    The disguised words are appended to the `vocabulary`. A fourth array has each word's plain form.
     """
-    (sentence, word, is_toxic), copies = uses, [uses]
+    sentence, word, is_toxic = uses
+    copies = [(*uses, word)]
     random = np.random.default_rng(settings.seed)
     for copy in range(1, settings.disguises + 1):
         disguised = word[is_toxic]
@@ -213,18 +272,29 @@ def _with_disguises(
             disguised[use] = len(vocabulary)
             vocabulary.append(cue[:place] + letter + cue[place:])
         renumbered = sentence[is_toxic] + copy * (sentence[-1] + 1)
-        copies.append((renumbered, disguised, np.ones(len(disguised), bool)))
+        copies.append((renumbered, disguised, np.ones(len(disguised), bool), word[is_toxic]))
     return [np.concatenate(field) for field in zip(*copies)]
 
 
 def _sentence_features(
-    kernel_values: np.ndarray, word: np.ndarray, starts: np.ndarray, whitening: np.ndarray
+    uses: list[np.ndarray], vocabulary: pa.Array, landmarks: Landmarks, whitening: np.ndarray
 ) -> np.ndarray:
-    """The summed Nyström features of each sentence's words, and a constant for the bias."""
-    bounds = np.append(starts, len(word))
-    features = np.ones((len(starts), whitening.shape[1] + 1), np.float32)
-    for part in slices_by_weight(np.diff(bounds), 1 << 13):
-        own = kernel_values[word[bounds[part.start] : bounds[part.stop]]].astype(np.float32)
-        sums = [rows.sum(axis=0) for rows in np.split(own, starts[part][1:] - starts[part.start])]
-        features[part, :-1] = np.array(sums) @ whitening
-    return features
+    """The summed Nyström features of each sentence's words, and a constant for the bias.
+
+    A word's kernel values go straight to its sentences, so those of all words are never held.
+    A disguised word follows its plain form, so a sentence and its copies add up in the same order.
+    """
+    sentence, word, _, plain = uses
+    starts, by_word = run_starts(sentence), np.lexsort((word, plain))
+    sentence, word = owners(np.diff(starts, append=len(word)))[by_word], word[by_word]
+    firsts = run_starts(word)
+    blocks = landmarks.compare(vocabulary.take(word[firsts]).to_pylist())
+    rows = (row for block in blocks for row in block.astype(np.float16).astype(np.float32))
+    sums = np.zeros((len(starts), len(whitening) + 1), np.float32)
+    for (first, last), kernel_values in zip(pairwise(np.append(firsts, len(word))), rows):
+        sums[sentence[first:last], :-1] += kernel_values
+    width = whitening.shape[1]
+    for some in np.array_split(sums, len(sums) // _SENTENCES_AT_ONCE + 1):
+        some[:, :width] = some[:, :-1] @ whitening
+    sums[:, width] = 1
+    return sums[:, : width + 1]

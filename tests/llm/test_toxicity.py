@@ -1,6 +1,8 @@
 """The string kernel against its definition, and the classifier on held-out, made-up insults."""
 
 import random
+import string
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -10,10 +12,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from payrisk.llm import toxicity_training
 from payrisk.llm.sentences import Sentences
 from payrisk.llm.string_kernel import Landmarks, SubsequenceKernel
 from payrisk.llm.toxicity import THRESHOLD, TextScorer, drop_toxic
-from payrisk.llm.toxicity_training import TrainingSettings, labelled_sample, train_toxicity
+from payrisk.llm.toxicity_training import TrainingSettings, fit, labelled_sample, train_toxicity
 from tests.llm.corpus import documents, keeps_other_columns, odd_rows, prose
 
 INSULTS = ["nitwit", "dunderhead", "blockhead", "scoundrel"]
@@ -93,6 +96,33 @@ def test_the_sample_keeps_its_bounds(spark):
         assert Counter(labelled_sample(texts, labels, bound)["toxic"].to_pylist()) == {0: 5, 1: 3}
 
 
+def test_fitting_takes_a_small_multiple_of_the_samples_size():
+    # Texts of made-up words. Every second one ends in an insult.
+    draw = random.Random(0)
+    words = ["".join(draw.choices(string.ascii_lowercase, k=7)) for _ in range(20_000)]
+    texts = pa.array(" ".join(draw.choices(words, k=119) + INSULTS[: n % 2]) for n in range(2000))
+    tracemalloc.start()
+    try:
+        fitted = fit(texts, np.arange(2000) % 2 == 1, TrainingSettings())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
+    assert list(TextScorer(fitted).scores(texts[-4:]) >= THRESHOLD) == [False, True] * 2
+
+
+def test_the_model_is_the_same_however_the_sample_is_cut(monkeypatch):
+    texts = pa.array([" " * 900, *map(text_of, range(1, 200)), "?! " * 300, "", text_of(4)])
+    is_toxic = np.arange(len(texts)) % 4 == 0
+    whole = fit(texts, is_toxic, TrainingSettings())
+    monkeypatch.setattr(toxicity_training, "_BYTES_AT_ONCE", 500)
+    monkeypatch.setattr(toxicity_training, "_SENTENCES_AT_ONCE", 10)
+    cut = fit(texts, is_toxic, TrainingSettings())
+    assert cut.landmarks.words == whole.landmarks.words
+    assert np.allclose([*cut.weights, cut.bias], [*whole.weights, whole.bias])
+    assert np.allclose(cut.calibration, whole.calibration)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     texts = documents(spark, [(0, "you nitwit")])
